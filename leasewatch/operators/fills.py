@@ -1,0 +1,94 @@
+"""Carrying values up or down ordered rows, in groups of any size.
+
+A window over a whole group would put the longest sheet into one task. Instead, each group is cut
+into blocks of consecutive positions. A window resolves everything inside a block, and a second
+window, over one summary row per block, hands values across the block borders.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK_SIZE_SETTING = "spark.leasewatch.blockSize"
+DEFAULT_BLOCK_SIZE = 16_384
+
+_BLOCK = "_block"
+
+
+def fill_forward(
+    rows: DataFrame, column: str, by: Sequence[str], order: str = "row_no"
+) -> DataFrame:
+    """Replace each null in ``column`` by the nearest value above it, however far away."""
+    found = previous_values(rows, {"_fill": F.col(column)}, by, order)
+    return found.withColumn(column, F.coalesce(column, "_fill")).drop("_fill")
+
+
+def fill_backward(
+    rows: DataFrame, column: str, by: Sequence[str], order: str = "row_no"
+) -> DataFrame:
+    """Replace each null in ``column`` by the nearest value below it, however far away."""
+    found = next_values(rows, {"_fill": F.col(column)}, by, order)
+    return found.withColumn(column, F.coalesce(column, "_fill")).drop("_fill")
+
+
+def previous_values(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    by: Sequence[str],
+    order: str = "row_no",
+    block_size: int | None = None,
+) -> DataFrame:
+    """Add, under each name in ``values``, its last non-null value on an earlier row of the group.
+
+    ``order`` names an integer column. Neither it nor the columns in ``by`` may be null.
+    """
+    return _nearest_values(rows, values, by, order, block_size, from_below=False)
+
+
+def next_values(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    by: Sequence[str],
+    order: str = "row_no",
+    block_size: int | None = None,
+) -> DataFrame:
+    """Add, under each name in ``values``, its first non-null value on a later row of the group."""
+    return _nearest_values(rows, values, by, order, block_size, from_below=True)
+
+
+def _nearest_values(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    by: Sequence[str],
+    order: str,
+    block_size: int | None,
+    from_below: bool,
+) -> DataFrame:
+    size = block_size or int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, f"{DEFAULT_BLOCK_SIZE}"))
+    blocked = rows.withColumns({**values, _BLOCK: F.expr(f"greatest(`{order}` div {size}, 0)")})
+
+    # Looking below is done by looking back in descending order: Spark evaluates a frame that
+    # starts at the partition's first row in linear time, but one that ends at its last row in
+    # quadratic time.
+    direction, outermost = (F.desc, F.min_by) if from_below else (F.asc, F.max_by)
+
+    # The top block hands nothing upwards, so short groups drop out of that pass at the scan.
+    givers = blocked.where(F.col(order) >= size) if from_below else blocked
+    edges = givers.groupBy(*by, _BLOCK).agg(
+        *(outermost(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values)
+    )
+    across = Window.partitionBy(*by).orderBy(direction(_BLOCK))
+    handed_over = edges.select(
+        *by,
+        F.lead(_BLOCK, default=0 if from_below else None).over(across).alias(_BLOCK),
+        F.struct(*(F.last(v, ignorenulls=True).over(across).alias(v) for v in values)).alias("_in"),
+    )
+
+    inside = Window.partitionBy(*by, _BLOCK).orderBy(direction(order))
+    passed = inside.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocked.withColumns({v: F.last(v, ignorenulls=True).over(passed) for v in values})
+        .join(handed_over, [*by, _BLOCK], "left")
+        .select(*rows.columns, *(F.coalesce(v, f"_in.{v}").alias(v) for v in values))
+    )
