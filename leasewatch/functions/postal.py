@@ -66,8 +66,9 @@ def split_at_street(delivery_point: Column) -> dict[str, Column]:
 
     The street starts after the first house number, or without one at the first kind of street.
     """
-    numbered = rf"{_HOUSE_NUMBER}(?: (BIS|TER|QUATER|[A-D]))? "
-    unnumbered = rf"\b(?=(?:{'|'.join(STREET_TYPES)}) )"
+    kind_of_street = f"(?:{'|'.join(STREET_TYPES)}) "
+    numbered = rf"{_HOUSE_NUMBER}(?: (BIS|TER|QUATER|[A-D]|[A-Z](?= {kind_of_street})))? "
+    unnumbered = rf"\b(?={kind_of_street})"
     pattern = rf"\A(.*?) ?(?:(?:{numbered}|{unnumbered})(\p{{L}}.*?)(?= {_UNIT}|\z)|\z)"
     return _groups(delivery_point, pattern, ["building", "house_number", "number_suffix", "street"])
 

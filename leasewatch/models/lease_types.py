@@ -40,13 +40,13 @@ def predict_lease_types(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) ->
     label = F.array_position(codes, F.col("type_code")) - 1
     examples = leases.where(is_example).withColumn("label", label)
     scored = with_class_chances(leases.where(~is_example), examples, features, len(rules.type_codes))
-    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
+    likeliest = F.array_position("chances", F.array_max("chances")).cast("int") - 1
     return scored.select(
         "portfolio_id",
         "row_no",
         "role",
         "type_code",
-        F.element_at(codes, likeliest).alias("predicted_code"),
+        F.get(codes, likeliest).alias("predicted_code"),
         F.get("chances", rules.type_codes.index(rules.commercial_code)).alias("p_commercial"),
     )
 

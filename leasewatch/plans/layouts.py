@@ -9,8 +9,10 @@ counted per portfolio and position, and each role goes to the position with the
 * the address is the column with the most lines that start with a number;
 * the two key columns are the pair that shares the most values between the two reports.
 
-The header line is the fullest row above a sheet's first record. Its captions are then blanked
-wherever a page break repeats them. A record starts at each row with a key.
+The header line is the fullest row above a sheet's first record. Sheets with the same header line
+then vote on each role, which settles those that are too short to speak for themselves. When the
+sheets are read, the header's captions are blanked wherever a page break repeats them, and a
+record starts at each row with a key.
 """
 
 from dataclasses import replace
@@ -29,15 +31,16 @@ from leasewatch.rules import AddressLayout, StatusLayout
 from leasewatch.sources.sheets import Sheets
 from leasewatch.storage.scratch import checkpoint
 
+# The roles in each kind of report, in the order in which realigned rows hold them.
 _ROLES = {
     "status": ("status_key_cell", "tenant_cell", "type_cell", "end_date_cell"),
     "address": ("address_key_cell", "address_cell"),
 }
 
-# Shapes of cell text.
-_IDENTIFIER = r"\A[\p{L}_.-]*[0-9][\p{L}0-9_.-]*\z"
-_NAME = r"\A\p{Lu}[^0-9]*[ \xA0][^0-9]+\z"
-_ADDRESS_LINE = r"\A[0-9]+,? +\p{L}"
+# Shapes of cell text. A name has two capitalised words, which a title seldom has.
+_IDENTIFIER = r"\A[\p{L}_.-]*+[0-9][\p{L}0-9_.-]*+\z"
+_NAME = r"\A\p{Lu}[^0-9]*?[ \xA0]\p{Lu}"
+_ADDRESS_LINE = r"\A[0-9]++,? +\p{L}"
 
 # A lease line has a key, a date and more; an indexation line has only a label and a date.
 _MIN_CELLS_OF_A_LEASE = 3
@@ -49,19 +52,19 @@ def infer_layouts(sheets: Sheets) -> DataFrame:
     A role without any evidence is null.
     """
     cells = _classified_cells(sheets)
-    roles = checkpoint(
-        _roles_by_shape(cells)
-        .join(_keys_by_overlap(cells), "portfolio_id", "left")
-        .withColumns(
-            {
-                "status_key_cell": F.coalesce("shared.status", "leftmost_status_id"),
-                "address_key_cell": F.coalesce("shared.address", "leftmost_address_id"),
-            }
-        )
-    )
-    return roles.join(_header_lines(sheets, roles), "portfolio_id", "left").select(
-        "portfolio_id", *_ROLES["status"], "status_header", *_ROLES["address"], "address_header"
-    )
+    keys = {f"{kind}_key_cell": F.coalesce(f"shared.{kind}", f"{kind}_id_cell") for kind in _ROLES}
+    roles = _roles_by_shape(cells).join(_keys_by_overlap(cells), "portfolio_id", "left")
+    roles = checkpoint(roles.withColumns(keys))
+    own = checkpoint(roles.join(_header_lines(sheets, roles), "portfolio_id", "left"))
+
+    layouts, columns = own, []
+    for kind, kind_roles in _ROLES.items():
+        header = f"{kind}_header"
+        votes = [F.mode(role, deterministic=True).alias(f"voted_{role}") for role in kind_roles]
+        majority = own.dropna(subset=header).groupBy(header).agg(*votes)
+        layouts = lookup(layouts, majority, [header], "left")
+        columns += [*(F.coalesce(f"voted_{role}", role).alias(role) for role in kind_roles), header]
+    return layouts.select("portfolio_id", *columns)
 
 
 def realign(sheets: Sheets, layouts: DataFrame) -> Sheets:
@@ -72,13 +75,14 @@ def realign(sheets: Sheets, layouts: DataFrame) -> Sheets:
         address_layout=AddressLayout(mandate=0, line=1),
         markers=(),
     )
-    status_rows = _realigned_rows(sheets.status_rows, layouts, "status")
-    return Sheets(status_rows, _realigned_rows(sheets.address_rows, layouts, "address"), rules)
+    status_rows = checkpoint(_realigned_rows(sheets.status_rows, layouts, "status"))
+    address_rows = checkpoint(_realigned_rows(sheets.address_rows, layouts, "address"))
+    return Sheets(status_rows, address_rows, rules)
 
 
 def leases_in_any_layout(sheets: Sheets) -> DataFrame:
     """The leases read by each portfolio's learnt layout, with their address if they have one."""
-    layouts = checkpoint(infer_layouts(sheets))
+    layouts = infer_layouts(sheets)
     aligned = realign(sheets, layouts)
     register = lease_register(aligned.status_rows, aligned.rules)
     leases = lookup(register, address_book(aligned.address_rows, aligned.rules), MANDATE, "left")
@@ -105,63 +109,62 @@ def _classified_cells(sheets: Sheets) -> DataFrame:
 
 
 def _roles_by_shape(cells: DataFrame) -> DataFrame:
-    is_record = F.col("day").isNotNull() | F.col("is_address")
-    # Each name sets one of 64 bits: enough to tell a repeated title from a column of names.
-    name_bit = F.expr("shiftleft(1L, hash(cell_text))")
+    """Each portfolio's best position per role, and the row of each report's first record."""
+    starts_record = F.col("day").isNotNull() | F.col("is_address")
     columns = cells.groupBy("portfolio_id", "kind", "cell_no").agg(
         F.count("day").alias("dates"),
         F.avg("day").alias("mean_day"),
         F.count_if("is_letter_code").alias("letter_codes"),
-        F.count_if(F.col("is_code") & (F.col("cell_text") != "1")).alias("other_codes"),
+        F.count_if("is_code").alias("codes"),
         F.count_if("is_name").alias("names"),
-        F.bit_count(F.bit_or(F.when(F.col("is_name"), name_bit))).alias("name_variety"),
+        _variety("is_name").alias("name_variety"),
         F.count_if("is_address").alias("addresses"),
-        (2 * F.count_if("is_id") >= F.count_if(F.col("filled") > 2)).alias("mostly_ids"),
         F.count_if("is_id").alias("ids"),
-        F.min(F.when(is_record, F.col("row_no"))).alias("first_record"),
+        F.min(F.when(starts_record, F.col("row_no"))).alias("first_record"),
     )
-    is_status = F.col("kind") == "status"
-    holds_ids = F.col("mostly_ids") & (F.col("ids") > 0)
-    date_columns = F.when(F.col("dates") > 0, F.struct("mean_day", "cell_no", "dates"))
+    per_kind = []
+    for kind in _ROLES:
+        of_kind = F.col("kind") == kind
+        per_kind += [
+            _best_cell(F.when(of_kind, F.col("ids"))).alias(f"{kind}_id_cell"),
+            F.min(F.when(of_kind, F.col("first_record"))).alias(f"first_{kind}_record"),
+        ]
+    date_column = F.when(F.col("dates") > 0, F.struct("mean_day", "cell_no", "dates"))
+    well_filled = F.filter("date_columns", lambda dated: 2 * dated["dates"] >= F.col("most_dates"))
     return (
         columns.groupBy("portfolio_id")
         .agg(
-            _best_cell("letter_codes", "other_codes").alias("type_cell"),
+            _best_cell("letter_codes", "codes").alias("type_cell"),
             _best_cell("name_variety", "names").alias("tenant_cell"),
             _best_cell("addresses").alias("address_cell"),
-            F.collect_list(date_columns).alias("date_columns"),
+            F.collect_list(date_column).alias("date_columns"),
             F.max("dates").alias("most_dates"),
-            F.min(F.when(is_status & holds_ids, F.col("cell_no"))).alias("leftmost_status_id"),
-            F.min(F.when(~is_status & holds_ids, F.col("cell_no"))).alias("leftmost_address_id"),
-            F.min(F.when(is_status, F.col("first_record"))).alias("first_status_record"),
-            F.min(F.when(~is_status, F.col("first_record"))).alias("first_address_record"),
+            *per_kind,
         )
-        .withColumn("end_date_cell", _latest_well_filled_dates())
+        .withColumn("end_date_cell", F.array_max(well_filled)["cell_no"])
         .drop("date_columns", "most_dates")
     )
 
 
-def _best_cell(*evidence: str) -> Column:
+def _variety(condition: str) -> Column:
+    """Roughly the number of different texts, up to 64: each sets one bit of a word."""
+    return F.expr(f"bit_count(bit_or(if({condition}, shiftleft(1L, hash(cell_text)), 0)))")
+
+
+def _best_cell(*evidence: Column | str) -> Column:
     """The position with the highest counts, compared in the given order; ties go to the left."""
     has_any = F.greatest(F.lit(0), *evidence) > 0
     return F.max_by("cell_no", F.when(has_any, F.struct(*evidence, -F.col("cell_no"))))
 
 
-def _latest_well_filled_dates() -> Column:
-    well_filled = F.filter("date_columns", lambda column: 2 * column["dates"] >= F.col("most_dates"))
-    return F.array_max(well_filled)["cell_no"]
-
-
 def _keys_by_overlap(cells: DataFrame) -> DataFrame:
     """The pair of a ``status`` and an ``address`` position with the most values in common."""
-    positions = [
-        F.collect_set(F.when(F.col("kind") == kind, F.col("cell_no"))).alias(kind) for kind in _ROLES
-    ]
+    kind, position = F.col("kind"), F.col("cell_no")
     most_shared = F.struct("count", -F.col("status"), -F.col("address"))
     return (
         cells.where("is_id")
         .groupBy("portfolio_id", "cell_text")
-        .agg(*positions)
+        .agg(*(F.collect_set(F.when(kind == name, position)).alias(name) for name in _ROLES))
         .withColumn("status", F.explode("status"))
         .withColumn("address", F.explode("address"))
         .groupBy("portfolio_id", "status", "address")
@@ -172,24 +175,26 @@ def _keys_by_overlap(cells: DataFrame) -> DataFrame:
 
 
 def _header_lines(sheets: Sheets, roles: DataFrame) -> DataFrame:
-    starts = roles.select("portfolio_id", "first_status_record", "first_address_record")
-    has_captions = F.size(F.filter("cells", lambda text: ~text.rlike("[0-9]"))) > 1
-    rows = lookup(sheets.all_rows().where(has_captions), starts, ["portfolio_id"])
-    fullness = F.struct(F.size(F.array_compact("cells")), "row_no")
+    """Each report's captions by position. Cells with digits, such as page numbers, are left out."""
+    captions = F.transform("cells", lambda text: F.when(~text.rlike("[0-9]"), text))
+    rows = sheets.all_rows().withColumn("cells", captions)
+    rows = rows.withColumn("captions", F.size(F.array_compact("cells"))).where("captions > 1")
+    starts = roles.select("portfolio_id", *(f"first_{kind}_record" for kind in _ROLES))
 
     def header(kind: str) -> Column:
         is_above = (F.col("kind") == kind) & (F.col("row_no") < F.col(f"first_{kind}_record"))
-        return F.max_by("cells", F.when(is_above, fullness)).alias(f"{kind}_header")
+        fullest = F.when(is_above, F.struct("captions", "row_no"))
+        return F.max_by("cells", fullest).alias(f"{kind}_header")
 
-    return rows.groupBy("portfolio_id").agg(*map(header, _ROLES))
+    return lookup(rows, starts, ["portfolio_id"]).groupBy("portfolio_id").agg(*map(header, _ROLES))
 
 
 def _realigned_rows(rows: DataFrame, layouts: DataFrame, kind: str) -> DataFrame:
     def without_caption(role: str) -> Column:
         text, caption = cell(F.col(role)), F.get(f"{kind}_header", F.col(role))
-        # A caption may be followed by a value of its own, as in "Entré le 01/01/2020".
+        # A repeated caption may be followed by a date, a number or a remark in brackets.
         rest = F.substr(text, F.length(caption) + 1)
-        is_caption = text.startswith(caption) & rest.rlike(r"\A( [0-9/]+)?\z")
+        is_caption = text.startswith(caption) & rest.rlike(r"\A( [0-9/]+| \(.*\))?\z")
         return F.when(~is_caption.eqNullSafe(True), text)
 
     layout = layouts.select("portfolio_id", *_ROLES[kind], f"{kind}_header")

@@ -42,7 +42,8 @@ def near_duplicate_addresses(book: DataFrame, threshold: float = 0.8) -> DataFra
     side_b = mandates.select(F.col("id").alias("id_b"), tile, mandate.alias("b"))
     pairs = lookup(lookup(side_a, tiled, ["id_a"]), side_b, ["id_b", "tile"])
     return (
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+        pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
         .select("a.*", "b.*", "similarity")
         .toDF("portfolio_a", "mandate_a", "portfolio_b", "mandate_b", "similarity")
     )

@@ -48,7 +48,7 @@ def read_folders(portfolios: DataFrame) -> DataFrame:
     The listing is fixed once, so that all steps of a job see the same files. Bytes are fetched
     only for the rows of a plan that needs them.
     """
-    content = F.udf(_read_file, "binary")("path")
+    content = F.udf(_read_file, "binary", useArrow=False)("path")
     listing = checkpoint(list_folders(portfolios))
     return listing.select("path", "portfolio_id", "modified_at", content.alias("content"))
 

@@ -5,8 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from leasewatch.storage.tables import SnapshotTable
+from leasewatch.storage.tables import load, store
 
 PARTS_SCHEMA = (
     "portfolio_id bigint, as_of date, sender string, recipient string, subject string, "
@@ -28,15 +29,16 @@ class Outbox:
 
     def replace_day(self, as_of: date, parts: DataFrame) -> None:
         """Make these the day's messages."""
-        self._day(as_of).replace(parts)
+        store(parts.select(StructType.fromDDL(PARTS_SCHEMA).names), self._folder_of(as_of))
 
     def parts(self, *days: date) -> DataFrame:
         """The messages of these days with their bodies, one row per part."""
-        return reduce(DataFrame.unionByName, (self._day(day).read() for day in sorted(set(days))))
+        tables = [load(self._spark, self._folder_of(day), PARTS_SCHEMA) for day in sorted({*days})]
+        return reduce(lambda rows, more: rows.unionByName(more), tables)
 
     def messages(self, *days: date) -> DataFrame:
         """One row per message of these days, without its body."""
         return self.parts(*days).where(F.col("part_no") == 1).drop("part_no", "part_count", "html")
 
-    def _day(self, as_of: date) -> SnapshotTable:
-        return SnapshotTable(self._spark, f"{self._folder}/{as_of.isoformat()}", PARTS_SCHEMA)
+    def _folder_of(self, as_of: date) -> str:
+        return f"{self._folder}/{as_of.isoformat()}"

@@ -9,6 +9,7 @@ A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,111 +28,69 @@ class _Commit(NamedTuple):
     path: str
 
 
-class _CommittedFolder:
-    """The listing, reading and writing that all kinds of table share."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        self._spark = spark
-        self._folder = folder.rstrip("/")
-        self._schema = StructType.fromDDL(schema)
-
-    def has_version(self, version: int) -> bool:
-        """Whether this version was committed, as it may be when a stream replays a batch."""
-        return self._next_version() > version
-
-    def _commits(self) -> Iterator[_Commit]:
-        """The finished writes, newest first."""
-        hadoop_path = self._spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self._folder)
-        file_system = root.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        if not file_system.exists(root):
-            return
-        names = [entry.getPath().getName() for entry in file_system.listStatus(root)]
-        for name in sorted(names, reverse=True):
-            parts = _COMMIT_NAME.fullmatch(name)
-            if parts and file_system.exists(hadoop_path(root, f"{name}/_SUCCESS")):
-                yield _Commit(int(parts[1]), parts[2] == "full", f"{self._folder}/{name}")
-
-    def _live_commits(self) -> list[_Commit]:
-        """The newest full write and the partial ones since, newest first."""
-        live = []
-        for commit in self._commits():
-            live.append(commit)
-            if commit.is_full:
-                break
-        return live
-
-    def _next_version(self) -> int:
-        newest = next(self._commits(), None)
-        return newest.version + 1 if newest else 0
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(c.path for c in commits))
-
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
-        name = f"{version:010d}-{'full' if is_full else 'change'}-{uuid.uuid4().hex}"
-        writer = rows.select(*self._schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder}/{name}")
-
-
-class SnapshotTable(_CommittedFolder):
-    """A table that is always replaced as a whole."""
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``rows`` the whole content of the table in ``folder``, and return them as stored."""
+    spark = rows.sparkSession
+    commit = _write(rows, folder, _next_version(spark, folder), is_full=True)
+    return _read(spark, [commit], rows.schema)
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        return self._read(self._live_commits())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as stored."""
-        self._write(rows, self._next_version(), is_full=True)
-        return self.read()
+def load(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """What was last stored in ``folder``. Given its ``schema``, a missing table reads as empty."""
+    commits = _live_commits(spark, folder)
+    if schema is not None:
+        return _read(spark, commits, StructType.fromDDL(schema))
+    if not commits:
+        raise FileNotFoundError(f"No table has been stored in {folder}")
+    return spark.read.parquet(commits[0].path)
 
 
-class BatchLog(_CommittedFolder):
+@dataclass(frozen=True)
+class BatchLog:
     """An append-only table that can be read back by streaming batch."""
 
+    spark: SparkSession
+    folder: str
+    schema: str
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt already did."""
-        if not self.has_version(batch_id):
-            self._write(rows, batch_id, is_full=False)
+        if _next_version(self.spark, self.folder) <= batch_id:
+            _write(rows, self.folder, batch_id, is_full=False)
 
     def read(self, batch_ids: DataFrame) -> DataFrame:
         """The rows of the batches in a one-column frame. Other batches' files are not opened."""
         wanted = {batch_id for (batch_id,) in batch_ids.distinct().collect()}
-        return self._read([commit for commit in self._commits() if commit.version in wanted])
+        commits = [c for c in _commits(self.spark, self.folder) if c.version in wanted]
+        return _read(self.spark, commits, StructType.fromDDL(self.schema))
 
 
-class KeyedTable(_CommittedFolder):
+@dataclass(frozen=True)
+class KeyedTable:
     """A table in which a write replaces all rows of some keys and leaves the others.
 
     A write stores only the changed keys, so it costs what the change costs. Readers merge the
     changes into the last full copy. After ``max_changes`` of them, a write makes a new full copy.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        max_changes: int = 16,
-    ) -> None:
-        super().__init__(spark, folder, f"{schema}, _version bigint, _cleared boolean")
-        self._keys = list(keys)
-        self._max_changes = max_changes
+    spark: SparkSession
+    folder: str
+    schema: str
+    keys: Sequence[str]
+    max_changes: int = 16
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         return self._current().drop("_version", "_cleared")
 
+    def has_version(self, version: int) -> bool:
+        """Whether this version was written, as it may be when a stream replays a batch."""
+        return _next_version(self.spark, self.folder) > version
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        version = self._next_version()
-        self._write(self._stamp(rows, version), version, is_full=True)
+        version = _next_version(self.spark, self.folder)
+        _write(_stamp(rows, self._columns(), version), self.folder, version, is_full=True)
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
@@ -140,34 +99,82 @@ class KeyedTable(_CommittedFolder):
 
         A stream passes its batch id as ``version``, so that it can recognise a replayed batch.
         """
+        live = _live_commits(self.spark, self.folder)
         if version is None:
-            version = self._next_version()
-        live = self._live_commits()
-        change = self._stamp(rows, version)
+            version = live[0].version + 1 if live else 0
+        change = _stamp(rows, self._columns(), version)
         if live and cleared is not None:
-            markers = self._stamp(cleared.select(*self._keys), version, cleared=True)
+            markers = _stamp(cleared, self.keys, version, cleared=True)
             change = change.unionByName(markers, allowMissingColumns=True)
-        self._write(change, version, is_full=not live)
-        if len(live) >= self._max_changes:
-            self._write(self._current(), version, is_full=True)
+        _write(change, self.folder, version, is_full=not live)
+        if len(live) >= self.max_changes:
+            _write(self._current(), self.folder, version, is_full=True)
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def _current(self) -> DataFrame:
-        live = self._live_commits()
+        schema = StructType.fromDDL(f"{self.schema}, _version bigint, _cleared boolean")
+        live = _live_commits(self.spark, self.folder)
+        rows = _read(self.spark, live, schema)
         if len(live) < 2:
-            return self._read(live)
-        changes = self._read(live[:-1])
-        newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-        rows = lookup(self._read(live), newest, self._keys, "left")
-        is_current = F.col("_version") == F.coalesce("_newest", "_version")
-        return rows.where(is_current & ~F.col("_cleared")).drop("_newest")
-
-    @staticmethod
-    def _stamp(rows: DataFrame, version: int, cleared: bool = False) -> DataFrame:
-        stamps = {"_version": F.lit(version).cast("bigint"), "_cleared": F.lit(cleared)}
-        return rows.withColumns(stamps)
-
-
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Make ``rows`` the content of the snapshot table in ``folder``, and return them as stored."""
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-    return SnapshotTable(rows.sparkSession, folder, schema).replace(rows)
+            return rows
+        changes = _read(self.spark, live[:-1], schema)
+        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        is_current = (F.col("_version") == F.coalesce("_newest", "_version")) & ~F.col("_cleared")
+        return lookup(rows, newest, self.keys, "left").where(is_current).drop("_newest")
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """A table's earlier versions, which a retention policy may remove once nobody reads them."""
+    commits = _commits(spark, folder)
+    for commit in commits:
+        if commit.is_full:
+            break
+    return [commit.path for commit in commits]
+
+
+def _stamp(
+    rows: DataFrame, columns: Sequence[str], version: int, cleared: bool = False
+) -> DataFrame:
+    stamps = F.lit(version).cast("bigint").alias("_version"), F.lit(cleared).alias("_cleared")
+    return rows.select(*columns, *stamps)
+
+
+def _commits(spark: SparkSession, folder: str) -> Iterator[_Commit]:
+    """The finished writes, newest first. Hadoop's client lists any store that Spark can write."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    root = hadoop_path(folder)
+    file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(root):
+        return
+    names = [entry.getPath().getName() for entry in file_system.listStatus(root)]
+    for name in sorted(names, reverse=True):
+        parts = _COMMIT_NAME.fullmatch(name)
+        if parts and file_system.exists(hadoop_path(root, f"{name}/_SUCCESS")):
+            yield _Commit(int(parts[1]), parts[2] == "full", f"{folder}/{name}")
+
+
+def _live_commits(spark: SparkSession, folder: str) -> list[_Commit]:
+    """The newest full copy and the changes since, newest first."""
+    live = []
+    for commit in _commits(spark, folder):
+        live.append(commit)
+        if commit.is_full:
+            break
+    return live
+
+
+def _next_version(spark: SparkSession, folder: str) -> int:
+    newest = next(_commits(spark, folder), None)
+    return newest.version + 1 if newest else 0
+
+
+def _read(spark: SparkSession, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+
+
+def _write(rows: DataFrame, folder: str, version: int, is_full: bool) -> _Commit:
+    path = f"{folder}/{version:010d}-{'full' if is_full else 'change'}-{uuid.uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    return _Commit(version, is_full, path)

@@ -5,6 +5,8 @@ import pytest
 
 from leasewatch.operators.fills import BLOCK_SIZE_SETTING
 from leasewatch.session import build_session, local_settings
+from tests.support.odd_tables import odd_tables
+from tests.support.rows import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +22,14 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """The sample tables, and then small tables full of odd rows."""
+    return request.getfixturevalue(request.param)

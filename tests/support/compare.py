@@ -36,10 +36,16 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
     expected = run_sql(data_dir, name)
+    assert expected.num_rows, "these tables do not exercise the query"
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
 
 
+def column(table: DataFrame, name: str) -> list:
+    """One column's values, sorted."""
+    return sorted(value for (value,) in records(table.select(name)))
+
+
 def _plain(value):
     if isinstance(value, list):
         return tuple(value)
