@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leasewatch.functions.text import translated
 from leasewatch.rules import Rules
 
 
@@ -36,8 +37,8 @@ def is_due(as_of: date, rules: Rules) -> Column:
 
 def type_label(rules: Rules) -> Column:
     """The label of the type code; an unknown code is its own label."""
-    labels = F.map_from_arrays(F.lit(rules.type_codes), F.lit(list(rules.type_labels)))
-    return F.coalesce(F.try_element_at(labels, "type_code"), "type_code")
+    labels = dict(zip(rules.type_codes, rules.type_labels))
+    return F.coalesce(translated(F.col("type_code"), labels), "type_code")
 
 
 def should_send(rules: Rules) -> Column:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leasewatch.functions.text import translated
+
 # Kinds of street, most common first, and their usual abbreviations.
 STREET_TYPES = {
     "RUE": ("R",),
@@ -82,9 +84,8 @@ def split_street(street: Column) -> Column:
     spellings = {word: kind for kind, short in STREET_TYPES.items() for word in (kind, *short)}
     kinds = F.lit(list(STREET_TYPES))
     word = F.substring_index(street, " ", 1)
-    known = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
     mistyped = F.get(F.filter(kinds, lambda kind: F.levenshtein(kind, word, 1) >= 0), 0)
-    first_word = F.when(word != street, F.coalesce(F.try_element_at(known, word), mistyped))
+    first_word = F.when(word != street, F.coalesce(translated(word, spellings), mistyped))
     glued = F.when(word == street, F.get(F.filter(kinds, lambda kind: word.startswith(kind)), 0))
 
     def split(kind: Column, length: Column) -> Column:

@@ -1,6 +1,7 @@
 """Cleaning and normalising the text of report cells."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -54,13 +55,12 @@ def mailbox(recipient: Column) -> Column:
     return F.coalesce(F.nullif(ascii_lower(F.trim(recipient)), F.lit("")), F.lit("(none)"))
 
 
-def trigram_set(text: Column) -> Column:
-    """The distinct runs of three characters among a text's ASCII letters and digits.
+def letters_and_digits(text: Column) -> Column:
+    """Only the ASCII letters and digits of a text, in lower case."""
+    return ascii_lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
 
-    Each is read as a base-36 number, which ignores case and is cheaper to shuffle than text.
-    The array is sorted, so equal sets are equal arrays.
-    """
-    compact = F.regexp_replace(text, "[^A-Za-z0-9]+", "")
-    trigrams = F.regexp_extract_all(compact, F.lit("(?=(...))"), 1)
-    codes = F.transform(trigrams, lambda trigram: F.conv(trigram, 36, 10).cast("int"))
-    return F.sort_array(F.array_distinct(codes))
+
+def translated(text: Column, dictionary: Mapping[str, str]) -> Column:
+    """The dictionary's entry for exactly this text; null if it has none."""
+    entries = F.from_json(F.lit(json.dumps(dictionary)), "map<string, string>")
+    return F.try_element_at(entries, text)

@@ -32,9 +32,12 @@ class Delivery(NamedTuple):
     verdicts: DataFrame
 
 
-def open_delivery(files: DataFrame, rules: Rules = DEFAULT_RULES) -> Delivery:
-    """Decode and validate the reports among ``files``. Each workbook is decoded once."""
-    decoded = checkpoint(decode_workbooks(files))
+def open_delivery(files: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Delivery:
+    """Decode and validate the reports among ``files``.
+
+    Each workbook is decoded once, into the table ``last_delivery``, which later steps scan.
+    """
+    decoded = store(decode_workbooks(files), f"{output}/last_delivery")
     verdicts = workbook_validation(files, decoded, rules)
     return Delivery(decoded_files(decoded), decoded_sheets(decoded, rules), verdicts)
 
@@ -50,6 +53,6 @@ def store_workbook_backlog(
     files: DataFrame, as_of: date, output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the ``backlog`` of the delivered workbooks, and every portfolio's ``verdicts``."""
-    delivery = open_delivery(files, rules)
+    delivery = open_delivery(files, output, rules)
     store(delivery.verdicts, f"{output}/verdicts/{as_of.isoformat()}")
     return store(expiry_backlog(delivery.sheets, as_of), f"{output}/backlog")

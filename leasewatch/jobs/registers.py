@@ -45,7 +45,7 @@ def refresh_register(files: DataFrame, output: str, rules: Rules = DEFAULT_RULES
 
     The other portfolios keep theirs and are listed in ``rejected_deliveries``.
     """
-    delivery = open_delivery(files, rules)
+    delivery = open_delivery(files, output, rules)
     verdicts = checkpoint(delivery.verdicts)
     store(verdicts.where(F.col("verdict") != OK), f"{output}/rejected_deliveries")
     leases = lease_register(delivery.sheets.status_rows, rules)
@@ -68,7 +68,7 @@ def store_address_book(
 def merge_addresses(files: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Insert and update the stored addresses from the delivered reports, and delete none."""
     address_files = files.where(F.array_contains(report_kinds(), "address"))
-    delivered = address_book(open_delivery(address_files, rules).sheets.address_rows, rules)
+    delivered = address_book(open_delivery(address_files, output, rules).sheets.address_rows, rules)
     table = address_book_table(files.sparkSession, output)
     stored = table.read().select(*MANDATE, F.col("address").alias("stored_address"))
     changed = F.col("stored_address") != F.col("address")

@@ -29,7 +29,7 @@ def run_daily_reminder(
     workbooks are unusable gets no message, and the day's ``verdicts`` table says why. Returns one
     row per portfolio, as stored: its verdict and its message without the body.
     """
-    delivery = open_delivery(files, rules)
+    delivery = open_delivery(files, output, rules)
     verdicts = store(delivery.verdicts, f"{output}/verdicts/{as_of.isoformat()}")
     envelopes = envelopes_of(accepted(verdicts), portfolios, status_sources(delivery.workbooks))
     leases = addressed_leases(delivery.sheets)

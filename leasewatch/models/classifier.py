@@ -1,7 +1,5 @@
 """Logistic regression on categorical features."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -14,7 +12,7 @@ from leasewatch.storage.scratch import checkpoint
 def with_class_chances(
     rows: DataFrame,
     examples: DataFrame,
-    features: Sequence[str],
+    features: list[str],
     classes: int,
     hashed_features: int = 1024,
     max_iterations: int = 25,
@@ -31,7 +29,7 @@ def with_class_chances(
     if not total_weight:
         return rows.withColumn("chances", F.lit(None).cast("array<double>"))
 
-    hasher = FeatureHasher(numFeatures=hashed_features, inputCols=list(features), outputCol="vector")
+    hasher = FeatureHasher(numFeatures=hashed_features, inputCols=features, outputCol="vector")
     regression = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",

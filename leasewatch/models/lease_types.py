@@ -32,14 +32,19 @@ def predict_lease_types(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) ->
         .when(F.col("row_no") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    lines = status_lines(status_rows, rules).where("is_lease").withColumns({**features, "role": role})
-    described = lines.select("portfolio_id", "row_no", "role", "type_code", *features)
+    described = (
+        status_lines(status_rows, rules)
+        .where("is_lease")
+        .withColumns({**features, "role": role})
+        .select("portfolio_id", "row_no", "role", "type_code", *features)
+    )
     leases = checkpoint(without_stopped(described, status_rows, rules))
 
     is_example = F.col("role") == "train"
     label = F.array_position(codes, F.col("type_code")) - 1
     examples = leases.where(is_example).withColumn("label", label)
-    scored = with_class_chances(leases.where(~is_example), examples, features, len(rules.type_codes))
+    unseen = leases.where(~is_example)
+    scored = with_class_chances(unseen, examples, list(features), len(rules.type_codes))
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int") - 1
     return scored.select(
         "portfolio_id",

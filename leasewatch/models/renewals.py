@@ -32,7 +32,8 @@ def predict_renewals(
     )
     decided = cases.where(F.col("next_at") < cutoff)
     examples = decided.withColumn("label", F.col("extended").cast("int"))
-    scored = with_class_chances(cases.where(F.col("exported_at") >= cutoff), examples, features, 2)
+    recent = cases.where(F.col("exported_at") >= cutoff)
+    scored = with_class_chances(recent, examples, list(features), classes=2)
     return scored.select(*_CASE, "extended", F.get("chances", 1).alias("p_extended"))
 
 

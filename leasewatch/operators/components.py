@@ -39,8 +39,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         stars = checkpoint(ranked.mapInArrow(_stars, f"node {node_type}, centre {node_type}"))
         steps.append(stars.groupBy("node").agg(F.min("centre").alias("component")))
-        centres = stars.groupBy("node").agg(F.collect_set("centre").alias("centres"))
-        links = centres.select(F.array_min("centres").alias("src"), F.explode("centres").alias("dst"))
+        links = (
+            stars.groupBy("node")
+            .agg(F.collect_set("centre").alias("centres"))
+            .select(F.array_min("centres").alias("src"), F.explode("centres").alias("dst"))
+        )
         edges = checkpoint(links.where(F.col("src") != F.col("dst")).distinct())
         if edges.isEmpty():
             break

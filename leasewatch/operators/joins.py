@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasewatch.operators.fills import previous_values
+from leasewatch.operators.blocks import previous_values
 
 _MICROSECONDS_PER_MINUTE = 60_000_000
 

@@ -2,20 +2,25 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasewatch.functions.sketches import set_sketch
 from leasewatch.operators.joins import lookup
 from leasewatch.storage.scratch import checkpoint
 
-_BITMAP_WORDS = 2
 _ROUNDING_SLACK = 1e-9
 
+# Crowded buckets are recognised in a sample in which they have at least this many members.
+_CROWDED_IN_SAMPLE = 10
+
+# Up to this many bucket numbers, of eight bytes each, are broadcast.
+_MAX_BROADCAST_BUCKETS = 1_000_000
+
+# What a set carries into each of its buckets.
+_POSTING = ("id", "size", "low_bits", "high_bits")
+
 
 def one_edit_edges(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
     """Edges that connect the ``node`` of distinct texts of one group that are one edit apart.
@@ -30,21 +35,19 @@ def one_edit_edges(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
     filings = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
         *by, "node", "place", shortened.alias("rest")
     )
-    # The leading hash lets the sort settle nearly every comparison on one integer.
-    bucket = Window.partitionBy(F.xxhash64(*by, "rest"), *by, "rest").orderBy("place")
-    neighbour = F.when(F.first("place").over(bucket) == 0, F.first("node").over(bucket)).when(
-        F.lag("place").over(bucket) == place, F.lag("node").over(bucket)
-    )
+    # A 128-bit fingerprint stands for the bucket, so a filing is small however long its text is.
+    fingerprint = F.xxhash64(*by, "rest"), F.xxhash64(F.lit(1), "rest", *by)
+    bucket = Window.partitionBy(*fingerprint).orderBy("place", "node")
+    is_insertion = F.first("place").over(bucket) == 0
+    is_replacement = F.lag("place").over(bucket) == place
+    neighbour = F.when(is_insertion, F.first("node").over(bucket))
+    neighbour = neighbour.when(is_replacement, F.lag("node").over(bucket))
     edges = filings.select(neighbour.alias("src"), F.col("node").alias("dst"))
     return edges.where(F.col("src") != F.col("dst"))
 
 
 def similar_sets(
-    sets: DataFrame,
-    threshold: float,
-    miss_rate: float = 0.01,
-    hashes_per_band: int = 9,
-    crowded_above: int = 500,
+    sets: DataFrame, threshold: float, miss_rate: float = 0.01, crowded_above: int = 500
 ) -> DataFrame:
     """Pairs ``(id_a, id_b, similarity)`` with a Jaccard similarity of at least ``threshold``.
 
@@ -53,101 +56,79 @@ def similar_sets(
     (Sandes et al. 2020) rejects most candidates inside the join, and the rest are measured exactly.
 
     Args:
-        sets: A unique ``id`` and its ``tokens``, a non-empty array of distinct integers. Equal
-            sets should be collapsed first.
+        sets: A unique ``id`` and its ``tokens``, a non-empty array of distinct integers. Many
+            copies of a set should be collapsed first.
         threshold: The least similarity, above 0 and below 1.
-        miss_rate: The chance of missing a pair right at the threshold. It falls quickly above.
-        hashes_per_band: More of them mean fewer chance candidates, but more bands to shuffle.
-        crowded_above: The number of members from which a bucket is split before it is joined.
+        miss_rate: The chance of missing a pair right at the threshold. It falls quickly above
+            it, and equal sets are always found.
+        crowded_above: About how many members a bucket may have before it is split.
     """
+    # Longer bands make chance collisions rarer, which matters more the more sets there are.
+    hashes_per_band = max(6, round(1.4 * math.log10(sets.count() + 1)))
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes_per_band)))
-    sketch = _sketch(F.col("tokens"), bands, hashes_per_band)
-    sketched = checkpoint(
-        sets.withColumn("sketch", sketch).select(
-            "id", "tokens", F.size("tokens").alias("size"), "sketch.*"
-        )
-    )
-    members = _bucket_members(sketched, threshold, crowded_above)
-
-    a, b = members.alias("a"), members.alias("b")
-    differing_bits = reduce(
-        add,
-        (F.expr(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])") for word in range(_BITMAP_WORDS)),
-    )
-    differing_share = (1 - threshold) / (1 + threshold) + _ROUNDING_SLACK
-    candidates = (
-        a.join(b.hint("merge"), "bucket")
-        .where(F.col("a.id") < F.col("b.id"))
-        .where(differing_bits <= (F.col("a.size") + F.col("b.size")) * differing_share)
-        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
-        .distinct()
-    )
+    sketch = set_sketch(F.col("tokens"), bands, hashes_per_band)
+    sketched = sets.withColumns({"size": F.size("tokens"), "sketch": sketch})
+    sketched = checkpoint(sketched.select("id", "tokens", "size", "sketch.*"))
+    candidates = _candidates(_postings(sketched, threshold, crowded_above), threshold)
 
     tokens = sketched.select("id", "tokens")
-    measured = lookup(candidates, tokens.toDF("id_a", "tokens_a"), ["id_a"])
-    measured = lookup(measured, tokens.toDF("id_b", "tokens_b"), ["id_b"])
+    pairs = lookup(candidates, tokens.toDF("id_a", "tokens_a"), ["id_a"])
+    pairs = lookup(pairs, tokens.toDF("id_b", "tokens_b"), ["id_b"])
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     similarity = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
-    return measured.select("id_a", "id_b", similarity.alias("similarity")).where(
-        F.col("similarity") >= threshold
-    )
-
+    similar = pairs.where(similarity >= threshold)
+    return similar.select("id_a", "id_b", similarity.alias("similarity"))
 
-def _bucket_members(sketched: DataFrame, threshold: float, crowded_above: int) -> DataFrame:
-    """One row per set and bucket that it shares with another set."""
-    postings = sketched.select("id", F.explode("buckets").alias("bucket"))
-    shared = postings.groupBy("bucket").count().where(F.col("count") > 1)
-    members = checkpoint(lookup(postings, shared, ["bucket"]))
-    is_crowded = F.col("count") > crowded_above
-    crowded = members.where(is_crowded).join(sketched.select("id", "tokens", "size"), "id")
-    postings = members.where(~is_crowded).select("id", "bucket")
-    postings = postings.unionByName(_split_by_rare_tokens(crowded, threshold))
-    return postings.join(sketched.select("id", "size", "bitmap"), "id")
 
+def _postings(sketched: DataFrame, threshold: float, crowded_above: int) -> DataFrame:
+    """One row per set and ``bucket``, with the crowded buckets split.
 
-def _split_by_rare_tokens(members: DataFrame, threshold: float) -> DataFrame:
+    Every set is posted. The sample only estimates which buckets are crowded, and the pairs found
+    are the same whichever buckets are split.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    fraction = min(1.0, _CROWDED_IN_SAMPLE / crowded_above)
+    sizes = sketched.sample(fraction, seed=0).select(bucket).groupBy("bucket").count()
+    crowded = checkpoint(sizes.where(F.col("count") > crowded_above * fraction).drop("count"))
+
+    postings = sketched.select(*_POSTING, "tokens", bucket)
+    crowded_buckets = crowded.count()
+    if not crowded_buckets:
+        return postings.drop("tokens")
+    if crowded_buckets <= _MAX_BROADCAST_BUCKETS:
+        crowded = F.broadcast(crowded)
+    split = _split_by_rare_tokens(lookup(postings, crowded, ["bucket"], "semi"), threshold)
+    return lookup(postings, crowded, ["bucket"], "anti").drop("tokens").unionByName(split)
+
+
+def _split_by_rare_tokens(postings: DataFrame, threshold: float) -> DataFrame:
     """Replace each bucket by smaller ones, one per token that is rare inside it.
 
     A set lacks at most ``1 - threshold`` of a similar set's tokens. Once tokens are put in a
     common order, two similar sets therefore share one of their first few.
     """
-    tokens = members.select("bucket", "id", "size", F.explode("tokens").alias("token"))
+    tokens = postings.select("bucket", *_POSTING, F.explode("tokens").alias("token"))
     counted = lookup(tokens, tokens.groupBy("bucket", "token").count(), ["bucket", "token"])
-    rarest_first = Window.partitionBy("bucket", "id").orderBy("count", "token")
+    rarest_first = Window.partitionBy("id", "bucket").orderBy("count", "token")
     may_lack = F.floor(F.col("size") * (1 - threshold + _ROUNDING_SLACK))
     return (
         counted.withColumn("place", F.row_number().over(rarest_first))
         .where((F.col("place") <= may_lack + 1) & (F.col("count") > 1))
-        .select("id", F.xxhash64("bucket", "token").alias("bucket"))
+        .select(*_POSTING, F.xxhash64("bucket", "token").alias("bucket"))
     )
 
 
-def _sketch(tokens: Column, bands: int, hashes_per_band: int) -> Column:
-    """A set's bucket in each MinHash band, and a bitmap in which each token flips one bit."""
-    random = np.random.default_rng(0)
-    multipliers = random.integers(0, 2**32, (bands, hashes_per_band), np.uint32) | np.uint32(1)
-    words = _BITMAP_WORDS
-
-    def as_lists(columns: list[np.ndarray]) -> pa.Array:
-        values = np.column_stack(columns).view(np.int64).ravel()
-        return pa.FixedSizeListArray.from_arrays(values, len(columns)).cast(pa.list_(pa.int64()))
-
-    @F.arrow_udf("buckets array<bigint>, bitmap array<bigint>")
-    def sketch(hashed_sets: pa.Array) -> pa.Array:
-        hashes = hashed_sets.flatten().to_numpy().view(np.uint32)
-        offsets = hashed_sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        buckets = []
-        for band, band_multipliers in enumerate(multipliers):
-            bucket = np.full(len(starts), band, np.uint64)
-            for multiplier in band_multipliers:
-                least = np.minimum.reduceat(hashes * multiplier, starts)
-                bucket = bucket * np.uint64(0x9E3779B97F4A7C15) + least
-            buckets.append(bucket)
-        bits, word_of = np.uint64(1) << (hashes % 64), hashes // 64 % words
-        bitmap = [np.bitwise_xor.reduceat(bits * (word_of == word), starts) for word in range(words)]
-        return pa.StructArray.from_arrays(
-            [as_lists(buckets), as_lists(bitmap)], names=["buckets", "bitmap"]
-        )
-
-    return sketch(F.transform(tokens, lambda token: F.hash(token)))
+def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and whose bitmaps allow them to be similar.
+
+    Two sets differ in at least as many tokens as their bitmaps differ in bits.
+    """
+    differing = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+    may_differ = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
+    return (
+        postings.alias("a")
+        .join(postings.alias("b").hint("merge"), "bucket")
+        .where((F.col("a.id") < F.col("b.id")) & (differing <= may_differ))
+        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+        .distinct()
+    )

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasewatch.functions.aggregates import concat_in_order
 from leasewatch.functions.text import first_marker
-from leasewatch.operators.fills import previous_values
-from leasewatch.operators.joins import lookup
-from leasewatch.operators.ranking import number_rows
+from leasewatch.operators.blocks import group_concat_over, previous_values
 from leasewatch.plans.addresses import MANDATE, address_line, address_lines, record_key
 from leasewatch.rules import CORRECTED_RULES, DEFAULT_RULES, Rules
 
@@ -62,9 +59,4 @@ def address_line_fates(
 
 def lines_beside_their_record(address_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each address line with its place among its mandate's lines, and all of those lines."""
-    lines = number_rows(address_lines(address_rows, rules), MANDATE, ["row_no"], "line_no")
-    records = lines.groupBy(*MANDATE).agg(
-        F.count("*").alias("line_count"),
-        concat_in_order(F.col("address_line"), "row_no", ",").alias("all_lines"),
-    )
-    return lookup(lines, records, MANDATE)
+    return group_concat_over(address_lines(address_rows, rules), MANDATE, "address_line", ",")

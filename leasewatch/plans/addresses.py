@@ -7,9 +7,8 @@ headers can interrupt it anywhere.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasewatch.functions.aggregates import concat_in_order
 from leasewatch.functions.text import cell, null_if_matches
-from leasewatch.operators.fills import fill_forward
+from leasewatch.operators.blocks import concat_lines, fill_forward
 from leasewatch.rules import DEFAULT_RULES, Rules
 
 MANDATE = ("portfolio_id", "mandate_id")
@@ -45,8 +44,7 @@ def address_lines(address_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def address_book(address_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One ``address`` per mandate: its lines in sheet order, also across separate records."""
-    address = concat_in_order(F.col("address_line"), "row_no", " ").alias("address")
-    return address_lines(address_rows, rules).groupBy(*MANDATE).agg(address)
+    return concat_lines(address_lines(address_rows, rules), MANDATE, "address_line", "address", " ")
 
 
 def addressed_mandates(address_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

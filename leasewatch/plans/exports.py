@@ -8,7 +8,7 @@ mandate.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasewatch.operators.fills import next_values
+from leasewatch.operators.blocks import next_values
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.register import LEASE_COLUMNS, is_invalid_lease, typed_lines
 from leasewatch.rules import DEFAULT_RULES, Rules
@@ -60,14 +60,19 @@ def export_leases(export_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def tenancies(export_rows: DataFrame, exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def tenancies(
+    export_rows: DataFrame, exports: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row per tenancy in each of ``exports``, with that export's columns.
 
     A tenancy with several leases is represented by the one that ends last.
     """
     latest_first = F.struct(-F.unix_date("end_date"), "row_no", "type_code", "end_date")
-    grouped = export_leases(export_rows, rules).groupBy(*EXPORT, "mandate_id", "tenant")
-    summed = grouped.agg(F.min(latest_first).alias("lease"), F.count("*").alias("leases")).select(
-        *EXPORT, "lease.row_no", "mandate_id", "tenant", "lease.type_code", "lease.end_date", "leases"
+    summed = (
+        export_leases(export_rows, rules)
+        .groupBy(*EXPORT, "mandate_id", "tenant")
+        .agg(F.min(latest_first).alias("lease"), F.count("*").alias("leases"))
+        .select("*", "lease.*")
+        .select(*EXPORT, *LEASE_COLUMNS, "leases")
     )
     return lookup(summed, exports, EXPORT)

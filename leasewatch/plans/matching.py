@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.functions.notice import in_notice
-from leasewatch.functions.text import trigram_set
+from leasewatch.functions.sketches import trigram_set
+from leasewatch.functions.text import letters_and_digits
 from leasewatch.operators.components import edges_by_shared_key, with_components
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.ranking import with_unique_ids
@@ -32,7 +33,7 @@ def near_duplicate_addresses(book: DataFrame, threshold: float = 0.8) -> DataFra
     equal = spellings.where(F.col("copies") > 1).select(
         F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.lit(1.0).alias("similarity")
     )
-    matches = similar_sets(spellings, threshold).unionByName(equal)
+    matches = _similar_spellings(spellings, threshold).unionByName(equal)
 
     tiles = F.ceil(F.col("copies") / _TILE_SIZE)
     tiled = lookup(matches, spellings.select(F.col("id").alias("id_b"), "copies"), ["id_b"])
@@ -52,7 +53,7 @@ def near_duplicate_addresses(book: DataFrame, threshold: float = 0.8) -> DataFra
 def property_groups(book: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each mandate with the least mandate that a chain of similar addresses leads to."""
     mandates, spellings = _spellings(book)
-    edges = similar_sets(spellings, threshold).select("id_a", "id_b").toDF("src", "dst")
+    edges = _similar_spellings(spellings, threshold).select("id_a", "id_b").toDF("src", "dst")
     members = checkpoint(with_components(mandates.withColumnRenamed("id", "node"), edges))
     groups = members.groupBy("component").agg(
         F.min(F.struct(*MANDATE)).alias("least"), F.count("*").alias("mandates")
@@ -114,8 +115,12 @@ def linked_mandates(sheets: Sheets, as_of: date) -> DataFrame:
 
 
 def _spellings(book: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The mandates with the ``id`` of their trigram set, and those distinct sets."""
-    with_tokens = checkpoint(book.select(*MANDATE, trigram_set(F.col("address")).alias("tokens")))
-    distinct = with_tokens.where(F.size("tokens") > 0).groupBy("tokens")
+    """The mandates with the ``id`` and ``copies`` of their spelling, and the distinct spellings."""
+    spelled = checkpoint(book.select(*MANDATE, letters_and_digits(F.col("address")).alias("text")))
+    distinct = spelled.where(F.length("text") >= 3).groupBy("text")
     spellings = with_unique_ids(distinct.agg(F.count("*").alias("copies")), "id")
-    return lookup(with_tokens, spellings, ["tokens"]).drop("tokens"), spellings
+    return lookup(spelled, spellings, ["text"]).drop("text"), spellings
+
+
+def _similar_spellings(spellings: DataFrame, threshold: float) -> DataFrame:
+    return similar_sets(spellings.withColumn("tokens", trigram_set(F.col("text"))), threshold)

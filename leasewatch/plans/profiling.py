@@ -94,7 +94,8 @@ def layout_drift(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def duplicate_workbooks(files: DataFrame) -> DataFrame:
     """Report files with equal bytes. Only their SHA-256 digests are shuffled."""
     reports = files.where((F.size(report_kinds()) > 0) & (F.length("content") > 0))
-    digests = checkpoint(reports.select("path", "portfolio_id", F.sha2("content", 256).alias("sha")))
+    digest = F.sha2("content", 256).alias("sha")
+    digests = checkpoint(reports.select("path", "portfolio_id", digest))
     groups = digests.groupBy("sha").agg(
         F.min("path").alias("first_path"),
         F.count("*").alias("copies"),

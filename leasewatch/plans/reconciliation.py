@@ -32,7 +32,8 @@ def leases_without_address(sheets: Sheets, as_of: date) -> DataFrame:
         F.lit("lost_in_cleaning").alias("cause"),
     )
     flagged = unaddressed.withColumn("in_notice", in_notice(as_of, rules)).drop("type_code")
-    return lookup(flagged, listed.dropna().distinct(), MANDATE, "left").fillna("not_listed", "cause")
+    explained = lookup(flagged, listed.dropna().distinct(), MANDATE, "left")
+    return explained.fillna({"cause": "not_listed"})
 
 
 def addresses_without_lease(sheets: Sheets) -> DataFrame:
@@ -67,11 +68,11 @@ def mandate_key_repairs(sheets: Sheets) -> DataFrame:
         .select("*", loose)
         .where(F.col("loose_key") != "")
     )
-    candidate_counts = addressed.groupBy("portfolio_id", loose).agg(F.count("*").alias("candidates"))
+    rivals = addressed.groupBy("portfolio_id", loose).agg(F.count("*").alias("candidates"))
     entries = address_book(sheets.address_rows, sheets.rules).select(
         "portfolio_id", loose, F.col("mandate_id").alias("book_mandate_id"), "address"
     )
-    return lookup(entries, unmatched.join(candidate_counts, same_loose_key), same_loose_key).select(
+    return lookup(entries, unmatched.join(rivals, same_loose_key), same_loose_key).select(
         *MANDATE, "book_mandate_id", "address", "leases", "candidates"
     )
 
@@ -98,7 +99,7 @@ def stage_row_counts(sheets: Sheets, as_of: date) -> DataFrame:
 
 
 def rule_differences(sheets: Sheets, as_of: date, corrected: Rules = CORRECTED_RULES) -> DataFrame:
-    """The leases that would be reported differently under ``corrected`` than under the sheets' rules."""
+    """The leases that ``corrected`` would report differently from the sheets' own rules."""
     modes = {"default": sheets.rules, "corrected": corrected}
     default_book, corrected_book = (
         address_book(sheets.address_rows, rules).withColumnRenamed("address", f"{mode}_address")

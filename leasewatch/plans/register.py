@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leasewatch.functions import notice
 from leasewatch.functions.dates import parse_date_strict
 from leasewatch.functions.text import cast_to_text, cell
-from leasewatch.operators.fills import fill_backward
+from leasewatch.operators.blocks import fill_backward
 from leasewatch.operators.joins import lookup
 from leasewatch.rules import DEFAULT_RULES, Rules
 

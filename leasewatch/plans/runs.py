@@ -84,4 +84,5 @@ def run_source_ages(runs: DataFrame, export_rows: DataFrame) -> DataFrame:
     )
     launches = runs.select("run_id", "portfolio_id", "started_at").distinct()
     matched = as_of_join(launches, newest, ["portfolio_id"], "started_at", "complete_at")
-    return matched.withColumn("age_days", F.datediff(utc_date("started_at"), utc_date("exported_at")))
+    age = F.datediff(utc_date("started_at"), utc_date("exported_at"))
+    return matched.withColumn("age_days", age)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leasewatch.functions.notice import in_notice, notice_date
 from leasewatch.functions.text import name_key
-from leasewatch.operators.fills import next_values
+from leasewatch.operators.blocks import next_values
 from leasewatch.plans.register import status_lines, without_stopped
 from leasewatch.rules import DEFAULT_RULES, Rules
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leasewatch.plans.register import invalid_leases, is_invalid_lease, status_lines
 from leasewatch.rules import DEFAULT_RULES, Rules
-from leasewatch.sources.discovery import NAME_FRAGMENTS, report_kinds
+from leasewatch.sources.discovery import KINDS, report_kinds
 from leasewatch.sources.sheets import Sheets
 
 OK = "ok"
@@ -68,7 +68,7 @@ def workbook_validation(
     portfolios = files.withColumn("kinds", report_kinds()).groupBy("portfolio_id").agg(
         *(
             F.min(F.when(F.array_contains("kinds", kind), F.col("path"))).alias(f"{kind}_path")
-            for kind in NAME_FRAGMENTS
+            for kind in KINDS
         )
     )
     verdict = F.col("verdict")

@@ -5,6 +5,7 @@ WITH cleaned AS (
     FROM address_rows
 )
 SELECT portfolio_id, row_no, address_line,
-       last_value(own_key IGNORE NULLS) OVER (PARTITION BY portfolio_id ORDER BY row_no) AS mandate_id
+       last_value(own_key IGNORE NULLS)
+           OVER (PARTITION BY portfolio_id ORDER BY row_no) AS mandate_id
 FROM cleaned
 QUALIFY address_line IS NOT NULL

@@ -1,6 +1,7 @@
 WITH monthly AS (
     SELECT *,
-           unnest(generate_series(DATE '2023-01-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS as_of
+           unnest(generate_series(DATE '2023-01-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE
+               AS as_of
     FROM accepted_exports
 ),
 known AS (

@@ -1,4 +1,3 @@
-SELECT portfolio_id, mandate_id, string_agg(address_line, ' ' ORDER BY row_no) AS address,
-       min(row_no) AS first_row, max(row_no) AS last_row
+SELECT portfolio_id, mandate_id, string_agg(address_line, ' / ' ORDER BY row_no) AS lines
 FROM drop_incomplete
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH listed AS (
     SELECT *, 'backlog' AS section, strftime(end_date, '%d-%m-%Y') AS shown FROM expiry_backlog
 )
 SELECT portfolio_id, section,
-       row_number() OVER (PARTITION BY portfolio_id, section ORDER BY end_date DESC, row_no) AS line_no,
+       row_number() OVER (PARTITION BY portfolio_id, section ORDER BY end_date DESC, row_no)
+           AS line_no,
        [coalesce(cell, 'NaN').replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;')
         FOR cell IN [mandate_id, type_label, tenant, address, shown]] AS cells,
        '<tr><td>' || list_aggregate(cells, 'string_agg', '</td><td>') || '</td></tr>' AS html

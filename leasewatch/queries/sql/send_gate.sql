@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT portfolio_id,
-           unnest(generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY))::DATE AS as_of
+           unnest(generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY))::DATE
+               AS as_of
     FROM sheet_validation
     WHERE verdict = 'ok'
 )

@@ -11,5 +11,6 @@ SELECT lease.portfolio_id, lease.row_no, lease.mandate_id, named.tenant, lease.s
             WHEN named.keys_so_far > lease.keys_so_far THEN 'borrowed'
             ELSE 'below' END AS origin
 FROM marked AS lease
-LEFT JOIN marked AS named ON named.portfolio_id = lease.portfolio_id AND named.row_no = lease.source_row
+LEFT JOIN marked AS named
+  ON named.portfolio_id = lease.portfolio_id AND named.row_no = lease.source_row
 WHERE lease.mandate_id IS NOT NULL AND lease.end_text IS NOT NULL

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasewatch.functions import text
-from leasewatch.functions.aggregates import concat_in_order
 from leasewatch.functions.notice import in_notice, notice_date
-from leasewatch.operators import fills
+from leasewatch.operators import blocks
 from leasewatch.plans import addresses, backlog, messages, register
 from leasewatch.queries.periods import RUN_DATE
 from leasewatch.rules import DEFAULT_RULES
@@ -46,7 +45,7 @@ def cast_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry tenant names up to every status row above them that has none."""
     tenants = _status_lines(spark, data_dir).select(*_ROW, "tenant")
-    return fills.fill_backward(tenants, "tenant", ["portfolio_id"])
+    return blocks.fill_backward(tenants, "tenant", ["portfolio_id"]).drop(blocks.BLOCK)
 
 
 def require_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,22 +93,19 @@ def null_if_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry mandate keys down to the address lines below them."""
-    return addresses.filled_address_lines(read_table(spark, data_dir, "address_rows"))
+    address_rows = read_table(spark, data_dir, "address_rows")
+    return addresses.filled_address_lines(address_rows).drop(blocks.BLOCK)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the address lines that stand above a sheet's first key."""
-    return addresses.address_lines(read_table(spark, data_dir, "address_rows"))
+    return addresses.address_lines(read_table(spark, data_dir, "address_rows")).drop(blocks.BLOCK)
 
 
 def concat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each mandate's address lines, and tell which sheet rows they came from."""
-    mandates = drop_incomplete(spark, data_dir).groupBy(*addresses.MANDATE)
-    return mandates.agg(
-        concat_in_order(F.col("address_line"), "row_no", " ").alias("address"),
-        F.min("row_no").alias("first_row"),
-        F.max("row_no").alias("last_row"),
-    )
+    """Join each mandate's address lines in sheet order, with the line breaks kept visible."""
+    lines = addresses.address_lines(read_table(spark, data_dir, "address_rows"))
+    return blocks.concat_lines(lines, addresses.MANDATE, "address_line", "lines", " / ")
 
 
 def attach_address(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from leasewatch.operators.joins import lookup
 
 # What the file name of each kind of report contains.
 NAME_FRAGMENTS = {"address": "adresse", "status": "tuation"}
+KINDS = tuple(NAME_FRAGMENTS)
 
 
 def report_kinds() -> Column:

@@ -48,8 +48,9 @@ def read_folders(portfolios: DataFrame) -> DataFrame:
     The listing is fixed once, so that all steps of a job see the same files. Bytes are fetched
     only for the rows of a plan that needs them.
     """
+    # An Arrow batch would hold the bytes of thousands of files at once.
     content = F.udf(_read_file, "binary", useArrow=False)("path")
-    listing = checkpoint(list_folders(portfolios))
+    listing = checkpoint(spread(list_folders(portfolios), "path"))
     return listing.select("path", "portfolio_id", "modified_at", content.alias("content"))
 
 

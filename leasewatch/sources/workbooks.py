@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Iterator
-from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -42,13 +41,21 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     choices = chosen_files(files).select("path", "portfolio_id", "kind", "modified_at")
     candidates = files.where(F.size(report_kinds()) > 0).select("path", "content")
-    chosen = spread(candidates, "path").join(choices, "path")
-    schema = StructType.fromDDL(DECODED_SCHEMA)
-    return chosen.mapInArrow(partial(_decode_batches, schema=to_arrow_schema(schema)), schema)
+    return _decode(spread(candidates, "path").join(choices, "path"))
+
+
+def decode_candidates(files: DataFrame) -> DataFrame:
+    """Decode every file whose name fits a report, for a stream in which the choice is still open.
+
+    Any other file gives only the row that stands for it, with a null ``kind``.
+    """
+    named = files.withColumn("kind", F.explode_outer(report_kinds()))
+    content = F.when(F.col("kind").isNotNull(), F.col("content"))
+    return _decode(spread(named.withColumn("content", content), "path"))
 
 
 def decoded_files(decoded: DataFrame) -> DataFrame:
-    """One row per chosen workbook, readable or not."""
+    """One row per file, readable or not."""
     return decoded.where(F.col("row_no").isNull()).drop("row_no", "cells")
 
 
@@ -67,23 +74,30 @@ def decoded_sheets(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> Sheets:
     return Sheets(status_rows, address_rows, rules)
 
 
-def _decode_batches(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    files = (file.as_py() for batch in batches for file in batch.to_struct_array())
-    rows = (row for file in files for row in _decode_file(**file))
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+def _decode(files: DataFrame) -> DataFrame:
+    schema = StructType.fromDDL(DECODED_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each_file = (file.as_py() for batch in batches for file in batch.to_struct_array())
+        rows = (row for file in each_file for row in _decode_file(file))
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    needed = files.select("portfolio_id", "kind", "path", "modified_at", "content")
+    return needed.mapInArrow(decode_batches, schema)
 
 
-def _decode_file(content: bytes, modified_at: object, **identity: object) -> Iterator[dict]:
+def _decode_file(file: dict) -> Iterator[dict]:
+    content, rows, error = file.pop("content"), {}, None
     try:
-        rows, error = xlsx.first_tab_rows(content), None
+        if file["kind"] is not None:
+            rows = xlsx.first_tab_rows(content)
     except MemoryError:
         raise
     except Exception as problem:
         # Damaged bytes surface as almost any error of the zip, zlib and XML readers.
-        rows, error = {}, f"{type(problem).__name__}: {problem}"
-    yield {**identity, "modified_at": modified_at, "error": error}
+        error = f"{type(problem).__name__}: {problem}"
+    yield {**file, "error": error}
     for row_no, cells in rows.items():
-        yield {**identity, "row_no": row_no, "cells": cells}
+        yield {**file, "row_no": row_no, "cells": cells}

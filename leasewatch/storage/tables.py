@@ -8,7 +8,7 @@ A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -58,12 +58,15 @@ class BatchLog:
         if _next_version(self.spark, self.folder) <= batch_id:
             _write(rows, self.folder, batch_id, is_full=False)
 
-    def read(self, batch_ids: DataFrame) -> DataFrame:
-        """The rows of the batches in a one-column frame. Other batches' files are not opened."""
-        wanted = {batch_id for (batch_id,) in batch_ids.distinct().collect()}
-        commits = [c for c in _commits(self.spark, self.folder) if c.version in wanted]
+    def read(self, batch_ids: Collection[int]) -> DataFrame:
+        """The rows of these batches. The files of other batches are not opened."""
+        commits = [c for c in _commits(self.spark, self.folder) if c.version in batch_ids]
         return _read(self.spark, commits, StructType.fromDDL(self.schema))
 
+    def read_named_in(self, batch_ids: DataFrame) -> DataFrame:
+        """The rows of the batches that a one-column frame names, however often."""
+        return self.read({batch_id for (batch_id,) in batch_ids.distinct().collect()})
+
 
 @dataclass(frozen=True)
 class KeyedTable:

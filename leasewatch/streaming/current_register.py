@@ -46,7 +46,7 @@ class CurrentRegister(StreamingJob):
             self._index.upsert(entries, version=batch_id)
 
         affected = checkpoint(self._affected_portfolios(batch_id))
-        logged = self._log.read(affected.select(F.explode("batch_ids")))
+        logged = self._log.read_named_in(affected.select(F.explode("batch_ids")))
         leases = export_leases(lookup(logged, affected, EXPORT, "semi"), self.rules)
         self.table.upsert(leases, cleared=affected, version=batch_id)
 

@@ -15,7 +15,8 @@ def replay(job: StreamingJob, rows: DataFrame, arrival: str, waves: int = 3) ->
     landing = f"{job.output}/landing"
     clock = F.unix_seconds(arrival)
     fractions = [wave / waves for wave in range(1, waves)]
-    borders = sorted(set(rows.select(clock.alias("clock")).approxQuantile("clock", fractions, 0.01)))
+    quantiles = rows.select(clock.alias("clock")).approxQuantile("clock", fractions, 0.01)
+    borders = sorted(set(quantiles))
     for after, until in zip([float("-inf"), *borders], [*borders, float("inf")]):
         rows.where((clock > after) & (clock <= until)).write.mode("append").parquet(landing)
         job.start(landing).awaitTermination()

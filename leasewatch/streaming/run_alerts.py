@@ -33,12 +33,13 @@ class RunAlerts(StreamingJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        as_of = F.col("as_of")
-        # A join may skip one side when the other is empty, but the batch must be consumed.
+        launches = checkpoint(rows)
+        earliest, latest = launches.agg(F.min("as_of"), F.max("as_of")).first()
+        as_of, first_day, last_day = F.col("as_of"), F.col("first_day"), F.col("last_day")
+        periods = self._timeline.where((first_day <= latest) & (last_day >= earliest))
         entries = (
-            lookup(checkpoint(rows), self._timeline, ["portfolio_id"])
-            .where(as_of.between(F.col("first_day"), F.col("last_day")))
-            .withColumn("due_count", F.when(as_of == F.col("first_day"), F.col("due_count")))
-            .fillna(0, ["due_count"])
+            lookup(launches, periods, ["portfolio_id"])
+            .where(as_of.between(first_day, last_day))
+            .withColumn("due_count", F.when(as_of == first_day, F.col("due_count")).otherwise(0))
         )
         self.table.upsert(entries, version=batch_id)

@@ -9,27 +9,32 @@ from leasewatch.operators.joins import lookup
 from leasewatch.plans.backlog import reminder_counts
 from leasewatch.plans.validation import OK, with_workbook_verdicts
 from leasewatch.rules import DEFAULT_RULES, Rules
-from leasewatch.sources.discovery import NAME_FRAGMENTS, report_kinds
-from leasewatch.sources.workbooks import DECODED_SCHEMA, decode_workbooks, decoded_sheets
+from leasewatch.sources.discovery import KINDS, report_kinds
+from leasewatch.sources.workbooks import (
+    DECODED_SCHEMA,
+    decode_candidates,
+    decoded_files,
+    decoded_sheets,
+)
 from leasewatch.storage.scratch import checkpoint
 from leasewatch.storage.tables import BatchLog
 from leasewatch.streaming.base import StreamingJob
 
-_CHOICE = "struct<path: string, batch_id: bigint>"
+_FILE = "struct<path: string, modified_at: timestamp, batch_id: bigint>"
 
 
 class WorkbookIntake(StreamingJob):
     """Decodes each workbook once, when it arrives, and logs its rows.
 
     The stored row of a portfolio remembers its two chosen files and the batches they came in. A
-    batch judges anew only the portfolios that it holds a file of, from just those batches. A file
-    that is delivered again under the same path displaces the earlier one.
+    batch judges anew only the portfolios that it holds a file of, from just those batches. A newer
+    file under the same path displaces the older one.
     """
 
     source = "inbox_files"
     schema = (
         "portfolio_id bigint, files_seen bigint, verdict string, due_count bigint, "
-        f"backlog_count bigint, address {_CHOICE}, status {_CHOICE}"
+        f"backlog_count bigint, address {_FILE}, status {_FILE}"
     )
     keys = ("portfolio_id",)
 
@@ -40,15 +45,13 @@ class WorkbookIntake(StreamingJob):
         self._as_of = as_of
         self._log = BatchLog(spark, f"{output}/sheet_rows", f"{DECODED_SCHEMA}, batch_id bigint")
 
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        self._log.append(decode_workbooks(rows).select("*", batch), batch_id)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return decode_candidates(stream)
 
-        portfolios = checkpoint(self._updated_choices(rows, batch))
-        chosen = portfolios.unpivot("portfolio_id", list(NAME_FRAGMENTS), "kind", "file")
-        chosen = chosen.select("portfolio_id", "kind", "file.batch_id")
-        decoded = lookup(self._log.read(chosen.select("batch_id")), chosen, chosen.columns, "semi")
-        decoded = checkpoint(decoded)
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self._log.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        portfolios = checkpoint(self._updated_choices(decoded_files(self._log.read([batch_id]))))
+        decoded = checkpoint(self._chosen_workbooks(portfolios))
 
         counts = reminder_counts(decoded_sheets(decoded, self.rules), self._as_of)
         judged = with_workbook_verdicts(portfolios, decoded, self.rules)
@@ -60,28 +63,34 @@ class WorkbookIntake(StreamingJob):
         self.table.upsert(updated, version=batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(*NAME_FRAGMENTS)
-
-    def _updated_choices(self, files: DataFrame, batch: Column) -> DataFrame:
-        """The file count and chosen files, over all batches so far, of this batch's portfolios."""
-        arrived = files.withColumn("kinds", report_kinds()).select(
+        return self.table.read().drop(*KINDS)
+
+    def _updated_choices(self, files: DataFrame) -> DataFrame:
+        """The file count and chosen files, over all batches so far, of these files' portfolios."""
+        file = F.struct("path", "modified_at", "batch_id")
+        # A file whose name fits both reports has two rows, of which only the first counts.
+        counts = F.col("kind").eqNullSafe(F.get(report_kinds(), 0))
+        arrived = files.select(
             "portfolio_id",
-            F.lit(1).alias("files_seen"),
-            *(
-                F.when(F.array_contains("kinds", kind), F.struct("path", batch)).alias(kind)
-                for kind in NAME_FRAGMENTS
-            ),
+            counts.cast("bigint").alias("files_seen"),
+            *(F.when(F.col("kind") == kind, file).alias(kind) for kind in KINDS),
         )
         touched = files.select("portfolio_id").distinct()
-        known = self.table.read().join(touched, "portfolio_id", "semi").select(*arrived.columns)
+        known = self.table.read().join(touched, "portfolio_id", "semi").select(arrived.columns)
         return (
             known.unionByName(arrived)
             .groupBy("portfolio_id")
-            .agg(F.sum("files_seen").alias("files_seen"), *map(_best_file, NAME_FRAGMENTS))
+            .agg(F.sum("files_seen").alias("files_seen"), *map(_best_file, KINDS))
         )
 
+    def _chosen_workbooks(self, portfolios: DataFrame) -> DataFrame:
+        chosen = portfolios.unpivot("portfolio_id", list(KINDS), "kind", "file")
+        chosen = chosen.select("portfolio_id", "kind", "file.*")
+        logged = self._log.read_named_in(chosen.select("batch_id"))
+        return lookup(logged, chosen, chosen.columns, "semi")
+
 
 def _best_file(kind: str) -> Column:
     file = F.col(kind)
-    preference = F.when(file.isNotNull(), F.struct(file["path"], -file["batch_id"]))
-    return F.min_by(file, preference).alias(kind)
+    preference = F.struct(file["path"], -F.unix_micros(file["modified_at"]), -file["batch_id"])
+    return F.min_by(file, F.when(file.isNotNull(), preference)).alias(kind)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from leasewatch.operators.fills import BLOCK_SIZE_SETTING
+from leasewatch.operators.blocks import BLOCK_SIZE_SETTING
 from leasewatch.session import build_session, local_settings
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables

@@ -19,8 +19,9 @@ VALID_ENDS = [
     *("29/02/2024", "31/08/2021", "31/12/2099", "10/10/1582", "01/01/0900", "14/06/2025"),
 ]
 INVALID_ENDS = [
-    *("31/02/2024", "29/02/2023", "01/01/0000", "1/1/24", "2024-06-15", " 15/06/2024", "", "٣/٣/٢٠٢٤"),
-    *("15/06/2024\n", "001/1/2024", "0000-01-01", "2024-6-1", "2023-02-29", "1/1/+2024"),
+    *("31/02/2024", "29/02/2023", "01/01/0000", "1/1/24", "2024-06-15", " 15/06/2024", ""),
+    *("٣/٣/٢٠٢٤", "15/06/2024\n", "001/1/2024", "0000-01-01", "2024-6-1"),
+    *("2023-02-29", "1/1/+2024"),
 ]
 LINES = [
     *("12 rue Haute", "12 rue Haute", "75011 Paris", "66000 Perpignan", "Nantes 123456 01000"),
@@ -35,6 +36,7 @@ EXPORT_TIMES = [
     *("2022-12-31 23:59:59", "2023-03-01 00:00", "2023-09-30 12:00", "2023-10-01 00:00"),
     *("2023-12-31 00:00", "2024-01-01 00:00", "2024-05-20 05:00", "2024-06-01 00:00"),
 ]
+OUTCOMES = ["sent", "sent", "SENT", "failed", None]
 DELAYS = [-1.5, 0, 0, 1, 86_400, 86_400.9, 86_401, 90 * 86_400]
 
 
@@ -65,7 +67,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "export_rows": [row for key in _most(pick) for row in _exports(pick, key)],
         "scheduler_runs": [
             (run, pick.choice(PORTFOLIOS[2:]), _moment(pick), _moment(pick), outcome)
-            for run, outcome in enumerate(pick.choices(["sent", "sent", "SENT", "failed", None], k=400))
+            for run, outcome in enumerate(pick.choices(OUTCOMES, k=400))
         ],
     }
     for name in ("export_rows", "scheduler_runs"):
@@ -114,7 +116,8 @@ def _status_sheet(pick):
 
 
 def _address_sheet(pick):
-    keys, width = [*pick.sample(KEYS, 9), *[None] * pick.choice([6, 60])], pick.choice([6, *[9] * 9])
+    keys = pick.sample(KEYS, 9) + [None] * pick.choice([6, 60])
+    width = pick.choice([6] + [9] * 9)
     return [
         address_cells(pick.choice(keys), pick.choice(LINES))[:width]
         for _ in range(pick.choice([2, 30, 80]))

@@ -19,7 +19,8 @@ def utc(text: str) -> datetime:
 
 def cells_at(values: Mapping[int, object]) -> list:
     """A sheet row that ends with its last value."""
-    width = max((position + 1 for position, value in values.items() if value is not None), default=0)
+    filled = [position for position, value in values.items() if value is not None]
+    width = max(filled, default=-1) + 1
     return [values.get(position) for position in range(width)]
 
 

@@ -57,7 +57,9 @@ def verdicts(unpacked):
                 return f"{'unreadable' if path else 'no'}_{kind}", path, None, None
             if all(len(cells) < width for cells in rows.values()):
                 return f"narrow_{kind}", path, None, None
-        return ("bad_end_date", path, *invalid[key]) if invalid[key][0] else ("ok", None, None, None)
+        if invalid[key][0]:
+            return "bad_end_date", path, *invalid[key]
+        return "ok", None, None, None
 
     return {key: judge(key) for _, key, _, _ in unpacked.files}
 
@@ -83,7 +85,8 @@ def test_validation(spark, any_dir, verdicts):
 
 
 def test_backlog(spark, any_dir, unpacked):
-    assert_matches_sql(deliveries.workbook_backlog(spark, any_dir), unpacked.folder, "expiry_backlog")
+    backlog = deliveries.workbook_backlog(spark, any_dir)
+    assert_matches_sql(backlog, unpacked.folder, "expiry_backlog")
 
 
 def test_daily_reminder(spark, any_dir, unpacked, verdicts):

@@ -4,13 +4,15 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 from leasewatch.queries import analytics, audits
+from leasewatch.sources.discovery import KINDS
 from leasewatch.sources.tables import read_table
 from tests.support.compare import records, run_sql
 
 
 def grouped(data_dir, name, key, value):
     groups = defaultdict(list)
-    for group, item in sorted(records(run_sql(data_dir, name, f"SELECT {key}, {value} FROM result"))):
+    rows = records(run_sql(data_dir, name, f"SELECT {key}, {value} FROM result"))
+    for group, item in sorted(rows):
         groups[group].append(item)
     return groups
 
@@ -42,7 +44,7 @@ def test_backlog_age_quantiles(spark, any_dir):
 def test_frequent_cell_texts(spark, any_dir):
     count = "SELECT kind, cell_no, cell_text, count(cell_text) FROM result GROUP BY ALL"
     exact = {row[:3]: row[3] for row in records(run_sql(any_dir, "sheet_cells", count))}
-    sizes = {kind: read_table(spark, any_dir, f"{kind}_rows").count() for kind in ("address", "status")}
+    sizes = {kind: read_table(spark, any_dir, f"{kind}_rows").count() for kind in KINDS}
     found = {row[:3]: row[3] for row in records(audits.frequent_cell_texts(spark, any_dir))}
     assert {text for text in exact if exact[text] >= 0.01 * sizes[text[0]]} <= found.keys()
     for text, occurrences in found.items():

@@ -18,7 +18,7 @@ def check(spark, function, cases, column="value string"):
 
 
 def test_strict_dates_are_whole_real_day_month_year_texts(spark):
-    invalid = ["31/02/2024", "Fin Bail", "1/3/20", "01/03/2020 ", "01/03/2020\n", "01/01/0000", None]
+    invalid = ["31/02/2024", "Fin Bail", "1/3/20", "1/3/2020 ", "1/3/2020\n", "01/01/0000", None]
     valid = {
         "01/03/2020": date(2020, 3, 1),
         "1/3/2020": date(2020, 3, 1),
@@ -69,7 +69,8 @@ def test_loose_keys_ignore_spaces_ascii_case_and_leading_zeros(spark):
 
 
 def test_text_is_escaped_once(spark):
-    check(spark, markup.escape, {'<a> & "b"': '&lt;a&gt; &amp; "b"', "&lt;": "&amp;lt;", None: "NaN"})
+    cases = {'<a> & "b"': '&lt;a&gt; &amp; "b"', "&lt;": "&amp;lt;", None: "NaN"}
+    check(spark, markup.escape, cases)
 
 
 def test_a_postcode_has_exactly_five_digits(spark):

@@ -57,9 +57,12 @@ def test_one_edit_edges_connect_exactly_the_neighbours(spark):
     rows = [(node, node % 2, word) for node, word in enumerate(sorted(words))]
     rows += [(1000, 2, "xy"), (1001, 2, "yx"), (1002, 3, "x"), (1003, 3, "y")]
     neighbours = {
-        (a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and one_edit_apart(a[2], b[2])
+        (a[0], b[0])
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and one_edit_apart(a[2], b[2])
     }
-    edges = records(one_edit_edges(frame(spark, "node int, side int, word string", rows), "word", ["side"]))
+    table = frame(spark, "node int, side int, word string", rows)
+    edges = records(one_edit_edges(table, "word", ["side"]))
     assert {tuple(sorted(edge)) for edge in edges} <= neighbours
     nodes = [row[0] for row in rows]
     assert groups_of(nodes, edges) == groups_of(nodes, neighbours)
@@ -80,7 +83,8 @@ def sets():
 
 def search(spark, sets, **options):
     rows = [(key, sorted(tokens)) for key, tokens in sets.items()]
-    pairs = records(similar_sets(frame(spark, "id bigint, tokens array<int>", rows), 0.8, **options))
+    table = frame(spark, "id bigint, tokens array<int>", rows)
+    pairs = records(similar_sets(table, 0.8, **options))
     assert len(pairs) == len(set(pairs))
     return {(a, b): similarity for a, b, similarity in pairs}
 

@@ -116,7 +116,8 @@ def test_merging_the_same_addresses_again_changes_none(spark, tmp_path):
     registers.store_address_book(frame(spark, "address_rows", stored), str(tmp_path))
     files = inbox(spark, [DELIVERIES["no_status"]])
     first, second = (records(registers.merge_addresses(files, str(tmp_path))) for _ in range(2))
-    assert {(0, "M02", "3 avenue Foch", "old", "updated"), (0, "M77", "kept", None, "kept")} < {*first}
+    assert (0, "M02", "3 avenue Foch", "old", "updated") in first
+    assert (0, "M77", "kept", None, "kept") in first
     assert sorted(row[:3] for row in second) == sorted(row[:3] for row in first)
 
 

@@ -4,8 +4,6 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import pytest
-
 from leasewatch.plans import matching
 from leasewatch.queries import inference
 from tests.support.brute_force import groups_of, one_edit_apart, similar_pairs, trigrams
@@ -23,7 +21,8 @@ def pairs_in(result):
 
 
 def test_near_duplicate_addresses_and_their_groups(spark, any_dir):
-    sets = {row[:2]: trigrams(row[2]) for row in records(run_sql(any_dir, "address_book_corrected"))}
+    book = records(run_sql(any_dir, "address_book_corrected"))
+    sets = {row[:2]: trigrams(row[2]) for row in book}
     truth = similar_pairs(sets, 0.8)
     found = pairs_in(inference.near_duplicate_addresses(spark, any_dir))
     missed = truth.keys() - found.keys()
@@ -38,7 +37,8 @@ def test_near_duplicate_addresses_and_their_groups(spark, any_dir):
 
 def test_copies_are_paired_once_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(matching, "_TILE_SIZE", 4)
-    spellings = ["12 rue des Lilas 75011 Paris", "12, RUE DES LILAS 75011 PARIS", "2 rue des Lilas 75011 Paris"]
+    address = "12 rue des Lilas 75011 Paris"
+    spellings = [address, address.upper().replace(" ", ", "), address[1:]]
     book = [(number % 2, f"M{number}", spellings[number % 3]) for number in range(30)]
     book += [(0, "short", "é 1"), (1, "short", "é 1")]
     truth = similar_pairs({row[:2]: trigrams(row[2]) for row in book}, 0.8)
@@ -64,7 +64,8 @@ def test_tenant_name_clusters(spark, any_dir):
 def test_linked_mandates(spark, any_dir):
     select = "SELECT portfolio_id, mandate_id, {} FROM result".format
     waiting = Counter()
-    for key, mandate_id, in_notice in records(run_sql(any_dir, "dated_leases", select("in_notice"))):
+    leases = records(run_sql(any_dir, "dated_leases", select("in_notice")))
+    for key, mandate_id, in_notice in leases:
         waiting[key, mandate_id] += in_notice
     sharing = defaultdict(list)
     for key, mandate_id, name in records(run_sql(any_dir, "named_leases", select("name_key"))):

@@ -30,7 +30,8 @@ def tables_in(body):
     def inner(tag, text):
         return re.findall(f"(?s)<{tag}(?: [^>]*)?>(.*?)</{tag}>", text)
 
-    return [[tuple(inner("t[dh]", row)) for row in inner("tr", table)] for table in inner("table", body)]
+    tables = inner("table", body)
+    return [[tuple(inner("t[dh]", row)) for row in inner("tr", table)] for table in tables]
 
 
 def compose(spark, rules=DEFAULT_RULES, **options):

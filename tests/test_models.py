@@ -50,7 +50,8 @@ def test_held_out_codes_are_not_learnt_and_corrupt_cells_do_no_harm(spark):
 def test_without_examples_there_is_no_prediction(spark):
     sheet = [cells_at({0: "M", 17: code, 19: "1/1/2030"}) for code in ("B", None)]
     predictions = predict_lease_types(frame(spark, "status_rows", sheet_rows({1: sheet})))
-    assert_same_rows(predictions, [(1, 0, "test", "B", None, None), (1, 1, "impute", "nan", None, None)])
+    expected = [(1, 0, "test", "B", None, None), (1, 1, "impute", "nan", None, None)]
+    assert_same_rows(predictions, expected)
 
 
 def test_every_later_case_gets_a_chance_and_its_real_outcome(spark, any_dir):
@@ -72,7 +73,8 @@ def test_renewals_are_ranked_well_without_looking_ahead(spark, data_dir, tmp_pat
     )
     area = (np.sign(np.subtract.outer(extended, others)).mean() + 1) / 2
     assert area > 0.65
-    assert load(spark, f"{tmp_path}/renewal_quality").first().roc_auc == pytest.approx(area, abs=0.01)
+    report = load(spark, f"{tmp_path}/renewal_quality").first()
+    assert report.roc_auc == pytest.approx(area, abs=0.01)
 
     is_early = F.col("exported_at") < utc("2024-01-01")
     blind = predict_renewals(export_rows.where(is_early), TRAINING_END)

@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leasewatch.operators.fills import fill_backward, fill_forward
+from leasewatch.operators.blocks import BLOCK, fill_backward, fill_forward
 from leasewatch.operators.joins import as_of_join, lookup
 from leasewatch.operators.ranking import number_rows
 from tests.support.compare import assert_same_rows
@@ -36,8 +36,9 @@ def filled_by_loop(rows, upwards):
 def test_fills_match_a_loop_over_the_rows(spark, cells):
     rows = [(*place, value) for place, value in cells.items()]
     table = frame(spark, "sheet int, row_no bigint, value string", rows)
-    assert_same_rows(fill_forward(table, "value", ["sheet"]), list(filled_by_loop(rows, False)))
-    assert_same_rows(fill_backward(table, "value", ["sheet"]), list(filled_by_loop(rows, True)))
+    for fill, upwards in ((fill_forward, False), (fill_backward, True)):
+        filled = fill(table, "value", ["sheet"]).drop(BLOCK)
+        assert_same_rows(filled, list(filled_by_loop(rows, upwards)))
 
 
 def test_a_group_is_numbered_through_all_the_tasks_it_spans(spark):
@@ -45,7 +46,8 @@ def test_a_group_is_numbered_through_all_the_tasks_it_spans(spark):
     rows = [(pick.choice(["hot"] * 8 + ["a", None]), pick.randrange(5), row) for row in range(3000)]
     expected = []
     for group in ("hot", "a", None):
-        members = sorted((row for row in rows if row[0] == group), key=lambda row: (-row[1], row[2]))
+        members = [row for row in rows if row[0] == group]
+        members.sort(key=lambda row: (-row[1], row[2]))
         expected += [(*row, number) for number, row in enumerate(members, start=1)]
     with configured(spark, MANY_TASKS):
         table = frame(spark, "name string, score int, row int", rows)

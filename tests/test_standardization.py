@@ -5,7 +5,7 @@ from leasewatch.queries import inference
 from tests.support.compare import assert_same_rows, records, run_sql
 from tests.support.rows import frame
 
-PARTS = ["building", "house_number", "number_suffix", "street_type", "street_name", "postcode", "town"]
+PARTS = "building house_number number_suffix street_type street_name postcode town".split()
 
 CASES = {
     "12, rue des Lilas 75011 Paris": "|12||RUE|DES LILAS|75011|PARIS",

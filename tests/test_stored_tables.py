@@ -68,7 +68,7 @@ def test_a_log_keeps_each_batch_once_and_opens_only_the_wanted_ones(spark, tmp_p
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     for batch_id in (0, 1, 1, 2):
         log.append(frame(spark, SCHEMA, [("a", batch_id)]), batch_id)
-    wanted = log.read(frame(spark, "batch_id int", [(1,), (2,), (2,), (None,)]))
+    wanted = log.read_named_in(frame(spark, "batch_id int", [(1,), (2,), (2,), (None,)]))
     assert_same_rows(wanted, [("a", 1), ("a", 2)])
     assert not any("/0000000000-" in path for path in wanted.inputFiles())
 
