@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasewatch.operators.joins import lookup
 from leasewatch.plans.backlog import expiry_backlog
-from leasewatch.plans.validation import workbook_validation
+from leasewatch.plans.validation import accepted, workbook_validation
 from leasewatch.rules import DEFAULT_RULES, Rules
 from leasewatch.sources.sheets import Sheets
 from leasewatch.sources.workbooks import (
@@ -21,11 +22,7 @@ from leasewatch.storage.tables import store
 
 
 class Delivery(NamedTuple):
-    """The chosen workbooks, their sheets and each portfolio's verdict.
-
-    The sheets of a portfolio that is not ok give no lease with an address: either a needed cell
-    is missing, or the register stops it.
-    """
+    """The chosen workbooks, their sheets and each portfolio's verdict."""
 
     workbooks: DataFrame
     sheets: Sheets
@@ -52,7 +49,8 @@ def ingest_workbooks(files: DataFrame, output: str) -> DataFrame:
 def store_workbook_backlog(
     files: DataFrame, as_of: date, output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the ``backlog`` of the delivered workbooks, and every portfolio's ``verdicts``."""
+    """Store every portfolio's ``verdicts``, and the ``backlog`` of those that are ok."""
     delivery = open_delivery(files, output, rules)
-    store(delivery.verdicts, f"{output}/verdicts/{as_of.isoformat()}")
-    return store(expiry_backlog(delivery.sheets, as_of), f"{output}/backlog")
+    verdicts = store(delivery.verdicts, f"{output}/verdicts/{as_of.isoformat()}")
+    backlog = expiry_backlog(delivery.sheets, as_of)
+    return store(lookup(backlog, accepted(verdicts), ["portfolio_id"], "semi"), f"{output}/backlog")

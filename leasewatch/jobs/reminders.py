@@ -31,7 +31,8 @@ def run_daily_reminder(
     """
     delivery = open_delivery(files, output, rules)
     verdicts = store(delivery.verdicts, f"{output}/verdicts/{as_of.isoformat()}")
-    envelopes = envelopes_of(accepted(verdicts), portfolios, status_sources(delivery.workbooks))
+    sources = status_sources(delivery.workbooks)
+    envelopes = checkpoint(envelopes_of(accepted(verdicts), portfolios, sources))
     leases = addressed_leases(delivery.sheets)
     outbox = Outbox(files.sparkSession, f"{output}/outbox")
     outbox.replace_day(as_of, compose_messages(leases, envelopes, as_of, rules))

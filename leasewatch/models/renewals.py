@@ -22,7 +22,7 @@ def predict_renewals(
     """The chance of an extension for each tenancy in notice exported at or after ``cutoff``.
 
     The model learns only from outcomes that were known before ``cutoff``, and a case's features
-    come from its own export and the one before. ``extended`` is the real outcome, where known.
+    come from its own row alone. ``extended`` is the real outcome, where known.
     """
     features = _features()
     cases = checkpoint(
@@ -51,14 +51,7 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    exported_on = utc_date("exported_at")
-    days_left = F.datediff("end_date", exported_on)
-    # A portfolio that exports rarely leaves more time for a renewal to show.
-    days_since_previous = F.datediff(exported_on, utc_date("previous_at"))
-    features = {
-        "type": F.col("type_code"),
-        "time_left": F.width_bucket(days_left, F.lit(-720), F.lit(240), 16),
-        "export_rhythm": F.width_bucket(days_since_previous, F.lit(0), F.lit(240), 4),
-        "same_terms_as_before": F.col("terms") == F.col("before"),
-    }
-    return {name: cast_to_text(value, "?") for name, value in features.items()}
+    """The lease type, and the time until or since the end date in steps of sixty days."""
+    days_left = F.datediff("end_date", utc_date("exported_at"))
+    time_left = F.width_bucket(days_left, F.lit(-720), F.lit(240), 16)
+    return {"type": cast_to_text(F.col("type_code"), "?"), "time_left": time_left.cast("string")}

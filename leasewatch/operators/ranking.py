@@ -10,10 +10,16 @@ from leasewatch.storage.scratch import checkpoint
 
 
 def number_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    **counts: Column,
 ) -> DataFrame:
     """Add a column ``name`` that numbers each group's rows from 1. ``order`` must have no ties.
 
+    Each of ``counts`` adds, at no extra cost, the number of the group's rows that meet a condition.
+
     A range sort spreads a large group over as many slices as it needs. Each row's number is its
     place in its slice plus the group's rows in earlier slices. The sorted rows are checkpointed,
     so every reader, and every retry, sees the same slices.
@@ -24,12 +30,19 @@ def number_rows(
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     stretches = sliced.groupBy(*by, "_slice").agg(
-        F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
+        F.count("*").alias("_rows"),
+        F.max("_place").alias("_last_place"),
+        *(F.count_if(condition).alias(count) for count, condition in counts.items()),
+    )
+    group = Window.partitionBy(*by)
+    shifts = stretches.select(
+        *by,
+        "_slice",
+        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last_place")).alias("_shift"),
+        *(F.sum(count).over(group).alias(count) for count in counts),
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
-    shifts = stretches.select(*by, "_slice", (rows_so_far - F.col("_last_place")).alias("_shift"))
     return lookup(sliced, shifts, [*by, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name), *counts
     )
 
 

@@ -8,7 +8,7 @@ mandate.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasewatch.operators.blocks import next_values
+from leasewatch.operators.blocks import fill_backward
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.register import LEASE_COLUMNS, is_invalid_lease, typed_lines
 from leasewatch.rules import DEFAULT_RULES, Rules
@@ -50,14 +50,11 @@ def accepted_exports(catalog: DataFrame) -> DataFrame:
 
 def export_leases(export_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lease lines of every export, valid or not, with their tenants. Copies count once."""
-    # The sort that finds tenants also puts copies side by side, which saves a shuffle.
-    below = {"name_below": F.col("tenant"), "row_below": F.col("row_no")}
-    return (
-        next_values(export_lines(export_rows, rules), below, EXPORT)
-        .where(F.col("is_lease") & ~F.col("row_no").eqNullSafe(F.col("row_below")))
-        .withColumn("tenant", F.coalesce("tenant", "name_below"))
-        .select(*EXPORT, *LEASE_COLUMNS)
-    )
+    lines = export_lines(export_rows, rules).where(F.col("is_lease") | F.col("tenant").isNotNull())
+    # Copies share a block, so they are dropped first, where Spark can do it before the shuffle.
+    distinct = lines.select(*EXPORT, *LEASE_COLUMNS, "is_lease").distinct()
+    filled = fill_backward(distinct, "tenant", EXPORT)
+    return filled.where("is_lease").select(*EXPORT, *LEASE_COLUMNS)
 
 
 def tenancies(

@@ -7,7 +7,7 @@ ordinary message has one part; a huge one is built by many tasks at once.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.functions.aggregates import concat_in_order
@@ -16,7 +16,7 @@ from leasewatch.functions.notice import should_send
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.ranking import number_rows, page_of
 from leasewatch.plans.backlog import report_order
-from leasewatch.plans.rendering import BACKLOG, DUE, TABLE_END, TABLE_START, report_lines
+from leasewatch.plans.rendering import DUE, TABLE_END, TABLE_START, report_lines
 from leasewatch.plans.validation import ready_portfolios
 from leasewatch.rules import Rules
 from leasewatch.sources.discovery import chosen_files, status_sources
@@ -25,20 +25,22 @@ from leasewatch.sources.sheets import Sheets
 SUBJECT = "Rappel automatique - Baux bientôt arrivés à expiration"
 LINES_PER_PART = 10_000
 
-_OPENING = f"""<!DOCTYPE html>
+# The stages of a body, in order.
+_OPENING, _DUE_ROWS, _BETWEEN, _BACKLOG_ROWS, _CLOSING = range(5)
+
+_OPENING_HTML = f"""<!DOCTYPE html>
 <html lang="fr"><head><meta charset="utf-8"><title>{SUBJECT}</title></head><body>
 <p>Bonjour, voici le point du jour sur les échéances de votre portefeuille.</p>
 <h3>Alertes du jour</h3>
 {TABLE_START}"""
 
-_BETWEEN_TABLES = f"""{TABLE_END}
+_BETWEEN_HTML = f"""{TABLE_END}
 <h3>Tous les baux à traiter</h3>
 {TABLE_START}"""
 
-_CLOSING = f"""{TABLE_END}
+_CLOSING_HTML = f"""{TABLE_END}
 <p>Source : <b>%s</b>, enregistrée le <b>%s</b>. Un export plus récent actualisera ces listes.</p>
-</body></html>
-"""
+</body></html>"""
 
 
 def envelopes_of(ready: DataFrame, portfolios: DataFrame, sources: DataFrame) -> DataFrame:
@@ -68,46 +70,40 @@ def compose_messages(
     Every part carries its envelope, the lengths of both lists, ``part_no``, ``part_count`` and
     its piece of the body in ``html``.
     """
-    due_first = [F.col("section") != DUE, *report_order()]
-    lines = number_rows(report_lines(leases, as_of, rules), ["portfolio_id"], due_first, "line_no")
-    lines = lines.withColumn("part_no", page_of("line_no", lines_per_part))
-
-    is_due_line = F.col("section") == DUE
-    totals = lines.groupBy("portfolio_id").agg(
-        F.count_if(is_due_line).alias("due_count"),
-        F.count_if(~is_due_line).alias("backlog_count"),
-        F.max("part_no").alias("part_count"),
-        F.max(F.when(is_due_line, F.col("part_no")).otherwise(1)).alias("last_due_part"),
+    stage = F.col("stage")
+    rows = report_lines(leases, as_of, rules).select(
+        "portfolio_id",
+        F.when(F.col("section") == DUE, _DUE_ROWS).otherwise(_BACKLOG_ROWS).alias("stage"),
+        "end_date",
+        "row_no",
+        table_row(F.col("cells")).alias("html"),
     )
-    parts = lines.groupBy("portfolio_id", "part_no").agg(
-        _section_rows(DUE).alias("due_rows"), _section_rows(BACKLOG).alias("backlog_rows")
+    lines = number_rows(
+        rows.unionByName(_prose(envelopes), allowMissingColumns=True),
+        ["portfolio_id"],
+        [stage, *report_order()],
+        "line_no",
+        due_count=stage == _DUE_ROWS,
+        backlog_count=stage == _BACKLOG_ROWS,
+        line_count=F.lit(True),
     )
-    nothing_to_report = envelopes.join(totals, "portfolio_id", "anti")
-    return (
-        lookup(parts, envelopes.join(totals, "portfolio_id"), ["portfolio_id"])
-        .unionByName(nothing_to_report, allowMissingColumns=True)
-        .fillna(0, ["due_count", "backlog_count"])
-        .fillna(1, ["part_no", "part_count", "last_due_part"])
-        .withColumn("as_of", F.lit(as_of))
+    part_no, part_count = (page_of(name, lines_per_part) for name in ("line_no", "line_count"))
+    parts = (
+        lines.withColumns({"as_of": F.lit(as_of), "part_no": part_no, "part_count": part_count})
         .where(should_send(rules))
-        .withColumn("html", _part_html())
-        .drop("due_rows", "backlog_rows", "last_due_part")
+        .groupBy("portfolio_id", "as_of", "due_count", "backlog_count", "part_no", "part_count")
+        .agg(concat_in_order(F.concat("html", F.lit("\n")), "line_no").alias("html"))
     )
+    return lookup(parts, envelopes, ["portfolio_id"])
 
 
-def _section_rows(section: str) -> Column:
-    row = F.concat(table_row(F.col("cells")), F.lit("\n"))
-    return concat_in_order(F.when(F.col("section") == section, row), "line_no")
-
-
-def _part_html() -> Column:
-    part_no = F.col("part_no")
+def _prose(envelopes: DataFrame) -> DataFrame:
+    """The three pieces of each body that stand before, between and after its table rows."""
     source = [escape(F.col(name), null_as="?") for name in ("source_path", "source_date")]
-    return F.concat_ws(
-        "",
-        F.when(part_no == 1, _OPENING),
-        "due_rows",
-        F.when(part_no == F.col("last_due_part"), _BETWEEN_TABLES),
-        "backlog_rows",
-        F.when(part_no == F.col("part_count"), F.format_string(_CLOSING, *source)),
+    pieces = F.stack(
+        F.lit(3),
+        *(F.lit(_OPENING), F.lit(_OPENING_HTML)),
+        *(F.lit(_BETWEEN), F.lit(_BETWEEN_HTML)),
+        *(F.lit(_CLOSING), F.format_string(_CLOSING_HTML, *source)),
     )
+    return envelopes.select("portfolio_id", pieces.alias("stage", "html"))

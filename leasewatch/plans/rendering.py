@@ -2,15 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.functions.aggregates import concat_in_order
 from leasewatch.functions.markup import escape, table_row
 from leasewatch.functions.notice import in_notice, is_due
-from leasewatch.operators.joins import lookup
 from leasewatch.operators.ranking import number_rows, page_of
-from leasewatch.plans.backlog import LEASE_DETAILS, addressed_leases, expiry_backlog, report_order
+from leasewatch.plans.backlog import LEASE_DETAILS, addressed_leases, report_order
 from leasewatch.plans.validation import ready_portfolios
 from leasewatch.rules import Rules
 from leasewatch.sources.sheets import Sheets
@@ -22,7 +21,7 @@ BACKLOG = "backlog"
 HEADINGS = ["Numero Mandat", "Type Bail", "Nom Locataire", "Adresse Bail", "Fin Bail"]
 
 HEADER_ROW = "<tr>" + "".join(f"<th>{heading}</th>" for heading in HEADINGS) + "</tr>"
-TABLE_START = f'<table border="1"><thead>{HEADER_ROW}</thead><tbody>\n'
+TABLE_START = f'<table border="1"><thead>{HEADER_ROW}</thead><tbody>'
 TABLE_END = "</tbody></table>"
 
 
@@ -33,27 +32,23 @@ def report_lines(leases: DataFrame, as_of: date, rules: Rules) -> DataFrame:
     shown_date = F.when(
         F.col("section") == DUE, F.date_format("end_date", rules.due_date_format)
     ).otherwise(F.date_format("end_date", rules.backlog_date_format))
+    cells = F.array(*(escape(F.col(name)) for name in LEASE_DETAILS), shown_date)
     return (
         leases.where(due | waiting)
         .withColumn("section", F.explode(sections))
-        .select("portfolio_id", "section", "end_date", "row_no", _cells(shown_date).alias("cells"))
+        .select("portfolio_id", "section", "end_date", "row_no", cells.alias("cells"))
     )
 
 
 def html_table(sheets: Sheets, as_of: date) -> DataFrame:
     """Both tables of each ready portfolio, one row per table row. The header is line 0."""
-    lines = report_lines(addressed_leases(sheets), as_of, sheets.rules)
-    body = number_rows(lines, ["portfolio_id", "section"], report_order(), "line_no").select(
-        "portfolio_id", "section", "line_no", "cells", table_row(F.col("cells")).alias("html")
-    )
-    headers = ready_portfolios(sheets).select(
+    return _table_rows(sheets, as_of, [DUE, BACKLOG]).select(
         "portfolio_id",
-        F.explode(F.lit([DUE, BACKLOG])).alias("section"),
-        F.lit(0).cast("bigint").alias("line_no"),
-        F.lit(HEADINGS).alias("cells"),
-        F.lit(HEADER_ROW).alias("html"),
+        "section",
+        "line_no",
+        F.coalesce("cells", F.lit(HEADINGS)).alias("cells"),
+        F.coalesce(table_row(F.col("cells")), F.lit(HEADER_ROW)).alias("html"),
     )
-    return headers.unionByName(body)
 
 
 def digest_pages(sheets: Sheets, as_of: date, page_size: int = 200) -> DataFrame:
@@ -61,31 +56,32 @@ def digest_pages(sheets: Sheets, as_of: date, page_size: int = 200) -> DataFrame
 
     An empty backlog still gives one page, which holds only the header.
     """
-    backlog = expiry_backlog(sheets, as_of).withColumn("page_no", page_of("list_no", page_size))
-    row = table_row(_cells(F.date_format("end_date", sheets.rules.backlog_date_format)))
-    pages = backlog.groupBy("portfolio_id", "page_no").agg(
-        F.count("*").alias("leases"),
-        F.max("end_date").alias("latest_end"),
-        F.min("end_date").alias("earliest_end"),
-        concat_in_order(row, "list_no", "\n").alias("rows"),
-    )
-    page_counts = backlog.groupBy("portfolio_id").agg(F.max("page_no").alias("page_count"))
-    without_backlog = ready_portfolios(sheets).join(page_counts, "portfolio_id", "anti")
+    page_no = F.greatest(page_of("line_no", page_size), F.lit(1)).alias("page_no")
+    page_count = F.greatest(page_of("table_size", page_size), F.lit(1)).alias("page_count")
+    rows = concat_in_order(table_row(F.col("cells")), "line_no", "\n")
     return (
-        lookup(pages, page_counts, ["portfolio_id"])
-        .unionByName(without_backlog, allowMissingColumns=True)
-        .fillna({"page_no": 1, "page_count": 1, "leases": 0, "rows": ""})
-        .select(
-            "portfolio_id",
-            "page_no",
-            "page_count",
-            "leases",
-            "latest_end",
-            "earliest_end",
-            F.concat(F.lit(TABLE_START), "rows", F.lit(TABLE_END)).alias("html"),
+        _table_rows(sheets, as_of, [BACKLOG])
+        .groupBy("portfolio_id", page_no, page_count)
+        .agg(
+            F.count("end_date").alias("leases"),
+            F.max("end_date").alias("latest_end"),
+            F.min("end_date").alias("earliest_end"),
+            F.concat(F.lit(TABLE_START), rows, F.lit(TABLE_END)).alias("html"),
         )
     )
 
 
-def _cells(shown_date: Column) -> Column:
-    return F.array(*(escape(F.col(name)) for name in LEASE_DETAILS), shown_date)
+def _table_rows(sheets: Sheets, as_of: date, sections: list[str]) -> DataFrame:
+    """The numbered lines of these sections. Line 0 has no cells and stands for the header."""
+    lines = report_lines(addressed_leases(sheets), as_of, sheets.rules)
+    headers = ready_portfolios(sheets).withColumn("section", F.explode(F.lit(sections)))
+    is_lease = F.col("row_no").isNotNull()
+    numbered = number_rows(
+        lines.where(F.col("section").isin(sections)).unionByName(headers, allowMissingColumns=True),
+        ["portfolio_id", "section"],
+        [is_lease, *report_order()],
+        "line_no",
+        table_size=is_lease,
+        headers=~is_lease,
+    )
+    return numbered.where(F.col("headers") > 0).withColumn("line_no", F.col("line_no") - 1)

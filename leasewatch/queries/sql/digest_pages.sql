@@ -9,7 +9,7 @@ pages AS (
 SELECT portfolio_id, coalesce(page, 1) AS page_no,
        count(*) OVER (PARTITION BY portfolio_id) AS page_count,
        coalesce(size, 0) AS leases, latest_end, earliest_end,
-       concat('<table border="1"><thead>', lines.html, '</thead><tbody>', chr(10), body,
-              '</tbody></table>') AS html
+       concat('<table border="1"><thead>', lines.html, '</thead><tbody>', body, '</tbody></table>')
+           AS html
 FROM lines LEFT JOIN pages USING (portfolio_id)
 WHERE line_no = 0

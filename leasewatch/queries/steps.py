@@ -14,6 +14,7 @@ from leasewatch.rules import DEFAULT_RULES
 from leasewatch.sources import discovery, workbooks
 from leasewatch.sources.sheets import stored_sheets
 from leasewatch.sources.tables import read_table
+from leasewatch.storage.scratch import checkpoint
 
 _ROW = ("portfolio_id", "row_no")
 
@@ -130,7 +131,7 @@ def compose_digest(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -
     sheets = stored_sheets(spark, data_dir)
     portfolios = read_table(spark, data_dir, "portfolios")
     files = read_table(spark, data_dir, "folder_files")
-    envelopes = messages.envelopes_of_sheets(sheets, portfolios, files)
+    envelopes = checkpoint(messages.envelopes_of_sheets(sheets, portfolios, files))
     leases = backlog.addressed_leases(sheets)
     return messages.compose_messages(leases, envelopes, as_of, sheets.rules)
 

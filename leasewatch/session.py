@@ -1,9 +1,12 @@
 """A Spark session with the settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these. They let adaptive execution split hot join keys, keep streaming
 # state off the heap and let Spark drop the checkpoints that a job no longer refers to.
 RECOMMENDED_SETTINGS = {
@@ -27,7 +30,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -39,3 +42,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``settings``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("leasewatch").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings inside a ``with`` block, and restore the earlier ones after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,10 +1,13 @@
 """Running a streaming job over a stored table, to backfill its result or to try it on history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasewatch.session import SHUFFLE_PARTITIONS, configured
 from leasewatch.streaming.base import StreamingJob
 
+_ROWS_PER_PARTITION = 250_000
+
 
 def replay(job: StreamingJob, rows: DataFrame, arrival: str, waves: int = 3) -> DataFrame:
     """Feed all ``rows`` to a new job in about equal waves, by their ``arrival`` timestamp.
@@ -14,10 +17,18 @@ def replay(job: StreamingJob, rows: DataFrame, arrival: str, waves: int = 3) ->
     """
     landing = f"{job.output}/landing"
     clock = F.unix_seconds(arrival)
-    fractions = [wave / waves for wave in range(1, waves)]
-    quantiles = rows.select(clock.alias("clock")).approxQuantile("clock", fractions, 0.01)
-    borders = sorted(set(quantiles))
+    fractions = [wave / waves for wave in range(1, waves + 1)]
+    size, wave_ends = rows.agg(F.count("*"), F.percentile_approx(clock, fractions)).first()
+    borders = sorted(set(wave_ends or []))[:-1]
     for after, until in zip([float("-inf"), *borders], [*borders, float("inf")]):
         rows.where((clock > after) & (clock <= until)).write.mode("append").parquet(landing)
-        job.start(landing).awaitTermination()
+        with configured(job.spark, {SHUFFLE_PARTITIONS: str(_partitions_for(job.spark, size))}):
+            query = job.start(landing)
+        query.awaitTermination()
     return job.result()
+
+
+def _partitions_for(spark: SparkSession, rows: int) -> int:
+    """A stream keeps the partitions that it starts with, and pays for each in every batch."""
+    wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
+    return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))

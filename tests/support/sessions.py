@@ -1,12 +1,10 @@
-"""Changing session settings for one test, and reading physical plans."""
+"""Settings that make tiny inputs behave like large ones, and reading physical plans."""
 
 import io
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-# Keeps tiny inputs spread over many tasks, as large ones would be.
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -14,21 +12,6 @@ MANY_TASKS = {
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()

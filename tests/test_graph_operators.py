@@ -8,10 +8,11 @@ import pytest
 
 from leasewatch.operators.components import connected_components, edges_by_shared_key
 from leasewatch.operators.similarity import one_edit_edges, similar_sets
+from leasewatch.session import configured
 from tests.support.brute_force import groups_of, one_edit_apart, similar_pairs
 from tests.support.compare import records
 from tests.support.rows import frame
-from tests.support.sessions import MANY_TASKS, configured
+from tests.support.sessions import MANY_TASKS
 
 
 def found_groups(edges):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from leasewatch.operators.blocks import BLOCK, fill_backward, fill_forward
 from leasewatch.operators.joins import as_of_join, lookup
 from leasewatch.operators.ranking import number_rows
+from leasewatch.session import configured
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, utc
-from tests.support.sessions import MANY_TASKS, NO_BROADCAST, configured, plan_of
+from tests.support.sessions import MANY_TASKS, NO_BROADCAST, plan_of
 
 sparse_cells = st.dictionaries(
     st.tuples(st.integers(1, 2), st.integers(-10, 90)),

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from leasewatch.queries import analytics, archive, audits, deliveries, leases, mail, steps
+from leasewatch.session import configured
 from tests.support.compare import records
-from tests.support.sessions import NO_BROADCAST, configured, plan_of
+from tests.support.sessions import NO_BROADCAST, plan_of
 
 
 @pytest.fixture
