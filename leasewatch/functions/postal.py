@@ -108,7 +108,8 @@ def cedex(spelled: Column) -> Column:
 
 
 def _groups(text: Column, pattern: str, names: Sequence[str]) -> dict[str, Column]:
-    return {
-        name: F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
-        for group, name in enumerate(names, start=1)
-    }
+    """The pattern's groups by name, null where empty, from a single match."""
+    # Postal spelling has no punctuation, so a semicolon can separate the groups.
+    separated = ";".join(f"${group}" for group in range(1, len(names) + 1))
+    groups = F.split(F.regexp_replace(text, f"{pattern}.*", separated), ";")
+    return {name: F.nullif(F.get(groups, index), F.lit("")) for index, name in enumerate(names)}

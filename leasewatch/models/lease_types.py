@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leasewatch.functions.dates import parse_date_lenient
 from leasewatch.functions.text import ascii_upper, cast_to_text, cell
 from leasewatch.models.classifier import with_class_chances
-from leasewatch.plans.register import status_lines, without_stopped
+from leasewatch.plans.register import accepted_leases
 from leasewatch.rules import DEFAULT_RULES, Rules, StatusLayout
 from leasewatch.storage.scratch import checkpoint
 
@@ -32,13 +32,11 @@ def predict_lease_types(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) ->
         .when(F.col("row_no") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    described = (
-        status_lines(status_rows, rules)
-        .where("is_lease")
+    leases = checkpoint(
+        accepted_leases(status_rows, rules)
         .withColumns({**features, "role": role})
         .select("portfolio_id", "row_no", "role", "type_code", *features)
     )
-    leases = checkpoint(without_stopped(described, status_rows, rules))
 
     is_example = F.col("role") == "train"
     label = F.array_position(codes, F.col("type_code")) - 1

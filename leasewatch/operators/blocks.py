@@ -1,12 +1,12 @@
-"""Filling and concatenating ordered rows, in groups of any size.
+"""Filling, filtering and concatenating ordered rows, in groups of any size.
 
 A window over a whole group would put the longest sheet into one task. Instead, each group is cut
 into blocks of consecutive positions. A first step resolves everything inside a block, and a
 second one, over one summary row per block, deals with what crosses the block borders.
 
 ``order`` always names an integer column. Neither it nor the columns in ``by`` may be null. The
-fills add a column ``BLOCK`` and leave the rows partitioned by group and block, so that the
-concatenations can do their first step without a shuffle.
+fills add a column ``BLOCK`` and leave the rows partitioned by group and block. The other
+operators reuse both, so their first step needs no shuffle after a fill.
 """
 
 from collections.abc import Mapping, Sequence
@@ -59,6 +59,34 @@ def next_values(
     return _nearest_values(rows, values, by, order, block_size, from_below=True)
 
 
+def drop_groups(
+    rows: DataFrame,
+    source: DataFrame,
+    condition: Column,
+    by: Sequence[str],
+    order: str = "row_no",
+) -> DataFrame:
+    """Drop the groups in which a row of ``source``, that ``rows`` derive from, meets a condition.
+
+    The groups are matched block by block, which spreads a huge one and needs no further shuffle
+    after a fill.
+    """
+    block_size = _configured_block_size(rows)
+    # Block 0 is listed for every group that is hit, so short groups need not be summarised.
+    doomed = (
+        _in_blocks(source, order, block_size)
+        .where((F.col(BLOCK) > 0) | condition)
+        .groupBy(*by, BLOCK)
+        .agg(F.bool_or(condition).alias("_hit"))
+        .withColumn("_hit", F.bool_or("_hit").over(Window.partitionBy(*by)))
+        .where("_hit")
+        .select(*by, F.explode(F.array(BLOCK, F.lit(0))).alias(BLOCK))
+        .distinct()
+    )
+    blocked = rows if BLOCK in rows.columns else _in_blocks(rows, order, block_size)
+    return blocked.join(doomed, [*by, BLOCK], "anti")
+
+
 def concat_lines(
     filled: DataFrame,
     keys: Sequence[str],
@@ -111,33 +139,42 @@ def _nearest_values(
     block_size: int | None,
     from_below: bool,
 ) -> DataFrame:
-    if block_size is None:
-        block_size = int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
-    block = F.expr(f"greatest(`{order}` div {block_size}, 0)")
-    blocked = rows.withColumns({**values, BLOCK: block})
+    block_size = block_size or _configured_block_size(rows)
+    blocked = _in_blocks(rows, order, block_size)
 
     # Looking below is done by looking back in descending order: Spark evaluates a frame that
     # starts at the partition's first row in linear time, but one that ends at its last row in
     # quadratic time.
     direction, outermost = (F.desc, F.min_by) if from_below else (F.asc, F.max_by)
 
+    def edge(value: Column) -> Column:
+        return outermost(value, F.when(value.isNotNull(), F.col(order)))
+
     # Block 0 hands nothing upwards, so short groups drop out of that pass at the scan.
     givers = blocked.where(F.col(order) >= block_size) if from_below else blocked
-    edges = givers.groupBy(*by, BLOCK).agg(
-        *(outermost(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values)
-    )
+    edges = givers.groupBy(*by, BLOCK).agg(*(edge(values[name]).alias(name) for name in values))
     across = Window.partitionBy(*by).orderBy(direction(BLOCK))
     handed_over = edges.select(
         *by,
         F.lead(BLOCK, default=0 if from_below else None).over(across).alias(BLOCK),
-        *(F.last(v, ignorenulls=True).over(across).alias(f"_handed_{v}") for v in values),
+        *(F.last(name, ignorenulls=True).over(across).alias(f"_handed_{name}") for name in values),
     )
 
     inside = Window.partitionBy(*by, BLOCK).orderBy(direction(order))
     passed = inside.rowsBetween(Window.unboundedPreceding, -1)
+    found = blocked.withColumns(
+        {name: F.last(value, ignorenulls=True).over(passed) for name, value in values.items()}
+    )
     return (
-        blocked.withColumns({v: F.last(v, ignorenulls=True).over(passed) for v in values})
-        .join(handed_over, [*by, BLOCK], "left")
-        .withColumns({v: F.coalesce(v, f"_handed_{v}") for v in values})
-        .select(blocked.columns)
+        found.join(handed_over, [*by, BLOCK], "left")
+        .withColumns({name: F.coalesce(name, f"_handed_{name}") for name in values})
+        .select(found.columns)
     )
+
+
+def _configured_block_size(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
+
+
+def _in_blocks(rows: DataFrame, order: str, block_size: int) -> DataFrame:
+    return rows.withColumn(BLOCK, F.expr(f"greatest(`{order}` div {block_size}, 0)"))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from leasewatch.session import SHUFFLE_PARTITIONS
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash the rows over the session's full number of shuffle partitions.
 
     Adaptive execution sizes partitions by bytes, and would leave most cores idle on rows that are
     small but slow to process. It does not merge partitions whose number is given.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), key)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)

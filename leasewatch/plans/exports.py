@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from leasewatch.operators.blocks import fill_backward
 from leasewatch.operators.joins import lookup
-from leasewatch.plans.register import LEASE_COLUMNS, is_invalid_lease, typed_lines
+from leasewatch.plans.register import (
+    LEASE_COLUMNS,
+    is_invalid_lease,
+    is_lease_or_tenant,
+    typed_lines,
+)
 from leasewatch.rules import DEFAULT_RULES, Rules
 
 EXPORT = ("portfolio_id", "exported_at")
@@ -50,7 +55,7 @@ def accepted_exports(catalog: DataFrame) -> DataFrame:
 
 def export_leases(export_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lease lines of every export, valid or not, with their tenants. Copies count once."""
-    lines = export_lines(export_rows, rules).where(F.col("is_lease") | F.col("tenant").isNotNull())
+    lines = export_lines(export_rows, rules).where(is_lease_or_tenant())
     # Copies share a block, so they are dropped first, where Spark can do it before the shuffle.
     distinct = lines.select(*EXPORT, *LEASE_COLUMNS, "is_lease").distinct()
     filled = fill_backward(distinct, "tenant", EXPORT)

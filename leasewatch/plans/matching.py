@@ -10,6 +10,7 @@ from leasewatch.functions.sketches import trigram_set
 from leasewatch.functions.text import letters_and_digits
 from leasewatch.operators.components import edges_by_shared_key, with_components
 from leasewatch.operators.joins import lookup
+from leasewatch.operators.partitioning import spread
 from leasewatch.operators.ranking import with_unique_ids
 from leasewatch.operators.similarity import one_edit_edges, similar_sets
 from leasewatch.plans.addresses import MANDATE, address_book
@@ -41,7 +42,7 @@ def near_duplicate_addresses(book: DataFrame, threshold: float = 0.8) -> DataFra
     mandate, tile = F.struct(*MANDATE), F.pmod(F.xxhash64(*MANDATE), tiles).alias("tile")
     side_a = mandates.select(F.col("id").alias("id_a"), mandate.alias("a"))
     side_b = mandates.select(F.col("id").alias("id_b"), tile, mandate.alias("b"))
-    pairs = lookup(lookup(side_a, tiled, ["id_a"]), side_b, ["id_b", "tile"])
+    pairs = spread(lookup(side_a, tiled, ["id_a"]), "id_b", "tile").join(side_b, ["id_b", "tile"])
     return (
         pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")

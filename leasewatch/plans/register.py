@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from leasewatch.functions import notice
 from leasewatch.functions.dates import parse_date_strict
 from leasewatch.functions.text import cast_to_text, cell
-from leasewatch.operators.blocks import fill_backward
-from leasewatch.operators.joins import lookup
+from leasewatch.operators.blocks import drop_groups, fill_backward
 from leasewatch.rules import DEFAULT_RULES, Rules
 
 LEASE_COLUMNS = ("row_no", "mandate_id", "tenant", "type_code", "end_date")
@@ -49,6 +48,11 @@ def status_lines(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return typed_lines(status_cells(status_rows, rules), rules)
 
 
+def is_lease_or_tenant() -> Column:
+    """Whether a typed line adds anything to a register."""
+    return F.col("is_lease") | F.col("tenant").isNotNull()
+
+
 def is_invalid_lease() -> Column:
     """Whether a typed line is a lease whose end date does not parse."""
     return F.col("is_lease") & F.col("end_date").isNull()
@@ -60,24 +64,27 @@ def invalid_leases(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return invalid.select("portfolio_id", "row_no", "mandate_id", "end_text")
 
 
-def without_stopped(rows: DataFrame, status_rows: DataFrame, rules: Rules) -> DataFrame:
-    """The rows whose portfolio has no invalid lease."""
-    stopped = invalid_leases(status_rows, rules).select("portfolio_id").distinct()
-    return lookup(rows, stopped, ["portfolio_id"], "anti")
+def without_stopped(leases: DataFrame, lines: DataFrame) -> DataFrame:
+    """The leases, taken from these typed lines, whose portfolio has no invalid lease."""
+    return drop_groups(leases, lines, is_invalid_lease(), ["portfolio_id"])
+
+
+def accepted_leases(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The typed lease lines of the portfolios that are not stopped. Tenants are not filled in."""
+    lines = status_lines(status_rows, rules)
+    return without_stopped(lines.where("is_lease"), lines)
 
 
 def lease_register(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per lease, repeats included, with the nearest tenant at or below its line."""
-    lines = fill_backward(status_lines(status_rows, rules), "tenant", ["portfolio_id"])
-    leases = lines.where("is_lease").select("portfolio_id", *LEASE_COLUMNS)
-    return without_stopped(leases, status_rows, rules)
+    lines = status_lines(status_rows, rules).where(is_lease_or_tenant())
+    leases = fill_backward(lines, "tenant", ["portfolio_id"]).where("is_lease")
+    return without_stopped(leases, lines).select("portfolio_id", *LEASE_COLUMNS)
 
 
 def lease_terms(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The register without tenants, which spares sorting the sheets."""
-    leases = status_lines(status_rows, rules).where("is_lease")
-    terms = leases.select("portfolio_id", *LEASE_COLUMNS).drop("tenant")
-    return without_stopped(terms, status_rows, rules)
+    return accepted_leases(status_rows, rules).select("portfolio_id", *LEASE_COLUMNS).drop("tenant")
 
 
 def notice_dates(status_rows: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -18,41 +18,17 @@ def tenant_origins(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     The name is the line's ``own``, stands ``below`` it in the same record, is ``borrowed`` from
     a later record, or there is ``none``.
     """
-    has_key, has_name = F.col("mandate_id").isNotNull(), F.col("tenant").isNotNull()
-    below = {
-        "name_below": F.col("tenant"),
-        "name_row": F.when(has_name, F.col("row_no")),
-        "key_comes_first": F.when(has_key | has_name, has_key),
-    }
-    origin = (
-        F.when(has_name, "own")
-        .when(F.col("name_row").isNull(), "none")
-        .when(F.col("key_comes_first"), "borrowed")
-        .otherwise("below")
-    )
-    return (
-        next_values(status_lines(status_rows, rules), below, ["portfolio_id"])
-        .where("is_lease")
-        .select(
-            "portfolio_id",
-            "row_no",
-            "mandate_id",
-            F.coalesce("tenant", "name_below").alias("tenant"),
-            F.when(has_name, F.col("row_no")).otherwise(F.col("name_row")).alias("source_row"),
-            origin.alias("origin"),
-            "type_code",
-            "end_date",
-        )
-    )
+    leases = _leases_with_origins(status_lines(status_rows, rules))
+    return leases.select("portfolio_id", "row_no", "mandate_id", "tenant", "source_row", "origin")
 
 
 def leases_with_name_keys(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The register's leases with a ``name_key``, null where the name is blank or not their own."""
     key = F.when(F.col("origin").isin("own", "below"), name_key(F.col("tenant")))
-    leases = tenant_origins(status_rows, rules).select(
+    lines = status_lines(status_rows, rules)
+    return without_stopped(_leases_with_origins(lines), lines).select(
         "portfolio_id", "mandate_id", "type_code", "end_date", key.alias("name_key")
     )
-    return without_stopped(leases, status_rows, rules)
 
 
 def named_leases(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -92,3 +68,24 @@ def tenant_counts_by_year(
         F.hll_sketch_estimate("names").alias("tenants"),
         F.hll_sketch_estimate(names_so_far).alias("tenants_so_far"),
     )
+
+
+def _leases_with_origins(lines: DataFrame) -> DataFrame:
+    has_key, has_name = F.col("mandate_id").isNotNull(), F.col("tenant").isNotNull()
+    below = {
+        "name_below": F.col("tenant"),
+        "name_row": F.when(has_name, F.col("row_no")),
+        "key_comes_first": F.when(has_key | has_name, has_key),
+    }
+    origin = (
+        F.when(has_name, "own")
+        .when(F.col("name_below").isNull(), "none")
+        .when(F.col("key_comes_first"), "borrowed")
+        .otherwise("below")
+    )
+    resolved = {
+        "tenant": F.coalesce("tenant", "name_below"),
+        "source_row": F.when(has_name, F.col("row_no")).otherwise(F.col("name_row")),
+        "origin": origin,
+    }
+    return next_values(lines, below, ["portfolio_id"]).where("is_lease").withColumns(resolved)

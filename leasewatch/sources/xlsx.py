@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -68,14 +69,16 @@ class _CellReader:
     def row_texts(self, row: Element) -> list[str | None]:
         texts = {}
         column = -1
-        for cell in row.iterfind("{*}c"):
-            column = _column_of(cell.get("r")) if cell.get("r") else column + 1
-            if (text := self._text(cell)) not in MISSING_VALUES:
+        namespace = row.tag.removesuffix("row")
+        for cell in row.findall(f"{namespace}c"):
+            name = cell.get("r")
+            column = _column_of(name.rstrip(digits)) if name else column + 1
+            if (text := self._text(cell, namespace)) not in MISSING_VALUES:
                 texts[column] = text
         return [texts.get(position) for position in range(max(texts, default=-1) + 1)]
 
-    def _text(self, cell: Element) -> str:
-        namespace, kind = cell.tag[:-1], cell.get("t", "n")
+    def _text(self, cell: Element, namespace: str) -> str:
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
             return "".join(map(_rich_text, cell.findall(f"{namespace}is")))
         stored = cell.findtext(f"{namespace}v")
@@ -172,12 +175,12 @@ def _rich_text(item: Element) -> str:
     return "".join(text.text or "" for run in runs for text in run.iter(text_tag))
 
 
-def _column_of(cell_name: str) -> int:
+def _column_of(letters: str) -> int:
     number = 0
-    for letter in cell_name.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"{cell_name!r} names no cell")
+        raise ValueError(f"{letters!r} names no column")
     return number - 1
 
 

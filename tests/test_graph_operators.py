@@ -12,7 +12,7 @@ from leasewatch.session import configured
 from tests.support.brute_force import groups_of, one_edit_apart, similar_pairs
 from tests.support.compare import records
 from tests.support.rows import frame
-from tests.support.sessions import MANY_TASKS
+from tests.support.sessions import MANY_TASKS, NO_BROADCAST
 
 
 def found_groups(edges):
@@ -97,5 +97,9 @@ def test_similar_sets_are_all_true_and_nearly_all_found(spark, sets):
     assert len(found) >= 0.99 * len(truth)
 
 
-def test_splitting_crowded_buckets_loses_no_pair(spark, sets):
-    assert search(spark, sets, crowded_above=2) == search(spark, sets, crowded_above=10**6)
+def test_splitting_crowded_buckets_loses_no_pair(spark, sets, monkeypatch):
+    unsplit = search(spark, sets, crowded_above=10**6)
+    assert search(spark, sets, crowded_above=2) == unsplit
+    monkeypatch.setattr("leasewatch.operators.similarity._MAX_BROADCAST_BUCKETS", 0)
+    with configured(spark, NO_BROADCAST):
+        assert search(spark, sets, crowded_above=2) == unsplit

@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leasewatch.operators.blocks import BLOCK, fill_backward, fill_forward
+from leasewatch.operators.blocks import BLOCK, drop_groups, fill_backward, fill_forward
 from leasewatch.operators.joins import as_of_join, lookup
 from leasewatch.operators.ranking import number_rows
 from leasewatch.session import configured
@@ -42,6 +42,15 @@ def test_fills_match_a_loop_over_the_rows(spark, cells):
         assert_same_rows(filled, list(filled_by_loop(rows, upwards)))
 
 
+def test_one_row_in_any_block_drops_its_whole_group(spark):
+    bad_rows = {1: 0, 2: 50, 3: 10**15, 4: None}
+    positions = (-3, 0, 9, 50, 10**15)
+    rows = [(sheet, at, at == bad or None) for sheet, bad in bad_rows.items() for at in positions]
+    table = frame(spark, "sheet int, row_no bigint, bad boolean", rows)
+    kept = drop_groups(table, table, F.col("bad"), ["sheet"]).drop(BLOCK)
+    assert_same_rows(kept, [(4, at, None) for at in positions])
+
+
 def test_a_group_is_numbered_through_all_the_tasks_it_spans(spark):
     pick = random.Random(0)
     rows = [(pick.choice(["hot"] * 8 + ["a", None]), pick.randrange(5), row) for row in range(3000)]

@@ -38,7 +38,7 @@ def test_no_forced_broadcast_cross_join_single_task_or_python(plan, query):
 
 
 def test_only_block_summaries_are_shuffled_by_portfolio_alone(plan):
-    lines = plan(leases.address_book).splitlines()
+    lines = plan(leases.due_today).splitlines()
     by_portfolio = re.compile(r"Exchange hashpartitioning\(portfolio_id#\d+L, \d+\)")
     inputs = [below for line, below in zip(lines, lines[1:]) if by_portfolio.search(line)]
     assert inputs and all("Aggregate" in line for line in inputs)
@@ -51,7 +51,9 @@ def test_the_backward_fill_is_linear_and_skips_short_sheets_at_the_scan(plan):
 
 
 def test_counting_leases_sorts_no_sheet(plan):
-    assert "Window" not in plan(analytics.notice_rule_what_if)
+    sheet_sort = re.compile(r"Sort \[.*row_no")
+    assert sheet_sort.search(plan(leases.due_today))
+    assert not sheet_sort.search(plan(analytics.notice_rule_what_if))
 
 
 def test_next_notices_are_cut_before_they_are_shuffled(plan):
