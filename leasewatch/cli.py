@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import textwrap
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -40,8 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, function in queries.catalog().items():
-            print(f"{name:30}{inspect.getdoc(function)}")
+        list_queries(args.long)
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("leasewatch").setLevel(logging.INFO)
@@ -49,6 +49,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(settings), args)
 
 
+def list_queries(long: bool) -> None:
+    """List the ready-made queries."""
+    for name, function in queries.catalog().items():
+        description = inspect.getdoc(function)
+        if long:
+            print(name, textwrap.indent(description, "    "), "", sep="\n")
+        else:
+            print(f"{name:30}{description.splitlines()[0]}")
+
+
 def remind(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from delivered workbooks to the outbox."""
     portfolios = read_table(spark, args.data, "portfolios")
@@ -182,5 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=queries.catalog(), metavar="name", help="see: list")
     querying.add_argument("--as-of", type=date.fromisoformat, help="run date as YYYY-MM-DD")
     querying.add_argument("--output", help="new folder for the result (default: show a few rows)")
-    commands.add_parser("list", help="List the ready-made queries.")
+
+    listing = commands.add_parser("list", help=list_queries.__doc__)
+    listing.add_argument("--long", action="store_true", help="describe each query in full")
     return parser

@@ -12,55 +12,94 @@ from leasewatch.sources.tables import read_table
 
 
 def alert_calendar(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Forecast each portfolio's alerts for 365 days, commercial leases included."""
+    """Lay out the coming 365 days of alerts, to plan the workload.
+
+    One row per portfolio and day with an alert under the corrected rules, with a running total.
+    """
     sheets = stored_sheets(spark, data_dir, CORRECTED_RULES)
     return forecasts.alert_calendar(sheets, as_of, as_of + timedelta(days=364))
 
 
 def backlog_trend(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Show how each backlog grows over 24 monthly reminders if nothing is renewed."""
+    """Project each backlog over the next 24 months, assuming that nobody acts.
+
+    One row per portfolio and first of a month, with the backlog then and the leases that joined it
+    during the month before.
+    """
     sheets = stored_sheets(spark, data_dir)
     return forecasts.backlog_trend(sheets, month_start(as_of), month_start(as_of, 23))
 
 
 def notice_rule_what_if(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Measure how each backlog would change under other readings of the notice rule."""
+    """Weigh two alternative readings of the notice rule against the current one.
+
+    One row per portfolio and scenario: the rule in days, the rule in calendar months, and the rule
+    for only the types that its written form names.
+    """
     return forecasts.notice_rule_what_if(stored_sheets(spark, data_dir), as_of)
 
 
 def backlog_ageing(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Split each portfolio's backlog by how long its leases have been waiting."""
+    """Tell fresh backlog from stale backlog.
+
+    One row per portfolio and band of days since the notice date, with the band's share of the
+    backlog and its leases that have already ended.
+    """
     return summaries.backlog_ageing(stored_sheets(spark, data_dir), as_of)
 
 
 def approx_backlog_age_quantiles(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Estimate the typical and the extreme waiting time in the backlog, by lease type."""
+    """Compare lease types by how long they sit in the backlog.
+
+    One row per type label over all portfolios. The median and the 90th and 99th percentiles are
+    estimates; the count and the maximum are exact.
+    """
     return summaries.backlog_age_quantiles(stored_sheets(spark, data_dir), as_of)
 
 
 def expiry_ladder(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Count all leases by type and year of expiry, with subtotals and a grand total."""
+    """See when the whole stock of leases runs out.
+
+    One row per type and end year, per type, per year and for everything; ``grain`` tells which.
+    Leases without an address count too.
+    """
     return summaries.expiry_ladder(read_table(spark, data_dir, "status_rows"), as_of)
 
 
 def backlog_by_postcode(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Show where the leases in notice lie, by postcode."""
+    """Map the backlog by postcode.
+
+    One row per postcode over all portfolios, from the corrected addresses. Those without a postcode
+    are counted under "none".
+    """
     return summaries.backlog_by_postcode(stored_sheets(spark, data_dir, CORRECTED_RULES), as_of)
 
 
 def recipient_summary(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Sum up the day for each person who receives reminders."""
+    """Total the day's workload by mailbox.
+
+    One row per recipient, ignoring case and outer spaces, with their stopped portfolios and the one
+    with the longest backlog.
+    """
     portfolios = read_table(spark, data_dir, "portfolios")
     return summaries.recipient_summary(stored_sheets(spark, data_dir), portfolios, as_of)
 
 
 def tenant_exposure(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Show tenants with several leases, and how many of those need attention."""
+    """Find the tenants with whom several leases can be negotiated at once.
+
+    One row per name with two or more leases in any portfolios, ignoring case and spacing. Names
+    borrowed from another record do not count.
+    """
     return tenants.tenant_exposure(read_table(spark, data_dir, "status_rows"), as_of)
 
 
 def approx_tenant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different tenants face an expiry in each year, and up to it."""
+    """Size up the tenants to talk to, year by year.
+
+    One row per end year, with estimates of the distinct tenants in that year and in all years up to
+    it.
+    """
     return tenants.tenant_counts_by_year(read_table(spark, data_dir, "status_rows"))

@@ -15,18 +15,30 @@ from leasewatch.storage.scratch import checkpoint, scratch_folder
 
 
 def export_registers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the whole archive into one row per tenancy and accepted export."""
+    """Turn every past export into a register of tenancies.
+
+    One row per accepted export, mandate and tenant, showing the lease that ends last. Exports with
+    an invalid end date are stored in a list of their own.
+    """
     export_rows = read_table(spark, data_dir, "export_rows")
     return archive.store_export_registers(export_rows, scratch_folder(spark, "exports"))
 
 
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the tenancies that were added, ended, extended or corrected between exports."""
+    """Compare each export with the one before it.
+
+    One row per tenancy that was added, removed, extended, shortened or retyped. A respelled tenant
+    shows as one removed and one added.
+    """
     return history.export_changes(read_table(spark, data_dir, "export_rows"))
 
 
 def register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the master table of tenancies from an earlier and a later load of exports."""
+    """Build the master table of tenancies in two loads, as it would have grown.
+
+    One row per tenancy ever exported, with its latest terms and when it was first and last seen.
+    One that the newest export lacks is inactive, never deleted.
+    """
     export_rows = read_table(spark, data_dir, "export_rows")
     catalog = checkpoint(export_catalog(export_rows))
     output = scratch_folder(spark, "tenancies")
@@ -37,17 +49,29 @@ def register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lease_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every version of each tenancy's terms, with the period in which it was shown."""
+    """Answer what a tenancy's terms were at any past moment.
+
+    One row per stretch of exports with the same type and end date. ``valid_to`` is exclusive and
+    null for the current version.
+    """
     export_rows = read_table(spark, data_dir, "export_rows")
     return archive.store_lease_history(export_rows, scratch_folder(spark, "history"))
 
 
 def backlog_as_known(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Reconstruct what each of the last 18 monthly reminders could have known to be in notice."""
+    """Replay the last 18 monthly reminders with only the data they had at the time.
+
+    One row per portfolio and first of a month by which an accepted export had fully arrived, with
+    its tenancies and those in notice.
+    """
     export_rows = read_table(spark, data_dir, "export_rows")
     return history.backlog_as_known(export_rows, month_start(as_of, -17), month_start(as_of))
 
 
 def renewal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by lease type what becomes of tenancies in notice by the next export."""
+    """Learn how often a notice leads to a renewal.
+
+    One row per type code. Each tenancy in notice in an export is a case, which the next export
+    shows as extended, removed or still waiting.
+    """
     return history.renewal_rates(read_table(spark, data_dir, "export_rows"))

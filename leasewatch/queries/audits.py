@@ -11,71 +11,126 @@ from leasewatch.sources.tables import read_table
 
 
 def marker_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every cell of the address report that header cleaning blanks."""
+    """Review what header cleaning erases from the address report.
+
+    One row per cell that contains a marker. Where ``whole_cell`` is false, other text is erased
+    along with it, and that may be part of an address.
+    """
     return address_audits.marker_cells(read_table(spark, data_dir, "address_rows"))
 
 
 def address_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the address lines that the default rules lose or hand to another mandate."""
+    """Trace each address line to its mandate under both sets of rules.
+
+    One row per line, whose ``fate`` under the default rules is the same, moved to another mandate,
+    lost, or orphan if no key stands above it.
+    """
     return address_audits.address_line_fates(read_table(spark, data_dir, "address_rows"))
 
 
 def group_concat_over(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each address line beside all lines of its mandate."""
+    """Review how address lines were merged, one line at a time.
+
+    One row per line of the address book, with its place among its mandate's lines and all of them
+    joined by commas.
+    """
     return address_audits.lines_beside_their_record(read_table(spark, data_dir, "address_rows"))
 
 
 def tenant_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each lease's tenant comes from, and flag names from another record."""
+    """Trace each lease's tenant to the row that the name came from.
+
+    One row per lease line, also in stopped portfolios. A ``borrowed`` name stands in a later record
+    and is probably wrong.
+    """
     origins = tenants.tenant_origins(read_table(spark, data_dir, "status_rows"))
     return origins.drop("type_code", "end_date")
 
 
 def parse_date_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse all end dates without failing, and mark those that a strict run rejects."""
+    """Suggest readings for the end dates that stop a portfolio.
+
+    One row per lease line. Outer spaces and year-month-day are accepted here, and ``strict_ok``
+    tells whether the register accepts the text as it is.
+    """
     return lease_audits.end_date_readings(read_table(spark, data_dir, "status_rows"))
 
 
 def repeated_leases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find leases that stand more than once in a status report."""
+    """Spot leases that a report prints twice or more.
+
+    One row per set of leases with equal mandate, tenant, type and end date, with its first and last
+    sheet row.
+    """
     return lease_audits.repeated_leases(read_table(spark, data_dir, "status_rows"))
 
 
 def leases_without_address(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """List the leases that miss every reminder because their mandate has no address."""
+    """Expose the leases that no reminder will ever show.
+
+    One row per lease whose mandate is not in the address book. The ``cause`` is that cleaning lost
+    the key, or that the address report never had it.
+    """
     return reconciliation.leases_without_address(stored_sheets(spark, data_dir), as_of)
 
 
 def addresses_without_lease(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the managed addresses that no lease refers to."""
+    """Expose premises that seem to stand empty.
+
+    One row per address without a lease, in portfolios that have leases at all. Status rows with its
+    key but no end date hint at an incomplete record instead.
+    """
     return reconciliation.addresses_without_lease(stored_sheets(spark, data_dir))
 
 
 def mandate_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose addresses for mandates whose key is typed differently in the two reports."""
+    """Match up keys that differ only in spaces, case or leading zeros.
+
+    One row per mandate without an address and entry of the address book that it may mean. With one
+    candidate the repair is unambiguous.
+    """
     return reconciliation.mandate_key_repairs(stored_sheets(spark, data_dir))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Reconcile each portfolio's rows from the raw sheets down to the day's alerts."""
+    """See at which step each portfolio's rows drop out.
+
+    One row per portfolio, with its counts from the raw sheets through the address book and the
+    register to the backlog and the alerts.
+    """
     return reconciliation.stage_row_counts(stored_sheets(spark, data_dir), as_of)
 
 
 def mode_comparison(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Show the leases that the corrected rules would report differently."""
+    """Preview a switch from the default to the corrected rules.
+
+    One row per lease whose address, place in the backlog or alert would change.
+    """
     return reconciliation.rule_differences(stored_sheets(spark, data_dir), as_of)
 
 
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every cell position of both reports."""
+    """Describe what each cell position holds, as a guide to setting up a layout.
+
+    One row per report and position, over all portfolios, with exact counts of cells, portfolios,
+    distinct texts and dates.
+    """
     return profiling.column_profile(stored_sheets(spark, data_dir))
 
 
 def frequent_cell_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the texts that recur most in each column: likely headers and placeholders."""
+    """Surface boilerplate, such as captions and placeholders, that cleaning should know.
+
+    One row per report, position and text that fills about 1% of the rows or more. The counts are
+    estimates.
+    """
     return profiling.frequent_cell_texts(stored_sheets(spark, data_dir))
 
 
 def layout_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect status sheets whose type or end date column has moved."""
+    """Warn of status sheets that the fixed cell positions would misread.
+
+    One row per portfolio, with the positions at which its letter codes and its rightmost dates
+    really stand.
+    """
     return profiling.layout_drift(read_table(spark, data_dir, "status_rows"))

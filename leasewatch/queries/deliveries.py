@@ -14,54 +14,90 @@ from leasewatch.storage.scratch import scratch_folder
 
 
 def daily_reminder_run(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Run the whole daily job, from delivered workbooks to one message each in the outbox."""
+    """Go from the inbox of workbooks to the outbox of messages in one job.
+
+    One row per delivering portfolio, read back from what the job stored. A portfolio whose verdict
+    is not ok has no message, so the columns after its verdict are null.
+    """
     files = read_table(spark, data_dir, "inbox_files")
     portfolios = read_table(spark, data_dir, "portfolios")
     return reminders.run_daily_reminder(files, portfolios, as_of, scratch_folder(spark, "reminder"))
 
 
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the address and status workbooks in all folders, and choose one of each."""
+    """Show which files in each folder could be a report, and which one is used.
+
+    One row per file and kind of report that its name fits. The least path wins, not the newest
+    file, so more than one candidate is worth a look.
+    """
     return discovery.discover_files(read_table(spark, data_dir, "folder_files"))
 
 
 def file_provenance(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Name the status workbook behind each reminder, its age and the newer ones ignored."""
+    """Spot reminders that are built on an outdated status workbook.
+
+    One row per portfolio that has one, with the file's age in days and the number of newer
+    candidates that lose to it by name.
+    """
     return discovery.file_provenance(read_table(spark, data_dir, "folder_files"), as_of)
 
 
 def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find delivered workbooks that are copies of each other, also across portfolios."""
+    """Catch a report that was saved twice, or into somebody else's folder.
+
+    One row per non-empty report file whose bytes equal another's, with the least path among those
+    copies and the number of files and portfolios involved.
+    """
     return profiling.duplicate_workbooks(read_table(spark, data_dir, "inbox_files"))
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each portfolio's two workbooks into numbered rows of text cells."""
+    """Unpack the delivered workbooks into a table shaped like the stored sheets.
+
+    One row per non-empty row of each chosen workbook's first tab. Dates read dd/MM/yyyy, whole
+    numbers have no decimals, and errors and markers such as N/A are null. Files that do not open
+    are quarantined.
+    """
     files = read_table(spark, data_dir, "inbox_files")
     return intake.ingest_workbooks(files, scratch_folder(spark, "ingest"))
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether the reminder can run on each delivery, and if not, why."""
+    """Give each delivery a verdict, so that its sender knows what to fix.
+
+    One row per delivering portfolio. The verdict names the first problem: an address report, then a
+    status report, that is missing, unreadable or too narrow, and last an invalid end date.
+    """
     files = read_table(spark, data_dir, "inbox_files")
     return validation.workbook_validation(files, decode_workbooks(files))
 
 
 def workbook_backlog(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """List the leases in notice straight from delivered workbooks."""
+    """Build the backlog from the inbox, without waiting for the stored sheets.
+
+    Rows and numbering are those of ``expiry_backlog``, for the deliveries that are ok.
+    """
     files = read_table(spark, data_dir, "inbox_files")
     return intake.store_workbook_backlog(files, as_of, scratch_folder(spark, "backlog"))
 
 
 def register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the register, then replace the portfolios that delivered valid workbooks."""
+    """Bring the stored register up to date with the inbox.
+
+    One row per lease afterwards. A valid delivery replaces all of its portfolio's leases, and any
+    other leaves them alone; ``origin`` tells which happened.
+    """
     output = scratch_folder(spark, "register")
     registers.store_register(read_table(spark, data_dir, "status_rows"), output)
     return registers.refresh_register(read_table(spark, data_dir, "inbox_files"), output)
 
 
 def address_book_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the address book, then merge the delivered addresses into it."""
+    """Bring the stored address book up to date with the inbox.
+
+    One row per mandate afterwards, marked inserted, updated, unchanged or kept. A mandate that a
+    new report omits keeps its address, so its leases stay in the reminder.
+    """
     output = scratch_folder(spark, "addresses")
     registers.store_address_book(read_table(spark, data_dir, "address_rows"), output)
     return registers.merge_addresses(read_table(spark, data_dir, "inbox_files"), output)

@@ -15,48 +15,83 @@ from leasewatch.storage.scratch import scratch_folder
 
 
 def near_duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of mandates that are probably one property, spelled alike or nearly."""
+    """Pair up mandates whose addresses look like the same place.
+
+    One row per pair, in any portfolios, whose trigram similarity is at least 0.8. Every pair shown
+    is exact and equal addresses are always found; a few near the threshold may be missed.
+    """
     return matching.near_duplicate_addresses(leases.address_book_corrected(spark, data_dir))
 
 
 def property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every mandate to a property, following chains of near-duplicate addresses."""
+    """Assign every mandate to a property, following chains of similar addresses.
+
+    One row per mandate whose address has at least three letters or digits. The property is named
+    after its least mandate.
+    """
     return matching.property_groups(leases.address_book_corrected(spark, data_dir))
 
 
 def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split addresses into building, number, street, postcode and town in postal form."""
+    """Make addresses fit for an envelope or a geocoder.
+
+    One row per mandate, with building, number, street, postcode, town and annexes in plain
+    capitals, and the lines to print.
+    """
     return standardization.standardize_addresses(leases.address_book_corrected(spark, data_dir))
 
 
 def tenant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of one tenant's name inside each portfolio."""
+    """Merge the typing variants of each tenant's name.
+
+    One row per portfolio and name. Names that a chain of one-character edits connects form a
+    cluster, which goes by its most used spelling.
+    """
     return matching.tenant_name_clusters(read_table(spark, data_dir, "status_rows"))
 
 
 def linked_mandates(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Group mandates tied by shared tenants or addresses, to handle them as one case."""
+    """Bundle the mandates that one decision may affect.
+
+    One row per mandate of the register. Sharing a tenant in one portfolio, or an address in any,
+    links two mandates, and chains of links form a group.
+    """
     return matching.linked_mandates(stored_sheets(spark, data_dir, CORRECTED_RULES), as_of)
 
 
 def sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each portfolio's column positions and header lines from its cells alone."""
+    """Learn each portfolio's column positions and header lines from its cells alone.
+
+    One row per portfolio, with the position of each of the six cells that the reminder needs.
+    """
     return layouts.infer_layouts(stored_sheets(spark, data_dir))
 
 
 def sheet_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every portfolio's leases and addresses by its own learnt layout."""
+    """Read the leases of any portfolio without being told its layout.
+
+    One row per lease, with its address if it has one and the positions it was read from. Sheets
+    with moved columns come out right, and captions are never taken for tenants.
+    """
     return layouts.leases_in_any_layout(stored_sheets(spark, data_dir, CORRECTED_RULES))
 
 
 def lease_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict missing and unknown lease types, and measure the accuracy on held-out leases."""
+    """Guess the type of leases whose code is missing or unknown.
+
+    One row per such lease, and per lease with a known code on every fifth sheet row, which is held
+    out to measure the accuracy.
+    """
     status_rows = read_table(spark, data_dir, "status_rows")
     return predictions.store_type_predictions(status_rows, scratch_folder(spark, "types"))
 
 
 def renewal_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which tenancies in notice will be extended by the next export."""
+    """Rank the tenancies in notice by their chance of being renewed.
+
+    One row per tenancy in notice in each export since the training period, with the predicted
+    chance and, once a later export shows it, the outcome.
+    """
     export_rows = read_table(spark, data_dir, "export_rows")
     output = scratch_folder(spark, "renewals")
     return predictions.store_renewal_predictions(export_rows, TRAINING_END, output)

@@ -14,59 +14,99 @@ from leasewatch.storage.scratch import scratch_folder
 
 
 def address_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild one full address per mandate from the multi-line address report."""
+    """Piece each mandate's address together from the lines of the address report.
+
+    One row per portfolio and mandate. Nothing is trimmed and keys compare exactly. These are the
+    default rules, under which a cell containing "nan" and a key without a line beside it are lost.
+    """
     return addresses.address_book(read_table(spark, data_dir, "address_rows"))
 
 
 def address_book_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the addresses without losing lines with "nan" or keys on a row of their own."""
+    """Piece the addresses together under the corrected rules.
+
+    Like ``address_book``, but towns such as Perpignan survive and a key may stand alone on its row.
+    """
     return addresses.address_book(read_table(spark, data_dir, "address_rows"), CORRECTED_RULES)
 
 
 def lease_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the status report into one typed row per lease, quarantining invalid end dates."""
+    """Extract the leases from the status report, with tenant, type and end date.
+
+    One row per sheet row that has a key and an end date, repeats included. A portfolio with an
+    invalid end date gives no rows, and the offending lines are stored as a quarantine.
+    """
     status_rows = read_table(spark, data_dir, "status_rows")
     return registers.store_register(status_rows, scratch_folder(spark, "register")).drop("origin")
 
 
 def sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each portfolio's stored sheets allow a reminder, and if not, why."""
+    """Give each portfolio's stored sheets a verdict before any reminder is made.
+
+    One row per portfolio known to any of the inputs, with its first invalid end date and whether it
+    has both mail addresses.
+    """
     portfolios = read_table(spark, data_dir, "portfolios")
     return validation.sheet_validation(stored_sheets(spark, data_dir), portfolios)
 
 
 def notice_date(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Give every lease its notice date and the days left until then."""
+    """Count down to each lease's notice date.
+
+    One row per lease of the register, with or without an address. The count turns negative once the
+    date has passed.
+    """
     return register.notice_dates(read_table(spark, data_dir, "status_rows"), as_of)
 
 
 def decode_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the lease type codes, and count each portfolio's leases by type."""
+    """Break each portfolio's leases down by type, in words.
+
+    One row per portfolio and type code. A code that is not known exactly is its own label.
+    """
     return register.type_counts(read_table(spark, data_dir, "status_rows"))
 
 
 def expiry_backlog(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """List every lease whose notice date has arrived, with tenant and address."""
+    """Produce the main list: all leases that are in notice on the run date.
+
+    One row per lease with an address, however long it has been waiting. ``list_no`` is its place in
+    the portfolio's reminder, where the latest end date comes first.
+    """
     return backlog.expiry_backlog(stored_sheets(spark, data_dir), as_of)
 
 
 def expiry_backlog_corrected(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """List the backlog under the corrected rules, which recover lost addresses."""
+    """Produce the main list under the corrected rules.
+
+    It holds every lease of ``expiry_backlog`` and those whose address the default rules lose. A
+    missing type stays null.
+    """
     return backlog.expiry_backlog(stored_sheets(spark, data_dir, CORRECTED_RULES), as_of)
 
 
 def due_today(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """List the leases that reach their notice date or their end date on the day."""
+    """Pick out the leases that call for action on the run date itself.
+
+    One row per lease whose notice date or end date is that very day, with the ``reason``. The
+    default rules never pick a commercial lease.
+    """
     return backlog.due_today(stored_sheets(spark, data_dir), as_of)
 
 
 def due_today_corrected(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """List the day's alerts under the corrected rules, which include commercial leases."""
+    """Pick out the day's leases under the corrected rules.
+
+    Commercial leases count too, even one that ends today and is not yet in the backlog.
+    """
     return backlog.due_today(stored_sheets(spark, data_dir, CORRECTED_RULES), as_of)
 
 
 def next_notices(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """List the ten leases of each portfolio that will enter the backlog next."""
+    """Look ahead to each portfolio's next ten notice dates.
+
+    One row per lease, soonest first, so that a manager can prepare before the alert comes.
+    """
     return backlog.next_notices(stored_sheets(spark, data_dir), as_of)

@@ -17,32 +17,55 @@ _ONE_DAY = timedelta(days=1)
 
 
 def html_table(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Render each portfolio's alerts and backlog as ordered, escaped HTML table rows."""
+    """Write out the two tables of each reminder, one row of HTML at a time.
+
+    One row per portfolio, section and line. Line 0 is the header, which an empty table has too.
+    Cells are escaped, and a missing one reads NaN.
+    """
     return rendering.html_table(stored_sheets(spark, data_dir), as_of)
 
 
 def digest_pages(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Split each portfolio's backlog into HTML pages small enough to mail."""
+    """Cut long backlogs into tables of 200 leases, each fit for a mail of its own.
+
+    One row per portfolio and page, with the span of end dates that the page covers.
+    """
     return rendering.digest_pages(stored_sheets(spark, data_dir), as_of)
 
 
 def daily_digest(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Compose and store the day's message for every portfolio from its stored sheets."""
+    """Fill the outbox for the run date from the stored sheets.
+
+    One row per portfolio whose sheets are ok, even if it has nothing to report. The HTML bodies
+    stay in the outbox; ``compose_digest`` shows them.
+    """
     return _post(spark, data_dir, [as_of], DEFAULT_RULES)
 
 
 def daily_digest_corrected(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Compose the messages that the corrected rules release on the 1st and on the day."""
+    """Fill the outbox under the corrected rules, for the 1st of the month and the run date.
+
+    One row per message. On the 1st every ready portfolio gets one, and on another day only those
+    with an alert.
+    """
     return _post(spark, data_dir, [month_start(as_of), as_of], CORRECTED_RULES)
 
 
 def write_outbox(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Fill the outbox for yesterday and today, then redo yesterday, which replaces that day."""
+    """Post yesterday's and today's messages, then post yesterday's once more.
+
+    One row per portfolio and day left in the outbox. The repeated day replaces itself, so nobody
+    gets a message twice.
+    """
     return _post(spark, data_dir, [as_of - _ONE_DAY, as_of, as_of - _ONE_DAY], DEFAULT_RULES)
 
 
 def resume_unsent_digests(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Restart a run that stopped halfway, composing only the messages not yet sent."""
+    """Finish an interrupted day without mailing anybody twice.
+
+    One row per ready portfolio for which the scheduler's log shows no successful run that day, with
+    its attempts so far and its last earlier success.
+    """
     return reminders.resume_digests(
         stored_sheets(spark, data_dir),
         read_table(spark, data_dir, "portfolios"),
@@ -54,26 +77,42 @@ def resume_unsent_digests(spark: SparkSession, data_dir: str, as_of: date = RUN_
 
 
 def send_gate(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Plan the month's mail: on which days the corrected rules send, for each portfolio."""
+    """Preview on which days of the month each portfolio would get mail.
+
+    One row per ready portfolio and day, under the corrected rules, which send on the 1st and on
+    days with an alert.
+    """
     sheets = stored_sheets(spark, data_dir, CORRECTED_RULES)
     return forecasts.send_plan(sheets, month_start(as_of), month_start(as_of, 1) - _ONE_DAY)
 
 
 def missed_alert_catch_up(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Recover the alerts of the days on which a portfolio's reminder did not go out."""
+    """Make up for alerts that nobody saw because that day's run failed or never started.
+
+    An alert shows on one day only. One row per lease whose day fell between the start of the log
+    and yesterday and had no successful run.
+    """
     log = read_table(spark, data_dir, "scheduler_runs")
     return runs.missed_alerts(stored_sheets(spark, data_dir), log, LOG_START, as_of)
 
 
 def run_gaps(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Find the stretches of days on which a portfolio got no reminder."""
+    """Measure the outages of each portfolio's reminder.
+
+    One row per unbroken stretch of days without a successful run, from the start of the log to
+    yesterday, with the number of attempts made in it.
+    """
     log = read_table(spark, data_dir, "scheduler_runs")
     portfolios = read_table(spark, data_dir, "portfolios")
     return runs.run_gaps(log, portfolios, LOG_START, as_of - _ONE_DAY)
 
 
 def run_source_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every launch which export was the newest available, and how stale it was."""
+    """Check how fresh the data was that each launch could have used.
+
+    One row per launch, with the newest export that had fully arrived by then and its age in days.
+    Both are null if there was none.
+    """
     log = read_table(spark, data_dir, "scheduler_runs")
     return runs.run_source_ages(log, read_table(spark, data_dir, "export_rows"))
 

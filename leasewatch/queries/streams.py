@@ -17,30 +17,49 @@ from leasewatch.streaming.workbook_intake import WorkbookIntake
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Keep each portfolio's verdict and reminder counts current as workbooks arrive."""
+    """Replay the inbox through the job that judges deliveries as they come.
+
+    One row per portfolio, with its files so far, its verdict and, if that is ok, the lengths of its
+    two lists.
+    """
     job = WorkbookIntake(spark, scratch_folder(spark, "intake"), as_of)
     return replay(job, read_table(spark, data_dir, job.source), "modified_at")
 
 
 def stream_current_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each portfolio's current register from a late, repeating, unordered feed."""
+    """Replay the export feed through the job that tracks current leases.
+
+    One row per lease of each portfolio's newest accepted export, whatever order the rows came in.
+    """
     job = CurrentRegister(spark, scratch_folder(spark, "register"))
     return replay(job, read_table(spark, data_dir, job.source), "landed_at")
 
 
 def stream_first_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert per mandate and end date when the feed shows it in notice."""
+    """Replay the export feed through the job that alerts once per notice.
+
+    One row per portfolio, mandate and end date that some export showed in notice, with the first
+    export that did.
+    """
     job = FirstNotices(spark, scratch_folder(spark, "notices"))
     return replay(job, read_table(spark, data_dir, job.source), "landed_at")
 
 
 def stream_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the scheduler's launches with one reminder entry per portfolio and day."""
+    """Replay the scheduler's log through the job that merges retries.
+
+    One row per ready portfolio and day with a launch, with the number of launches and the lengths
+    of that day's two lists.
+    """
     job = RunAlerts(spark, scratch_folder(spark, "alerts"), stored_sheets(spark, data_dir))
     return replay(job, read_table(spark, data_dir, job.source), "logged_at")
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the export feed by day: volume, replayed rows and late rows."""
+    """Replay the export feed through the job that watches its health.
+
+    One row per export day, with its rows, their extra copies and those that took more than a day to
+    land.
+    """
     job = FeedLateness(spark, scratch_folder(spark, "lateness"))
     return replay(job, read_table(spark, data_dir, job.source), "landed_at")
