@@ -99,11 +99,17 @@ def reminder_timeline(sheets: Sheets) -> DataFrame:
     lease_events = addressed_terms(sheets).select(
         "portfolio_id", raises_alerts(rules).alias("alerts"), events.alias("day", "enters")
     )
-    starts = ready_portfolios(sheets).withColumn("day", dawn)
+    starts = ready_portfolios(sheets).withColumns({"day": dawn, "ready": F.lit(True)})
     days = (
         lease_events.unionByName(starts, allowMissingColumns=True)
         .groupBy("portfolio_id", F.col("day").alias("first_day"))
-        .agg(F.count_if("alerts").alias("due_count"), F.count_if("enters").alias("entered"))
+        .agg(
+            F.count_if("alerts").alias("due_count"),
+            F.count_if("enters").alias("entered"),
+            F.bool_or("ready").alias("ready"),
+        )
+        .withColumn("ready", F.bool_or("ready").over(Window.partitionBy("portfolio_id")))
+        .where("ready")
     )
     in_turn = Window.partitionBy("portfolio_id").orderBy("first_day")
     return days.select(

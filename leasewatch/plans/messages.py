@@ -16,7 +16,7 @@ from leasewatch.functions.notice import should_send
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.ranking import number_rows, page_of
 from leasewatch.plans.backlog import report_order
-from leasewatch.plans.rendering import DUE, TABLE_END, TABLE_START, report_lines
+from leasewatch.plans.rendering import DUE, TABLE_END, TABLE_START, report_lines, shown_cells
 from leasewatch.plans.validation import ready_portfolios
 from leasewatch.rules import Rules
 from leasewatch.sources.discovery import chosen_files, status_sources
@@ -71,13 +71,8 @@ def compose_messages(
     its piece of the body in ``html``.
     """
     stage = F.col("stage")
-    rows = report_lines(leases, as_of, rules).select(
-        "portfolio_id",
-        F.when(F.col("section") == DUE, _DUE_ROWS).otherwise(_BACKLOG_ROWS).alias("stage"),
-        "end_date",
-        "row_no",
-        table_row(F.col("cells")).alias("html"),
-    )
+    row_stage = F.when(F.col("section") == DUE, _DUE_ROWS).otherwise(_BACKLOG_ROWS)
+    rows = report_lines(leases, as_of, rules).withColumn("stage", row_stage)
     lines = number_rows(
         rows.unionByName(_prose(envelopes), allowMissingColumns=True),
         ["portfolio_id"],
@@ -88,11 +83,12 @@ def compose_messages(
         line_count=F.lit(True),
     )
     part_no, part_count = (page_of(name, lines_per_part) for name in ("line_no", "line_count"))
+    html = F.concat(F.coalesce("prose", table_row(shown_cells(rules))), F.lit("\n"))
     parts = (
         lines.withColumns({"as_of": F.lit(as_of), "part_no": part_no, "part_count": part_count})
         .where(should_send(rules))
         .groupBy("portfolio_id", "as_of", "due_count", "backlog_count", "part_no", "part_count")
-        .agg(concat_in_order(F.concat("html", F.lit("\n")), "line_no").alias("html"))
+        .agg(concat_in_order(html, "line_no").alias("html"))
     )
     return lookup(parts, envelopes, ["portfolio_id"])
 
@@ -106,4 +102,4 @@ def _prose(envelopes: DataFrame) -> DataFrame:
         *(F.lit(_BETWEEN), F.lit(_BETWEEN_HTML)),
         *(F.lit(_CLOSING), F.format_string(_CLOSING_HTML, *source)),
     )
-    return envelopes.select("portfolio_id", pieces.alias("stage", "html"))
+    return envelopes.select("portfolio_id", pieces.alias("stage", "prose"))

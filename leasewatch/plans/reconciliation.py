@@ -111,6 +111,7 @@ def rule_differences(sheets: Sheets, as_of: date, corrected: Rules = CORRECTED_R
         for section, is_listed in (("backlog", in_notice), ("due", is_due))
         for mode, rules in modes.items()
     }
+    # In a comparison of structs, two null addresses are equal.
     outcomes = [F.struct(f"{mode}_address", f"{mode}_backlog", f"{mode}_due") for mode in modes]
     return (
         lookup(lease_terms(sheets.status_rows, sheets.rules), books, MANDATE)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.functions.aggregates import concat_in_order
@@ -26,20 +26,24 @@ TABLE_END = "</tbody></table>"
 
 
 def report_lines(leases: DataFrame, as_of: date, rules: Rules) -> DataFrame:
-    """One row per lease and ``section`` that lists it, with the escaped ``cells`` to show."""
+    """One row per lease and ``section`` that lists it on that day."""
     due, waiting = is_due(as_of, rules), in_notice(as_of, rules)
-    sections = F.array_compact(F.array(F.when(due, DUE), F.when(waiting, BACKLOG)))
-    shown_date = F.when(
-        F.col("section") == DUE, F.date_format("end_date", rules.due_date_format)
-    ).otherwise(F.date_format("end_date", rules.backlog_date_format))
-    cells = F.array(*(escape(F.col(name)) for name in LEASE_DETAILS), shown_date)
+    section = F.explode(F.array(F.when(due, DUE), F.when(waiting, BACKLOG))).alias("section")
     return (
         leases.where(due | waiting)
-        .withColumn("section", F.explode(sections))
-        .select("portfolio_id", "section", "end_date", "row_no", cells.alias("cells"))
+        .select("portfolio_id", section, "row_no", *LEASE_DETAILS, "end_date")
+        .where(F.col("section").isNotNull())
     )
 
 
+def shown_cells(rules: Rules) -> Column:
+    """The five escaped cells of a report line."""
+    shown_date = F.when(
+        F.col("section") == DUE, F.date_format("end_date", rules.due_date_format)
+    ).otherwise(F.date_format("end_date", rules.backlog_date_format))
+    return F.array(*(escape(F.col(name)) for name in LEASE_DETAILS), shown_date)
+
+
 def html_table(sheets: Sheets, as_of: date) -> DataFrame:
     """Both tables of each ready portfolio, one row per table row. The header is line 0."""
     return _table_rows(sheets, as_of, [DUE, BACKLOG]).select(
@@ -84,4 +88,6 @@ def _table_rows(sheets: Sheets, as_of: date, sections: list[str]) -> DataFrame:
         table_size=is_lease,
         headers=~is_lease,
     )
-    return numbered.where(F.col("headers") > 0).withColumn("line_no", F.col("line_no") - 1)
+    return numbered.where(F.col("headers") > 0).withColumns(
+        {"line_no": F.col("line_no") - 1, "cells": F.when(is_lease, shown_cells(sheets.rules))}
+    )

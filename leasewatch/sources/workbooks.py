@@ -41,7 +41,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     choices = chosen_files(files).select("path", "portfolio_id", "kind", "modified_at")
     candidates = files.where(F.size(report_kinds()) > 0).select("path", "content")
-    return _decode(spread(candidates, "path").join(choices, "path"))
+    # Without the hint, Spark would sort the bytes, or take them for the smaller side to broadcast.
+    return _decode(spread(candidates, "path").join(choices.hint("shuffle_hash"), "path"))
 
 
 def decode_candidates(files: DataFrame) -> DataFrame:

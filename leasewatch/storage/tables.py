@@ -38,6 +38,8 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 def load(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """What was last stored in ``folder``. Given its ``schema``, a missing table reads as empty."""
     commits = _live_commits(spark, folder)
+    if commits and not commits[0].is_full:
+        raise ValueError(f"{folder} holds changes; read it as a KeyedTable or a BatchLog")
     if schema is not None:
         return _read(spark, commits, StructType.fromDDL(schema))
     if not commits:

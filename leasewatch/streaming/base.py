@@ -56,6 +56,9 @@ class StreamingJob:
         return self.table.read()
 
     def _apply_once(self, rows: DataFrame, batch_id: int) -> None:
+        if self.table.has_version(batch_id + 1):
+            # Only the last batch is ever replayed. Going on would silently skip new rows.
+            raise RuntimeError(f"The result in {self.output} is ahead of the stream's progress.")
         if self.table.has_version(batch_id):
             # Spark saves a batch's state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()

@@ -1,5 +1,7 @@
 """One reminder entry per portfolio and day, however often the scheduler launches it."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ class RunAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str, sheets: Sheets) -> None:
         super().__init__(spark, output, sheets.rules)
-        self._timeline = checkpoint(reminder_timeline(sheets))
+        self._sheets = sheets
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -43,3 +45,7 @@ class RunAlerts(StreamingJob):
             .withColumn("due_count", F.when(as_of == first_day, F.col("due_count")).otherwise(0))
         )
         self.table.upsert(entries, version=batch_id)
+
+    @cached_property
+    def _timeline(self) -> DataFrame:
+        return checkpoint(reminder_timeline(self._sheets))

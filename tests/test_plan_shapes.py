@@ -65,6 +65,10 @@ def test_validation_reads_and_decodes_each_workbook_once(plan):
     assert (text.count("content:binary"), text.count("MapInArrow")) == (1, 1)
 
 
+def test_workbook_bytes_are_not_broadcast_however_few_they_are(spark, data_dir):
+    assert "Broadcast" not in plan_of(steps.read_sheets(spark, data_dir))
+
+
 def test_sorted_leases_come_out_in_report_order(spark, data_dir):
     rows = records(steps.sort_by_end_date(spark, data_dir))
     assert rows == sorted(rows, key=lambda row: (row[0], -row[-1].toordinal(), row[1]))

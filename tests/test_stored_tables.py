@@ -71,6 +71,8 @@ def test_a_log_keeps_each_batch_once_and_opens_only_the_wanted_ones(spark, tmp_p
     wanted = log.read_named_in(frame(spark, "batch_id int", [(1,), (2,), (2,), (None,)]))
     assert_same_rows(wanted, [("a", 1), ("a", 2)])
     assert not any("/0000000000-" in path for path in wanted.inputFiles())
+    with pytest.raises(ValueError, match="holds changes"):
+        load(spark, str(tmp_path))
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

@@ -96,3 +96,24 @@ def test_later_files_complete_displace_and_repair_a_delivery(spark, tmp_path):
     assert_same_rows(deliver(job, [broken]), [(1, 4, "unreadable_status", None, None)])
     repaired = file("Situation", workbook(STATUS_SHEET[:3]))
     assert_same_rows(deliver(job, [repaired]), [(1, 5, "ok", 1, 1)])
+
+
+def test_a_job_that_keeps_watching_takes_each_file_as_it_lands(spark, tmp_path):
+    job, landing, now = FirstNotices(spark, str(tmp_path)), tmp_path / "landing", utc("2024-06-01")
+    landing.mkdir()
+    query = job.start(str(landing), every="100 milliseconds", max_files_per_batch=1)
+    try:
+        for count, mandate_id in enumerate(["M1", "M2"], start=1):
+            row = (1, now, count, mandate_id, None, "B", "1/1/2024", now)
+            frame(spark, job.source, [row]).write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+            assert job.result().count() == count
+    finally:
+        query.stop()
+
+
+def test_a_job_refuses_to_go_on_from_a_result_without_its_progress(spark, tmp_path):
+    job, now = FirstNotices(spark, str(tmp_path)), utc("2024-06-01")
+    job.table.upsert(frame(spark, job.schema, []), version=5)
+    with pytest.raises(StreamingQueryException, match="ahead of the stream's progress"):
+        deliver(job, [(1, now, 0, "M1", None, "B", "1/1/2024", now)])

@@ -1,8 +1,15 @@
 """Reading cell texts from one workbook."""
 
+import html
+import io
+import re
+import zipfile
+from datetime import datetime, timedelta
+
+import pyarrow.parquet as pq
 import pytest
 
-from leasewatch.sources.xlsx import first_tab_rows
+from leasewatch.sources.xlsx import MISSING_VALUES, first_tab_rows
 from tests.support.workbooks import raw_workbook, workbook
 
 SHARED = (
@@ -86,3 +93,41 @@ def test_omitted_rows_and_cells_keep_their_places():
 
 def test_an_empty_first_tab_is_readable():
     assert first_tab_rows(workbook([])) == {}
+
+
+def scraped_cells(archive):
+    """A second reader, made of regular expressions, that knows only how the samples are written."""
+
+    def part(name):
+        return archive.read(name).decode() if name in archive.namelist() else ""
+
+    def text_of(xml):
+        return html.unescape(re.sub("<[^>]*>", "", xml))
+
+    book = part("xl/workbook.xml")
+    epoch = datetime(1904, 1, 1) if 'date1904="1"' in book else datetime(1899, 12, 30)
+    shared = re.findall("(?s)<si>(.*?)</si>", part("xl/sharedStrings.xml"))
+    first_tab = re.search('sheetId="([0-9]+)"', book)[1]
+    sheet = part(f"xl/worksheets/sheet{first_tab}.xml")
+    for letter, number, kind, xml in re.findall('(?s)<c r="(.)([0-9]+)"([^/>]*)>(.*?)</c>', sheet):
+        text = text_of(shared[int(text_of(xml))] if kind == ' t="s"' else xml)
+        if kind in (' s="1"', ' s="2"'):
+            text = f"{epoch + timedelta(float(text)):%d/%m/%Y}"
+        elif " t=" not in kind:
+            text = text.removesuffix(".0")
+        if kind != ' t="e"' and text not in MISSING_VALUES:
+            yield int(number) - 1, ord(letter) - ord("A"), text
+
+
+def test_sample_workbooks_read_the_same_as_with_a_second_reader(data_dir):
+    contents = pq.read_table(f"{data_dir}/inbox_files.parquet")["content"].to_pylist()
+    readable = [content for content in contents if zipfile.is_zipfile(io.BytesIO(content))]
+    assert readable
+    for content in readable:
+        cells = [
+            (number, position, text)
+            for number, row in first_tab_rows(content).items()
+            for position, text in enumerate(row)
+            if text is not None
+        ]
+        assert cells == list(scraped_cells(zipfile.ZipFile(io.BytesIO(content))))
