@@ -5,13 +5,13 @@ into blocks of consecutive positions. A first step resolves everything inside a
 second one, over one summary row per block, deals with what crosses the block borders.
 
 ``order`` always names an integer column. Neither it nor the columns in ``by`` may be null. The
-fills add a column ``BLOCK`` and leave the rows partitioned by group and block. The other
-operators reuse both, so their first step needs no shuffle after a fill.
+fills add a column ``BLOCK`` and leave the rows partitioned by group and block. The
+concatenations take such rows, so their first step needs no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leasewatch.functions.aggregates import concat_in_order
@@ -30,10 +30,17 @@ def fill_forward(
 
 
 def fill_backward(
-    rows: DataFrame, column: str, by: Sequence[str], order: str = "row_no"
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str],
+    order: str = "row_no",
+    drop_groups_where: Column | None = None,
 ) -> DataFrame:
-    """Replace each null in ``column`` by the nearest value below it, however far away."""
-    found = next_values(rows, {"_fill": F.col(column)}, by, order)
+    """Replace each null in ``column`` by the nearest value below it, however far away.
+
+    Given ``drop_groups_where``, it also does the work of ``drop_groups``, without another scan.
+    """
+    found = next_values(rows, {"_fill": F.col(column)}, by, order, drop_groups_where)
     return found.withColumn(column, F.coalesce(column, "_fill")).drop("_fill")
 
 
@@ -45,7 +52,12 @@ def previous_values(
     block_size: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``values``, its nearest non-null value on an earlier row."""
-    return _nearest_values(rows, values, by, order, block_size, from_below=False)
+    blocked = _in_blocks(rows, order, block_size or _configured_block_size(rows))
+    edges = blocked.groupBy(*by, BLOCK).agg(*_outermost(values, order, F.max_by))
+    downwards = Window.partitionBy(*by).orderBy(BLOCK)
+    receiver = F.lead(BLOCK).over(downwards).alias(BLOCK)
+    handed_over = edges.select(*by, receiver, _latest(values, downwards))
+    return _resolve(blocked, values, by, F.asc(order), handed_over)
 
 
 def next_values(
@@ -53,38 +65,56 @@ def next_values(
     values: Mapping[str, Column],
     by: Sequence[str],
     order: str = "row_no",
-    block_size: int | None = None,
+    drop_groups_where: Column | None = None,
 ) -> DataFrame:
-    """Add, under each name in ``values``, its nearest non-null value on a later row."""
-    return _nearest_values(rows, values, by, order, block_size, from_below=True)
+    """Add, under each name in ``values``, its nearest non-null value on a later row.
+
+    This looks back in descending order: Spark evaluates a frame that starts at a partition's first
+    row in linear time, but one that ends at its last row in quadratic time.
+    """
+    block_size = _configured_block_size(rows)
+    blocked = _in_blocks(rows, order, block_size)
+    hit = F.lit(False) if drop_groups_where is None else drop_groups_where
+
+    # Block 0 hands nothing upwards, so short groups drop out of this pass at the scan.
+    edges = (
+        blocked.where((F.col(order) >= block_size) | hit)
+        .groupBy(*by, BLOCK)
+        .agg(*_outermost(values, order, F.min_by), F.bool_or(hit).alias("_hit"))
+    )
+    upwards = Window.partitionBy(*by).orderBy(F.desc(BLOCK))
+    above = F.lead(BLOCK, default=0).over(upwards).alias(BLOCK)
+    handover = [*by, above, _latest(values, upwards)]
+    if drop_groups_where is None:
+        return _resolve(blocked, values, by, F.desc(order), edges.select(handover))
+
+    # Every block of a dropped group must hear of it, also the last, which nobody hands a value.
+    receivers = F.when(F.col("_hit"), F.array(BLOCK, "_giver")).otherwise(F.array(BLOCK))
+    handed_over = (
+        edges.select(*handover, F.col(BLOCK).alias("_giver"), _hit_anywhere(by))
+        .withColumn(BLOCK, F.explode(receivers))
+        .drop("_giver")
+    )
+    found = _resolve(blocked, values, by, F.desc(order), handed_over)
+    return found.where(~F.col("_hit").eqNullSafe(True)).drop("_hit")
 
 
 def drop_groups(
-    rows: DataFrame,
-    source: DataFrame,
-    condition: Column,
-    by: Sequence[str],
-    order: str = "row_no",
+    rows: DataFrame, condition: Column, by: Sequence[str], order: str = "row_no"
 ) -> DataFrame:
-    """Drop the groups in which a row of ``source``, that ``rows`` derive from, meets a condition.
-
-    The groups are matched block by block, which spreads a huge one and needs no further shuffle
-    after a fill.
-    """
-    block_size = _configured_block_size(rows)
+    """Drop every group in which some row meets the condition, matching them block by block."""
+    blocked = _in_blocks(rows, order, _configured_block_size(rows))
     # Block 0 is listed for every group that is hit, so short groups need not be summarised.
-    doomed = (
-        _in_blocks(source, order, block_size)
-        .where((F.col(BLOCK) > 0) | condition)
+    dropped = (
+        blocked.where((F.col(BLOCK) > 0) | condition)
         .groupBy(*by, BLOCK)
         .agg(F.bool_or(condition).alias("_hit"))
-        .withColumn("_hit", F.bool_or("_hit").over(Window.partitionBy(*by)))
+        .select(*by, BLOCK, _hit_anywhere(by))
         .where("_hit")
         .select(*by, F.explode(F.array(BLOCK, F.lit(0))).alias(BLOCK))
         .distinct()
     )
-    blocked = rows if BLOCK in rows.columns else _in_blocks(rows, order, block_size)
-    return blocked.join(doomed, [*by, BLOCK], "anti")
+    return blocked.join(dropped, [*by, BLOCK], "anti").select(rows.columns)
 
 
 def concat_lines(
@@ -131,44 +161,40 @@ def group_concat_over(
     )
 
 
-def _nearest_values(
-    rows: DataFrame,
+def _outermost(values: Mapping[str, Column], order: str, pick: Callable) -> list[Column]:
+    """Each value at the first or last position of a block where it is not null."""
+    return [
+        pick(value, F.when(value.isNotNull(), F.col(order))).alias(name)
+        for name, value in values.items()
+    ]
+
+
+def _latest(values: Mapping[str, Column], blocks_so_far: WindowSpec) -> Column:
+    latest = (F.last(name, ignorenulls=True).over(blocks_so_far).alias(name) for name in values)
+    return F.struct(*latest).alias("_handed")
+
+
+def _hit_anywhere(by: Sequence[str]) -> Column:
+    return F.bool_or("_hit").over(Window.partitionBy(*by)).alias("_hit")
+
+
+def _resolve(
+    blocked: DataFrame,
     values: Mapping[str, Column],
     by: Sequence[str],
-    order: str,
-    block_size: int | None,
-    from_below: bool,
+    direction: Column,
+    handed_over: DataFrame,
 ) -> DataFrame:
-    block_size = block_size or _configured_block_size(rows)
-    blocked = _in_blocks(rows, order, block_size)
-
-    # Looking below is done by looking back in descending order: Spark evaluates a frame that
-    # starts at the partition's first row in linear time, but one that ends at its last row in
-    # quadratic time.
-    direction, outermost = (F.desc, F.min_by) if from_below else (F.asc, F.max_by)
-
-    def edge(value: Column) -> Column:
-        return outermost(value, F.when(value.isNotNull(), F.col(order)))
-
-    # Block 0 hands nothing upwards, so short groups drop out of that pass at the scan.
-    givers = blocked.where(F.col(order) >= block_size) if from_below else blocked
-    edges = givers.groupBy(*by, BLOCK).agg(*(edge(values[name]).alias(name) for name in values))
-    across = Window.partitionBy(*by).orderBy(direction(BLOCK))
-    handed_over = edges.select(
-        *by,
-        F.lead(BLOCK, default=0 if from_below else None).over(across).alias(BLOCK),
-        *(F.last(name, ignorenulls=True).over(across).alias(f"_handed_{name}") for name in values),
-    )
-
-    inside = Window.partitionBy(*by, BLOCK).orderBy(direction(order))
+    """Take each value from the rows passed in the same block, or else from what it was handed."""
+    inside = Window.partitionBy(*by, BLOCK).orderBy(direction)
     passed = inside.rowsBetween(Window.unboundedPreceding, -1)
     found = blocked.withColumns(
         {name: F.last(value, ignorenulls=True).over(passed) for name, value in values.items()}
     )
     return (
         found.join(handed_over, [*by, BLOCK], "left")
-        .withColumns({name: F.coalesce(name, f"_handed_{name}") for name in values})
-        .select(found.columns)
+        .withColumns({name: F.coalesce(name, f"_handed.{name}") for name in values})
+        .drop("_handed")
     )
 
 

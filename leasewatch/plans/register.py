@@ -64,22 +64,17 @@ def invalid_leases(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return invalid.select("portfolio_id", "row_no", "mandate_id", "end_text")
 
 
-def without_stopped(leases: DataFrame, lines: DataFrame) -> DataFrame:
-    """The leases, taken from these typed lines, whose portfolio has no invalid lease."""
-    return drop_groups(leases, lines, is_invalid_lease(), ["portfolio_id"])
-
-
 def accepted_leases(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The typed lease lines of the portfolios that are not stopped. Tenants are not filled in."""
-    lines = status_lines(status_rows, rules)
-    return without_stopped(lines.where("is_lease"), lines)
+    leases = status_lines(status_rows, rules).where("is_lease")
+    return drop_groups(leases, is_invalid_lease(), ["portfolio_id"])
 
 
 def lease_register(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per lease, repeats included, with the nearest tenant at or below its line."""
     lines = status_lines(status_rows, rules).where(is_lease_or_tenant())
-    leases = fill_backward(lines, "tenant", ["portfolio_id"]).where("is_lease")
-    return without_stopped(leases, lines).select("portfolio_id", *LEASE_COLUMNS)
+    filled = fill_backward(lines, "tenant", ["portfolio_id"], drop_groups_where=is_invalid_lease())
+    return filled.where("is_lease").select("portfolio_id", *LEASE_COLUMNS)
 
 
 def lease_terms(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasewatch.functions.notice import in_notice, notice_date
 from leasewatch.functions.text import name_key
 from leasewatch.operators.blocks import next_values
-from leasewatch.plans.register import status_lines, without_stopped
+from leasewatch.plans.register import is_invalid_lease, status_lines
 from leasewatch.rules import DEFAULT_RULES, Rules
 
 
@@ -26,7 +26,7 @@ def leases_with_name_keys(status_rows: DataFrame, rules: Rules = DEFAULT_RULES)
     """The register's leases with a ``name_key``, null where the name is blank or not their own."""
     key = F.when(F.col("origin").isin("own", "below"), name_key(F.col("tenant")))
     lines = status_lines(status_rows, rules)
-    return without_stopped(_leases_with_origins(lines), lines).select(
+    return _leases_with_origins(lines, stop_at=is_invalid_lease()).select(
         "portfolio_id", "mandate_id", "type_code", "end_date", key.alias("name_key")
     )
 
@@ -70,7 +70,7 @@ def tenant_counts_by_year(
     )
 
 
-def _leases_with_origins(lines: DataFrame) -> DataFrame:
+def _leases_with_origins(lines: DataFrame, stop_at: Column | None = None) -> DataFrame:
     has_key, has_name = F.col("mandate_id").isNotNull(), F.col("tenant").isNotNull()
     below = {
         "name_below": F.col("tenant"),
@@ -88,4 +88,5 @@ def _leases_with_origins(lines: DataFrame) -> DataFrame:
         "source_row": F.when(has_name, F.col("row_no")).otherwise(F.col("name_row")),
         "origin": origin,
     }
-    return next_values(lines, below, ["portfolio_id"]).where("is_lease").withColumns(resolved)
+    found = next_values(lines, below, ["portfolio_id"], drop_groups_where=stop_at)
+    return found.where("is_lease").withColumns(resolved)

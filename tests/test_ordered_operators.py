@@ -47,8 +47,10 @@ def test_one_row_in_any_block_drops_its_whole_group(spark):
     positions = (-3, 0, 9, 50, 10**15)
     rows = [(sheet, at, at == bad or None) for sheet, bad in bad_rows.items() for at in positions]
     table = frame(spark, "sheet int, row_no bigint, bad boolean", rows)
-    kept = drop_groups(table, table, F.col("bad"), ["sheet"]).drop(BLOCK)
-    assert_same_rows(kept, [(4, at, None) for at in positions])
+    expected = [(4, at, None) for at in positions]
+    assert_same_rows(drop_groups(table, F.col("bad"), ["sheet"]), expected)
+    while_filling = fill_backward(table, "bad", ["sheet"], drop_groups_where=F.col("bad"))
+    assert_same_rows(while_filling.drop(BLOCK), expected)
 
 
 def test_a_group_is_numbered_through_all_the_tasks_it_spans(spark):

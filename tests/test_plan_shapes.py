@@ -50,6 +50,11 @@ def test_the_backward_fill_is_linear_and_skips_short_sheets_at_the_scan(plan):
     assert "GreaterThanOrEqual(row_no,8)" in text
 
 
+def test_each_report_is_scanned_once_for_its_rows_and_once_for_block_summaries(plan):
+    text = plan(leases.due_today)
+    assert (text.count("status_rows.parquet"), text.count("address_rows.parquet")) == (2, 2)
+
+
 def test_counting_leases_sorts_no_sheet(plan):
     sheet_sort = re.compile(r"Sort \[.*row_no")
     assert sheet_sort.search(plan(leases.due_today))
