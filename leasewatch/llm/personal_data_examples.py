@@ -47,6 +47,7 @@ _HARMLESS_FORMS = [
     "{page|order|^|~} {#|##|###|####|######}",
     "{####-##-##|##/##/####|##:##|####-####|#,###.##|$##.##|(####)|ISBN ###-#-##-######-#}",
     "{^ ^|^ ^ ^|^, ^|^. ^ ^|=== ^|==== == =====|~.~|~-~|(~)|@~|~/~|~_~|~'~|https://~.~/~}",
+    "{=|=.|=. ^|= ^|^ =. ^|=. =. ^|^. ^|= ~}",
     '{"|}{#~#~##~#|~##~#~|====#==##=======}{"|}',
 ]
 
