@@ -54,6 +54,14 @@ def nonzero_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[kept], ends[kept]
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct key, and for every position the number of its key."""
+    values, numbers = np.unique(keys, return_inverse=True)
+    chosen = np.empty(len(values), np.int64)
+    chosen[numbers] = np.arange(len(keys))
+    return chosen, numbers
+
+
 def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each list along the first axis; zero for an empty one."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 from leasewatch.llm.arrays import offsets, ranges
-from leasewatch.llm.viterbi import best_paths, fixed_point
+from leasewatch.llm.viterbi import best_paths_around, fixed_point
 
 _BATCH_SEQUENCES, _LEARNING_RATE, _WEIGHT_DECAY = 48, 0.3, 0.01
 
@@ -29,9 +29,12 @@ class ChainModel(NamedTuple):
         """The model with the integer scores that ``decode`` needs."""
         return ChainModel(fixed_point(self.weights), fixed_point(self.transitions))
 
-    def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The state of each token on the likeliest path."""
-        return best_paths(self.scores(features), self.transitions, bounds)
+    def decode(self, features: np.ndarray, columns: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The likeliest states of tokens that have these ``columns`` of ``features``.
+
+        It is fastest if most tokens are in state 0.
+        """
+        return best_paths_around(0, columns, self.scores(features), self.transitions, bounds)
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's state probabilities and the expected transition counts: forward-backward."""

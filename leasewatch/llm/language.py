@@ -15,10 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasewatch.llm.arrays import GOLDEN, combine, list_sums, offsets, ranges, runs
+from leasewatch.llm.arrays import GOLDEN, combine, distinct, list_sums, offsets, ranges, runs
 from leasewatch.llm.frames import clean_text, per_text, summed_table
 from leasewatch.llm.text import TextBlock, Tokens
-from leasewatch.llm.viterbi import best_paths, fixed_point
+from leasewatch.llm.viterbi import best_paths_around, fixed_point
 
 UNDETERMINED = "und"
 
@@ -56,7 +56,7 @@ _IDENTIFIED = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights[language, slot]`` are log probabilities, ``writes[script, language]`` candidates.
+    """``weights[slot, language]`` are log probabilities, ``writes[script, language]`` candidates.
 
     No word counts against a candidate by more than ``max_word_penalty``, so that it takes a few
     words, and not one name or loanword, to outweigh the ``switch_penalty``.
@@ -82,9 +82,12 @@ class LanguageModel:
         if not count:
             return [(UNDETERMINED, 0.0, [])] * len(block)
         words, scripts = _lettered_words(block)
-        scores = self._word_scores(block, words, scripts)
+        grams = _distinct_grams(block, words, block.hashes(words))
+        table = self._word_scores(grams, scripts[grams.words])
+        scores = table.take(grams.of_word, axis=0)
+        usual = list_sums(scores, words.bounds).argmax(axis=1)
         switches = fixed_point((np.eye(count) - 1) * self.switch_penalty)
-        labels = best_paths(fixed_point(scores), switches, words.bounds)
+        labels = best_paths_around(usual, grams.of_word, fixed_point(table), switches, words.bounds)
 
         owner = words.owners
         firsts, ends = runs(owner * count + labels)
@@ -108,17 +111,16 @@ class LanguageModel:
         lang = names.take(np.where(words.counts > 0, main, count))
         return pa.StructArray.from_arrays([lang, score, spans], ["lang", "score", "spans"])
 
-    def _word_scores(self, block: TextBlock, words: Tokens, scripts: np.ndarray) -> np.ndarray:
-        """How far each language lies behind the best candidate for each word."""
-        grams = _distinct_grams(block, words, block.hashes(words))
-        by_language = [
-            list_sums(weights.take(grams.slots).mean(axis=0), grams.bounds)
-            for weights in self.weights.value
-        ]
-        is_candidate = self.writes[scripts[grams.words]].T
+    def _word_scores(self, grams: "_Grams", scripts: np.ndarray) -> np.ndarray:
+        """How far each language lies behind the best candidate for each distinct word."""
+        by_letter = self.weights.value.take(grams.slots[0], axis=0)
+        for slots in grams.slots[1:]:
+            by_letter += self.weights.value.take(slots, axis=0)
+        by_language = list_sums(by_letter, grams.bounds).T.copy() / len(grams.slots)
+        is_candidate = self.writes.T.take(scripts, axis=1)
         scores = np.where(is_candidate, by_language, -np.inf)
         behind = np.maximum(scores - scores.max(axis=0), -self.max_word_penalty)
-        return np.where(is_candidate, behind, _RULED_OUT).T.take(grams.of_word, axis=0)
+        return np.where(is_candidate, behind, _RULED_OUT).T.copy()
 
 
 def fit_language_model(docs: DataFrame, min_script_share: float = 0.01) -> LanguageModel:
@@ -150,7 +152,7 @@ def fit_language_model(docs: DataFrame, min_script_share: float = 0.01) -> Langu
     writes = (_shares(script_counts) >= min_script_share).T
     writes[~writes.any(axis=1)] = True
     # The same floor for all languages keeps unseen n-grams from favouring those with little text.
-    weights = np.log(_shares(gram_counts) + 0.01 / (1 << _SLOT_BITS)).astype(np.float32)
+    weights = np.log(_shares(gram_counts) + 0.01 / (1 << _SLOT_BITS)).T.astype(np.float32, "C")
     return LanguageModel(languages, docs.sparkSession.sparkContext.broadcast(weights), writes)
 
 
@@ -165,9 +167,7 @@ class _Grams(NamedTuple):
 
 def _distinct_grams(block: TextBlock, words: Tokens, keys: np.ndarray) -> _Grams:
     """Hash the n-grams that end at each letter and at the word's end, padded at its start."""
-    distinct, of_word = np.unique(keys, return_inverse=True)
-    chosen = np.empty(len(distinct), np.int64)
-    chosen[of_word] = np.arange(len(keys))
+    chosen, of_word = distinct(keys)
     lengths = words.ends[chosen] - words.starts[chosen] + 1
     bounds = offsets(lengths)
     letters = block.folded().take(ranges(words.starts[chosen], lengths))

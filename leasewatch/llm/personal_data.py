@@ -6,13 +6,13 @@ A scan maps each text to its spans and needs no shuffle.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from leasewatch.llm.arrays import GOLDEN, combine, nonzero_runs
+from leasewatch.llm.arrays import GOLDEN, combine, distinct, nonzero_runs
 from leasewatch.llm.crf import ChainModel, fit_chain
 from leasewatch.llm.frames import bounded_sample, clean_text, per_text
 from leasewatch.llm.spans import SPANS, Pattern, Span, merged_spans
@@ -57,6 +57,7 @@ _SLOT_BITS = 15
 # Each feature joins the descriptions of the tokens at some offsets: exact ones, or rough shapes.
 _EXACT_TEMPLATES = ((0,), (-1,), (1,), (-2,), (2,), (-1, 0), (0, 1))
 _ROUGH_TEMPLATES = ((), (0,), (-1, 0, 1))
+_REACH = 2
 
 _LOWER, _UPPER, _DIGIT, _OTHER = 1, 2, 4, 8
 
@@ -82,7 +83,7 @@ class PersonalDataTagger:
 
     def _tagged(self, block: TextBlock) -> Iterator[tuple[int, Span]]:
         tokens = block.tokens()
-        states, owner = self.chain.decode(_features(block, tokens), tokens.bounds), tokens.owners
+        states, owner = self.chain.decode(*_features(block, tokens), tokens.bounds), tokens.owners
         span_numbers = (np.cumsum(states & 1) + owner + 1) * (states > 0)
         for first, end in zip(*nonzero_runs(span_numbers)):
             origin = block.bounds[owner[first]]
@@ -115,26 +116,32 @@ def fit_tagger(examples: DataFrame, max_examples: int = 5_000) -> PersonalDataTa
 
     before, after = np.indices((2 * len(kinds) + 1,) * 2)
     allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
-    chain = fit_chain(_features(block, tokens), states, tokens.bounds, allowed, 1 << _SLOT_BITS)
+    features, neighbourhood = _features(block, tokens)
+    chain = fit_chain(features[:, neighbourhood], states, tokens.bounds, allowed, 1 << _SLOT_BITS)
     return PersonalDataTagger(kinds, chain.rounded())
 
 
-def _features(block: TextBlock, tokens: Tokens) -> np.ndarray:
-    """The slot of each template at each token. Beyond a text's ends lie blank descriptions."""
-    rough, exact = _descriptions(block, tokens)
-    places = np.arange(len(exact)) + 2 * tokens.owners
-    size = len(exact) + 2 * len(block)
-    features = []
-    for described, templates in ((exact, _EXACT_TEMPLATES), (rough, _ROUGH_TEMPLATES)):
-        padded = np.zeros(size + 4, np.uint64)
-        padded[places + 2] = described
-        for template in templates:
-            joined = np.full(size, (len(features) + 1) * GOLDEN % (1 << 64), np.uint64)
-            for offset in template:
-                joined += padded[2 + offset : 2 + offset + size]
-                joined *= GOLDEN
-            features.append((joined.take(places) >> (64 - _SLOT_BITS)).view(np.int64))
-    return np.stack(features)
+def _features(block: TextBlock, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each template in each distinct neighbourhood, and each token's neighbourhood.
+
+    Beyond a text's ends lie blank descriptions.
+    """
+    places = np.arange(len(tokens.starts)) + _REACH * (tokens.owners + 1)
+    rough, exact = np.zeros((2, len(places) + _REACH * (len(block) + 1)), np.uint64)
+    rough[places], exact[places] = _descriptions(block, tokens)
+
+    def joined(described: np.ndarray, template: Sequence[int], at: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(at), np.uint64)
+        for offset in template:
+            hashes += described.take(at + offset)
+            hashes *= GOLDEN
+        return hashes
+
+    chosen, neighbourhood = distinct(joined(exact, range(-_REACH, _REACH + 1), places))
+    features = [joined(exact, template, places[chosen]) for template in _EXACT_TEMPLATES]
+    features += [joined(rough, template, places[chosen]) for template in _ROUGH_TEMPLATES]
+    slots = combine(np.stack(features), np.arange(len(features))[:, None]) >> (64 - _SLOT_BITS)
+    return slots.view(np.int64), neighbourhood
 
 
 def _descriptions(block: TextBlock, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:

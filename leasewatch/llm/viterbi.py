@@ -4,9 +4,12 @@ from collections.abc import Callable
 
 import numpy as np
 
+from leasewatch.llm.arrays import offsets
+
 # Scores are rounded to this fraction of a unit, so that equal paths tie exactly.
 _RESOLUTION = 256
-_FRONT_SPACING = 32
+_FRONT_SPACING = 16
+_OVERWHELMING = 1 << 28
 
 
 def fixed_point(scores: np.ndarray) -> np.ndarray:
@@ -45,6 +48,39 @@ def best_paths(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray)
     return states[:-1]
 
 
+def best_paths_around(
+    usual: np.ndarray | int,
+    symbols: np.ndarray,
+    scores: np.ndarray,
+    transitions: np.ndarray,
+    bounds: np.ndarray,
+) -> np.ndarray:
+    """``best_paths`` of ``scores[symbols]``, faster where sequences keep to a ``usual`` state.
+
+    A best path leaves that state only over a stretch where doing so loses nothing. Each step's gain
+    has an upper bound, so a step that lies in no stretch with a non-negative sum of these is
+    settled, and only the others are decoded.
+    """
+    states = np.repeat(np.broadcast_to(usual, len(bounds) - 1), np.diff(bounds))
+    staying = transitions.diagonal()
+    by_state = np.ascontiguousarray(scores.T)
+    gains = np.empty_like(by_state)
+    for state in np.unique(usual):
+        entered = by_state + np.maximum(transitions.max(axis=0) - staying[state], 0)[:, None]
+        elsewhere = np.delete(entered, state, axis=0).max(axis=0, initial=-_OVERWHELMING)
+        gains[state] = elsewhere - by_state[state]
+    total = offsets(gains[states, symbols])
+    best_stretch = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
+    is_open = best_stretch + (transitions - staying).max() >= 0
+
+    # The settled steps beside open ones come along, pinned to their state.
+    steps = np.flatnonzero(is_open | np.roll(is_open, 1) | np.roll(is_open, -1))
+    some_scores, pinned = scores.take(symbols[steps], axis=0), np.flatnonzero(~is_open[steps])
+    some_scores[pinned, states[steps[pinned]]] += _OVERWHELMING
+    states[steps] = best_paths(some_scores, transitions, np.searchsorted(steps, bounds))
+    return states
+
+
 def _sweep(values: np.ndarray, compute: Callable, direction: int, is_final: np.ndarray) -> None:
     """Solve a recurrence in which each step depends on its neighbour, from many places at once.
 
