@@ -86,9 +86,7 @@ def _record_points(
     while len(bag):
         run = max(1, min(drawn // 2, _POINTS_AT_ONCE // len(bag)))
         draws = combine(seed, np.arange(drawn, drawn + run)[:, None])
-        times = np.vstack([time, _waiting_time(draws)])
-        for step in range(run):
-            times[step + 1] += times[step]
+        times = _running_sums(np.vstack([time, _waiting_time(draws)]))
         in_time = times < horizon[bag]
         places = bag * size + ((draws & 0xFFFF) * size >> 16).view(np.int64)
         points = np.where(in_time[:-1], times[:-1], np.inf)
@@ -97,6 +95,15 @@ def _record_points(
         bag, seed, time, drawn = bag[going], seed[going], times[-1, going], drawn + run
 
 
+def _running_sums(rows: np.ndarray) -> np.ndarray:
+    """The sums down each column. NumPy's own are slow on few rows of many columns."""
+    if len(rows) > 16:
+        return rows.cumsum(axis=0)
+    for above, row in zip(rows, rows[1:]):
+        row += above
+    return rows
+
+
 def _waiting_time(draws: np.ndarray) -> np.ndarray:
     """Exponential variates of rate one, from the bits that do not choose a place."""
     return -np.log(((draws >> 16).view(np.int64) + 0.5) * 2.0**-48)
