@@ -7,8 +7,8 @@ windows have equal anchors, so sharding by anchor brings all of a string's occur
    occurs once hold no repeat, and their bytes are never fetched.
 2. One copy of each remaining piece goes to its anchor's shard, where a suffix array and the common
    prefixes of its neighbours show which windows repeat.
-3. An anchor with too many different pieces is split over shards. These report their distinct
-   windows by digest, which finds the repeats between them.
+3. An anchor with many different pieces is split over shards. These exchange the digests of their
+   distinct windows, in packets by digest, which finds the repeats between them.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from leasewatch.llm import arrays
 from leasewatch.llm.arrays import GOLDEN, mix, nonzero_runs, offsets, owners, ranges, runs
 from leasewatch.llm.frames import long_id, partition_count, stored
 from leasewatch.llm.suffix_array import SYMBOL_BYTES, substring_classes
@@ -28,13 +29,17 @@ from leasewatch.operators.partitioning import spread
 
 _DOC = "doc struct<doc_id bigint, version bigint>"
 _PIECES = f"{_DOC}, anchor bigint, digest bigint, start int, size int, lead int"
-_WINDOWS = "anchor bigint, digest bigint, first bigint, last bigint, window bigint, repeats boolean"
+_PACKETS = "anchor bigint, part bigint, windows binary"
+_COVERED = "anchor bigint, digest bigint, first bigint, last bigint"
 _CUT = "struct<removed array<struct<start bigint, end bigint>>, kept binary>"
 
 _HASHED_BYTES = 1 << 16
 
+# In a packet, this digest marks windows that their own shard has shown to repeat.
+_SETTLED = 0
 
-def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 2048) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Gives for every row ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as byte offsets, and
@@ -53,19 +58,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 2048)
 
     # Both joins with the texts read this one shuffle.
     texts = spread(texts, "doc")
-    shards = max(partition_count(docs), pieces.count() // shard_pieces)
-    sharded = _with_bytes(_variants(pieces, shard_pieces, shards), texts)
+    sharded = _with_bytes(_variants(pieces, shard_pieces), texts)
     by_shard = spread(sharded, "shard").groupBy("shard")
-    windows = by_shard.applyInArrow(lambda shard: _repeated_windows(shard, length), _WINDOWS)
+    packets = by_shard.applyInArrow(lambda shard: _search_shard(shard, length), _PACKETS)
+    repeated = packets.groupBy("anchor", "part").applyInArrow(_repeated_windows, _COVERED)
 
     # A piece has fewer windows than a window has bytes, so its repeated ones cover a single run.
-    in_other_shard = F.count("window").over(Window.partitionBy("anchor", "match")) > 1
-    covered = (
-        windows.withColumn("match", F.coalesce("window", "digest"))
-        .withColumn("repeats", F.col("repeats") | in_other_shard)
-        .where("repeats")
-        .groupBy("anchor", "digest")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    covered = repeated.groupBy("anchor", "digest").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
     run = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last") + length)
     placed = lookup(pieces, covered, ["anchor", "digest"])
@@ -83,21 +83,21 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 2048)
     )
 
 
-def _variants(pieces: DataFrame, shard_pieces: int, shards: int) -> DataFrame:
+def _variants(pieces: DataFrame, shard_pieces: int) -> DataFrame:
     """One occurrence of each distinct piece, with its ``copies`` and its ``shard``."""
     variants = pieces.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "size", "lead")).alias("one")
     )
-    splits = pieces.groupBy("anchor").agg(
-        F.ceil(F.count_distinct("digest") / shard_pieces).alias("parts")
-    )
+    variants = stored(variants, "distinct-pieces")
+    shards = max(partition_count(pieces), variants.count() // shard_pieces)
+    splits = variants.groupBy("anchor").agg(F.ceil(F.count("*") / shard_pieces).alias("parts"))
     shard = F.pmod(F.xxhash64("anchor", F.pmod("digest", "parts")), F.lit(shards))
     return lookup(variants, splits.where("parts > 1"), ["anchor"], "left").select(
         "one.*",
         "anchor",
         "digest",
         "copies",
-        F.col("parts").isNotNull().alias("split"),
+        F.coalesce("parts", F.lit(1)).alias("parts"),
         shard.alias("shard"),
     )
 
@@ -151,10 +151,14 @@ def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, (least[: len(data)] & 0xFFFFFFFF).view(np.int64)
 
 
-def _repeated_windows(shard: pa.Table, length: int) -> pa.Table:
-    """Each piece's first and last repeated window, and the distinct windows of split anchors."""
-    anchors, digests, copies, sizes, leads, is_split = (
-        shard[name].to_numpy() for name in ("anchor", "digest", "copies", "size", "lead", "split")
+def _search_shard(shard: pa.Table, length: int) -> pa.Table:
+    """Packets of windows, each described by its piece's anchor and digest, its offset and its own.
+
+    One packet has the first and last repeated window of every piece. The others have the distinct
+    windows of split anchors, addressed so that equal ones meet.
+    """
+    anchors, digests, copies, sizes, leads, parts = (
+        shard[name].to_numpy() for name in ("anchor", "digest", "copies", "size", "lead", "parts")
     )
     # With every anchor at the start of a symbol, equal windows are cut into symbols alike.
     before, after = -leads % SYMBOL_BYTES, (leads - sizes) % SYMBOL_BYTES
@@ -164,22 +168,37 @@ def _repeated_windows(shard: pa.Table, length: int) -> pa.Table:
     starts = (offsets(before + sizes + after)[:-1] + before)[piece] + offset
     _, string = np.unique(substring_classes(data, starts, length), return_inverse=True)
 
+    def packet(windows: np.ndarray, own_digests: np.ndarray | int) -> bytes:
+        described = anchors[piece[windows]], digests[piece[windows]], offset[windows], own_digests
+        return arrays.pack(np.stack(np.broadcast_arrays(*described)))
+
     repeated = np.flatnonzero(np.bincount(string, copies[piece])[string] > 1)
     firsts, ends = runs(piece[repeated])
-    split = np.flatnonzero(is_split[piece])
-    split = split[np.unique(string[split], return_index=True)[1]]
-    first, last = np.append(repeated[firsts], split), np.append(repeated[ends - 1], split)
-    windows = pa.array(_digests(data, starts[split], starts[split] + length))
-    return pa.table(
-        {
-            "anchor": anchors[piece[first]],
-            "digest": digests[piece[first]],
-            "first": offset[first],
-            "last": offset[last],
-            "window": pa.concat_arrays([pa.nulls(len(firsts), pa.int64()), windows]),
-            "repeats": np.arange(len(first)) < len(firsts),
-        }
+    outermost = repeated[np.column_stack([firsts, ends - 1]).ravel()]
+    packets = [(0, shard["shard"][0].as_py(), packet(outermost, _SETTLED))]
+
+    split = np.flatnonzero(parts[piece] > 1)
+    split = np.sort(split[arrays.distinct(string[split])[0]])
+    own = _digests(data, starts[split], starts[split] + length)
+    anchor, part = anchors[piece[split]], own % parts[piece[split]]
+    order = np.lexsort((part, anchor))
+    for start, end in zip(*runs(arrays.combine(anchor, part)[order])):
+        some = order[start:end]
+        packets.append((anchor[some[0]], part[some[0]], packet(split[some], own[some])))
+    return pa.table(list(map(list, zip(*packets))), ["anchor", "part", "windows"])
+
+
+def _repeated_windows(packets: pa.Table) -> pa.Table:
+    """Each piece's first and last window that is settled or that two shards have sent."""
+    described = [arrays.unpack(packed).reshape(4, -1) for packed in packets["windows"].to_pylist()]
+    *windows, own = np.hstack(described)
+    _, string, senders = np.unique(own, return_inverse=True, return_counts=True)
+    windows = pa.table(windows, ["anchor", "digest", "offset"])
+    by_piece = windows.filter((own == _SETTLED) | (senders[string] > 1)).group_by(
+        ["anchor", "digest"], use_threads=False
     )
+    outermost = by_piece.aggregate([("offset", "min"), ("offset", "max")])
+    return outermost.rename_columns({"offset_min": "first", "offset_max": "last"})
 
 
 def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
