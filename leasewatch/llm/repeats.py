@@ -33,7 +33,7 @@ _PACKETS = "anchor bigint, part bigint, windows binary"
 _COVERED = "anchor bigint, digest bigint, first bigint, last bigint"
 _CUT = "struct<removed array<struct<start bigint, end bigint>>, kept binary>"
 
-_HASHED_BYTES = 1 << 16
+_BLOCK_BYTES = 1 << 16
 
 # In a packet, this digest marks windows that their own shard has shown to repeat.
 _SETTLED = 0
@@ -103,17 +103,32 @@ def _variants(pieces: DataFrame, shard_pieces: int) -> DataFrame:
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Replace each piece's place in its document by its ``data``."""
-    wanted = F.collect_list(F.struct(*variants.drop("doc").columns)).alias("wanted")
-    joined = texts.join(variants.groupBy("doc").agg(wanted), "doc")
-    pieces = joined.select("data", F.inline("wanted"))
-    return pieces.withColumn("data", F.expr("substring(data, start + 1, size)")).drop("start")
+    """Replace each piece's document by its ``data``.
+
+    Spark's ``substring`` would copy the whole text for each piece, which is quadratic in long ones.
+    """
+    described = variants.drop("doc")
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_blocks(batches):
+            pieces, whole = rows["wanted"].flatten(), rows["data"].to_pylist()
+            starts, sizes = (pieces.field(name).to_numpy() for name in ("start", "size"))
+            places = zip(owners(rows["wanted"].value_lengths()), starts, starts + sizes)
+            data = pa.array([whole[row][start:end] for row, start, end in places])
+            yield pa.RecordBatch.from_struct_array(pieces).append_column("data", data)
+
+    wanted = F.collect_list(F.struct(*described.columns)).alias("wanted")
+    joined = texts.join(variants.groupBy("doc").agg(wanted), "doc").select("data", "wanted")
+    return joined.mapInArrow(cut_out, described.withColumn("data", F.lit(b"")).schema)
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in block_rows(batch["data"], _BLOCK_BYTES))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Describe the texts' pieces. ``lead`` is the number of a piece's bytes before its anchor."""
-    parts = (batch[rows] for batch in batches for rows in block_rows(batch["data"], _HASHED_BYTES))
-    for rows in parts:
+    for rows in _in_blocks(batches):
         texts = rows["data"].to_pylist()
         data, bounds = b"".join(texts), offsets(list(map(len, texts)))
         hashes, places = _anchors(data, length)
