@@ -10,7 +10,7 @@ ID_TYPE = np.dtype("<u4")
 # A word of Latin letters and the punctuation that trails it.
 _PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-/:-@]*)$"
 _PROBE = "The Cat's hat,  it's RED!!\n\tÉté: 12.5% (naïve)... don't' stop "
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS, _LONGEST_CACHED = 1_000_000, 32
 _WORDS_PER_CALL = 200
 
 
@@ -56,7 +56,9 @@ class Encoder:
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
             for place, new in zip(places, self._encode_each([distinct[p] for p in places])):
-                ids[place] = self._known[distinct[place]] = new
+                ids[place] = new
+                if len(distinct[place]) <= _LONGEST_CACHED:
+                    self._known[distinct[place]] = new
         # The words that came last are the rarest, and so the first to go.
         while len(self._known) > _CACHED_WORDS:
             self._known.popitem()
