@@ -87,9 +87,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows whose ``doc_id`` has no leak. Rows without an id cannot be traced, and stay."""
-    leaked = stored(find_leaks(docs, benchmark, rules).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, docs["doc_id"] == leaked["doc_id"], "left_anti")
+    """The rows whose ``doc_id`` has no leak. A row without an id goes by a hash of its text."""
+    key = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]))
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, rules)
+    leaked = stored(leaks.select("doc_id").distinct(), "leaked")
+    return docs.join(leaked, key == leaked["doc_id"], "left_anti")
 
 
 def rare_seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
