@@ -31,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, edited or not. Rows without an id stay."""
+    """Drop the documents that hold a benchmark item, edited or not, with all their rows."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
