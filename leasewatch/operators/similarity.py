@@ -1,12 +1,13 @@
 """Finding similar texts and sets without comparing all pairs."""
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasewatch.functions.sketches import set_sketch
+from leasewatch.operators.components import connected_components
 from leasewatch.operators.joins import lookup
 from leasewatch.storage.scratch import checkpoint
 
@@ -19,7 +20,18 @@ _CROWDED_IN_SAMPLE = 10
 _MAX_BROADCAST_BUCKETS = 1_000_000
 
 # What a set carries into each of its buckets.
-_POSTING = ("id", "size", "low_bits", "high_bits")
+_POSTING = ("size", "id", "low_bits", "high_bits")
+
+
+class Banding(NamedTuple):
+    """The shape of MinHash signatures, which alone decides which similar pairs are missed.
+
+    That chance is (1 - s ** hashes) ** bands at similarity s: by default 0.9% at 0.8, and 0.04% at
+    0.85. Longer bands make chance collisions rarer, and need more bands for the same recall.
+    """
+
+    bands: int = 20
+    hashes: int = 7
 
 
 def one_edit_edges(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
@@ -47,88 +59,151 @@ def one_edit_edges(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
 
 
 def similar_sets(
-    sets: DataFrame, threshold: float, miss_rate: float = 0.01, crowded_above: int = 500
+    sets: DataFrame, threshold: float, banding: Banding = Banding(), crowded_above: int = 500
 ) -> DataFrame:
     """Pairs ``(id_a, id_b, similarity)`` with a Jaccard similarity of at least ``threshold``.
 
     MinHash banding (Broder 1997) proposes candidates. A crowded bucket is never capped: it is
     split by prefix filtering (Chaudhuri et al. 2006), which loses no similar pair. A bitmap bound
     (Sandes et al. 2020) rejects most candidates inside the join, and the rest are measured exactly.
+    Whether a pair is found depends on its two sets and on no others.
 
     Args:
         sets: A unique ``id`` and its ``tokens``, a non-empty array of distinct integers. Many
             copies of a set should be collapsed first.
         threshold: The least similarity, above 0 and below 1.
-        miss_rate: The chance of missing a pair right at the threshold. It falls quickly above
-            it, and equal sets are always found.
+        banding: The shape of the signatures. Equal sets are found under any.
         crowded_above: About how many members a bucket may have before it is split.
     """
-    # Longer bands make chance collisions rarer, which matters more the more sets there are.
-    hashes_per_band = max(6, round(1.4 * math.log10(sets.count() + 1)))
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes_per_band)))
-    sketch = set_sketch(F.col("tokens"), bands, hashes_per_band)
+    sketched = _sketched(sets, banding)
+    postings = _split_crowded(_postings(sketched), threshold, crowded_above)
+    candidates = _candidates(postings, postings, F.expr("a.id < b.id"), threshold)
+    return _measured(candidates, sketched, threshold)
+
+
+def linking_edges(
+    sets: DataFrame, threshold: float, banding: Banding = Banding(), crowded_above: int = 500
+) -> DataFrame:
+    """Edges ``(src, dst)`` with the same components as the pairs of ``similar_sets``, but few.
+
+    Each member of a bucket is first compared with its smallest member, and what is similar is
+    contracted. Only sets that then share a bucket but no component are compared with each other,
+    so a family of similar sets costs a few comparisons per member.
+    """
+    sketched = _sketched(sets, banding)
+    postings = _postings(sketched).select(*_POSTING, "band", "bucket")
+    pivots = postings.groupBy("bucket").agg(
+        F.min(F.struct(*_POSTING)).alias("a"), F.count("*").alias("members")
+    )
+    shared = checkpoint(lookup(postings, pivots.where(F.col("members") > 1), ["bucket"]))
+    others = shared.withColumn("b", F.struct(*_POSTING)).where("a.id <> b.id")
+    spokes = others.where(_may_be_similar(threshold)).selectExpr("a.id AS id_a", "b.id AS id_b")
+    stars = checkpoint(connected_components(_edges(spokes.distinct(), sketched, threshold)))
+
+    labelled = others.select("id", "band", "bucket").join(stars.toDF("id", "star"), "id", "left")
+    mixed = _in_mixed_buckets(labelled.withColumn("star", F.coalesce("star", "id")))
+    postings = checkpoint(mixed.drop("in_largest").join(sketched, "id"))
+    postings = checkpoint(_in_mixed_buckets(_split_crowded(postings, threshold, crowded_above)))
+    apart = F.expr("b.in_largest OR a.star < b.star")
+    bridges = _candidates(postings.where("NOT in_largest"), postings, apart, threshold)
+    return _edges(bridges, sketched, threshold).union(stars.select("component", "node"))
+
+
+def _sketched(sets: DataFrame, banding: Banding) -> DataFrame:
+    sketch = set_sketch(F.col("tokens"), *banding)
     sketched = sets.withColumns({"size": F.size("tokens"), "sketch": sketch})
-    sketched = checkpoint(sketched.select("id", "tokens", "size", "sketch.*"))
-    candidates = _candidates(_postings(sketched, threshold, crowded_above), threshold)
+    return checkpoint(sketched.select("id", "tokens", "size", "sketch.*"))
 
-    tokens = sketched.select("id", "tokens")
-    pairs = lookup(candidates, tokens.toDF("id_a", "tokens_a"), ["id_a"])
-    pairs = lookup(pairs, tokens.toDF("id_b", "tokens_b"), ["id_b"])
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similarity = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
-    similar = pairs.where(similarity >= threshold)
-    return similar.select("id_a", "id_b", similarity.alias("similarity"))
 
+def _postings(sketched: DataFrame) -> DataFrame:
+    """One row per set and ``band``, with its ``bucket`` there."""
+    return sketched.select("*", F.posexplode("buckets").alias("band", "bucket"))
 
-def _postings(sketched: DataFrame, threshold: float, crowded_above: int) -> DataFrame:
-    """One row per set and ``bucket``, with the crowded buckets split.
 
-    Every set is posted. The sample only estimates which buckets are crowded, and the pairs found
+def _in_mixed_buckets(postings: DataFrame) -> DataFrame:
+    """The postings of buckets that hold several stars, and whether each is ``in_largest``."""
+    largest = (
+        postings.groupBy("bucket", "star")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "star")).alias("largest"), F.count("*").alias("stars"))
+        .where(F.col("stars") > 1)
+    )
+    in_largest = (F.col("star") == F.col("largest.star")).alias("in_largest")
+    return lookup(postings, largest, ["bucket"]).select(*postings.columns, in_largest)
+
+
+def _split_crowded(postings: DataFrame, threshold: float, crowded_above: int) -> DataFrame:
+    """The postings without their sets' arrays, and with the crowded buckets split.
+
+    Every posting is kept. The sample only estimates which buckets are crowded, and the pairs found
     are the same whichever buckets are split.
     """
-    bucket = F.explode("buckets").alias("bucket")
     fraction = min(1.0, _CROWDED_IN_SAMPLE / crowded_above)
-    sizes = sketched.sample(fraction, seed=0).select(bucket).groupBy("bucket").count()
+    sampled = postings.where(F.pmod(F.hash("id"), F.lit(1 << 20)) < fraction * (1 << 20))
+    sizes = sampled.groupBy("bucket").count()
     crowded = checkpoint(sizes.where(F.col("count") > crowded_above * fraction).drop("count"))
 
-    postings = sketched.select(*_POSTING, "tokens", bucket)
+    unsplit = postings.withColumn("earlier", F.array().cast("array<bigint>"))
+    unsplit = unsplit.drop("tokens", "buckets", "band")
     crowded_buckets = crowded.count()
     if not crowded_buckets:
-        return postings.drop("tokens")
+        return unsplit
     if crowded_buckets <= _MAX_BROADCAST_BUCKETS:
         crowded = F.broadcast(crowded)
     split = _split_by_rare_tokens(lookup(postings, crowded, ["bucket"], "semi"), threshold)
-    return lookup(postings, crowded, ["bucket"], "anti").drop("tokens").unionByName(split)
+    return lookup(unsplit, crowded, ["bucket"], "anti").union(split.select(unsplit.columns))
 
 
 def _split_by_rare_tokens(postings: DataFrame, threshold: float) -> DataFrame:
     """Replace each bucket by smaller ones, one per token that is rare inside it.
 
     A set lacks at most ``1 - threshold`` of a similar set's tokens. Once tokens are put in a
-    common order, two similar sets therefore share one of their first few.
+    common order, two similar sets therefore share one of their first few. Each posting names its
+    set's ``earlier`` buckets, so that a pair comes only from the first one that it shares.
     """
-    tokens = postings.select("bucket", *_POSTING, F.explode("tokens").alias("token"))
+    tokens = postings.withColumn("token", F.explode("tokens")).drop("tokens")
     counted = lookup(tokens, tokens.groupBy("bucket", "token").count(), ["bucket", "token"])
     rarest_first = Window.partitionBy("id", "bucket").orderBy("count", "token")
+    rarer = F.collect_list("part").over(rarest_first.rowsBetween(Window.unboundedPreceding, -1))
     may_lack = F.floor(F.col("size") * (1 - threshold + _ROUNDING_SLACK))
     return (
         counted.withColumn("place", F.row_number().over(rarest_first))
         .where((F.col("place") <= may_lack + 1) & (F.col("count") > 1))
-        .select(*_POSTING, F.xxhash64("bucket", "token").alias("bucket"))
+        .withColumn("part", F.xxhash64("bucket", "token"))
+        .withColumn("earlier", F.concat(F.slice("buckets", 1, F.col("band")), rarer))
+        .withColumn("bucket", F.col("part"))
     )
 
 
-def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a bucket and whose bitmaps allow them to be similar.
-
-    Two sets differ in at least as many tokens as their bitmaps differ in bits.
-    """
+def _may_be_similar(threshold: float) -> Column:
+    """A bound on ``a`` and ``b``: sets differ in at least as many tokens as their bitmaps do."""
     differing = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
     may_differ = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
+    return differing <= may_differ
+
+
+def _candidates(a: DataFrame, b: DataFrame, wanted: Column, threshold: float) -> DataFrame:
+    """The ``wanted`` pairs that share a bucket and whose bitmaps allow them to be similar."""
     return (
-        postings.alias("a")
-        .join(postings.alias("b").hint("merge"), "bucket")
-        .where((F.col("a.id") < F.col("b.id")) & (differing <= may_differ))
+        a.alias("a")
+        .join(b.alias("b").hint("merge"), "bucket")
+        .where(wanted & _may_be_similar(threshold) & ~F.arrays_overlap("a.earlier", "b.earlier"))
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .distinct()
     )
+
+
+def _measured(candidates: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
+    """The candidates whose exact ``similarity`` reaches the threshold."""
+    tokens = sketched.select("id", "tokens")
+    pairs = lookup(candidates, tokens.toDF("id_a", "tokens_a"), ["id_a"])
+    pairs = lookup(pairs, tokens.toDF("id_b", "tokens_b"), ["id_b"])
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    similarity = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
+    similar = pairs.where(similarity >= threshold)
+    return similar.select("id_a", "id_b", similarity.alias("similarity"))
+
+
+def _edges(candidates: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
+    return _measured(candidates, sketched, threshold).select("id_a", "id_b").toDF("src", "dst")

@@ -12,16 +12,19 @@ from leasewatch.operators.components import edges_by_shared_key, with_components
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.partitioning import spread
 from leasewatch.operators.ranking import with_unique_ids
-from leasewatch.operators.similarity import one_edit_edges, similar_sets
+from leasewatch.operators.similarity import Banding, linking_edges, one_edit_edges, similar_sets
 from leasewatch.plans.addresses import MANDATE, address_book
 from leasewatch.plans.tenants import leases_with_name_keys, named_leases
 from leasewatch.rules import DEFAULT_RULES, Rules
 from leasewatch.sources.sheets import Sheets
 from leasewatch.storage.scratch import checkpoint
 
-# Copies of one address are paired up in tiles of about this many mandates.
+# Copies of one address are paired up in tiles of about this many mandates on either side.
 _TILE_SIZE = 1_000
 
+# One lost link can split a whole group, so groups take twice the bands that pairs do.
+_GROUP_BANDING = Banding(bands=40)
+
 
 def near_duplicate_addresses(book: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of mandates whose addresses share at least ``threshold`` of their trigrams.
@@ -34,15 +37,14 @@ def near_duplicate_addresses(book: DataFrame, threshold: float = 0.8) -> DataFra
     equal = spellings.where(F.col("copies") > 1).select(
         F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.lit(1.0).alias("similarity")
     )
-    matches = _similar_spellings(spellings, threshold).unionByName(equal)
-
-    tiles = F.ceil(F.col("copies") / _TILE_SIZE)
-    tiled = lookup(matches, spellings.select(F.col("id").alias("id_b"), "copies"), ["id_b"])
-    tiled = tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    mandate, tile = F.struct(*MANDATE), F.pmod(F.xxhash64(*MANDATE), tiles).alias("tile")
-    side_a = mandates.select(F.col("id").alias("id_a"), mandate.alias("a"))
-    side_b = mandates.select(F.col("id").alias("id_b"), tile, mandate.alias("b"))
-    pairs = spread(lookup(side_a, tiled, ["id_a"]), "id_b", "tile").join(side_b, ["id_b", "tile"])
+    matches = similar_sets(_with_trigrams(spellings), threshold).unionByName(equal)
+
+    tile = F.pmod(F.xxhash64(*MANDATE), F.ceil(F.col("copies") / _TILE_SIZE))
+    tiles = mandates.groupBy("id", tile).agg(F.collect_list(F.struct(*MANDATE)))
+    for side in "ab":
+        matches = lookup(matches, tiles.toDF(f"id_{side}", f"tile_{side}", side), [f"id_{side}"])
+    pairs = spread(matches, "id_a", "tile_a", "id_b", "tile_b")
+    pairs = pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
     return (
         pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
@@ -52,9 +54,13 @@ def near_duplicate_addresses(book: DataFrame, threshold: float = 0.8) -> DataFra
 
 
 def property_groups(book: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Each mandate with the least mandate that a chain of similar addresses leads to."""
+    """Each mandate with the least mandate that a chain of similar addresses leads to.
+
+    A link right at a threshold of 0.8 is missed less than once in 10,000, and a closer one far more
+    rarely. Which links are found does not depend on the other addresses.
+    """
     mandates, spellings = _spellings(book)
-    edges = _similar_spellings(spellings, threshold).select("id_a", "id_b").toDF("src", "dst")
+    edges = linking_edges(_with_trigrams(spellings), threshold, _GROUP_BANDING)
     members = checkpoint(with_components(mandates.withColumnRenamed("id", "node"), edges))
     groups = members.groupBy("component").agg(
         F.min(F.struct(*MANDATE)).alias("least"), F.count("*").alias("mandates")
@@ -123,5 +129,5 @@ def _spellings(book: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lookup(spelled, spellings, ["text"]).drop("text"), spellings
 
 
-def _similar_spellings(spellings: DataFrame, threshold: float) -> DataFrame:
-    return similar_sets(spellings.withColumn("tokens", trigram_set(F.col("text"))), threshold)
+def _with_trigrams(spellings: DataFrame) -> DataFrame:
+    return spellings.withColumn("tokens", trigram_set(F.col("text")))

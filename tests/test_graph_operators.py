@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from leasewatch.operators.components import connected_components, edges_by_shared_key
-from leasewatch.operators.similarity import one_edit_edges, similar_sets
+from leasewatch.operators.similarity import linking_edges, one_edit_edges, similar_sets
 from leasewatch.session import configured
 from tests.support.brute_force import groups_of, one_edit_apart, similar_pairs
 from tests.support.compare import records
@@ -82,10 +82,13 @@ def sets():
     return dict(enumerate([*variants, frozenset({1})]))
 
 
-def search(spark, sets, **options):
+def table_of(spark, sets):
     rows = [(key, sorted(tokens)) for key, tokens in sets.items()]
-    table = frame(spark, "id bigint, tokens array<int>", rows)
-    pairs = records(similar_sets(table, 0.8, **options))
+    return frame(spark, "id bigint, tokens array<int>", rows)
+
+
+def search(spark, sets, **options):
+    pairs = records(similar_sets(table_of(spark, sets), 0.8, **options))
     assert len(pairs) == len(set(pairs))
     return {(a, b): similarity for a, b, similarity in pairs}
 
@@ -103,3 +106,9 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, sets, monkeypatch):
     monkeypatch.setattr("leasewatch.operators.similarity._MAX_BROADCAST_BUCKETS", 0)
     with configured(spark, NO_BROADCAST):
         assert search(spark, sets, crowded_above=2) == unsplit
+
+
+@pytest.mark.parametrize("crowded_above", [2, 500])
+def test_linking_edges_connect_just_what_all_similar_pairs_do(spark, sets, crowded_above):
+    edges = records(linking_edges(table_of(spark, sets), 0.8, crowded_above=crowded_above))
+    assert groups_of(sets, edges) == groups_of(sets, search(spark, sets))

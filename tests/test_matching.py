@@ -4,6 +4,9 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from leasewatch.operators import similarity
 from leasewatch.plans import matching
 from leasewatch.queries import inference
 from tests.support.brute_force import groups_of, one_edit_apart, similar_pairs, trigrams
@@ -30,11 +33,34 @@ def test_near_duplicate_addresses_and_their_groups(spark, any_dir):
     assert len(missed) <= math.ceil(0.02 * len(truth))
     assert all(truth[pair] < 1 for pair in missed)
 
-    groups = groups_of([mandate for mandate in sets if sets[mandate]], found)
+    groups = groups_of([mandate for mandate in sets if sets[mandate]], truth)
     expected = [(*mandate, *min(group), len(group)) for mandate, group in groups.items()]
     assert_same_rows(inference.property_groups(spark, any_dir), expected)
 
 
+def test_a_hundred_thousand_unrelated_addresses_change_no_pair_and_no_group(spark, data_dir):
+    book = spark.createDataFrame(run_sql(data_dir, "address_book_corrected"))
+    unrelated = spark.range(100_000).selectExpr("-1L", "string(id)", "md5(string(id))")
+    for plan in (matching.near_duplicate_addresses, matching.property_groups):
+        alone, among_others = plan(book), plan(book.union(unrelated))
+        assert_same_rows(among_others.where(among_others[0] >= 0), alone)
+
+
+def test_the_lots_of_one_building_are_grouped_with_few_comparisons(spark, monkeypatch):
+    lots, compared, measure = 20_000, [], similarity._measured
+
+    def counted(candidates, *args):
+        compared.append(candidates.count())
+        return measure(candidates, *args)
+
+    monkeypatch.setattr(similarity, "_measured", counted)
+    address = F.concat(F.lit("Résidence Beau Soleil 12 boulevard des Lilas 75011 Paris lot "), "id")
+    book = spark.range(lots).select(F.col("id").cast("string")).select(F.lit(1), "id", address)
+    groups = matching.property_groups(book.toDF("portfolio_id", "mandate_id", "address"))
+    assert_same_rows(groups.groupBy("property_mandate", "mandates").count(), [("0", lots, lots)])
+    assert sum(compared) < 10 * lots
+
+
 def test_copies_are_paired_once_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(matching, "_TILE_SIZE", 4)
     address = "12 rue des Lilas 75011 Paris"
