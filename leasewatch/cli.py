@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from leasewatch import queries
-from leasewatch.jobs import archive, intake, registers, reminders
+from leasewatch.jobs import archive, attempts, intake, registers, reminders
 from leasewatch.rules import CORRECTED_RULES, DEFAULT_RULES
 from leasewatch.session import build_session, local_settings
 from leasewatch.sources.folders import read_folders
@@ -62,9 +62,12 @@ def list_queries(long: bool) -> None:
 def remind(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from delivered workbooks to the outbox."""
     portfolios = read_table(spark, args.data, "portfolios")
-    result = reminders.run_daily_reminder(
-        _delivered_files(spark, args), portfolios, args.as_of, args.output, args.rules
-    )
+    expect_all = args.from_folders or args.expect_all
+    job = attempts.attempt_daily_reminder if expect_all else reminders.run_daily_reminder
+    try:
+        result = job(_delivered_files(spark, args), portfolios, args.as_of, args.output, args.rules)
+    except attempts.RunFailed as failure:
+        raise SystemExit(str(failure)) from failure
     _summarize(result, "verdict")
 
 
@@ -173,7 +176,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(remind, output, dated, delivered, ruled)
+    add(remind, output, dated, delivered, ruled).add_argument(
+        "--expect-all",
+        action="store_true",
+        help="give every portfolio a verdict and fail if none is ok; implied by --from-folders",
+    )
     add(digest, output, dated, ruled).add_argument(
         "--unsent-only", action="store_true", help="leave out what scheduler_runs shows as sent"
     )

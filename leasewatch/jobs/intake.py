@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.backlog import expiry_backlog
-from leasewatch.plans.validation import accepted, workbook_validation
+from leasewatch.plans.validation import NO_FILES, accepted, workbook_validation
 from leasewatch.rules import DEFAULT_RULES, Rules
+from leasewatch.sources.folders import UnreachableFile
 from leasewatch.sources.sheets import Sheets
 from leasewatch.sources.workbooks import (
     decode_workbooks,
@@ -28,6 +29,12 @@ class Delivery(NamedTuple):
     sheets: Sheets
     verdicts: DataFrame
 
+    def unreached(self) -> DataFrame:
+        """The portfolios that had no file, or whose chosen file could not be fetched."""
+        absent = self.verdicts.where(F.col("verdict") == NO_FILES)
+        cut_off = self.workbooks.where(F.col("error").startswith(UnreachableFile.__name__))
+        return absent.select("portfolio_id").union(cut_off.select("portfolio_id"))
+
 
 def open_delivery(files: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Delivery:
     """Decode and validate the reports among ``files``.

@@ -26,8 +26,9 @@ def run_daily_reminder(
     """The whole daily job, from delivered workbooks to the outbox.
 
     ``files`` is the ``inbox_files`` table or the result of ``read_folders``. A portfolio whose
-    workbooks are unusable gets no message, and the day's ``verdicts`` table says why. Returns one
-    row per portfolio, as stored: its verdict and its message without the body.
+    workbooks are unusable gets no message, and the day's ``verdicts`` table says why. Every listed
+    folder gets a verdict, and one that is out of reach keeps the message of an earlier run that
+    day. Returns one row per portfolio, as stored: its verdict and its message without the body.
     """
     delivery = open_delivery(files, output, rules)
     verdicts = store(delivery.verdicts, f"{output}/verdicts/{as_of.isoformat()}")
@@ -35,7 +36,8 @@ def run_daily_reminder(
     envelopes = checkpoint(envelopes_of(accepted(verdicts), portfolios, sources))
     leases = addressed_leases(delivery.sheets)
     outbox = Outbox(files.sparkSession, f"{output}/outbox")
-    outbox.replace_day(as_of, compose_messages(leases, envelopes, as_of, rules))
+    messages = compose_messages(leases, envelopes, as_of, rules)
+    outbox.replace_day(as_of, messages, sparing=delivery._replace(verdicts=verdicts).unreached())
     return verdicts.select("portfolio_id", F.lit(as_of).alias("as_of"), "verdict").join(
         outbox.messages(as_of).drop("as_of"), "portfolio_id", "left"
     )

@@ -14,6 +14,7 @@ from leasewatch.sources.sheets import Sheets
 
 OK = "ok"
 BAD_END_DATE = "bad_end_date"
+NO_FILES = "no_files"
 
 # The width recorded for a workbook that could not be opened.
 _UNREADABLE = -1
@@ -64,18 +65,22 @@ def with_workbook_verdicts(portfolios: DataFrame, decoded: DataFrame, rules: Rul
 def workbook_validation(
     files: DataFrame, decoded: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The verdict of each portfolio that delivered a file, with the offending file and rows."""
+    """The verdict of each portfolio in ``files``, with the offending file and rows.
+
+    A row with a null ``path`` stands for a portfolio that was expected to deliver.
+    """
     portfolios = files.withColumn("kinds", report_kinds()).groupBy("portfolio_id").agg(
+        F.count("path").alias("files"),
         *(
             F.min(F.when(F.array_contains("kinds", kind), F.col("path"))).alias(f"{kind}_path")
             for kind in KINDS
-        )
+        ),
     )
     verdict = F.col("verdict")
     offending_path = F.when(verdict.endswith("_address"), F.col("address_path"))
     return with_workbook_verdicts(portfolios, decoded, rules).select(
         "portfolio_id",
-        "verdict",
+        F.when(F.col("files") == 0, NO_FILES).otherwise(verdict).alias("verdict"),
         offending_path.when(verdict != OK, F.col("status_path")).alias("path"),
         F.when(verdict == BAD_END_DATE, F.col("bad_rows")).alias("bad_rows"),
         F.when(verdict == BAD_END_DATE, F.col("first_bad_row")).alias("first_bad_row"),

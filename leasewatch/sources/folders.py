@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,35 +22,46 @@ from leasewatch.storage.scratch import checkpoint
 # Executors get this module's code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LISTING = f"{SCHEMAS['folder_files']}, folder_problem string, folder_error string"
 
-def list_folders(portfolios: DataFrame) -> DataFrame:
-    """The files directly inside each portfolio's ``folder``, shaped like ``folder_files``.
 
-    A folder is a path that every executor has mounted, or a URI that Arrow can open. One that
-    does not exist holds no files.
+class UnreachableFile(Exception):
+    """A listed file could not be read, which says nothing about its content."""
+
+
+def read_folders(portfolios: DataFrame) -> DataFrame:
+    """The files directly inside each portfolio's ``folder``, with the columns of ``folder_files``.
+
+    A folder is a path that every executor has mounted, or a URI that Arrow can open. One without
+    files gives a single row with a null ``path``. Its ``folder_problem`` is empty, missing or
+    unreadable, and ``folder_error`` has the file system's own words.
+
+    The listing is fixed once, so that all steps of a job see the same files.
     """
-    schema = StructType.fromDDL(SCHEMAS["folder_files"])
+    schema = StructType.fromDDL(_LISTING)
     arrow_schema = to_arrow_schema(schema)
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = [file for folder in batch.to_pylist() for file in _list_folder(**folder)]
+            files = [
+                {"portfolio_id": portfolio["portfolio_id"], **file}
+                for portfolio in batch.to_pylist()
+                for file in _list_folder(portfolio["folder"])
+            ]
             yield pa.RecordBatch.from_pylist(files, arrow_schema)
 
-    folders = spread(portfolios.select("portfolio_id", "folder"), "folder")
-    return folders.mapInArrow(list_batches, schema)
-
+    folders = spread(portfolios.select("portfolio_id", "folder"), "portfolio_id")
+    return checkpoint(folders.mapInArrow(list_batches, schema))
 
-def read_folders(portfolios: DataFrame) -> DataFrame:
-    """The same files with their bytes, shaped like ``inbox_files``.
 
-    The listing is fixed once, so that all steps of a job see the same files. Bytes are fetched
-    only for the rows of a plan that needs them.
-    """
-    # An Arrow batch would hold the bytes of thousands of files at once.
-    content = F.udf(_read_file, "binary", useArrow=False)("path")
-    listing = checkpoint(spread(list_folders(portfolios), "path"))
-    return listing.select("path", "portfolio_id", "modified_at", content.alias("content"))
+def read_file(path: str) -> bytes:
+    """The bytes of a listed file."""
+    try:
+        file_system, location = _locate(path)
+        with file_system.open_input_file(location) as stream:
+            return stream.read()
+    except OSError as problem:
+        raise UnreachableFile(str(problem)) from problem
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -60,23 +70,22 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path
 
 
-def _list_folder(portfolio_id: int, folder: str) -> Iterator[dict]:
-    file_system, location = _locate(folder)
-    for entry in file_system.get_file_info(fs.FileSelector(location, allow_not_found=True)):
-        if entry.is_file:
-            yield {
-                "path": f"{folder.rstrip('/')}/{entry.base_name}",
-                "portfolio_id": portfolio_id,
-                "size_bytes": entry.size,
-                "modified_at": entry.mtime,
-            }
-
-
-def _read_file(path: str) -> bytes:
-    """A file's bytes. One that is gone or locked reads as empty and stops only its portfolio."""
-    file_system, location = _locate(path)
+def _list_folder(folder: str | None) -> list[dict]:
+    if folder is None:
+        return [{"folder_problem": "missing"}]
     try:
-        with file_system.open_input_file(location) as stream:
-            return stream.read()
-    except (FileNotFoundError, PermissionError):
-        return b""
+        file_system, location = _locate(folder)
+        entries = file_system.get_file_info(fs.FileSelector(location))
+    except (OSError, pa.ArrowException) as error:
+        problem = "missing" if isinstance(error, FileNotFoundError) else "unreadable"
+        return [{"folder_problem": problem, "folder_error": str(error)}]
+    files = [
+        {
+            "path": f"{folder.rstrip('/')}/{entry.base_name}",
+            "size_bytes": entry.size,
+            "modified_at": entry.mtime,
+        }
+        for entry in entries
+        if entry.is_file
+    ]
+    return files or [{"folder_problem": "empty"}]

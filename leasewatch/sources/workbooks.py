@@ -1,8 +1,7 @@
 """Decoding each portfolio's two chosen workbooks into sheet rows, in parallel."""
 
 import sys
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from leasewatch.operators.partitioning import spread
 from leasewatch.rules import DEFAULT_RULES, Rules
-from leasewatch.sources import xlsx
+from leasewatch.sources import folders, xlsx
 from leasewatch.sources.discovery import chosen_files, report_kinds
 from leasewatch.sources.sheets import Sheets
 
@@ -26,20 +25,24 @@ DECODED_SCHEMA = (
     "row_no bigint, cells array<string>"
 )
 
-_ROWS_PER_BATCH = 10_000
+# A task holds about this many cells of a sheet, and of its output. A row counts as some more.
+_CELLS_IN_MEMORY = 500_000
+_CELLS_PER_ROW = 10
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Choose and decode the reports among ``files``, which are shaped like ``inbox_files``.
+    """Choose and decode the reports among ``files``: ``inbox_files``, or a listing of folders.
 
     Each chosen workbook gives one row without a ``row_no`` that stands for the file itself, with
     an ``error`` if it is unreadable, and then one row per non-empty row of its first tab.
 
-    The choice is made on names alone. The bytes are shuffled once, by path, which spreads them
-    evenly whatever a portfolio delivers. A task holds one decoded sheet at a time, and the file
-    format limits a sheet to 1,048,576 rows.
+    The choice is made on names alone, and files are spread by path, which is even whatever a
+    portfolio delivers. Of a listing only paths are shuffled: the decoding task reads each file.
+    A task's memory does not grow with the length or width of a sheet.
     """
     choices = chosen_files(files).select("path", "portfolio_id", "kind", "modified_at")
+    if "content" not in files.columns:
+        return _decode(spread(choices, "path"))
     candidates = files.where(F.size(report_kinds()) > 0).select("path", "content")
     # Without the hint, Spark would sort the bytes, or take them for the smaller side to broadcast.
     return _decode(spread(candidates, "path").join(choices.hint("shuffle_hash"), "path"))
@@ -81,24 +84,42 @@ def _decode(files: DataFrame) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each_file = (file.as_py() for batch in batches for file in batch.to_struct_array())
-        rows = (row for file in each_file for row in _decode_file(file))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    needed = files.select("portfolio_id", "kind", "path", "modified_at", "content")
+        chunk, cells = [], 0
+        for row in (row for file in each_file for row in decode_file(file)):
+            chunk.append(row)
+            cells += len(row.get("cells", ())) + _CELLS_PER_ROW
+            if cells >= _CELLS_IN_MEMORY:
+                yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+                chunk, cells = [], 0
+        yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    content = ["content"] if "content" in files.columns else []
+    needed = files.select("portfolio_id", "kind", "path", "modified_at", *content)
     return needed.mapInArrow(decode_batches, schema)
 
 
-def _decode_file(file: dict) -> Iterator[dict]:
-    content, rows, error = file.pop("content"), {}, None
+def decode_file(file: dict) -> Iterator[dict]:
+    """The rows for one file, from its ``content`` or else from what lies at its ``path``."""
+    on_disk = "content" not in file
+    content, rows, error = file.pop("content", None), (), None
     try:
         if file["kind"] is not None:
-            rows = xlsx.first_tab_rows(content)
+            rows = _verified_rows(folders.read_file(file["path"]) if on_disk else content)
     except MemoryError:
         raise
     except Exception as problem:
         # Damaged bytes surface as almost any error of the zip, zlib and XML readers.
         error = f"{type(problem).__name__}: {problem}"
     yield {**file, "error": error}
-    for row_no, cells in rows.items():
-        yield {**file, "row_no": row_no, "cells": cells}
+    for row_no, texts in rows:
+        yield {**file, "row_no": row_no, "cells": xlsx.dense_row(texts)}
+
+
+def _verified_rows(content: bytes) -> Iterable[tuple[int, dict[int, str]]]:
+    """The rows of a workbook that was read to its end. One too large to hold is read again."""
+    held, cells = [], 0
+    for row_no, texts in xlsx.sparse_rows(content):
+        cells += len(texts) + _CELLS_PER_ROW
+        if cells <= _CELLS_IN_MEMORY:
+            held.append((row_no, texts))
+    return held if cells <= _CELLS_IN_MEMORY else xlsx.sparse_rows(content)

@@ -44,20 +44,29 @@ _MAX_COLUMNS = 16_384
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].')
 
 
-def first_tab_rows(content: bytes) -> dict[int, list[str | None]]:
-    """The non-empty rows by number from 0, each from column A to its last value.
+def sparse_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """Each non-empty row's number and its texts by column, both from 0, one row at a time.
 
-    Raises whatever the zip and XML readers raise if the bytes are not a complete workbook.
+    Raises whatever the zip and XML readers raise once it finds the workbook incomplete.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, cell_reader = _open_first_tab(archive)
-        rows = {}
-        number = 0
+        number, seen = 0, set()
         for row in _elements(archive, sheet_part, "row"):
             number = int(row.get("r", number + 1))
-            if cells := cell_reader.row_texts(row):
-                rows[number - 1] = cells
-        return rows
+            if texts := cell_reader.row_texts(row):
+                if number in seen:
+                    raise ValueError(f"row {number} occurs twice")
+                seen.add(number)
+                yield number - 1, texts
+
+
+def dense_row(texts: dict[int, str]) -> list[str | None]:
+    """The cells of a row from column A to its last value."""
+    cells = [None] * (max(texts) + 1)
+    for column, text in texts.items():
+        cells[column] = text
+    return cells
 
 
 @dataclass(frozen=True)
@@ -66,7 +75,7 @@ class _CellReader:
     date_styles: set[int]
     counts_from_1904: bool
 
-    def row_texts(self, row: Element) -> list[str | None]:
+    def row_texts(self, row: Element) -> dict[int, str]:
         texts = {}
         column = -1
         namespace = row.tag.removesuffix("row")
@@ -75,7 +84,7 @@ class _CellReader:
             column = _column_of(name.rstrip(digits)) if name else column + 1
             if (text := self._text(cell, namespace)) not in MISSING_VALUES:
                 texts[column] = text
-        return [texts.get(position) for position in range(max(texts, default=-1) + 1)]
+        return texts
 
     def _text(self, cell: Element, namespace: str) -> str:
         kind = cell.get("t", "n")

@@ -27,9 +27,12 @@ class Outbox:
         self._spark = spark
         self._folder = folder
 
-    def replace_day(self, as_of: date, parts: DataFrame) -> None:
-        """Make these the day's messages."""
-        store(parts.select(StructType.fromDDL(PARTS_SCHEMA).names), self._folder_of(as_of))
+    def replace_day(self, as_of: date, parts: DataFrame, sparing: DataFrame | None = None) -> None:
+        """Make these the day's messages, beside those stored for the portfolios in ``sparing``."""
+        parts = parts.select(StructType.fromDDL(PARTS_SCHEMA).names)
+        if sparing is not None and (earlier := self.parts(as_of)).inputFiles():
+            parts = parts.union(earlier.join(sparing, "portfolio_id", "semi"))
+        store(parts, self._folder_of(as_of))
 
     def parts(self, *days: date) -> DataFrame:
         """The messages of these days with their bodies, one row per part."""

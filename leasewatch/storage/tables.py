@@ -8,11 +8,11 @@ A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence, Set
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,25 @@ def load(spark: SparkSession, folder: str, schema: str | None = None) -> DataFra
     return spark.read.parquet(commits[0].path)
 
 
+class Buckets(NamedTuple):
+    """Parquet partitioning by a hash of one column, so that some of its values read few files."""
+
+    column: str
+    count: int
+
+    @property
+    def name(self) -> str:
+        return f"bucket_of_{self.count}"
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count)).alias(self.name)
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that these rows fall into: at most ``count``."""
+        numbers = rows.select(self.number()).distinct().collect()
+        return {f"{self.name}={number}" for (number,) in numbers}
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table that can be read back by streaming batch."""
@@ -54,20 +73,21 @@ class BatchLog:
     spark: SparkSession
     folder: str
     schema: str
+    buckets: Buckets | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt already did."""
         if _next_version(self.spark, self.folder) <= batch_id:
-            _write(rows, self.folder, batch_id, is_full=False)
+            _write(rows, self.folder, batch_id, is_full=False, buckets=self.buckets)
 
-    def read(self, batch_ids: Collection[int]) -> DataFrame:
-        """The rows of these batches. The files of other batches are not opened."""
-        commits = [c for c in _commits(self.spark, self.folder) if c.version in batch_ids]
-        return _read(self.spark, commits, StructType.fromDDL(self.schema))
+    def read(self, batch_ids: Collection[int], partitions: Set[str] | None = None) -> DataFrame:
+        """The rows of these batches, in all ``partitions`` or some. No other file is opened."""
+        commits = list(_commits(self.spark, self.folder, batch_ids))
+        return _read(self.spark, commits, StructType.fromDDL(self.schema), partitions)
 
-    def read_named_in(self, batch_ids: DataFrame) -> DataFrame:
+    def read_named_in(self, batch_ids: DataFrame, partitions: Set[str] | None = None) -> DataFrame:
         """The rows of the batches that a one-column frame names, however often."""
-        return self.read({batch_id for (batch_id,) in batch_ids.distinct().collect()})
+        return self.read({batch_id for (batch_id,) in batch_ids.distinct().collect()}, partitions)
 
 
 @dataclass(frozen=True)
@@ -76,6 +96,7 @@ class KeyedTable:
 
     A write stores only the changed keys, so it costs what the change costs. Readers merge the
     changes into the last full copy. After ``max_changes`` of them, a write makes a new full copy.
+    The column of ``buckets`` must be one of the keys.
     """
 
     spark: SparkSession
@@ -83,19 +104,24 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     max_changes: int = 16
+    buckets: Buckets | None = None
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        return self._current().drop("_version", "_cleared")
+    def read(self, partitions: Set[str] | None = None) -> DataFrame:
+        """The current rows, in all ``partitions`` or some; none before the first write."""
+        return self._current(partitions).drop("_version", "_cleared")
+
+    def next_version(self) -> int:
+        """The number of the next write, counted from 0."""
+        return _next_version(self.spark, self.folder)
 
     def has_version(self, version: int) -> bool:
         """Whether this version was written, as it may be when a stream replays a batch."""
-        return _next_version(self.spark, self.folder) > version
+        return self.next_version() > version
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        version = _next_version(self.spark, self.folder)
-        _write(_stamp(rows, self._columns(), version), self.folder, version, is_full=True)
+        version = self.next_version()
+        self._write(_stamp(rows, self._columns(), version), version, is_full=True)
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
@@ -111,20 +137,23 @@ class KeyedTable:
         if live and cleared is not None:
             markers = _stamp(cleared, self.keys, version, cleared=True)
             change = change.unionByName(markers, allowMissingColumns=True)
-        _write(change, self.folder, version, is_full=not live)
+        self._write(change, version, is_full=not live)
         if len(live) >= self.max_changes:
-            _write(self._current(), self.folder, version, is_full=True)
+            self._write(self._current(), version, is_full=True)
+
+    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
+        _write(rows, self.folder, version, is_full, self.buckets)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _current(self) -> DataFrame:
+    def _current(self, partitions: Set[str] | None = None) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, _version bigint, _cleared boolean")
         live = _live_commits(self.spark, self.folder)
-        rows = _read(self.spark, live, schema)
+        rows = _read(self.spark, live, schema, partitions)
         if len(live) < 2:
             return rows
-        changes = _read(self.spark, live[:-1], schema)
+        changes = _read(self.spark, live[:-1], schema, partitions)
         newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
         is_current = (F.col("_version") == F.coalesce("_newest", "_version")) & ~F.col("_cleared")
         return lookup(rows, newest, self.keys, "left").where(is_current).drop("_newest")
@@ -146,18 +175,28 @@ def _stamp(
     return rows.select(*columns, *stamps)
 
 
-def _commits(spark: SparkSession, folder: str) -> Iterator[_Commit]:
-    """The finished writes, newest first. Hadoop's client lists any store that Spark can write."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    root = hadoop_path(folder)
-    file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not file_system.exists(root):
-        return
-    names = [entry.getPath().getName() for entry in file_system.listStatus(root)]
-    for name in sorted(names, reverse=True):
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's client and name for a path. It can list any store that Spark can write."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, root = _locate(spark, folder)
+    entries = file_system.listStatus(root) if file_system.exists(root) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def _commits(
+    spark: SparkSession, folder: str, versions: Collection[int] | None = None
+) -> Iterator[_Commit]:
+    """The finished writes of all ``versions`` or some, newest first."""
+    for name in sorted(_names_in(spark, folder), reverse=True):
         parts = _COMMIT_NAME.fullmatch(name)
-        if parts and file_system.exists(hadoop_path(root, f"{name}/_SUCCESS")):
-            yield _Commit(int(parts[1]), parts[2] == "full", f"{folder}/{name}")
+        if parts and (versions is None or int(parts[1]) in versions):
+            file_system, marker = _locate(spark, f"{folder}/{name}/_SUCCESS")
+            if file_system.exists(marker):
+                yield _Commit(int(parts[1]), parts[2] == "full", f"{folder}/{name}")
 
 
 def _live_commits(spark: SparkSession, folder: str) -> list[_Commit]:
@@ -175,11 +214,30 @@ def _next_version(spark: SparkSession, folder: str) -> int:
     return newest.version + 1 if newest else 0
 
 
-def _read(spark: SparkSession, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(commit.path for commit in commits))
-
-
-def _write(rows: DataFrame, folder: str, version: int, is_full: bool) -> _Commit:
+def _read(
+    spark: SparkSession,
+    commits: Sequence[_Commit],
+    schema: StructType,
+    partitions: Set[str] | None = None,
+) -> DataFrame:
+    paths = [commit.path for commit in commits]
+    if partitions is not None:
+        found = [(path, name) for path in paths for name in _names_in(spark, path)]
+        names = {name for _, name in found if name != "_SUCCESS"} | partitions
+        if len({name.partition("=")[0] for name in names}) > 1:
+            raise ValueError(f"{paths[0]} was written with another number of buckets")
+        paths = [f"{path}/{name}" for path, name in found if name in partitions]
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _write(
+    rows: DataFrame, folder: str, version: int, is_full: bool, buckets: Buckets | None = None
+) -> _Commit:
     path = f"{folder}/{version:010d}-{'full' if is_full else 'change'}-{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = rows.write
+    if buckets:
+        # Rebalancing gives a small bucket one file, and splits a large one over many tasks.
+        numbered = rows.select("*", buckets.number()).hint("rebalance", buckets.name)
+        writer = numbered.write.partitionBy(buckets.name)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return _Commit(version, is_full, path)

@@ -1,4 +1,4 @@
-"""Writing small XLSX workbooks."""
+"""Writing small XLSX workbooks, and reading them back whole."""
 
 import io
 import zipfile
@@ -6,11 +6,18 @@ from collections.abc import Sequence
 from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
+from leasewatch.sources.xlsx import dense_row, sparse_rows
+
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 
 
+def first_tab_rows(content: bytes) -> dict[int, list[str | None]]:
+    """The non-empty rows by number from 0."""
+    return {number: dense_row(texts) for number, texts in sparse_rows(content)}
+
+
 def workbook(rows: Sequence[Sequence[str | None]]) -> bytes:
     """A workbook whose first tab holds these texts."""
     return raw_workbook(

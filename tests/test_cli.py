@@ -47,6 +47,11 @@ def test_commands_that_fill_the_outbox(spark, run, output, command, due_counts):
     assert column(Outbox(spark, f"{output}/outbox").messages(AS_OF), "due_count") == due_counts
 
 
+def test_a_run_that_reaches_no_folder_ends_with_an_error(run):
+    with pytest.raises(SystemExit, match="No portfolio was ok"):
+        run("remind --from-folders")
+
+
 def test_commands_that_keep_tables(spark, run, output):
     for command in ("ingest", "rebuild", "refresh", "merge-exports"):
         run(command)

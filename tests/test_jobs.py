@@ -3,17 +3,20 @@
 import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from leasewatch.jobs import archive, intake, registers, reminders
+from leasewatch.jobs import archive, attempts, intake, registers, reminders
 from leasewatch.sources.folders import read_folders
 from leasewatch.sources.sheets import Sheets
 from leasewatch.sources.tables import read_table
+from leasewatch.sources.workbooks import decode_workbooks
 from leasewatch.storage.outbox import Outbox
 from leasewatch.storage.tables import load
 from tests.support.compare import assert_matches_sql, assert_same_rows, column, records
 from tests.support.golden import ADDRESS_SHEET, AS_OF, STATUS_SHEET
 from tests.support.rows import address_cells, frame, sheet_rows, status_cells, utc
+from tests.support.sessions import plan_of
 from tests.support.workbooks import raw_workbook, workbook
 
 SAVED_AT = utc("2024-06-10 23:30")
@@ -58,7 +61,8 @@ def test_daily_reminder_from_folders_on_disk(spark, tmp_path):
     output = str(tmp_path / "output")
     result = reminders.run_daily_reminder(read_folders(portfolios), portfolios, AS_OF, output)
 
-    assert_same_rows(result.select("portfolio_id", "verdict"), list(enumerate(DELIVERIES)))
+    verdicts = list(enumerate([*DELIVERIES, "no_files"]))
+    assert_same_rows(result.select("portfolio_id", "verdict"), verdicts)
     messages = Outbox(spark, f"{output}/outbox").messages(AS_OF)
     assert_same_rows(
         messages.select("source_path", "source_date", "due_count", "backlog_count"),
@@ -66,6 +70,58 @@ def test_daily_reminder_from_folders_on_disk(spark, tmp_path):
     )
 
 
+@pytest.fixture
+def share(tmp_path):
+    """A folder of portfolio folders: a good one, an empty one, and a file in place of one."""
+    root = tmp_path / "share"
+    for name in ("good", "empty"):
+        (root / name).mkdir(parents=True)
+    for name, content in DELIVERIES["ok"].items():
+        (root / "good" / name).write_bytes(content)
+    (root / "unreadable").touch()
+    return root
+
+
+def folders(spark, root, names):
+    return frame(spark, "portfolios", [(key, str(root / name)) for key, name in enumerate(names)])
+
+
+def test_each_folder_without_files_is_stored_with_its_reason(spark, share, tmp_path):
+    portfolios = folders(spark, share, ["good", "empty", "missing", "unreadable"])
+    files, output = read_folders(portfolios), str(tmp_path / "output")
+    good, empty, *failed = sorted(
+        attempts.attempt_daily_reminder(files, portfolios, AS_OF, output).collect()
+    )
+    assert good == (0, 1, 3, "ok", True, 2, 7, False, None, None)
+    assert empty == (1, 1, 0, "no_files", False, None, None, False, "empty", None)
+    assert [row.folder_problem for row in failed] == ["missing", "unreadable"]
+    assert all(str(share / row.folder_problem) in row.folder_error for row in failed)
+
+
+def test_a_lost_share_fails_the_run_and_keeps_the_messages(spark, share, tmp_path):
+    mounted, lost = (folders(spark, root, ["good"]) for root in (share, tmp_path / "unmounted"))
+    listing, output = read_folders(mounted), str(tmp_path / "output")
+    attempts.attempt_daily_reminder(listing, mounted, AS_OF, output)
+    lost_after_listing = listing.withColumn("path", F.concat(F.lit(f"{tmp_path}/gone"), "path"))
+    for files in (read_folders(lost), lost_after_listing):
+        with pytest.raises(attempts.RunFailed):
+            attempts.attempt_daily_reminder(files, lost, AS_OF, output)
+
+    log = attempts.attempts_table(spark, output, AS_OF).read()
+    assert_same_rows(
+        log.select("attempt", "verdict", "backlog_count", "run_failed"),
+        [(1, "ok", 7, False), (2, "no_files", 7, True), (3, "unreadable_address", 7, True)],
+    )
+    assert "</table>" in Outbox(spark, f"{output}/outbox").parts(AS_OF).first().html
+    errors = column(load(spark, f"{output}/last_delivery"), "error")
+    assert all("No such file" in error for error in errors)
+
+
+def test_files_on_disk_are_read_by_the_task_that_decodes_them(spark, share):
+    plan = plan_of(decode_workbooks(read_folders(folders(spark, share, ["good"]))))
+    assert "EvalPython" not in plan and "content" not in plan
+
+
 def test_a_rerun_replaces_its_whole_day_and_no_other(spark, tmp_path):
     portfolios, yesterday = frame(spark, "portfolios", []), date(2024, 6, 14)
     for as_of, verdict in ((yesterday, "ok"), (AS_OF, "ok"), (yesterday, "bad_end_date")):

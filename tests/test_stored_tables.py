@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leasewatch.storage.scratch import scratch_folder, shared_folder
-from leasewatch.storage.tables import BatchLog, KeyedTable, load, store, superseded_folders
+from leasewatch.storage.tables import BatchLog, Buckets, KeyedTable, load, store, superseded_folders
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 
@@ -64,6 +64,22 @@ def test_upserts_replace_or_clear_whole_keys(spark, tmp_path, max_changes):
     assert not any(old in path for old in superseded for path in table.read().inputFiles())
 
 
+def test_some_keys_open_only_their_buckets_also_after_a_full_copy(spark, tmp_path):
+    buckets = Buckets("name", 8)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], 2, buckets)
+    table.upsert(frame(spark, SCHEMA, [(str(number), 0) for number in range(50)]))
+    for amount in (1, 2, 3):
+        changed = frame(spark, SCHEMA, [("7", amount)])
+        table.upsert(changed)
+        (partition,) = buckets.touched_by(changed)
+        some = table.read({partition})
+        assert_same_rows(some.where("name = '7'"), changed)
+        assert all(f"/{partition}/" in path for path in some.inputFiles())
+    assert table.read().count() == 50
+    with pytest.raises(ValueError, match="another number of buckets"):
+        table.read(Buckets("name", 9).touched_by(changed))
+
+
 def test_a_log_keeps_each_batch_once_and_opens_only_the_wanted_ones(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     for batch_id in (0, 1, 1, 2):

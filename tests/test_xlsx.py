@@ -3,14 +3,16 @@
 import html
 import io
 import re
+import tracemalloc
 import zipfile
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from leasewatch.sources.xlsx import MISSING_VALUES, first_tab_rows
-from tests.support.workbooks import raw_workbook, workbook
+from leasewatch.sources import workbooks
+from leasewatch.sources.xlsx import MISSING_VALUES
+from tests.support.workbooks import first_tab_rows, raw_workbook, workbook
 
 SHARED = (
     '<si><t xml:space="preserve"> a &amp; b </t></si>'
@@ -131,3 +133,31 @@ def test_sample_workbooks_read_the_same_as_with_a_second_reader(data_dir):
             if text is not None
         ]
         assert cells == list(scraped_cells(zipfile.ZipFile(io.BytesIO(content))))
+
+
+def decoded(rows_xml):
+    return workbooks.decode_file({"kind": "status", "content": raw_workbook(rows_xml)})
+
+
+def test_thousands_of_rows_that_reach_the_last_column_take_little_memory():
+    rows = decoded('<row><c r="XFD1"><v>7</v></c></row>' * 3000)
+    tracemalloc.start()
+    try:
+        assert next(rows)["error"] is None
+        shapes = [(row["row_no"], len(row["cells"]), row["cells"][-1]) for row in rows]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shapes == [(number, 16_384, "7") for number in range(3000)]
+    assert peak < 5_000_000
+
+
+@pytest.mark.parametrize("cells_in_memory", [50, 10**6])
+def test_a_sheet_gives_all_its_rows_or_none_whether_or_not_it_is_held(monkeypatch, cells_in_memory):
+    monkeypatch.setattr(workbooks, "_CELLS_IN_MEMORY", cells_in_memory)
+    rows_xml = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(2000))
+    assert [row["cells"] for row in list(decoded(rows_xml))[1:]] == [[str(n)] for n in range(2000)]
+    # Made-up damage at the very end: an unclosed row, and a row number that was already used.
+    for damage in ("<row>", '<row r="1"><c><v>1</v></c></row>'):
+        (file,) = decoded(rows_xml + damage)
+        assert file["error"]
