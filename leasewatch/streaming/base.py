@@ -7,7 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leasewatch.rules import DEFAULT_RULES, Rules
 from leasewatch.sources.tables import stream_table
-from leasewatch.storage.tables import KeyedTable
+from leasewatch.storage.tables import Buckets, KeyedTable
+
+# Raise the count with the data, so that a bucket stays small. A job keeps the one it starts with.
+PORTFOLIO_BUCKETS = Buckets("portfolio_id", 16)
 
 
 class StreamingJob:
@@ -22,11 +25,17 @@ class StreamingJob:
     schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        rules: Rules = DEFAULT_RULES,
+        buckets: Buckets | None = None,
+    ) -> None:
         self.spark = spark
         self.output = output
         self.rules = rules
-        self.table = KeyedTable(spark, f"{output}/result", self.schema, self.keys)
+        self.table = KeyedTable(spark, f"{output}/result", self.schema, self.keys, buckets=buckets)
 
     def start(
         self, landing: str, every: str | None = None, max_files_per_batch: int | None = None

@@ -8,10 +8,11 @@ from leasewatch.plans.exports import EXPORT, export_catalog, export_leases
 from leasewatch.rules import DEFAULT_RULES, Rules
 from leasewatch.sources.tables import SCHEMAS
 from leasewatch.storage.scratch import checkpoint
-from leasewatch.storage.tables import BatchLog, KeyedTable
-from leasewatch.streaming.base import StreamingJob
+from leasewatch.storage.tables import BatchLog, Buckets, KeyedTable
+from leasewatch.streaming.base import PORTFOLIO_BUCKETS, StreamingJob
 
 _INDEX_SCHEMA = "portfolio_id bigint, exported_at timestamp, batch_id bigint, rejected boolean"
+_INDEX_KEYS = ("portfolio_id", "batch_id")
 
 
 class CurrentRegister(StreamingJob):
@@ -19,7 +20,8 @@ class CurrentRegister(StreamingJob):
 
     One late row can rename a tenant or reject an export and bring back the one before, so all rows
     are logged, with an index of the batches that hold each export. A batch rebuilds only the
-    portfolios whose current export it affects, and reads only the batches that hold those exports.
+    portfolios whose current export it affects. It reads only their ``buckets`` of the index, and of
+    the log only those buckets of the batches that hold these exports.
     """
 
     source = "export_rows"
@@ -29,10 +31,19 @@ class CurrentRegister(StreamingJob):
     )
     keys = ("portfolio_id",)
 
-    def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        rules: Rules = DEFAULT_RULES,
+        buckets: Buckets = PORTFOLIO_BUCKETS,
+    ) -> None:
         super().__init__(spark, output, rules)
-        self._log = BatchLog(spark, f"{output}/export_rows", SCHEMAS[self.source])
-        self._index = KeyedTable(spark, f"{output}/export_index", _INDEX_SCHEMA, ["batch_id"])
+        self._buckets = buckets
+        self._log = BatchLog(spark, f"{output}/export_rows", SCHEMAS[self.source], buckets)
+        self._index = KeyedTable(
+            spark, f"{output}/export_index", _INDEX_SCHEMA, _INDEX_KEYS, buckets=buckets
+        )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self._log.append(rows, batch_id)
@@ -46,7 +57,8 @@ class CurrentRegister(StreamingJob):
             self._index.upsert(entries, version=batch_id)
 
         affected = checkpoint(self._affected_portfolios(batch_id))
-        logged = self._log.read_named_in(affected.select(F.explode("batch_ids")))
+        batch_ids = affected.select(F.explode("batch_ids"))
+        logged = self._log.read_named_in(batch_ids, self._buckets.touched_by(affected))
         leases = export_leases(lookup(logged, affected, EXPORT, "semi"), self.rules)
         self.table.upsert(leases, cleared=affected, version=batch_id)
 
@@ -55,7 +67,9 @@ class CurrentRegister(StreamingJob):
 
         Each comes with its current ``exported_at`` and ``batch_ids``, null if none is accepted.
         """
-        exports = self._index.read().groupBy(*EXPORT).agg(
+        arrived = self._log.read([batch_id]).select("portfolio_id").distinct()
+        index = self._index.read(self._buckets.touched_by(arrived))
+        exports = index.join(arrived, "portfolio_id", "semi").groupBy(*EXPORT).agg(
             F.bool_or("rejected").alias("rejected"), F.collect_set("batch_id").alias("batch_ids")
         )
         if_accepted = F.when(~F.col("rejected"), F.struct("exported_at", "batch_ids"))

@@ -17,18 +17,19 @@ from leasewatch.sources.workbooks import (
     decoded_sheets,
 )
 from leasewatch.storage.scratch import checkpoint
-from leasewatch.storage.tables import BatchLog
-from leasewatch.streaming.base import StreamingJob
+from leasewatch.storage.tables import BatchLog, Buckets
+from leasewatch.streaming.base import PORTFOLIO_BUCKETS, StreamingJob
 
 _FILE = "struct<path: string, modified_at: timestamp, batch_id: bigint>"
+_LOG_SCHEMA = f"{DECODED_SCHEMA}, batch_id bigint"
 
 
 class WorkbookIntake(StreamingJob):
     """Decodes each workbook once, when it arrives, and logs its rows.
 
     The stored row of a portfolio remembers its two chosen files and the batches they came in. A
-    batch judges anew only the portfolios that it holds a file of, from just those batches. A newer
-    file under the same path displaces the older one.
+    batch judges anew only the portfolios that it holds a file of, and opens only their ``buckets``
+    of the result and of those batches. A newer file under the same path displaces the older one.
     """
 
     source = "inbox_files"
@@ -39,19 +40,27 @@ class WorkbookIntake(StreamingJob):
     keys = ("portfolio_id",)
 
     def __init__(
-        self, spark: SparkSession, output: str, as_of: date, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        output: str,
+        as_of: date,
+        rules: Rules = DEFAULT_RULES,
+        buckets: Buckets = PORTFOLIO_BUCKETS,
     ) -> None:
-        super().__init__(spark, output, rules)
+        super().__init__(spark, output, rules, buckets)
         self._as_of = as_of
-        self._log = BatchLog(spark, f"{output}/sheet_rows", f"{DECODED_SCHEMA}, batch_id bigint")
+        self._buckets = buckets
+        self._log = BatchLog(spark, f"{output}/sheet_rows", _LOG_SCHEMA, buckets)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return decode_candidates(stream)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self._log.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        portfolios = checkpoint(self._updated_choices(decoded_files(self._log.read([batch_id]))))
-        decoded = checkpoint(self._chosen_workbooks(portfolios))
+        files = decoded_files(self._log.read([batch_id]))
+        partitions = self._buckets.touched_by(files)
+        portfolios = checkpoint(self._updated_choices(files, partitions))
+        decoded = checkpoint(self._chosen_workbooks(portfolios, partitions))
 
         counts = reminder_counts(decoded_sheets(decoded, self.rules), self._as_of)
         judged = with_workbook_verdicts(portfolios, decoded, self.rules)
@@ -65,7 +74,7 @@ class WorkbookIntake(StreamingJob):
     def result(self) -> DataFrame:
         return self.table.read().drop(*KINDS)
 
-    def _updated_choices(self, files: DataFrame) -> DataFrame:
+    def _updated_choices(self, files: DataFrame, partitions: set[str]) -> DataFrame:
         """The file count and chosen files, over all batches so far, of these files' portfolios."""
         file = F.struct("path", "modified_at", "batch_id")
         # A file whose name fits both reports has two rows, of which only the first counts.
@@ -76,17 +85,17 @@ class WorkbookIntake(StreamingJob):
             *(F.when(F.col("kind") == kind, file).alias(kind) for kind in KINDS),
         )
         touched = files.select("portfolio_id").distinct()
-        known = self.table.read().join(touched, "portfolio_id", "semi").select(arrived.columns)
+        known = self.table.read(partitions).join(touched, "portfolio_id", "semi")
         return (
-            known.unionByName(arrived)
+            arrived.union(known.select(arrived.columns))
             .groupBy("portfolio_id")
             .agg(F.sum("files_seen").alias("files_seen"), *map(_best_file, KINDS))
         )
 
-    def _chosen_workbooks(self, portfolios: DataFrame) -> DataFrame:
+    def _chosen_workbooks(self, portfolios: DataFrame, partitions: set[str]) -> DataFrame:
         chosen = portfolios.unpivot("portfolio_id", list(KINDS), "kind", "file")
         chosen = chosen.select("portfolio_id", "kind", "file.*")
-        logged = self._log.read_named_in(chosen.select("batch_id"))
+        logged = self._log.read_named_in(chosen.select("batch_id"), partitions)
         return lookup(logged, chosen, chosen.columns, "semi")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from leasewatch.sources.sheets import stored_sheets
 from leasewatch.sources.tables import read_table
+from leasewatch.storage import tables
 from leasewatch.storage.tables import KeyedTable
+from leasewatch.streaming.base import PORTFOLIO_BUCKETS
 from leasewatch.streaming.current_register import CurrentRegister
 from leasewatch.streaming.feed_lateness import FeedLateness
 from leasewatch.streaming.first_notices import FirstNotices
@@ -98,6 +100,31 @@ def test_later_files_complete_displace_and_repair_a_delivery(spark, tmp_path):
     assert_same_rows(deliver(job, [repaired]), [(1, 5, "ok", 1, 1)])
 
 
+@pytest.mark.parametrize("job_type", [CurrentRegister, WorkbookIntake])
+def test_a_batch_of_one_portfolio_opens_only_its_bucket(spark, tmp_path, monkeypatch, job_type):
+    now, opened, read = utc("2024-06-01"), [], tables._read
+    job = job_type(spark, str(tmp_path), *([AS_OF] if job_type is WorkbookIntake else []))
+
+    def row(key, number):
+        if job_type is WorkbookIntake:
+            return f"/{key}/situation {number}.xlsx", key, now, workbook(STATUS_SHEET)
+        return key, now, number, "M1", None, "B", "1/1/2025", now
+
+    def watched_read(*args):
+        rows = read(*args)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    deliver(job, [row(key, 0) for key in range(40)])
+    late = frame(spark, job.source, [row(7, 1)])
+    late.write.mode("append").parquet(f"{tmp_path}/landing")
+    monkeypatch.setattr(tables, "_read", watched_read)
+    job.start(f"{tmp_path}/landing").awaitTermination()
+    (partition,) = PORTFOLIO_BUCKETS.touched_by(late)
+    assert opened and all(f"/{partition}/" in path for path in opened)
+    assert job.result().select("portfolio_id").distinct().count() == 40
+
+
 def test_a_job_that_keeps_watching_takes_each_file_as_it_lands(spark, tmp_path):
     job, landing, now = FirstNotices(spark, str(tmp_path)), tmp_path / "landing", utc("2024-06-01")
     landing.mkdir()
