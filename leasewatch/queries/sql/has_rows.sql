@@ -1 +1,3 @@
-SELECT portfolio_id, portfolio_id IN (SELECT portfolio_id FROM due_today) AS has_due FROM portfolios
+SELECT portfolio_id, verdict,
+       if(verdict = 'ok', portfolio_id IN (SELECT portfolio_id FROM due_today), NULL) AS has_due
+FROM sheet_validation

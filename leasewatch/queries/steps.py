@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leasewatch.functions import text
 from leasewatch.functions.notice import in_notice, notice_date
 from leasewatch.operators import blocks
-from leasewatch.plans import addresses, backlog, messages, register
+from leasewatch.plans import addresses, backlog, messages, register, validation
 from leasewatch.queries.periods import RUN_DATE
 from leasewatch.rules import DEFAULT_RULES
 from leasewatch.sources import discovery, workbooks
@@ -120,10 +120,16 @@ def project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def has_rows(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Tell for every portfolio whether anything is due on the day."""
-    counts = backlog.reminder_counts(stored_sheets(spark, data_dir), as_of)
-    portfolios = read_table(spark, data_dir, "portfolios").join(counts, "portfolio_id", "left")
-    return portfolios.select("portfolio_id", (F.zeroifnull("due_count") > 0).alias("has_due"))
+    """Tell for every portfolio whether anything is due on the day.
+
+    One row per portfolio that has sheets or mail settings, with its verdict. ``has_due`` is null
+    unless that is ok, so a stopped portfolio is not taken for a quiet one.
+    """
+    sheets = stored_sheets(spark, data_dir)
+    verdicts = validation.sheet_validation(sheets, read_table(spark, data_dir, "portfolios"))
+    counted = verdicts.join(backlog.reminder_counts(sheets, as_of), "portfolio_id", "left")
+    has_due = F.when(F.col("verdict") == validation.OK, F.zeroifnull("due_count") > 0)
+    return counted.select("portfolio_id", "verdict", has_due.alias("has_due"))
 
 
 def compose_digest(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
