@@ -1,18 +1,11 @@
-"""Learning where each portfolio's reports keep their columns, from the cells alone.
+"""Learning where each portfolio's reports keep their columns, and reading them that way.
 
-No position and no header word is given. Every cell is classed by its shape, the classes are
-counted per portfolio and position, and each role goes to the position with the best evidence:
+A sheet's own cells decide each role. Only where they are silent or ambiguous, as in a very short
+sheet, do the other sheets with the same header line vote, and only if the sheet agrees with their
+vote on every role that it does settle: captions may have stayed where columns were moved.
 
-* the end date is the column of dates that lie latest, which tells it from the start date;
-* the type is the column of known codes, where letters outweigh digits, as lots are digits too;
-* the tenant is the column with the most different names;
-* the address is the column with the most lines that start with a number;
-* the two key columns are the pair that shares the most values between the two reports.
-
-The header line is the fullest row above a sheet's first record. Sheets with the same header line
-then vote on each role, which settles those that are too short to speak for themselves. When the
-sheets are read, the header's captions are blanked wherever a page break repeats them, and a
-record starts at each row with a key.
+The header line is the fullest row above a sheet's first record. When the sheets are read, its
+captions are blanked wherever a page break repeats them, and a record starts at each row with a key.
 """
 
 from dataclasses import replace
@@ -20,13 +13,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasewatch.functions.dates import parse_date_strict
+from leasewatch.functions.dates import parse_date_lenient
 from leasewatch.functions.notice import type_label
 from leasewatch.functions.text import cell
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.addresses import MANDATE, address_book
-from leasewatch.plans.profiling import filled_cells
-from leasewatch.plans.register import lease_register
+from leasewatch.plans.layout_evidence import role_candidates
+from leasewatch.plans.tenants import leases_with_own_tenants
+from leasewatch.plans.validation import BAD_END_DATE
 from leasewatch.rules import AddressLayout, StatusLayout
 from leasewatch.sources.sheets import Sheets
 from leasewatch.storage.scratch import checkpoint
@@ -37,34 +31,32 @@ _ROLES = {
     "address": ("address_key_cell", "address_cell"),
 }
 
-# Shapes of cell text. A name has two capitalised words, which a title seldom has.
-_IDENTIFIER = r"\A[\p{L}_.-]*+[0-9][\p{L}0-9_.-]*+\z"
-_NAME = r"\A\p{Lu}[^0-9]*?[ \xA0]\p{Lu}"
-_ADDRESS_LINE = r"\A[0-9]++,? +\p{L}"
-
-# A lease line has a key, a date and more; an indexation line has only a label and a date.
-_MIN_CELLS_OF_A_LEASE = 3
+# A label and a date, such as the day on which a mandate was taken, is no address line.
+_DATED_NOTE = r"\A[^0-9]+ (?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 
 def infer_layouts(sheets: Sheets) -> DataFrame:
     """Each portfolio's cell position for every role, and the header line of each report.
 
-    A role without any evidence is null.
+    A role without any evidence is null. ``problem`` tells why no lease can be read, if so.
     """
-    cells = _classified_cells(sheets)
-    keys = {f"{kind}_key_cell": F.coalesce(f"shared.{kind}", f"{kind}_id_cell") for kind in _ROLES}
-    roles = _roles_by_shape(cells).join(_keys_by_overlap(cells), "portfolio_id", "left")
-    roles = checkpoint(roles.withColumns(keys))
-    own = checkpoint(roles.join(_header_lines(sheets, roles), "portfolio_id", "left"))
+    candidates = checkpoint(role_candidates(sheets))
+    own = checkpoint(_header_lines(sheets, candidates).join(candidates, "portfolio_id", "left"))
 
     layouts, columns = own, []
-    for kind, kind_roles in _ROLES.items():
+    for kind, roles in _ROLES.items():
         header = f"{kind}_header"
-        votes = [F.mode(role, deterministic=True).alias(f"voted_{role}") for role in kind_roles]
+        votes = [F.mode(_settled(role), True).alias(f"voted_{role}") for role in roles]
         majority = own.dropna(subset=header).groupBy(header).agg(*votes)
         layouts = lookup(layouts, majority, [header], "left")
-        columns += [*(F.coalesce(f"voted_{role}", role).alias(role) for role in kind_roles), header]
-    return layouts.select("portfolio_id", *columns)
+        conflicts = F.array(*(_settled(role) != F.col(f"voted_{role}") for role in roles))
+        agrees = ~F.array_contains(conflicts, True).eqNullSafe(True)
+        columns += [*(_position(role, agrees) for role in roles), header]
+    problem = F.when(F.col("end_date_cell").isNull(), "no_dated_lines")
+    problem = problem.when(F.col("status_key_cell").isNull(), "no_key_column")
+    problem = F.when(F.col("has_status"), problem).otherwise("no_status")
+    layouts = layouts.select("portfolio_id", *columns, "has_status")
+    return layouts.withColumn("problem", problem).drop("has_status")
 
 
 def realign(sheets: Sheets, layouts: DataFrame) -> Sheets:
@@ -81,123 +73,70 @@ def realign(sheets: Sheets, layouts: DataFrame) -> Sheets:
 
 
 def leases_in_any_layout(sheets: Sheets) -> DataFrame:
-    """The leases read by each portfolio's learnt layout, with their address if they have one."""
-    layouts = infer_layouts(sheets)
+    """The leases read by each portfolio's learnt layout, with their address if they have one.
+
+    A tenant comes only from a lease's own record. Nothing is left out silently: a lease whose end
+    date does not parse has a ``problem``, and so has the one row of a portfolio without leases.
+    """
+    layouts = checkpoint(infer_layouts(sheets))
     aligned = realign(sheets, layouts)
-    register = lease_register(aligned.status_rows, aligned.rules)
+    register = leases_with_own_tenants(aligned.status_rows, aligned.rules)
     leases = lookup(register, address_book(aligned.address_rows, aligned.rules), MANDATE, "left")
-    positions = layouts.select("portfolio_id", *_ROLES["status"], *_ROLES["address"])
-    labelled = leases.withColumn("type_label", type_label(sheets.rules))
-    return lookup(labelled, positions, ["portfolio_id"])
-
-
-def _classified_cells(sheets: Sheets) -> DataFrame:
-    text, is_status = F.col("cell_text"), F.col("kind") == "status"
-    on_lease_line = is_status & (F.col("filled") >= _MIN_CELLS_OF_A_LEASE)
-    codes = sheets.rules.type_codes
-    rows = sheets.all_rows().withColumn("filled", F.size(F.array_compact("cells")))
-    return filled_cells(rows).withColumns(
-        {
-            "day": F.when(on_lease_line, F.unix_date(parse_date_strict(text))),
-            "is_code": on_lease_line & text.isin(codes),
-            "is_letter_code": on_lease_line & text.isin([code for code in codes if code.isalpha()]),
-            "is_name": is_status & text.rlike(_NAME),
-            "is_address": ~is_status & text.rlike(_ADDRESS_LINE),
-            "is_id": (on_lease_line | ~is_status) & text.rlike(_IDENTIFIER),
-        }
-    )
+    leases = checkpoint(leases.withColumn("type_label", type_label(sheets.rules)))
+    read = leases.select("portfolio_id").distinct()
+    unread = layouts.select("portfolio_id").join(read, "portfolio_id", "anti")
+    rows = leases.unionByName(unread, allowMissingColumns=True)
 
+    positions = layouts.select("portfolio_id", *_ROLES["status"], *_ROLES["address"], "problem")
+    problem = F.when(F.col("row_no").isNull(), F.coalesce("problem", F.lit("no_leases")))
+    problem = problem.when(F.col("end_date").isNull(), BAD_END_DATE)
+    return lookup(rows, positions, ["portfolio_id"]).withColumn("problem", problem)
 
-def _roles_by_shape(cells: DataFrame) -> DataFrame:
-    """Each portfolio's best position per role, and the row of each report's first record."""
-    starts_record = F.col("day").isNotNull() | F.col("is_address")
-    columns = cells.groupBy("portfolio_id", "kind", "cell_no").agg(
-        F.count("day").alias("dates"),
-        F.avg("day").alias("mean_day"),
-        F.count_if("is_letter_code").alias("letter_codes"),
-        F.count_if("is_code").alias("codes"),
-        F.count_if("is_name").alias("names"),
-        _variety("is_name").alias("name_variety"),
-        F.count_if("is_address").alias("addresses"),
-        F.count_if("is_id").alias("ids"),
-        F.min(F.when(starts_record, F.col("row_no"))).alias("first_record"),
-    )
-    per_kind = []
-    for kind in _ROLES:
-        of_kind = F.col("kind") == kind
-        per_kind += [
-            _best_cell(F.when(of_kind, F.col("ids"))).alias(f"{kind}_id_cell"),
-            F.min(F.when(of_kind, F.col("first_record"))).alias(f"first_{kind}_record"),
-        ]
-    date_column = F.when(F.col("dates") > 0, F.struct("mean_day", "cell_no", "dates"))
-    well_filled = F.filter("date_columns", lambda dated: 2 * dated["dates"] >= F.col("most_dates"))
-    return (
-        columns.groupBy("portfolio_id")
-        .agg(
-            _best_cell("letter_codes", "codes").alias("type_cell"),
-            _best_cell("name_variety", "names").alias("tenant_cell"),
-            _best_cell("addresses").alias("address_cell"),
-            F.collect_list(date_column).alias("date_columns"),
-            F.max("dates").alias("most_dates"),
-            *per_kind,
-        )
-        .withColumn("end_date_cell", F.array_max(well_filled)["cell_no"])
-        .drop("date_columns", "most_dates")
-    )
-
-
-def _variety(condition: str) -> Column:
-    """Roughly the number of different texts, up to 64: each sets one bit of a word."""
-    return F.expr(f"bit_count(bit_or(if({condition}, shiftleft(1L, hash(cell_text)), 0)))")
 
+def _settled(role: str) -> Column:
+    """The role's position if the sheet's own cells single one out."""
+    return F.when(F.array_size(role) == 1, F.get(role, 0))
 
-def _best_cell(*evidence: Column | str) -> Column:
-    """The position with the highest counts, compared in the given order; ties go to the left."""
-    has_any = F.greatest(F.lit(0), *evidence) > 0
-    return F.max_by("cell_no", F.when(has_any, F.struct(*evidence, -F.col("cell_no"))))
 
-
-def _keys_by_overlap(cells: DataFrame) -> DataFrame:
-    """The pair of a ``status`` and an ``address`` position with the most values in common."""
-    kind, position = F.col("kind"), F.col("cell_no")
-    most_shared = F.struct("count", -F.col("status"), -F.col("address"))
-    return (
-        cells.where("is_id")
-        .groupBy("portfolio_id", "cell_text")
-        .agg(*(F.collect_set(F.when(kind == name, position)).alias(name) for name in _ROLES))
-        .withColumn("status", F.explode("status"))
-        .withColumn("address", F.explode("address"))
-        .groupBy("portfolio_id", "status", "address")
-        .count()
-        .groupBy("portfolio_id")
-        .agg(F.max_by(F.struct("status", "address"), most_shared).alias("shared"))
-    )
+def _position(role: str, agrees: Column) -> Column:
+    voted = F.col(f"voted_{role}")
+    is_open = F.get(role, 0).isNull() | F.array_contains(role, voted)
+    return F.coalesce(F.when(agrees & is_open, voted), F.get(role, 0)).alias(role)
 
 
-def _header_lines(sheets: Sheets, roles: DataFrame) -> DataFrame:
-    """Each report's captions by position. Cells with digits, such as page numbers, are left out."""
+def _header_lines(sheets: Sheets, candidates: DataFrame) -> DataFrame:
+    """Each portfolio's captions by position, without the cells with digits, like page numbers."""
     captions = F.transform("cells", lambda text: F.when(~text.rlike("[0-9]"), text))
-    rows = sheets.all_rows().withColumn("cells", captions)
+    # A record may open with a building line above its first number. Its key gives it away.
+    has_key = F.exists(F.array_compact("cells"), lambda text: text.rlike(r"\A[^ 0-9]*+[0-9]\S*\z"))
+    rows = sheets.all_rows().where(~has_key).withColumn("cells", captions)
     rows = rows.withColumn("captions", F.size(F.array_compact("cells"))).where("captions > 1")
-    starts = roles.select("portfolio_id", *(f"first_{kind}_record" for kind in _ROLES))
+    starts = candidates.select("portfolio_id", *(f"first_{kind}_record" for kind in _ROLES))
 
     def header(kind: str) -> Column:
         is_above = (F.col("kind") == kind) & (F.col("row_no") < F.col(f"first_{kind}_record"))
         fullest = F.when(is_above, F.struct("captions", "row_no"))
         return F.max_by("cells", fullest).alias(f"{kind}_header")
 
-    return lookup(rows, starts, ["portfolio_id"]).groupBy("portfolio_id").agg(*map(header, _ROLES))
+    by_portfolio = lookup(rows, starts, ["portfolio_id"]).groupBy("portfolio_id")
+    has_status = F.bool_or(F.col("kind") == "status").alias("has_status")
+    portfolios = sheets.all_rows().groupBy("portfolio_id").agg(has_status)
+    return portfolios.join(by_portfolio.agg(*map(header, _ROLES)), "portfolio_id", "left")
 
 
 def _realigned_rows(rows: DataFrame, layouts: DataFrame, kind: str) -> DataFrame:
-    def without_caption(role: str) -> Column:
+    def value(role: str) -> Column:
         text, caption = cell(F.col(role)), F.get(f"{kind}_header", F.col(role))
         # A repeated caption may be followed by a date, a number or a remark in brackets.
         rest = F.substr(text, F.length(caption) + 1)
-        is_caption = text.startswith(caption) & rest.rlike(r"\A( [0-9/]+| \(.*\))?\z")
-        return F.when(~is_caption.eqNullSafe(True), text)
+        is_noise = text.startswith(caption) & rest.rlike(r"\A( [0-9/]+| \(.*\))?\z")
+        if role == "address_cell":
+            is_noise |= text.rlike(_DATED_NOTE)
+        if role == "end_date_cell":
+            text = F.coalesce(F.date_format(parse_date_lenient(text), "dd/MM/yyyy"), text)
+        return F.when(~is_noise.eqNullSafe(True), text)
 
     layout = layouts.select("portfolio_id", *_ROLES[kind], f"{kind}_header")
     return lookup(rows, layout, ["portfolio_id"]).select(
-        "portfolio_id", "row_no", F.array(*map(without_caption, _ROLES[kind])).alias("cells")
+        "portfolio_id", "row_no", F.array(*map(value, _ROLES[kind])).alias("cells")
     )

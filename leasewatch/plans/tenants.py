@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leasewatch.functions.notice import in_notice, notice_date
 from leasewatch.functions.text import name_key
 from leasewatch.operators.blocks import next_values
-from leasewatch.plans.register import is_invalid_lease, status_lines
+from leasewatch.plans.register import LEASE_COLUMNS, is_invalid_lease, status_lines
 from leasewatch.rules import DEFAULT_RULES, Rules
 
 
@@ -22,6 +22,13 @@ def tenant_origins(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return leases.select("portfolio_id", "row_no", "mandate_id", "tenant", "source_row", "origin")
 
 
+def leases_with_own_tenants(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every lease line, valid or not. Its tenant is null unless its own record names one."""
+    leases = _leases_with_origins(status_lines(status_rows, rules))
+    tenant = F.when(F.col("origin") != "borrowed", F.col("tenant"))
+    return leases.withColumn("tenant", tenant).select("portfolio_id", *LEASE_COLUMNS)
+
+
 def leases_with_name_keys(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The register's leases with a ``name_key``, null where the name is blank or not their own."""
     key = F.when(F.col("origin").isin("own", "below"), name_key(F.col("tenant")))

@@ -30,3 +30,9 @@ def stored_sheets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     """The sheets kept in the tables of ``data_dir``."""
     status_rows = read_table(spark, data_dir, "status_rows")
     return Sheets(status_rows, read_table(spark, data_dir, "address_rows"), rules)
+
+
+def foreign_sheets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> Sheets:
+    """The sheets that other programs printed, each in a layout of its own."""
+    status_rows = read_table(spark, data_dir, "foreign_status_rows")
+    return Sheets(status_rows, read_table(spark, data_dir, "foreign_address_rows"), rules)

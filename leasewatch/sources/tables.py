@@ -10,6 +10,8 @@ SCHEMAS = {
     "inbox_files": "path string, portfolio_id bigint, modified_at timestamp, content binary",
     "status_rows": _SHEET_ROWS,
     "address_rows": _SHEET_ROWS,
+    "foreign_status_rows": _SHEET_ROWS,
+    "foreign_address_rows": _SHEET_ROWS,
     "export_rows": (
         "portfolio_id bigint, exported_at timestamp, row_no bigint, "
         "c0 string, c3 string, c17 string, c19 string, landed_at timestamp"

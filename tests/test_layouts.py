@@ -1,11 +1,12 @@
 """Learning layouts, checked by hiding known ones."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from leasewatch.plans.layouts import leases_in_any_layout
+from leasewatch.plans.layouts import infer_layouts, leases_in_any_layout
 from leasewatch.queries import inference
 from leasewatch.rules import CORRECTED_RULES
 from leasewatch.sources.sheets import Sheets, stored_sheets
@@ -75,10 +76,86 @@ def test_unfamiliar_captions_are_learnt_and_removed(spark):
         frame(spark, "address_rows", sheet_rows({1: addresses, 3: [["nothing"]]})),
         CORRECTED_RULES,
     )
+    leases = leases_in_any_layout(sheets)
     assert_same_rows(
-        leases_in_any_layout(sheets).select("mandate_id", "tenant", F.year("end_date"), "address"),
+        leases.select("mandate_id", "tenant", F.year("end_date"), "address", "problem"),
         [
-            ("K-1", "Anna Roux", 2025, "1 High Street 66000 Perpignan"),
-            ("K-2", "Renter & Sons", 2031, "2 Low Road"),
+            ("K-1", "Anna Roux", 2025, "1 High Street 66000 Perpignan", None),
+            ("K-2", "Renter & Sons", 2031, "2 Low Road", None),
+            (None, None, None, None, "no_dated_lines"),
+            (None, None, None, None, "no_status"),
         ],
     )
+
+
+def status_only(spark, sheets):
+    rows = frame(spark, "status_rows", sheet_rows(sheets))
+    return Sheets(rows, frame(spark, "address_rows", []), CORRECTED_RULES)
+
+
+def person(number):
+    """A made-up name that differs for every number."""
+    return "DUPONT A" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_tenants_are_told_from_owners_however_long_the_sheet(spark):
+    def sheet(length):
+        return [[f"K{n}", person(n // 5), person(n), "B", "01/01/2030"] for n in range(length)]
+
+    layouts = infer_layouts(status_only(spark, {50: sheet(50), 5000: sheet(5000)}))
+    assert_same_rows(layouts.select("portfolio_id", "tenant_cell"), [(50, 2), (5000, 2)])
+
+
+def test_the_vote_settles_only_what_a_sheet_leaves_open(spark):
+    header, dates = ["Ref", "Renter", "Kind", "Since", "Until"], ["01/01/2020", "01/01/2030"]
+    usual = [header, *([f"K{n}", person(n), "B", *dates] for n in range(2))]
+    shifted = [header, *([f"K{n}", person(n), None, "B", *dates] for n in range(500))]
+    untyped = [header, ["K1", person(1), None, *dates]]
+    shifted_untyped = [header, ["K1", person(1), "remark", None, *dates]]
+    sheets = dict(enumerate([usual, usual, usual, shifted, untyped, shifted_untyped]))
+    layouts = infer_layouts(status_only(spark, sheets)).where("portfolio_id > 1")
+    assert_same_rows(
+        layouts.select("portfolio_id", "type_cell", "end_date_cell"),
+        [(2, 2, 4), (3, 3, 5), (4, 2, 4), (5, None, 5)],
+    )
+
+
+def test_iso_dates_are_read_tenants_stay_in_their_record_and_problems_are_named(spark):
+    status = {
+        1: [
+            ["2030-01-31", "K1", "B"],
+            ["2031-02-28", "K2", "B"],
+            [None, None, None, person(2)],
+            ["soon", "K3", "B", person(3)],
+        ],
+        2: [["Nothing to report"]],
+        3: [["2030-01-31", person(1), "flat"]],
+        4: [[], [None]],
+    }
+    sheets = Sheets(
+        frame(spark, "status_rows", sheet_rows(status)),
+        frame(spark, "address_rows", sheet_rows({5: [["K1", "1 High Street"]]})),
+        CORRECTED_RULES,
+    )
+    assert_same_rows(
+        leases_in_any_layout(sheets).select("portfolio_id", "tenant", "end_date", "problem"),
+        [
+            (1, None, date(2030, 1, 31), None),
+            (1, person(2), date(2031, 2, 28), None),
+            (1, person(3), None, "bad_end_date"),
+            (2, None, None, "no_dated_lines"),
+            (3, None, None, "no_key_column"),
+            (4, None, None, "no_dated_lines"),
+            (5, None, None, "no_status"),
+        ],
+    )
+
+
+def test_sheets_of_other_programs_give_complete_leases(spark, data_dir):
+    layouts = inference.foreign_layouts(spark, data_dir)
+    leases = inference.foreign_leases(spark, data_dir).toPandas()
+    assert leases.portfolio_id.nunique() == layouts.count()
+    read = leases[leases.problem.isna()]
+    assert len(read) > 0.98 * len(leases)
+    assert read.type_code.isin(CORRECTED_RULES.type_codes).mean() > 0.9
+    assert read.address.notna().mean() > 0.9 and read.tenant.notna().mean() > 0.8
