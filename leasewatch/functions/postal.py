@@ -28,15 +28,46 @@ STREET_TYPES = {
     "SENTIER": (),
     "RUELLE": (),
     "MONTEE": (),
+    "ROND POINT": ("RPT",),
+    "CHAUSSEE": (),
+    "TRAVERSE": (),
+    "LOTISSEMENT": (),
+    "HAMEAU": ("HAM",),
+    "PARVIS": (),
+    "VENELLE": (),
+    "SENTE": (),
+    "VILLA": (),
+    "PLAGE": (),
+    "COUR": (),
+    "CITE": (),
+    "COTE": (),
+    "CLOS": (),
+    "VOIE": (),
+    "MAIL": (),
 }
 
-# Words whose number is not a house number: annexes and lots, and parts of a building.
+# Only this many kinds, the most common, are recognised when mistyped or glued to their name.
+_COMMON_TYPES = 14
+
+# Words whose number is not a house number: annexes and lots, parts of a building, post boxes, and
+# the articles of names such as "Les 3 Chênes" or "rue du 8 Mai".
 _UNIT_WORDS = "LOT|CAVE|CELLIER|GARAGE|REMISE|PARKING|BOX|APPARTEMENT|APT"
 _BUILDING_WORDS = "BATIMENT|BAT|HALL|ENTREE|ESCALIER|ETAGE|TOUR"
+_POST_BOX_WORDS = "BP|CS|TSA"
+_ARTICLES = "LE|LA|LES|L|DE|DU|DES"
 
 _POSTCODE = "(?<![0-9])([0-9]{5})(?![0-9])"
 _UNIT = rf"\b(?:{_UNIT_WORDS}) [0-9]+"
-_HOUSE_NUMBER = rf"(?<!\b(?:{_UNIT_WORDS}|{_BUILDING_WORDS}) )\b([0-9]{{1,4}})"
+_POST_BOX = rf"\b(?:{_POST_BOX_WORDS}) [0-9]+"
+_FLOOR = "[0-9]+ ?(?:ER|EME|E) ETAGE"
+
+# What ends a street or a town. A tower must be numbered, as many are part of a name.
+_BUILDING = (
+    rf"(?<!\b(?:{_ARTICLES}) )"
+    rf"(?:{_FLOOR}|(?!TOUR \p{{L}}+ \p{{L}}|TOUR \p{{L}}{{2}})(?:{_BUILDING_WORDS}|RESIDENCE))\b"
+)
+_AFTERTHOUGHT = rf"{_UNIT}|{_POST_BOX}|CEDEX\b"
+_LATE_BUILDING = rf"(?: ({_BUILDING}.*?))?"
 
 # Latin letters with an accent, and the same letters without.
 _ACCENTED = "".join(filter(unicodedata.decomposition, map(chr, range(0xC0, 0x180))))
@@ -51,28 +82,42 @@ def last_postcode(address: Column) -> Column:
 def postal_spelling(address: Column) -> Column:
     """Capitals without accents or punctuation, single spaces, and no line twice in a row."""
     plain = F.regexp_replace(F.translate(F.upper(address), _ACCENTED, _UNACCENTED), r"\p{M}", "")
-    gaps = r"[^\p{L}0-9]+|(?<=[0-9])(?=\p{L})|(?<=\p{L}{2})(?=[0-9])"
+    # A hyphen stays in a range of house numbers, and an ordinal keeps its ending.
+    punctuation = r"(?!(?<=[0-9])-[0-9]{1,4}\b)[^\p{L}0-9]+"
+    gaps = rf"{punctuation}|(?<=[0-9])(?=\p{{L}})(?!(?:ERE?|EME)\b)|(?<=\p{{L}}{{2}})(?=[0-9])"
     spaced = F.trim(F.regexp_replace(plain, gaps, " "))
     return F.regexp_replace(spaced, r"\b([0-9]+ [^0-9]+?) (?=\1\b)", "")
 
 
 def split_at_town(spelled: Column) -> dict[str, Column]:
-    """The ``delivery_point`` that precedes the town line, the ``postcode`` and the ``town``."""
-    town = rf"(?: (?!{_UNIT}|CEDEX\b)([^0-9]+?)(?= CEDEX\b| {_UNIT}| [0-9]|\z))?"
-    pattern = rf"\A(.*?) ?(?:(?<!\b(?:{_UNIT_WORDS}|BP|CS) ){_POSTCODE}{town}|\z)"
-    return _groups(spelled, pattern, ["delivery_point", "postcode", "town"])
+    """The ``delivery_point``, the ``postcode``, the ``town`` and a building ``after_town``."""
+    name = rf"(?!{_AFTERTHOUGHT})([^0-9]+?)"
+    end = rf"(?= (?:{_AFTERTHOUGHT}|{_free_number(_BUILDING_WORDS)})|\z)"
+    town = rf"(?: {name}{_LATE_BUILDING}{end})?"
+    postcode = rf"(?<!\b(?:{_UNIT_WORDS}|{_POST_BOX_WORDS}) ){_POSTCODE}"
+    pattern = rf"\A(.*?) ?(?:{postcode}{town}|\z)"
+    return _groups(spelled, pattern, ["delivery_point", "postcode", "town", "after_town"])
 
 
 def split_at_street(delivery_point: Column) -> dict[str, Column]:
-    """The ``building``, ``house_number``, ``number_suffix`` and ``street`` of a delivery point.
+    """The ``building``, ``house_number``, ``number_suffix``, ``street`` and ``after_street``.
 
-    The street starts after the first house number, or without one at the first kind of street.
+    The house number is the first that precedes a kind of street, or else the first that belongs to
+    no other word. Without one, the street starts at the first kind of street.
     """
-    kind_of_street = f"(?:{'|'.join(STREET_TYPES)}) "
-    numbered = rf"{_HOUSE_NUMBER}(?: (BIS|TER|QUATER|[A-D]|[A-Z](?= {kind_of_street})))? "
-    unnumbered = rf"\b(?={kind_of_street})"
-    pattern = rf"\A(.*?) ?(?:(?:{numbered}|{unnumbered})(\p{{L}}.*?)(?= {_UNIT}|\z)|\z)"
-    return _groups(delivery_point, pattern, ["building", "house_number", "number_suffix", "street"])
+    kinds = "|".join(STREET_TYPES)
+    short = "|".join(word for words in STREET_TYPES.values() for word in words)
+    number, suffix = "[0-9]{1,4}(?:-[0-9]{1,4})?", f"BIS|TER|QUATER|[A-D]|[A-Z](?= (?:{kinds}) )"
+    typed = rf"{_free_number(_UNIT_WORDS)}(?={number}(?: (?:{suffix}))? (?:{kinds}|(?:{short}) ))"
+    taken_by = f"{_UNIT_WORDS}|{_BUILDING_WORDS}|{_POST_BOX_WORDS}|{_ARTICLES}"
+    free = rf"{_free_number(taken_by)}(?={number} \p{{L}})"
+    numbered = rf"(?:{typed}|{free}(?!.*{typed}))({number})(?: ({suffix}))? "
+    unnumbered = rf"\b(?=(?:{kinds}) )(?!.*(?:{typed}|{free}))"
+    street = rf"((?:(?:{kinds}) )?\p{{L}}.*?){_LATE_BUILDING}(?= (?:{_AFTERTHOUGHT})|\z)"
+    building = rf"(?:{_POST_BOX} ?)?(.*?) ?(?:{_POST_BOX} ?)?"
+    pattern = rf"\A{building}(?:(?:{numbered}|{unnumbered}){street}|\z)"
+    names = ["building", "house_number", "number_suffix", "street", "after_street"]
+    return _groups(delivery_point, pattern, names)
 
 
 def split_street(street: Column) -> Column:
@@ -82,8 +127,8 @@ def split_street(street: Column) -> Column:
     street starts with none.
     """
     spellings = {word: kind for kind, short in STREET_TYPES.items() for word in (kind, *short)}
-    kinds = F.lit(list(STREET_TYPES))
-    word = F.substring_index(street, " ", 1)
+    kinds = F.lit(list(STREET_TYPES)[:_COMMON_TYPES])
+    word = F.regexp_extract(street, rf"\A(?:(?:{'|'.join(STREET_TYPES)})\b|\S+)", 0)
     mistyped = F.get(F.filter(kinds, lambda kind: F.levenshtein(kind, word, 1) >= 0), 0)
     first_word = F.when(word != street, F.coalesce(translated(word, spellings), mistyped))
     glued = F.when(word == street, F.get(F.filter(kinds, lambda kind: word.startswith(kind)), 0))
@@ -102,11 +147,21 @@ def units(spelled: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(spelled, F.lit(_UNIT), 0))
 
 
+def post_box(spelled: Column) -> Column:
+    """The post box or special delivery service, such as ``BP 45``, if any."""
+    return F.regexp_substr(spelled, F.lit(_POST_BOX))
+
+
 def cedex(spelled: Column) -> Column:
     """The business-mail mention with its office number, if any."""
     return F.regexp_substr(spelled, F.lit(r"\bCEDEX\b(?: [0-9]{1,2}\b)?"))
 
 
+def _free_number(words: str) -> str:
+    """A pattern for the start of a number that follows none of these words."""
+    return rf"\b(?=[0-9])(?<!-)(?<!\b(?:{words}) )"
+
+
 def _groups(text: Column, pattern: str, names: Sequence[str]) -> dict[str, Column]:
     """The pattern's groups by name, null where empty, from a single match."""
     # Postal spelling has no punctuation, so a semicolon can separate the groups.

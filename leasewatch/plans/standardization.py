@@ -19,14 +19,16 @@ def standardize_addresses(book: DataFrame, max_town_typos: int = 1) -> DataFrame
     is taken for a misspelling of it, and marked ``town_corrected``.
     """
     spelled = F.col("spelled")
+    building = F.nullif(_line("building", "after_street", "after_town"), F.lit(""))
     parsed = checkpoint(
         book.withColumn("spelled", postal.postal_spelling(F.col("address")))
         .withColumns(postal.split_at_town(spelled))
         .withColumns(postal.split_at_street(F.col("delivery_point")))
         .withColumns({"cedex": postal.cedex(spelled), "units": postal.units(spelled)})
+        .withColumns({"post_box": postal.post_box(spelled), "building": building})
         .withColumn("street", postal.split_street(F.col("street")))
         .select("*", "street.*")
-        .drop("spelled", "delivery_point", "street")
+        .drop("spelled", "delivery_point", "street", "after_street", "after_town")
     )
     misspelt = (F.levenshtein("town", "usual_town", max_town_typos) > 0).eqNullSafe(True)
     corrected = lookup(parsed, _usual_towns(parsed), ["postcode"], "left").withColumns(
@@ -35,13 +37,14 @@ def standardize_addresses(book: DataFrame, max_town_typos: int = 1) -> DataFrame
             "town_corrected": misspelt,
         }
     )
-    lines = F.array(_line("building"), _line(*_STREET_LINE), _line(*_TOWN_LINE))
+    lines = F.array(_line("building"), _line(*_STREET_LINE), _line("post_box"), _line(*_TOWN_LINE))
     deliverable = F.col("street_name").isNotNull() & F.col("town").isNotNull()
     return corrected.select(
         *MANDATE,
         "address",
         "building",
         *_STREET_LINE,
+        "post_box",
         *_TOWN_LINE,
         "units",
         F.array_remove(lines, "").alias("postal_lines"),

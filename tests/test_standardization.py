@@ -16,6 +16,21 @@ CASES = {
     "Cour d'honneur 4 quaiVert Cave 2": "COUR D HONNEUR|4||QUAI|VERT||",
     "Résidence Azur place Neuve 06000": "RESIDENCE AZUR|||PLACE|NEUVE|06000|",
     "7 Les Granges 39000 Lons": "|7|||LES GRANGES|39000|LONS",
+    "12 rue des Lilas Bâtiment B 75011 Paris": "BATIMENT B|12||RUE|DES LILAS|75011|PARIS",
+    "12 rue des Lilas BP 45 75011 Paris": "|12||RUE|DES LILAS|75011|PARIS",
+    "BP 45 12 rue des Lilas 75011 Paris": "|12||RUE|DES LILAS|75011|PARIS",
+    "12 rue des Lilas 75011 Paris Bâtiment B": "BATIMENT B|12||RUE|DES LILAS|75011|PARIS",
+    "12 rue des Lilas 75011 Paris Hall 2 Cave 3": "HALL 2|12||RUE|DES LILAS|75011|PARIS",
+    "12-14 rue des Lilas 75011 Paris": "|12-14||RUE|DES LILAS|75011|PARIS",
+    "2ème étage 12 rue des Lilas 75011 Paris": "2EME ETAGE|12||RUE|DES LILAS|75011|PARIS",
+    "12 rue du 1er Mai 2ème étage 75011 Paris": "2EME ETAGE|12||RUE|DU 1ER MAI|75011|PARIS",
+    "Résidence Les 3 Chênes 12 rue Haute": "RESIDENCE LES 3 CHENES|12||RUE|HAUTE||",
+    "Résidence 4 Vents 12 bis av Foch": "RESIDENCE 4 VENTS|12|BIS|AVENUE|FOCH||",
+    "place du 8 Mai 13008 Marseille": "|||PLACE|DU 8 MAI|13008|MARSEILLE",
+    "4 plage du Prado 13008 Marseille": "|4||PLAGE|DU PRADO|13008|MARSEILLE",
+    "4 cour Saint-Émilion 75012 Paris": "|4||COUR|SAINT EMILION|75012|PARIS",
+    "1 rond-point Foch Tour B": "TOUR B|1||ROND POINT|FOCH||",
+    "9 rue de la Tour 84240 La Tour-d'Aigues": "|9||RUE|DE LA TOUR|84240|LA TOUR D AIGUES",
     "茶屋": "茶屋||||||",
     " ": "||||||",
 }
@@ -35,8 +50,8 @@ def test_parts(spark):
 
 def test_postal_lines_leave_out_even_thousands_of_lots(spark):
     lots = " ".join(f"Lot {number} cour" for number in range(3000))
-    row = standardized(spark, [f"Tour B 3 ter av Foch 69001 Lyon cedex 3 {lots}"]).first()
-    assert row.postal_lines == ["TOUR B", "3 TER AVENUE FOCH", "69001 LYON CEDEX 3"]
+    row = standardized(spark, [f"Tour B 3 ter av Foch BP 45 69001 Lyon cedex 3 {lots}"]).first()
+    assert row.postal_lines == ["TOUR B", "3 TER AVENUE FOCH", "BP 45", "69001 LYON CEDEX 3"]
     assert row.units == [f"LOT {number}" for number in range(3000)]
 
 
