@@ -5,6 +5,7 @@ lease with an invalid end date stops its whole portfolio: a reminder that silent
 would be worse than none.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -70,11 +71,16 @@ def accepted_leases(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return drop_groups(leases, is_invalid_lease(), ["portfolio_id"])
 
 
-def lease_register(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per lease, repeats included, with the nearest tenant at or below its line."""
+def lease_register(
+    status_rows: DataFrame, rules: Rules = DEFAULT_RULES, carrying: Sequence[str] = ()
+) -> DataFrame:
+    """One row per lease, repeats included, with the nearest tenant at or below its line.
+
+    ``carrying`` names further columns of ``status_rows`` to keep.
+    """
     lines = status_lines(status_rows, rules).where(is_lease_or_tenant())
     filled = fill_backward(lines, "tenant", ["portfolio_id"], drop_groups_where=is_invalid_lease())
-    return filled.where("is_lease").select("portfolio_id", *LEASE_COLUMNS)
+    return filled.where("is_lease").select("portfolio_id", *LEASE_COLUMNS, *carrying)
 
 
 def lease_terms(status_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

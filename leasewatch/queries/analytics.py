@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leasewatch.plans import forecasts, summaries, tenants
+from leasewatch.plans import forecasts, rents, summaries, tenants
 from leasewatch.queries.periods import RUN_DATE, month_start
 from leasewatch.rules import CORRECTED_RULES
 from leasewatch.sources.sheets import stored_sheets
@@ -87,6 +87,15 @@ def recipient_summary(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
     return summaries.recipient_summary(stored_sheets(spark, data_dir), portfolios, as_of)
 
 
+def rent_at_risk(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Put a price on each portfolio's backlog.
+
+    One row per portfolio with a lease, with its monthly rent in cents, the parts of it that are in
+    notice or expired, and the days that an average euro of rent has left to run.
+    """
+    return rents.rent_at_risk(read_table(spark, data_dir, "status_rows"), as_of)
+
+
 def tenant_exposure(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Find the tenants with whom several leases can be negotiated at once.
 

@@ -5,6 +5,7 @@
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 # Lease types as shown in the reminder. The first character of each label is its code.
 TYPE_LABELS = (
@@ -34,6 +35,9 @@ HEADER_MARKERS = ("Indicatif", "Entré le")
 # What a missing cell reads as once it has been turned into text.
 MISSING_TEXT = "nan"
 
+# The end date that reports print for a lease without an end.
+OPEN_END = date(2099, 12, 31)
+
 
 @dataclass(frozen=True)
 class AddressLayout:
@@ -52,13 +56,14 @@ class AddressLayout:
 class StatusLayout:
     """Cell positions in the lease status report, counted from 0.
 
-    The reminder needs the first four. The others only help to predict missing lease types.
+    The reminder needs the first four. The others serve rent reports and the prediction of types.
     """
 
     mandate: int = 0
     tenant: int = 3
     type_code: int = 17
     end_date: int = 19
+    lot: int = 1
     premises: int = 5
     rent: int = 11
     start_date: int = 18
