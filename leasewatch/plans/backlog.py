@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.functions.notice import in_notice, is_due, notice_date, raises_alerts, type_label
+from leasewatch.operators.blocks import concat_lines
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.ranking import first_rows, number_rows
-from leasewatch.plans.addresses import MANDATE, address_book, addressed_mandates
+from leasewatch.plans.addresses import MANDATE, address_book, address_lines, addressed_mandates
 from leasewatch.plans.register import lease_register, lease_terms
 from leasewatch.rules import Rules
 from leasewatch.sources.sheets import Sheets
@@ -53,9 +54,19 @@ def alerts_between(leases: DataFrame, first: date, last: date, rules: Rules) ->
     )
 
 
+def addressed_alerts(sheets: Sheets, first: date, last: date) -> DataFrame:
+    """The alerts of the span with address and type label. No other address is put together."""
+    register = lease_register(sheets.status_rows, sheets.rules)
+    alerts = alerts_between(register, first, last, sheets.rules)
+    lines = address_lines(sheets.address_rows, sheets.rules).withColumnRenamed("row_no", "line_no")
+    wanted = lookup(lines, alerts, MANDATE)
+    addressed = concat_lines(wanted, alerts.columns, "address_line", "address", " ", "line_no")
+    return addressed.withColumn("type_label", type_label(sheets.rules))
+
+
 def due_today(sheets: Sheets, as_of: date) -> DataFrame:
     """The leases that reach their notice date or their end date on exactly that day."""
-    due = alerts_between(addressed_leases(sheets), as_of, as_of, sheets.rules)
+    due = addressed_alerts(sheets, as_of, as_of)
     return due.select("portfolio_id", "row_no", *LEASE_DETAILS, "end_date", "reason")
 
 

@@ -8,7 +8,7 @@ mandate.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasewatch.operators.blocks import fill_backward
+from leasewatch.operators.blocks import BLOCK, fill_backward
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.register import (
     LEASE_COLUMNS,
@@ -56,10 +56,9 @@ def accepted_exports(catalog: DataFrame) -> DataFrame:
 def export_leases(export_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lease lines of every export, valid or not, with their tenants. Copies count once."""
     lines = export_lines(export_rows, rules).where(is_lease_or_tenant())
-    # Copies share a block, so they are dropped first, where Spark can do it before the shuffle.
-    distinct = lines.select(*EXPORT, *LEASE_COLUMNS, "is_lease").distinct()
-    filled = fill_backward(distinct, "tenant", EXPORT)
-    return filled.where("is_lease").select(*EXPORT, *LEASE_COLUMNS)
+    leases = fill_backward(lines, "tenant", EXPORT).where("is_lease")
+    # Copies are filled alike and share a block, so dropping them needs no shuffle of its own.
+    return leases.select(*EXPORT, BLOCK, *LEASE_COLUMNS).distinct().drop(BLOCK)
 
 
 def tenancies(

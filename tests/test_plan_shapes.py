@@ -55,6 +55,15 @@ def test_each_report_is_scanned_once_for_its_rows_and_once_for_block_summaries(p
     assert (text.count("status_rows.parquet"), text.count("address_rows.parquet")) == (2, 2)
 
 
+def test_only_the_addresses_of_due_leases_are_put_together(plan):
+    top_down = plan(leases.due_today)
+    assert top_down.rindex("ObjectHashAggregate") < top_down.index("Join")
+
+
+def test_dropping_copies_of_export_rows_adds_no_shuffle(plan):
+    assert not re.search(r"Exchange hashpartitioning\(.*row_no", plan(archive.export_changes))
+
+
 def test_counting_leases_sorts_no_sheet(plan):
     sheet_sort = re.compile(r"Sort \[.*row_no")
     assert sheet_sort.search(plan(leases.due_today))
