@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from leasewatch.functions.dates import each_day, utc_date
 from leasewatch.operators.joins import as_of_join, lookup
-from leasewatch.plans.backlog import LEASE_DETAILS, addressed_leases, alerts_between
-from leasewatch.plans.exports import export_catalog
+from leasewatch.plans.backlog import LEASE_DETAILS, addressed_alerts, alerts_between
+from leasewatch.plans.exports import EXPORT, accepted_exports, export_catalog, tenancies
+from leasewatch.rules import DEFAULT_RULES, Rules
 from leasewatch.sources.sheets import Sheets
+from leasewatch.storage.scratch import checkpoint
+
+_COMPARED = ("used_at", "latest_at")
 
 
 def run_days(runs: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def run_gaps(runs: DataFrame, portfolios: DataFrame, first: date, last: date) ->
 def missed_alerts(sheets: Sheets, runs: DataFrame, since: date, as_of: date) -> DataFrame:
     """The alerts of the days from ``since`` until yesterday on which no reminder went out."""
     yesterday = as_of - timedelta(days=1)
-    alerts = alerts_between(addressed_leases(sheets), since, yesterday, sheets.rules)
+    alerts = addressed_alerts(sheets, since, yesterday)
     delivered = (
         run_days(runs)
         .where(F.col("sent_at").isNotNull() & F.col("day").between(since, yesterday))
@@ -86,3 +90,50 @@ def run_source_ages(runs: DataFrame, export_rows: DataFrame) -> DataFrame:
     matched = as_of_join(launches, newest, ["portfolio_id"], "started_at", "complete_at")
     age = F.datediff(utc_date("started_at"), utc_date("exported_at"))
     return matched.withColumn("age_days", age)
+
+
+def sent_alert_audit(
+    runs: DataFrame, export_rows: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The alerts of each sent reminder by the export it had, against those by the latest export.
+
+    An alert is ``confirmed`` if both exports raise it, ``outdated`` if only the used one does and
+    ``missed`` if only the latest does. It is ``unchecked`` while no later export exists.
+    """
+    exports = checkpoint(accepted_exports(export_catalog(export_rows)))
+    compared = F.explode(F.array_distinct(F.array(*_COMPARED)))
+    reminders = _sent_reminders(runs, exports).withColumn("exported_at", compared)
+    held = tenancies(export_rows, exports.select(*EXPORT), rules)
+    first, last = runs.agg(F.min(utc_date("started_at")), F.max(utc_date("started_at"))).first()
+    alerts = alerts_between(held, first, last, rules).withColumnRenamed("alert_date", "as_of")
+
+    in_used, in_latest = (F.bool_or(F.col("exported_at") == F.col(at)) for at in _COMPARED)
+    finding = (
+        F.when(F.col("used_at") == F.col("latest_at"), "unchecked")
+        .when(in_used & in_latest, "confirmed")
+        .when(in_used, "outdated")
+        .otherwise("missed")
+    )
+    return (
+        lookup(alerts, reminders, [*EXPORT, "as_of"])
+        .groupBy("portfolio_id", "as_of", "mandate_id", "tenant", "reason", "end_date", *_COMPARED)
+        .agg(finding.alias("finding"))
+    )
+
+
+def _sent_reminders(runs: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each day's first sent run with the newest export complete by then, and the newest of all."""
+    portfolio = Window.partitionBy("portfolio_id")
+    newest = exports.select(
+        "portfolio_id",
+        "complete_at",
+        F.max("exported_at").over(portfolio.orderBy("complete_at")).alias("used_at"),
+        F.max("exported_at").over(portfolio).alias("latest_at"),
+    )
+    sent = (
+        runs.where(F.col("outcome") == "sent")
+        .groupBy("portfolio_id", utc_date("started_at").alias("as_of"))
+        .agg(F.min("started_at").alias("started_at"))
+    )
+    matched = as_of_join(sent, newest, ["portfolio_id"], "started_at", "complete_at")
+    return matched.where(F.col("used_at").isNotNull()).drop("started_at")

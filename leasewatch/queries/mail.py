@@ -117,6 +117,17 @@ def run_source_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_source_ages(log, read_table(spark, data_dir, "export_rows"))
 
 
+def sent_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the alerts that were wrong or missing because a reminder went out on a stale export.
+
+    One row per sent reminder, tenancy and reason that was due by the export available then or by
+    the portfolio's latest one. The finding is confirmed, outdated, missed or, where these two are
+    the same export, unchecked.
+    """
+    log = read_table(spark, data_dir, "scheduler_runs")
+    return runs.sent_alert_audit(log, read_table(spark, data_dir, "export_rows"))
+
+
 def _post(spark: SparkSession, data_dir: str, days: Sequence[date], rules: Rules) -> DataFrame:
     return reminders.post_digests(
         stored_sheets(spark, data_dir, rules),
