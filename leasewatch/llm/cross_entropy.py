@@ -4,11 +4,8 @@ A target and a background n-gram model have the same order, smoothing and vocabu
 of the corpus. Nothing is pruned, so the counts outgrow any one machine and are never gathered.
 
 1. Documents are hashed into lots of a few megabytes, and each lot counts its distinct n-grams.
-2. Each range of n-gram hashes sums what the lots counted, and answers each lot in its own order.
-3. Each lot scores its tokens with the answers.
-
-An n-gram travels once per lot however frequent it is, so none becomes a hot key. Counts travel as
-compressed arrays, at a fraction of the size of one row each.
+2. The counts are summed by n-gram, and each lot is told the totals of its own.
+3. Each lot scores its tokens with these.
 """
 
 from collections.abc import Iterator
@@ -20,13 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasewatch.llm.arrays import combine, list_sums, offsets, owners, pack, runs, unpack
+from leasewatch.llm.arrays import combine, list_sums, offsets, owners
 from leasewatch.llm.frames import clean_text, long_id, partition_count
+from leasewatch.llm.key_totals import PACKETS, KeyTotals
 from leasewatch.llm.text import blocks
 from leasewatch.operators.partitioning import spread
 
-_COUNTS = "lot bigint, length bigint, shard bigint, grams binary, counts binary"
-_TOTALS = "lot bigint, length bigint, shard bigint, totals binary"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 _END_OF_TEXT = 1
@@ -50,14 +46,18 @@ class NgramModel:
 
 
 def cross_entropy_difference(
-    docs: DataFrame, targets: DataFrame, model: NgramModel = NgramModel(), lot_bytes: int = 5 << 20
+    docs: DataFrame,
+    targets: DataFrame,
+    model: NgramModel = NgramModel(),
+    lot_bytes: int = 5 << 20,
+    max_packets: int = 10_000,
 ) -> DataFrame:
     """Score every row of ``docs``; the lower its ``score``, the more it resembles the target.
 
     The target model learns from the documents whose ``doc_id`` is in ``targets``, the background
     model from all. Each row is scored without its own counts, so being a target is no advantage.
     Gives ``doc_id``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and
-    their difference. No result depends on ``lot_bytes``.
+    their difference. No result depends on the size of a lot, or on how many packets it may send.
 
     Tokens are words and runs of punctuation in lower case, and then an end mark, which is all that
     a null or empty text has. Repeated rows count again, and a row without an id is no target.
@@ -71,11 +71,11 @@ def cross_entropy_difference(
     key = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
     by_lot = spread(rows.withColumn("lot", F.pmod(key, F.lit(lots))), "lot").groupBy("lot")
 
-    counts = by_lot.applyInArrow(lambda lot: _count(_Lot(lot), model.order, lots), _COUNTS)
-    by_shard = spread(counts, "length", "shard").groupBy("length", "shard")
-    totals = spread(by_shard.applyInArrow(_total, _TOTALS), "lot").groupBy("lot")
-    losses = by_lot.cogroup(totals).applyInArrow(
-        lambda lot, answers: _losses(_Lot(lot), answers, model), _LOSSES
+    totals = KeyTotals(senders=lots, columns=2, max_packets=max_packets)
+    counts = by_lot.applyInArrow(lambda lot: _count(_Lot(lot), model.order, totals), PACKETS)
+    by_sender = spread(totals.answers(counts), "sender").groupBy("sender")
+    losses = by_lot.cogroup(by_sender).applyInArrow(
+        lambda lot, answers: _losses(_Lot(lot), model, totals, answers), _LOSSES
     )
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -107,39 +107,23 @@ class _Lot:
             yield grams
 
 
-def _count(lot: _Lot, order: int, shards: int) -> pa.Table:
-    """A lot's distinct n-grams and their counts in both corpora, in a row per length and shard."""
-    rows = []
+def _count(lot: _Lot, order: int, totals: KeyTotals) -> pa.Table:
+    """A lot's distinct n-grams and their counts in both corpora, with their length as the topic."""
+    packets = []
     for length, grams in enumerate(lot.grams(order)):
         distinct, in_background = np.unique(grams, return_counts=True)
         targeted, in_target = np.unique(grams[lot.in_target], return_counts=True)
         counts = np.stack([np.zeros_like(in_background), in_background])
         counts[0, np.searchsorted(distinct, targeted)] = in_target
-        shard = (distinct >> 32) * shards >> 32
-        for start, end in zip(*runs(shard)):
-            gaps = np.diff(distinct[start:end], prepend=np.uint64(0))
-            rows.append((lot.number, length, shard[start], pack(gaps), pack(counts[:, start:end])))
-    types = [pa.int64()] * 3 + [pa.binary()] * 2
-    fields = pa.struct(zip(["lot", "length", "shard", "grams", "counts"], types))
-    return pa.Table.from_struct_array(pa.array(rows, fields))
-
-
-def _total(rows: pa.Table) -> pa.Table:
-    """Replace each lot's counts in one shard by the sums over all lots."""
-    grams = [np.cumsum(unpack(gaps, np.uint64)) for gaps in rows["grams"].to_pylist()]
-    counts = np.hstack([unpack(packed).reshape(2, -1) for packed in rows["counts"].to_pylist()])
-    _, gram = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.stack([np.bincount(gram, corpus).astype(np.int64)[gram] for corpus in counts])
-    answers = np.hsplit(totals, offsets(list(map(len, grams)))[1:-1])
-    keys = rows.select(["lot", "length", "shard"])
-    return keys.append_column("totals", pa.array(map(pack, answers), pa.binary()))
-
-
-def _losses(lot: _Lot, answers: pa.Table, model: NgramModel) -> pa.Table:
+        packets.append(totals.packets(length, lot.number, distinct, counts))
+    return pa.concat_tables(packets)
+
+
+def _losses(lot: _Lot, model: NgramModel, totals: KeyTotals, answers: pa.Table) -> pa.Table:
     """Each document's mean loss per token. Rows 0 and 1 of the arrays are target and background."""
-    firsts, lasts = lot.bounds[:-1], lot.bounds[1:] - 1
+    firsts, lasts, topic = lot.bounds[:-1], lot.bounds[1:] - 1, answers["topic"].to_numpy()
     by_length = (
-        _counts_at_tokens(lot, grams, answers.filter(pc.equal(answers["length"], length)))
+        _counts_at_tokens(lot, grams, totals.totals(answers.filter(topic == length)))
         for length, grams in enumerate(lot.grams(model.order))
     )
     contexts, corpus_size = next(by_length)
@@ -156,10 +140,8 @@ def _losses(lot: _Lot, answers: pa.Table, model: NgramModel) -> pa.Table:
     return pa.table([lot.doc_ids, lot.lengths, target, background], names)
 
 
-def _counts_at_tokens(lot: _Lot, grams: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, ...]:
+def _counts_at_tokens(lot: _Lot, grams: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each token's n-gram counted in the other rows of both corpora, and in the whole corpus."""
-    packed = answers.sort_by("shard")["totals"].to_pylist()
-    totals = np.hstack([np.empty((2, 0)), *(unpack(part).reshape(2, -1) for part in packed)])
     _, gram = np.unique(grams, return_inverse=True)
     in_document = owners(lot.lengths) * len(grams) + gram
     _, place, own = np.unique(in_document, return_inverse=True, return_counts=True)

@@ -53,11 +53,11 @@ def rows():
     return [(key, " ".join(random.choices(topics[key % 2], k=60))) for key in range(40)] + ODD_ROWS
 
 
-@pytest.mark.parametrize(("order", "lot_bytes"), [(2, 5 << 20), (3, 50_000)])
-def test_losses_are_exact_and_tell_the_target_topic(spark, rows, order, lot_bytes):
+@pytest.mark.parametrize(("order", "sizes"), [(2, {}), (3, {"lot_bytes": 9000, "max_packets": 4})])
+def test_losses_are_exact_and_tell_the_target_topic(spark, rows, order, sizes):
     targets, model = [*range(0, 20, 2), 905], NgramModel(order)
     marked = documents(spark, [(key,) for key in [*targets, 0, None, 12345]])
-    found = records(cross_entropy_difference(documents(spark, rows), marked, model, lot_bytes))
+    found = records(cross_entropy_difference(documents(spark, rows), marked, model, **sizes))
     expected = dict(brute_force(rows, targets, model))
     assert Counter(row[0] for row in found) == Counter(key for key, _ in rows)
     assert all(row[1:] == pytest.approx(expected[row[0]], abs=1e-9) for row in found)
