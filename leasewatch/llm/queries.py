@@ -15,13 +15,13 @@ from leasewatch.llm.quality import KEEP_THRESHOLD, QualityModel, fit_quality_mod
 from leasewatch.llm.repeats import remove_repeats
 from leasewatch.llm.secret_scan import SecretScanner
 from leasewatch.llm.spans import span_report
-from leasewatch.llm.tables import read_table
+from leasewatch.llm.tables import read_documents, read_table
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good; lower scores resemble them more."""
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
-    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
+    return cross_entropy_difference(read_documents(spark, data_dir), good)
 
 
 def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,35 +32,35 @@ def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of copies and near copies, named by its least ``doc_id``."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"))
+    return duplicate_classes(read_documents(spark, data_dir))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's e-mail and IP addresses, card and phone numbers and other personal data."""
     tagger = fit_tagger(example_table(spark))
-    return span_report(tagger.scan(read_table(spark, data_dir, "documents")), tagger.patterns)
+    return span_report(tagger.scan(read_documents(spark, data_dir)), tagger.patterns)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes among sequences of at most 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing_plan(read_documents(spark, data_dir))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, literally or edited, and where they hold it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return find_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's assigned credentials, access keys and random-looking strings."""
     scanner = SecretScanner()
-    return span_report(scanner.scan(read_table(spark, data_dir, "documents")), scanner.patterns)
+    return span_report(scanner.scan(read_documents(spark, data_dir)), scanner.patterns)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeats of 400 bytes go, and a digest of what it keeps."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -71,7 +71,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. No label of the ``held_out`` fifth is learnt."""
-    scored = read_table(spark, data_dir, "documents").select(
+    scored = read_documents(spark, data_dir).select(
         "doc_id",
         _in_fold(0, of=5).alias("held_out"),
         quality_model(spark, data_dir).score().alias("score"),
@@ -81,17 +81,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and spans. Nothing is learnt from the ``held_out`` quarter."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
     found = fit_language_model(docs.where(~held_out)).identify()
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"
     )
 
 
+QUERIES = (
+    cross_entropy_scores,
+    hilbert_neighbours,
+    near_duplicates,
+    personal_data,
+    packed_sequences,
+    benchmark_leaks,
+    secrets,
+    repeated_passages,
+    quality_scores,
+    languages,
+)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier of a corpus, fitted without the labels of the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
-    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+    return fit_quality_model(read_documents(spark, data_dir), labels)
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:

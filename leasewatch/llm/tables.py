@@ -13,3 +13,11 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which has at least the columns in ``SCHEMAS``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``documents``. A single file is dealt out, as it often cannot be split among tasks."""
+    docs = read_table(spark, data_dir, "documents")
+    if len(docs.inputFiles()) > 1:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")

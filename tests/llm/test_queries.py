@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from leasewatch.llm import queries
+from leasewatch.llm.cli import main
 from tests.llm.corpus import write_corpus
+from tests.support.compare import column
 
 SPANS = "base_sha256 string, spans string, n_added long"
 
@@ -36,8 +38,14 @@ COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("query", COLUMNS)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, query):
     result = query(spark, write_corpus(tmp_path))
     assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[query]).simpleString()
     assert result.collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    data = write_corpus(tmp_path, documents=[(1, "plain"), (2, "f" * 16)])
+    main(["secrets", "--data", data, "--output", f"{data}/result"])
+    assert column(spark.read.parquet(f"{data}/result"), "spans") == ["", "hex:0:16"]
