@@ -14,7 +14,7 @@ from leasewatch.llm.near_duplicates import drop_near_duplicates
 from leasewatch.llm.quality import KEEP_THRESHOLD
 from leasewatch.llm.queries import packing_plan, quality_model
 from leasewatch.llm.secret_scan import SecretScanner
-from leasewatch.llm.tables import read_table
+from leasewatch.llm.tables import read_documents, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
