@@ -32,49 +32,56 @@ _MIN_CELLS_OF_A_LEASE = 3
 
 
 def role_candidates(sheets: Sheets) -> DataFrame:
-    """For each portfolio and role the positions that tie for it, from the left.
+    """For each portfolio and role the positions that tie for it, the likeliest first.
 
     None means that the sheet has no evidence, and several that it is ambiguous. Also gives the row
     of each report's first record.
     """
     status, address = F.col("status"), F.col("address")
     first_lease = F.array_min(status.first_record)
-    status_keys, address_keys = (_best(columns, _as_key) for columns in (status, address))
     well_dated = F.filter(status, lambda column: 2 * column.dates >= F.array_max(status.dates))
-    keyless = F.filter(status, lambda column: F.array(column.cell_no) != status_keys)
+    keyless = F.filter(status, lambda column: F.array(column.cell_no) != F.col("status_keys"))
     below_title = F.filter(status, lambda column: column.last_name >= first_lease)
-    return _column_profiles(sheets).select(
+    profiles = _column_profiles(sheets).withColumn("status_keys", _best(status, _as_key))
+    return profiles.select(
         "portfolio_id",
-        status_keys.alias("status_key_cell"),
+        F.col("status_keys").alias("status_key_cell"),
         _best(below_title, _as_tenant).alias("tenant_cell"),
         _best(keyless, _as_type).alias("type_cell"),
-        _best(well_dated, lambda column: column.mean_day).alias("end_date_cell"),
-        address_keys.alias("address_key_cell"),
-        _best(address, lambda column: F.nullifzero(column.addresses)).alias("address_cell"),
+        _best(well_dated, lambda column: [column.mean_day]).alias("end_date_cell"),
+        _best(address, _as_key).alias("address_key_cell"),
+        _best(address, lambda column: [F.nullifzero(column.addresses)]).alias("address_cell"),
         first_lease.alias("first_status_record"),
         F.array_min(address.first_record).alias("first_address_record"),
     )
 
 
-def _as_key(column: Column) -> Column:
-    looks = column.ids + column.marked_ids - column.ones
-    evidence = F.struct(column.shared_ids, column.shared_uses, looks, column.ascends)
-    return F.when(column.ids > 0, evidence)
+def _as_key(column: Column) -> list[Column]:
+    proof = F.when(column.ids > 0, F.struct(column.shared_ids, column.marked_ids))
+    return [proof, column.shared_uses, column.ids - column.ones, column.ascends]
 
 
-def _as_tenant(column: Column) -> Column:
-    return F.nullifzero(column.names + column.names_below)
+def _as_tenant(column: Column) -> list[Column]:
+    return [F.nullifzero(column.names + column.names_below)]
 
 
-def _as_type(column: Column) -> Column:
-    return F.when(column.codes > 0, F.struct(column.letter_codes, column.codes - column.ones))
+def _as_type(column: Column) -> list[Column]:
+    unlike_lots = column.codes - column.ones
+    return [F.when(unlike_lots > 0, column.letter_codes), unlike_lots]
 
 
-def _best(columns: Column, evidence: Callable[[Column], Column]) -> Column:
-    """The positions of the columns with the greatest evidence, which is null where it is none."""
-    rated = F.transform(columns, lambda c: F.struct(evidence(c).alias("rating"), c.cell_no))
-    greatest = F.array_max(rated.rating)
-    return F.filter(rated, lambda column: column.rating == greatest).cell_no
+def _best(columns: Column, evidence: Callable[[Column], list[Column]]) -> Column:
+    """The positions that tie on the first piece of evidence, which is null where there is none.
+
+    The other pieces are mere hints. They put the likeliest first, and else the leftmost.
+    """
+
+    def rate(column: Column) -> Column:
+        proof, *hints = evidence(column)
+        return F.struct(proof.alias("proof"), *hints, -column.cell_no, column.cell_no)
+
+    rated = F.sort_array(F.transform(columns, rate), asc=False)
+    return F.filter(rated, lambda column: column.proof == F.get(rated, 0).proof).cell_no
 
 
 def _column_profiles(sheets: Sheets) -> DataFrame:
