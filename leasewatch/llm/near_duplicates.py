@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasewatch.llm.arrays import GOLDEN, combine, list_array, list_sums, offsets, ranges, runs
@@ -26,7 +26,6 @@ from leasewatch.operators.partitioning import spread
 
 # Keeps rounding from losing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
-_SIZE_CLASS_RATIO = 1.04
 
 
 @dataclass(frozen=True)
@@ -157,9 +156,8 @@ def _prefix_pairs(bags: DataFrame, threshold: float) -> DataFrame:
     left from their first shared element on, so each element of a bag admits partners only up to
     some size, its ``reach``. A passage that many texts share comes last, and admits none.
     """
-    elements = bags.select(
-        "node", "component", F.size("bag").alias("size"), F.explode("bag").alias("element")
-    )
+    sized = bags.withColumn("size", F.size("bag"))
+    elements = sized.select("node", "component", "size", F.explode("bag").alias("element"))
     usage = (
         elements.groupBy("element", "component")
         .count()
@@ -173,26 +171,25 @@ def _prefix_pairs(bags: DataFrame, threshold: float) -> DataFrame:
         F.floor(left * (1 + 1 / threshold) - F.col("size")).alias("reach"),
         (F.col("component") == F.col("main.component")).alias("in_main"),
     )
-    least_partner = F.ceil(F.col("size") * threshold)
-    prefixes = stored(prefixes.where(F.col("reach") >= least_partner), "prefixes")
-
-    # Only bags outside an element's main component look for partners, and only at fitting sizes.
-    sizes = F.sequence(_size_class(least_partner), _size_class(F.col("reach")))
-    a = prefixes.where(~F.col("in_main")).withColumn("size_class", F.explode(sizes)).alias("a")
-    b = prefixes.withColumn("size_class", _size_class(F.col("size"))).alias("b")
-    pairs = a.join(b, ["element", "size_class"]).where(
-        "(b.in_main OR a.component < b.component) AND a.reach >= b.size AND b.reach >= a.size"
-    )
-    return pairs.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
-
+    prefixes = stored(prefixes.where(F.col("reach") >= F.col("size") * threshold), "prefixes")
 
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+    # Only bags outside an element's main component look for partners. They meet the distinct sizes
+    # first, so that many bags just short of the threshold never meet each other.
+    shape = ["element", "size", "reach"]
+    seekers = prefixes.where("NOT in_main").selectExpr(
+        "element", "node AS src", "component AS own", "size AS own_size", "reach AS own_reach"
+    )
+    fitting = lookup(seekers, prefixes.select(shape).distinct(), ["element"]).where(
+        "own_reach >= size AND reach >= own_size"
+    )
+    pairs = fitting.join(prefixes, shape).where("in_main OR own < component")
+    return pairs.select("src", F.col("node").alias("dst")).distinct()
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(src, dst)`` whose exact weighted Jaccard index reaches the threshold."""
-    for end in ("src", "dst"):
+    # A pivot is a hot ``src``. Joined last, it meets rows whose size shows Spark how to split it.
+    for end in ("dst", "src"):
         pairs = lookup(pairs, bags.toDF(end, f"{end}_bag"), [end])
     union = F.size(F.array_union("src_bag", "dst_bag"))
     similar = F.size("src_bag") + F.size("dst_bag") >= union * (1 + threshold)

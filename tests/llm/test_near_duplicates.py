@@ -93,7 +93,7 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypat
     monkeypatch.setattr(near_duplicates, "_verified", counted)
     random, original = Random(0), words("original", 150)
     texts = [" ".join(edited(original, number % 2, random)) for number in range(2000)]
-    texts += [f"{prose('common', 60)} {prose(number, 20)}" for number in range(1000)]
+    texts += [f"{prose('common', 100)} w{number} {prose(number, 12)}" for number in range(1000)]
     classes = dict(records(duplicate_classes(documents(spark, list(enumerate(texts))))))
     assert classes == {key: 0 if key < 2000 else key for key in range(3000)}
     assert sum(compared) < 5 * len(texts)
