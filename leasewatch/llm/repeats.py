@@ -28,7 +28,7 @@ from leasewatch.operators.joins import lookup
 from leasewatch.operators.partitioning import spread
 
 _DOC = "doc struct<doc_id bigint, version bigint>"
-_PIECES = f"{_DOC}, anchor bigint, digest bigint, start int, size int, lead int"
+_PIECES = f"{_DOC}, anchor bigint, digest bigint, start int, size int, lead int, times int"
 _PACKETS = "anchor bigint, part bigint, windows binary"
 _COVERED = "anchor bigint, digest bigint, first bigint, last bigint"
 _CUT = "struct<removed array<struct<start bigint, end bigint>>, kept binary>"
@@ -53,8 +53,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512)
     doc = F.struct(long_id(), F.xxhash64("text").alias("version")).alias("doc")
     texts = docs.select(doc, F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     pieces = stored(texts.mapInArrow(lambda rows: _pieces(rows, length), _PIECES), "pieces")
-    shared = pieces.groupBy("anchor").count().where("count > 1").drop("count")
-    pieces = stored(lookup(pieces, shared, ["anchor"]), "shared-pieces")
+    shared = pieces.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1")
+    pieces = stored(lookup(pieces, shared.drop("uses"), ["anchor"]), "shared-pieces")
 
     # Both joins with the texts read this one shuffle.
     texts = spread(texts, "doc")
@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512)
     covered = repeated.groupBy("anchor", "digest").agg(
         F.min("first").alias("first"), F.max("last").alias("last")
     )
-    run = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last") + length)
+    last_start = F.col("start") + (F.col("times") - 1) * (F.col("size") - length + 1)
+    run = F.array(F.col("start") + F.col("first"), last_start + F.col("last") + length)
     placed = lookup(pieces, covered, ["anchor", "digest"])
     cuts = placed.groupBy("doc").agg(F.sort_array(F.collect_set(run)).alias("runs"))
     cut = F.arrow_udf(_cut, _CUT)(F.when(F.col("runs").isNotNull(), F.col("data")), "runs")
@@ -86,7 +87,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512)
 def _variants(pieces: DataFrame, shard_pieces: int) -> DataFrame:
     """One occurrence of each distinct piece, with its ``copies`` and its ``shard``."""
     variants = pieces.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "size", "lead")).alias("one")
+        F.sum("times").alias("copies"), F.min(F.struct("doc", "start", "size", "lead")).alias("one")
     )
     variants = stored(variants, "distinct-pieces")
     shards = max(partition_count(pieces), variants.count() // shard_pieces)
@@ -127,7 +128,10 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Describe the texts' pieces. ``lead`` is the number of a piece's bytes before its anchor."""
+    """Describe the texts' pieces. ``lead`` is the number of a piece's bytes before its anchor.
+
+    In periodic text a piece follows itself, and one row stands for all those ``times``.
+    """
     for rows in _in_blocks(batches):
         texts = rows["data"].to_pylist()
         data, bounds = b"".join(texts), offsets(list(map(len, texts)))
@@ -136,16 +140,19 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             places[max(start, end - length + 1) : end] = -1
         starts, ends = nonzero_runs(places + 1)
         sizes, row = ends - starts + length - 1, np.searchsorted(bounds, starts, side="right") - 1
-        yield pa.record_batch(
+        digests = _digests(data, starts, starts + sizes)
+        pieces = pa.record_batch(
             {
                 "doc": rows["doc"].take(row),
                 "anchor": mix(hashes[places[starts]]).view(np.int64),
-                "digest": _digests(data, starts, starts + sizes),
+                "digest": digests,
                 "start": (starts - bounds[row]).astype(np.int32),
                 "size": sizes.astype(np.int32),
                 "lead": (places[starts] - starts).astype(np.int32),
             }
         )
+        firsts, ends = runs(arrays.combine(digests, row))
+        yield pieces.take(firsts).append_column("times", pa.array(ends - firsts, pa.int32()))
 
 
 def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
