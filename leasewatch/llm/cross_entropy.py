@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leasewatch.llm.arrays import combine, list_sums, offsets, owners
 from leasewatch.llm.frames import clean_text, long_id, partition_count
-from leasewatch.llm.key_totals import PACKETS, KeyTotals
+from leasewatch.llm.key_totals import PACKETS, KeyTotals, answers_to
 from leasewatch.llm.text import blocks
 from leasewatch.operators.partitioning import spread
 
@@ -73,7 +73,7 @@ def cross_entropy_difference(
 
     totals = KeyTotals(senders=lots, columns=2, max_packets=max_packets)
     counts = by_lot.applyInArrow(lambda lot: _count(_Lot(lot), model.order, totals), PACKETS)
-    by_sender = spread(totals.answers(counts), "sender").groupBy("sender")
+    by_sender = spread(answers_to(counts, totals), "sender").groupBy("sender")
     losses = by_lot.cogroup(by_sender).applyInArrow(
         lambda lot, answers: _losses(_Lot(lot), model, totals, answers), _LOSSES
     )

@@ -33,28 +33,37 @@ class KeyTotals:
     columns: int
     max_packets: int
 
+    @property
+    def hops(self) -> int:
+        return next(hops for hops in count(1) if max(self.max_packets, 2) ** hops >= self.senders)
+
     def packets(self, topic: int, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The rows to post for ascending distinct ``keys`` and their ``counts[column, key]``."""
-        return self._packets(topic, sender, keys, counts, self._hops - 1)
-
-    def answers(self, packets: DataFrame) -> DataFrame:
-        """One row for each packet, to be handed to its ``sender``."""
-        return self._answers(packets, self._hops - 1)
+        return self._packets(topic, sender, keys, counts, self.hops - 1)
 
     def totals(self, answers: pa.Table) -> np.ndarray:
         """What a sender was answered on one topic, in the shape of the counts it posted."""
         return self._joined_counts(answers.sort_by("receiver"))
 
-    @property
-    def _hops(self) -> int:
-        return next(hops for hops in count(1) if max(self.max_packets, 2) ** hops >= self.senders)
+    def pass_on(self, received: pa.Table, hops_left: int) -> pa.Table:
+        """A relay's own packets, which sum up those that it has received."""
+        keys, counts, _ = self._merged(received)
+        topic, relay = (received[name][0].as_py() for name in ("topic", "receiver"))
+        return self._packets(topic, relay, keys, counts, hops_left)
+
+    def reply(self, received: pa.Table, answered: pa.Table | None) -> pa.Table:
+        """Answer each packet: an owner from their sums, a relay from what it was ``answered``."""
+        _, counts, places = self._merged(received)
+        totals = counts if answered is None else self.totals(answered)
+        replies = pa.array([pack(totals.take(asked, axis=1)) for asked in places])
+        return received.drop_columns(["keys", "counts"]).append_column("counts", replies)
 
     def _packets(
         self, topic: int, sender: int, keys: np.ndarray, counts: np.ndarray, hops_left: int
     ) -> pa.Table:
         """Each hop replaces one digit of the sender's number by that of the key's owner."""
-        base = int(np.ceil(self.senders ** (1 / self._hops)))
-        owner, place = (keys >> 32) * base**self._hops >> 32, base**hops_left
+        base = int(np.ceil(self.senders ** (1 / self.hops)))
+        owner, place = (keys >> 32) * base**self.hops >> 32, base**hops_left
         receiver = sender + (owner.view(np.int64) // place % base - sender // place % base) * place
         rows = []
         for start, end in zip(*runs(receiver)):
@@ -64,24 +73,6 @@ class KeyTotals:
         fields = pa.struct(zip(["topic", "sender", "receiver", "keys", "counts"], types))
         return pa.Table.from_struct_array(pa.array(rows, fields))
 
-    def _answers(self, packets: DataFrame, hops_left: int) -> DataFrame:
-        def pass_on(received: pa.Table) -> pa.Table:
-            keys, counts, _ = self._merged(received)
-            topic, relay = (received[name][0].as_py() for name in ("topic", "receiver"))
-            return self._packets(topic, relay, keys, counts, hops_left - 1)
-
-        def answer(received: pa.Table, answered: pa.Table | None) -> pa.Table:
-            _, counts, places = self._merged(received)
-            totals = counts if answered is None else self.totals(answered)
-            replies = pa.array([pack(totals.take(asked, axis=1)) for asked in places])
-            return received.drop_columns(["keys", "counts"]).append_column("counts", replies)
-
-        by_receiver = _grouped(packets, "receiver")
-        if not hops_left:
-            return by_receiver.applyInArrow(lambda received: answer(received, None), _ANSWERS)
-        returned = self._answers(by_receiver.applyInArrow(pass_on, PACKETS), hops_left - 1)
-        return by_receiver.cogroup(_grouped(returned, "sender")).applyInArrow(answer, _ANSWERS)
-
     def _merged(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The distinct keys, their summed counts, and the places of each packet's keys in them."""
         posted = [np.cumsum(unpack(gaps, np.uint64)) for gaps in packets["keys"].to_pylist()]
@@ -95,5 +86,17 @@ class KeyTotals:
         return np.hstack([np.empty((self.columns, 0), np.int64), *parts])
 
 
+def answers_to(packets: DataFrame, totals: KeyTotals, hops_done: int = 0) -> DataFrame:
+    """One row for each packet, to be handed to its ``sender``."""
+    by_receiver, hops_left = _grouped(packets, "receiver"), totals.hops - hops_done - 1
+    if not hops_left:
+        return by_receiver.applyInArrow(lambda received: totals.reply(received, None), _ANSWERS)
+    onward = by_receiver.applyInArrow(lambda received: totals.pass_on(received, hops_left), PACKETS)
+    returned = _grouped(answers_to(onward, totals, hops_done + 1), "sender")
+    return by_receiver.cogroup(returned).applyInArrow(
+        lambda received, answered: totals.reply(received, answered), _ANSWERS
+    )
+
+
 def _grouped(rows: DataFrame, party: str) -> GroupedData:
     return spread(rows, "topic", party).groupBy("topic", party)
