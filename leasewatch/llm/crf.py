@@ -61,7 +61,7 @@ def fit_chain(
     bounds: np.ndarray,
     allowed: np.ndarray,
     slots: int,
-    steps: int = 200,
+    steps: int = 300,
 ) -> ChainModel:
     """Maximise the conditional likelihood of ``states`` with AdaGrad, on seeded mini-batches.
 

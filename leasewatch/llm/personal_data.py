@@ -2,7 +2,6 @@
 
 The patterns find what has a fixed form. The field labels tokens by their shapes, those of their
 neighbours and a few cue words, and so adds names, street addresses and numbers in looser forms.
-A scan maps each text to its spans and needs no shuffle.
 """
 
 import re
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from leasewatch.llm.arrays import GOLDEN, combine, distinct, nonzero_runs
 from leasewatch.llm.crf import ChainModel, fit_chain
-from leasewatch.llm.frames import bounded_sample, clean_text, per_text
-from leasewatch.llm.spans import SPANS, Pattern, Span, merged_spans
+from leasewatch.llm.frames import bounded_sample, clean_text
+from leasewatch.llm.spans import Pattern, Span, SpanFinder, merged_spans
 from leasewatch.llm.text import TextBlock, Tokens
 
 
@@ -48,7 +47,7 @@ PATTERNS = (
 CUE_WORDS = (
     "mr mrs ms dr prof madame monsieur mme herr frau señor señora dear name "
     "street avenue road lane boulevard rue calle "
-    "phone tel call fax mobile card ssn iban passport born birth dot "
+    "phone tel call fax mobile card ssn iban passport born birth at dot "
     "version order isbn page"
 )
 
@@ -63,22 +62,15 @@ _LOWER, _UPPER, _DIGIT, _OTHER = 1, 2, 4, 8
 
 
 @dataclass(frozen=True)
-class PersonalDataTagger:
+class PersonalDataTagger(SpanFinder):
     """State 0 is outside any span. Kind k begins in state 2k + 1 and goes on in state 2k + 2."""
 
     kinds: tuple[str, ...]
     chain: ChainModel
     patterns: tuple[Pattern, ...] = PATTERNS
 
-    def scan(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``spans`` for every row, repeated or not. A null text has no spans.
-
-        The field never removes or changes a pattern's span, so spans may overlap.
-        """
-        return docs.select("doc_id", per_text(self.spans, SPANS, "text").alias("spans"))
-
     def spans(self, block: TextBlock) -> list[list[Span]]:
-        """The personal data of each text, by start."""
+        """The personal data of each text. The field never removes or changes a pattern's span."""
         return merged_spans(block.texts, self.patterns, self._tagged(block))
 
     def _tagged(self, block: TextBlock) -> Iterator[tuple[int, Span]]:

@@ -11,6 +11,8 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leasewatch.llm.personal_data import CUE_WORDS
+
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind string, start int, end int>>"
 
 _PERSONAL_FORMS = {
@@ -47,6 +49,10 @@ _HARMLESS_FORMS = [
     "{page|order|^|~} {#|##|###|####|######}",
     "{####-##-##|##/##/####|##:##|####-####|#,###.##|$##.##|(####)|ISBN ###-#-##-######-#}",
     "{^ ^|^ ^ ^|^, ^|^. ^ ^|=== ^|==== == =====|~.~|~-~|(~)|@~|~/~|~_~|~'~|https://~.~/~}",
+    "{" + CUE_WORDS.replace(" ", "|") + "} ~",
+    "{name|name|street|road|card|phone}{.|.|,} ^",
+    "{at|At} {~|^|at|At}",
+    "{~.~.~|~.~()|#.#|#. ^ ^|## ^ ^|^ ##, ####|^ ^ ^-^|# # ## ###|###,###,###}",
     "{=|=.|=. ^|= ^|^ =. ^|=. =. ^|^. ^|= ~}",
     '{"|}{#~#~##~#|~##~#~|====#==##=======}{"|}',
 ]
@@ -54,7 +60,7 @@ _HARMLESS_FORMS = [
 _SEPARATORS = [" "] * 12 + [", ", ". ", ".\n", ": ", "; ", "? ", " - "]
 
 
-def example_table(spark: SparkSession, size: int = 2_000, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, size: int = 3_000, seed: int = 0) -> DataFrame:
     """``size`` made-up sentences with the ``spans`` of their personal data."""
     random = Random(seed)
     return spark.createDataFrame([_example(random) for _ in range(size)], EXAMPLES_SCHEMA)

@@ -1,7 +1,4 @@
-"""Finding credentials by known patterns and by the Shannon entropy of sliding windows.
-
-Everything here maps one text to its result, so a scan needs no shuffle.
-"""
+"""Finding credentials by known patterns and by the Shannon entropy of sliding windows."""
 
 import string
 from collections.abc import Iterator
@@ -11,12 +8,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from leasewatch.llm.arrays import offsets, owners, ranges
-from leasewatch.llm.frames import per_text
-from leasewatch.llm.spans import SPANS, Pattern, Span, masked, merged_spans
+from leasewatch.llm.spans import Pattern, Span, SpanFinder, merged_spans
 from leasewatch.llm.text import TextBlock
 
 PATTERNS = (
@@ -62,7 +56,7 @@ _UNIT = 1 << 32
 
 
 @dataclass(frozen=True)
-class SecretScanner:
+class SecretScanner(SpanFinder):
     """What counts as a secret.
 
     ``allow_list`` holds RE2 expressions. One that matches a whole run keeps it from being reported
@@ -73,24 +67,8 @@ class SecretScanner:
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
 
-    def scan(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``spans`` for every row, repeated or not. A null text has no spans.
-
-        Random-looking runs are reported whole, with the kind ``entropy``. Spans may overlap.
-        """
-        return docs.select("doc_id", per_text(self.spans, SPANS, "text").alias("spans"))
-
-    def redacted(self, text: Column | str, mask: str = "[REDACTED]") -> Column:
-        """The text with ``mask`` in place of every secret. Others, and nulls, stay as they are."""
-
-        def changed_texts(block: TextBlock) -> list[str | None]:
-            found = zip(block.texts, self.spans(block))
-            return [masked(text, spans, mask) if spans else None for text, spans in found]
-
-        return F.coalesce(per_text(changed_texts, "string", text), text)
-
     def spans(self, block: TextBlock) -> list[list[Span]]:
-        """The secrets of each text, by start."""
+        """The secrets of each text. A random-looking run is reported whole, as ``entropy``."""
         random = [found for kind in self.classes for found in _random_runs(block, kind)]
         values = [block.texts[row][span.start : span.end] for row, span in random]
         allow = f"^(?:{'|'.join(self.allow_list)})$"

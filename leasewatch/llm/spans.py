@@ -1,6 +1,7 @@
 """Finding labelled stretches of text by pattern, and reporting and masking them."""
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leasewatch.llm.frames import per_text
+from leasewatch.llm.text import TextBlock
+
 SPANS = "array<struct<kind string, start int, end int, by_pattern boolean>>"
 
 
@@ -41,6 +45,27 @@ class Pattern(NamedTuple):
                 yield Span(self.kind, *match.span(), by_pattern=True)
 
 
+class SpanFinder(ABC):
+    """Something that finds spans in each text by itself, and so needs no shuffle."""
+
+    @abstractmethod
+    def spans(self, block: TextBlock) -> list[list[Span]]:
+        """The spans of each text, by start. They may overlap."""
+
+    def scan(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``spans`` for every row, repeated or not. A null text has no spans."""
+        return docs.select("doc_id", per_text(self.spans, SPANS, "text").alias("spans"))
+
+    def redacted(self, text: Column | str, mask: str = "[REDACTED]") -> Column:
+        """The text with ``mask`` in place of every span. Others, and nulls, stay as they are."""
+
+        def changed_texts(block: TextBlock) -> list[str | None]:
+            found = zip(block.texts, self.spans(block))
+            return [masked(text, spans, mask) if spans else None for text, spans in found]
+
+        return F.coalesce(per_text(changed_texts, "string", text), text)
+
+
 def pattern_spans(texts: list[str], patterns: Sequence[Pattern]) -> list[list[Span]]:
     """The spans of each text. A fast automaton first rules out the texts without any match."""
     column = pa.array(texts, pa.large_string())

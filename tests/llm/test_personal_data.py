@@ -72,6 +72,12 @@ def test_the_tagger_adds_what_no_pattern_finds(tagger, text, expected):
     assert values(text, tagger.spans(TextBlock([text]))[0]) == expected
 
 
+def test_redaction_masks_what_either_method_finds(spark, tagger):
+    docs = documents(spark, [(1, "Write to Mrs Quill at zq@host.example today."), (2, None)])
+    masked = docs.select("doc_id", tagger.redacted("text", "#"))
+    assert_same_rows(masked, [(1, "Write to Mrs # at # today."), (2, None)])
+
+
 def test_the_report_covers_every_row_and_whole_texts(spark, tagger):
     filler = "𠮷 " * 200_000
     rows = [*ODD_ROWS, (1, f"{filler}192.0.2.1@host.example")]
