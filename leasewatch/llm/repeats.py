@@ -21,14 +21,14 @@ from xxhash import xxh3_64_intdigest
 
 from leasewatch.llm import arrays
 from leasewatch.llm.arrays import GOLDEN, mix, nonzero_runs, offsets, owners, ranges, runs
-from leasewatch.llm.frames import long_id, partition_count, stored
+from leasewatch.llm.frames import partition_count, stored
 from leasewatch.llm.suffix_array import SYMBOL_BYTES, substring_classes
 from leasewatch.llm.text import block_rows
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.partitioning import spread
 
-_DOC = "doc struct<doc_id bigint, version bigint>"
-_PIECES = f"{_DOC}, anchor bigint, digest bigint, start int, size int, lead int, times int"
+_DOC = "struct<doc_id bigint, version bigint>"
+_PIECES = f"doc {_DOC}, anchor bigint, digest bigint, start int, size int, lead int, times int"
 _PACKETS = "anchor bigint, part bigint, windows binary"
 _COVERED = "anchor bigint, digest bigint, first bigint, last bigint"
 _CUT = "struct<removed array<struct<start bigint, end bigint>>, kept binary>"
@@ -50,7 +50,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512)
     """
     if length < SYMBOL_BYTES:
         raise ValueError(f"Repeats must be at least {SYMBOL_BYTES} bytes long.")
-    doc = F.struct(long_id(), F.xxhash64("text").alias("version")).alias("doc")
+    # The text's hash tells rows with one id apart. Without the cast to the type that stored pieces
+    # have, a join would convert the key and shuffle the texts again.
+    doc = F.struct("doc_id", F.xxhash64("text")).cast(_DOC).alias("doc")
     texts = docs.select(doc, F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     pieces = stored(texts.mapInArrow(lambda rows: _pieces(rows, length), _PIECES), "pieces")
     shared = pieces.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1")

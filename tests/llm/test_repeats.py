@@ -9,7 +9,10 @@ import pytest
 
 from leasewatch.llm.repeats import remove_repeats
 from leasewatch.llm.suffix_array import lyndon_groups, suffix_array
+from leasewatch.llm.tables import read_table
+from leasewatch.session import configured
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support.sessions import NO_BROADCAST, plan_of
 
 
 def texts():
@@ -72,3 +75,11 @@ def test_splitting_a_common_passage_over_shards_loses_no_repeat(spark, shard_pie
     passages = [prose(size)[:size] for size in (38, 45, 70)]
     rows = [(key, noise() + random.choice(passages) + noise()) for key in range(250)]
     assert_exact(spark, rows, 50, shard_pieces=shard_pieces)
+
+
+def test_the_texts_are_shuffled_once(spark, data_dir):
+    with configured(spark, NO_BROADCAST):
+        result = remove_repeats(read_table(spark, data_dir, "documents"))
+        result.collect()
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert "ReusedExchange" in final_plan and "hashpartitioning(cast(doc" not in final_plan
