@@ -52,7 +52,7 @@ def previous_values(
     block_size: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``values``, its nearest non-null value on an earlier row."""
-    blocked = _in_blocks(rows, order, block_size or _configured_block_size(rows))
+    blocked = _in_blocks(rows, order, block_size or configured_block_size(rows))
     edges = blocked.groupBy(*by, BLOCK).agg(*_outermost(values, order, F.max_by))
     downwards = Window.partitionBy(*by).orderBy(BLOCK)
     receiver = F.lead(BLOCK).over(downwards).alias(BLOCK)
@@ -72,7 +72,7 @@ def next_values(
     This looks back in descending order: Spark evaluates a frame that starts at a partition's first
     row in linear time, but one that ends at its last row in quadratic time.
     """
-    block_size = _configured_block_size(rows)
+    block_size = configured_block_size(rows)
     blocked = _in_blocks(rows, order, block_size)
     hit = F.lit(False) if drop_groups_where is None else drop_groups_where
 
@@ -103,7 +103,7 @@ def drop_groups(
     rows: DataFrame, condition: Column, by: Sequence[str], order: str = "row_no"
 ) -> DataFrame:
     """Drop every group in which some row meets the condition, matching them block by block."""
-    blocked = _in_blocks(rows, order, _configured_block_size(rows))
+    blocked = _in_blocks(rows, order, configured_block_size(rows))
     # Block 0 is listed for every group that is hit, so short groups need not be summarised.
     dropped = (
         blocked.where((F.col(BLOCK) > 0) | condition)
@@ -161,6 +161,11 @@ def group_concat_over(
     )
 
 
+def configured_block_size(rows: DataFrame) -> int:
+    """How many rows of one group a task may be given."""
+    return int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
+
+
 def _outermost(values: Mapping[str, Column], order: str, pick: Callable) -> list[Column]:
     """Each value at the first or last position of a block where it is not null."""
     return [
@@ -198,9 +203,5 @@ def _resolve(
     )
 
 
-def _configured_block_size(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
-
-
 def _in_blocks(rows: DataFrame, order: str, block_size: int) -> DataFrame:
     return rows.withColumn(BLOCK, F.expr(f"greatest(`{order}` div {block_size}, 0)"))

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasewatch.operators.blocks import configured_block_size
 from leasewatch.operators.joins import lookup
 from leasewatch.storage.scratch import checkpoint
 
+# The keys of up to this many large groups are broadcast.
+_MAX_BROADCAST_GROUPS = 1_000_000
+
 
 def number_rows(
     rows: DataFrame,
@@ -20,30 +24,20 @@ def number_rows(
 
     Each of ``counts`` adds, at no extra cost, the number of the group's rows that meet a condition.
 
-    A range sort spreads a large group over as many slices as it needs. Each row's number is its
-    place in its slice plus the group's rows in earlier slices. The sorted rows are checkpointed,
-    so every reader, and every retry, sees the same slices.
+    The rows are computed once. Groups no larger than a block then cost a single shuffle, and only
+    the larger ones pay for a range sort that spreads them over many tasks.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    stretches = sliced.groupBy(*by, "_slice").agg(
-        F.count("*").alias("_rows"),
-        F.max("_place").alias("_last_place"),
-        *(F.count_if(condition).alias(count) for count, condition in counts.items()),
-    )
-    group = Window.partitionBy(*by)
-    shifts = stretches.select(
-        *by,
-        "_slice",
-        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last_place")).alias("_shift"),
-        *(F.sum(count).over(group).alias(count) for count in counts),
-    )
-    return lookup(sliced, shifts, [*by, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name), *counts
-    )
+    rows = checkpoint(rows)
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
+    large = sizes.where(F.col("_rows") > configured_block_size(rows)).drop("_rows")
+    large_groups = large.count()
+    if not large_groups:
+        return _numbered_in_windows(rows, by, order, name, counts)
+    if large_groups <= _MAX_BROADCAST_GROUPS:
+        large = F.broadcast(large)
+    in_windows = _numbered_in_windows(lookup(rows, large, by, "anti"), by, order, name, counts)
+    in_slices = _numbered_in_slices(lookup(rows, large, by, "semi"), by, order, name, counts)
+    return in_windows.union(in_slices)
 
 
 def first_rows(
@@ -65,3 +59,44 @@ def with_unique_ids(rows: DataFrame, name: str) -> DataFrame:
 def page_of(number: str, page_size: int) -> Column:
     """The page, counted from 1, that holds the row with this number."""
     return F.ceil(F.col(number) / page_size)
+
+
+def _numbered_in_windows(
+    rows: DataFrame, by: Sequence[str], order: Sequence, name: str, counts: dict[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(*order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        F.row_number().over(so_far).cast("bigint").alias(name),
+        *(F.count_if(condition).over(whole).alias(count) for count, condition in counts.items()),
+    )
+
+
+def _numbered_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence, name: str, counts: dict[str, Column]
+) -> DataFrame:
+    """Each row's number is its place in its slice plus the group's rows in earlier slices.
+
+    The sorted rows are checkpointed, so every reader, and every retry, sees the same slices.
+    """
+    sliced = checkpoint(
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    stretches = sliced.groupBy(*by, "_slice").agg(
+        F.count("*").alias("_rows"),
+        F.max("_place").alias("_last_place"),
+        *(F.count_if(condition).alias(count) for count, condition in counts.items()),
+    )
+    group = Window.partitionBy(*by)
+    shifts = stretches.select(
+        *by,
+        "_slice",
+        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last_place")).alias("_shift"),
+        *(F.sum(count).over(group).alias(count) for count in counts),
+    )
+    return lookup(sliced, shifts, [*by, "_slice"]).select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name), *counts
+    )

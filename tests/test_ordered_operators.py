@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,6 +67,15 @@ def test_a_group_is_numbered_through_all_the_tasks_it_spans(spark):
         assert_same_rows(number_rows(table, ["name"], [F.desc("score"), "row"], "number"), expected)
 
 
+@pytest.mark.parametrize("sizes", [{"a": 3, None: 8}, {"a": 3, None: 9, "b": 40}])
+def test_only_groups_larger_than_a_block_are_sorted_by_range(spark, sizes):
+    rows = [(name, row) for name, size in sizes.items() for row in range(size)]
+    table = frame(spark, "name string, row int", rows)
+    numbered = number_rows(table, ["name"], ["row"], "number", odd=F.col("row") % 2 == 1)
+    assert (plan_of(numbered).count("Exchange") == 1) == (max(sizes.values()) <= 8)
+    assert_same_rows(numbered, [(name, row, row + 1, sizes[name] // 2) for name, row in rows])
+
+
 def test_lookup_matches_null_keys_and_keeps_one_copy_of_each_key(spark):
     rows = frame(spark, "key string", [("a",), (None,), ("c",)])
     table = frame(spark, "key string, value int", [("a", 1), (None, 2)])
