@@ -73,7 +73,6 @@ def due_today(sheets: Sheets, as_of: date) -> DataFrame:
 def reminder_counts(sheets: Sheets, as_of: date) -> DataFrame:
     """The lengths of both lists, for each portfolio that has a lease with an address."""
     return addressed_terms(sheets).groupBy("portfolio_id").agg(
-        F.count("*").alias("with_address"),
         F.count_if(in_notice(as_of, sheets.rules)).alias("backlog_count"),
         F.count_if(is_due(as_of, sheets.rules)).alias("due_count"),
     )

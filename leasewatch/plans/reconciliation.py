@@ -1,16 +1,14 @@
 """Where the two reports, or the two sets of rules, fail to agree."""
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.functions.notice import in_notice, is_due
 from leasewatch.functions.text import cell, loose_key
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.addresses import MANDATE, address_book, address_lines, addressed_mandates
-from leasewatch.plans.backlog import reminder_counts
 from leasewatch.plans.register import (
     is_invalid_lease,
     lease_register,
@@ -79,22 +77,38 @@ def mandate_key_repairs(sheets: Sheets) -> DataFrame:
 
 def stage_row_counts(sheets: Sheets, as_of: date) -> DataFrame:
     """Each portfolio's number of rows at every stage, from the raw sheets to the day's alerts."""
-    raw_addresses = sheets.address_rows.groupBy("portfolio_id").agg(
-        F.count("*").alias("address_sheet_rows")
+    rules, is_lease, one = sheets.rules, F.col("is_lease"), F.lit(True)
+    status = status_lines(sheets.status_rows, rules).select(
+        *MANDATE,
+        one.alias("status_sheet_rows"),
+        is_lease.alias("lease_lines"),
+        is_invalid_lease().alias("invalid"),
+        in_notice(as_of, rules).alias("backlog_count"),
+        is_due(as_of, rules).alias("due_count"),
     )
-    book = address_lines(sheets.address_rows, sheets.rules).groupBy("portfolio_id").agg(
-        F.count("*").alias("address_lines"), F.count_distinct("mandate_id").alias("mandates")
+    raw_addresses = sheets.address_rows.select("portfolio_id", one.alias("address_sheet_rows"))
+    lines = address_lines(sheets.address_rows, rules).select(*MANDATE, one.alias("address_lines"))
+    flags = status.unionByName(raw_addresses, allowMissingColumns=True)
+    flags = flags.unionByName(lines, allowMissingColumns=True)
+    # Counting by mandate brings its leases and address lines together, without a join.
+    mandates = flags.groupBy(*MANDATE).agg(
+        *(F.count_if(flag).alias(flag) for flag in flags.drop(*MANDATE).columns)
     )
-    lease_lines = F.count_if("is_lease")
-    status = status_lines(sheets.status_rows, sheets.rules).groupBy("portfolio_id").agg(
-        F.count("*").alias("status_sheet_rows"),
-        lease_lines.alias("lease_lines"),
-        F.when(F.bool_or(is_invalid_lease()), 0).otherwise(lease_lines).alias("leases"),
-    )
-    stages = [raw_addresses, book, status, reminder_counts(sheets, as_of)]
-    counts = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), stages)
-    return counts.groupBy("portfolio_id").agg(
-        *(F.zeroifnull(F.sum(stage)).alias(stage) for stage in counts.columns[1:])
+    has_address, goes_on = F.col("address_lines") > 0, F.sum("invalid") == 0
+
+    def reported(count: str) -> Column:
+        return F.when(goes_on, F.sum(F.when(has_address, F.col(count)).otherwise(0))).otherwise(0)
+
+    return mandates.groupBy("portfolio_id").agg(
+        F.sum("address_sheet_rows").alias("address_sheet_rows"),
+        F.sum("address_lines").alias("address_lines"),
+        F.count_if(has_address).alias("mandates"),
+        F.sum("status_sheet_rows").alias("status_sheet_rows"),
+        F.sum("lease_lines").alias("lease_lines"),
+        F.when(goes_on, F.sum("lease_lines")).otherwise(0).alias("leases"),
+        reported("lease_lines").alias("with_address"),
+        reported("backlog_count").alias("backlog_count"),
+        reported("due_count").alias("due_count"),
     )
 
 

@@ -64,6 +64,11 @@ def test_dropping_copies_of_export_rows_adds_no_shuffle(plan):
     assert not re.search(r"Exchange hashpartitioning\(.*row_no", plan(archive.export_changes))
 
 
+def test_stage_counts_scan_the_status_report_once(plan):
+    text = plan(audits.stage_row_counts)
+    assert text.count("status_rows.parquet") == 1 and text.count("Exchange") <= 6
+
+
 def test_counting_leases_sorts_no_sheet(plan):
     sheet_sort = re.compile(r"Sort \[.*row_no")
     assert sheet_sort.search(plan(leases.due_today))
