@@ -94,5 +94,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most ``size`` rows, picked by a hash of ``keys`` and so alike under any partitioning."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
+    """At most ``size`` rows, picked by a hash of ``keys`` and so alike under any partitioning.
+
+    The rows are thinned out first, or each task would send ``size`` of them to the final choice.
+    """
+    draw, share = F.xxhash64(*keys), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *keys).limit(size)
