@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from leasewatch.llm.contamination import drop_leaks
 from leasewatch.llm.frames import stored
 from leasewatch.llm.near_duplicates import drop_near_duplicates
+from leasewatch.llm.packing import pack_pieces, token_pieces
 from leasewatch.llm.quality import KEEP_THRESHOLD
-from leasewatch.llm.queries import packing_plan, quality_model
+from leasewatch.llm.queries import quality_model
 from leasewatch.llm.secret_scan import SecretScanner
 from leasewatch.llm.tables import read_documents, read_table
 
+# A task holds one lot with its token ids: at most 64 MB.
+_PIECES_PER_LOT = 8_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text the corpus's quality classifier rejects."""
@@ -44,8 +48,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place among sequences of at most 2,048 tokens."""
-    return packing_plan(docs)
+    """Each row's pieces with their token ``ids``, placed in sequences of at most 2,048 tokens."""
+    packed = pack_pieces(token_pieces(docs), pieces_per_lot=_PIECES_PER_LOT)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
