@@ -43,7 +43,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes among sequences of at most 2,048 tokens."""
-    return packing_plan(read_documents(spark, data_dir))
+    pieces = token_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +109,6 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(read_documents(spark, data_dir), labels)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids, which are then never shuffled."""
-    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row belongs to one of some folds by its ``doc_id``; without one it is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
