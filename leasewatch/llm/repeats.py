@@ -13,31 +13,28 @@ windows have equal anchors, so sharding by anchor brings all of a string's occur
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from leasewatch.llm import arrays
-from leasewatch.llm.arrays import GOLDEN, mix, nonzero_runs, offsets, owners, ranges, runs
+from leasewatch.llm.anchored_pieces import (
+    DOC,
+    PACKETS,
+    PIECES,
+    REPEATED,
+    describe_pieces,
+    in_blocks,
+    repeated_windows,
+    search_shard,
+)
+from leasewatch.llm.arrays import owners
 from leasewatch.llm.frames import partition_count, stored
-from leasewatch.llm.suffix_array import SYMBOL_BYTES, substring_classes
-from leasewatch.llm.text import block_rows
+from leasewatch.llm.suffix_array import SYMBOL_BYTES
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.partitioning import spread
 
-_DOC = "struct<doc_id bigint, version bigint>"
-_PIECES = f"doc {_DOC}, anchor bigint, digest bigint, start int, size int, lead int, times int"
-_PACKETS = "anchor bigint, part bigint, windows binary"
-_COVERED = "anchor bigint, digest bigint, first bigint, last bigint"
 _CUT = "struct<removed array<struct<start bigint, end bigint>>, kept binary>"
 
-_BLOCK_BYTES = 1 << 16
-
-# In a packet, this digest marks windows that their own shard has shown to repeat.
-_SETTLED = 0
-
 
 def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
@@ -52,30 +49,20 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512)
         raise ValueError(f"Repeats must be at least {SYMBOL_BYTES} bytes long.")
     # The text's hash tells rows with one id apart. Without the cast to the type that stored pieces
     # have, a join would convert the key and shuffle the texts again.
-    doc = F.struct("doc_id", F.xxhash64("text")).cast(_DOC).alias("doc")
+    doc = F.struct("doc_id", F.xxhash64("text")).cast(DOC).alias("doc")
     texts = docs.select(doc, F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    pieces = stored(texts.mapInArrow(lambda rows: _pieces(rows, length), _PIECES), "pieces")
-    shared = pieces.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1")
-    pieces = stored(lookup(pieces, shared.drop("uses"), ["anchor"]), "shared-pieces")
+    pieces = _shared_pieces(texts, length)
 
     # Both joins with the texts read this one shuffle.
     texts = spread(texts, "doc")
     sharded = _with_bytes(_variants(pieces, shard_pieces), texts)
     by_shard = spread(sharded, "shard").groupBy("shard")
-    packets = by_shard.applyInArrow(lambda shard: _search_shard(shard, length), _PACKETS)
-    repeated = packets.groupBy("anchor", "part").applyInArrow(_repeated_windows, _COVERED)
+    packets = by_shard.applyInArrow(lambda shard: search_shard(shard, length), PACKETS)
+    repeated = packets.groupBy("anchor", "part").applyInArrow(repeated_windows, REPEATED)
 
-    # A piece has fewer windows than a window has bytes, so its repeated ones cover a single run.
-    covered = repeated.groupBy("anchor", "digest").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    last_start = F.col("start") + (F.col("times") - 1) * (F.col("size") - length + 1)
-    run = F.array(F.col("start") + F.col("first"), last_start + F.col("last") + length)
-    placed = lookup(pieces, covered, ["anchor", "digest"])
-    cuts = placed.groupBy("doc").agg(F.sort_array(F.collect_set(run)).alias("runs"))
     cut = F.arrow_udf(_cut, _CUT)(F.when(F.col("runs").isNotNull(), F.col("data")), "runs")
     return (
-        texts.join(cuts, "doc", "left")
+        texts.join(_covered_runs(pieces, repeated, length), "doc", "left")
         .withColumn("cut", cut)
         .select(
             "doc.doc_id",
@@ -86,6 +73,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_pieces: int = 512)
     )
 
 
+def _shared_pieces(texts: DataFrame, length: int) -> DataFrame:
+    """The places of all pieces whose anchor occurs more than once."""
+    pieces = stored(texts.mapInArrow(lambda rows: describe_pieces(rows, length), PIECES), "pieces")
+    shared = pieces.groupBy("anchor").agg(F.sum("times").alias("uses")).where("uses > 1")
+    return stored(lookup(pieces, shared.drop("uses"), ["anchor"]), "shared-pieces")
+
+
 def _variants(pieces: DataFrame, shard_pieces: int) -> DataFrame:
     """One occurrence of each distinct piece, with its ``copies`` and its ``shard``."""
     variants = pieces.groupBy("anchor", "digest").agg(
@@ -113,7 +107,7 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     described = variants.drop("doc")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_blocks(batches):
+        for rows in in_blocks(batches):
             pieces, whole = rows["wanted"].flatten(), rows["data"].to_pylist()
             starts, sizes = (pieces.field(name).to_numpy() for name in ("start", "size"))
             places = zip(owners(rows["wanted"].value_lengths()), starts, starts + sizes)
@@ -125,109 +119,18 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.mapInArrow(cut_out, described.withColumn("data", F.lit(b"")).schema)
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in block_rows(batch["data"], _BLOCK_BYTES))
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Describe the texts' pieces. ``lead`` is the number of a piece's bytes before its anchor.
+def _covered_runs(pieces: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
+    """Each document's ``runs`` of bytes in repeated windows, sorted but not merged.
 
-    In periodic text a piece follows itself, and one row stands for all those ``times``.
+    A piece has fewer windows than a window has bytes, so its repeated ones cover a single run.
     """
-    for rows in _in_blocks(batches):
-        texts = rows["data"].to_pylist()
-        data, bounds = b"".join(texts), offsets(list(map(len, texts)))
-        hashes, places = _anchors(data, length)
-        for start, end in zip(bounds, bounds[1:]):
-            places[max(start, end - length + 1) : end] = -1
-        starts, ends = nonzero_runs(places + 1)
-        sizes, row = ends - starts + length - 1, np.searchsorted(bounds, starts, side="right") - 1
-        digests = _digests(data, starts, starts + sizes)
-        pieces = pa.record_batch(
-            {
-                "doc": rows["doc"].take(row),
-                "anchor": mix(hashes[places[starts]]).view(np.int64),
-                "digest": digests,
-                "start": (starts - bounds[row]).astype(np.int32),
-                "size": sizes.astype(np.int32),
-                "lead": (places[starts] - starts).astype(np.int32),
-            }
-        )
-        firsts, ends = runs(arrays.combine(digests, row))
-        yield pieces.take(firsts).append_column("times", pa.array(ends - firsts, pa.int32()))
-
-
-def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the stretch at each byte, and for each window where its leftmost least one lies.
-
-    Stretches are up to a third of a window long. Hashes and minima are both built by doubling.
-    """
-    padded = data + bytes(length)
-    hashes, stretch = mix(np.ndarray(len(padded) - 7, "<u8", padded, strides=1).copy()), 8
-    while 6 * stretch <= length:
-        hashes = (hashes ^ hashes >> 32)[:-stretch] * GOLDEN + hashes[stretch:]
-        stretch *= 2
-    least = hashes & 0xFFFFFFFF00000000 | np.arange(len(hashes), dtype=np.uint64)
-    compared, wanted = 1, length - stretch + 1
-    while compared < wanted:
-        step = min(compared, wanted - compared)
-        least, compared = np.minimum(least[:-step], least[step:]), compared + step
-    return hashes, (least[: len(data)] & 0xFFFFFFFF).view(np.int64)
-
-
-def _search_shard(shard: pa.Table, length: int) -> pa.Table:
-    """Packets of windows, each described by its piece's anchor and digest, its offset and its own.
-
-    One packet has the first and last repeated window of every piece. The others have the distinct
-    windows of split anchors, addressed so that equal ones meet.
-    """
-    anchors, digests, copies, sizes, leads, parts = (
-        shard[name].to_numpy() for name in ("anchor", "digest", "copies", "size", "lead", "parts")
-    )
-    # With every anchor at the start of a symbol, equal windows are cut into symbols alike.
-    before, after = -leads % SYMBOL_BYTES, (leads - sizes) % SYMBOL_BYTES
-    padded = zip(before.tolist(), shard["data"].to_pylist(), after.tolist())
-    data = b"".join(bytes(left) + piece + bytes(right) for left, piece, right in padded)
-    piece, offset = owners(sizes - length + 1), ranges(0, sizes - length + 1)
-    starts = (offsets(before + sizes + after)[:-1] + before)[piece] + offset
-    _, string = np.unique(substring_classes(data, starts, length), return_inverse=True)
-
-    def packet(windows: np.ndarray, own_digests: np.ndarray | int) -> bytes:
-        described = anchors[piece[windows]], digests[piece[windows]], offset[windows], own_digests
-        return arrays.pack(np.stack(np.broadcast_arrays(*described)))
-
-    repeated = np.flatnonzero(np.bincount(string, copies[piece])[string] > 1)
-    firsts, ends = runs(piece[repeated])
-    outermost = repeated[np.column_stack([firsts, ends - 1]).ravel()]
-    packets = [(0, shard["shard"][0].as_py(), packet(outermost, _SETTLED))]
-
-    split = np.flatnonzero(parts[piece] > 1)
-    split = np.sort(split[arrays.distinct(string[split])[0]])
-    own = _digests(data, starts[split], starts[split] + length)
-    anchor, part = anchors[piece[split]], own % parts[piece[split]]
-    order = np.lexsort((part, anchor))
-    for start, end in zip(*runs(arrays.combine(anchor, part)[order])):
-        some = order[start:end]
-        packets.append((anchor[some[0]], part[some[0]], packet(split[some], own[some])))
-    return pa.table(list(map(list, zip(*packets))), ["anchor", "part", "windows"])
-
-
-def _repeated_windows(packets: pa.Table) -> pa.Table:
-    """Each piece's first and last window that is settled or that two shards have sent."""
-    described = [arrays.unpack(packed).reshape(4, -1) for packed in packets["windows"].to_pylist()]
-    *windows, own = np.hstack(described)
-    _, string, senders = np.unique(own, return_inverse=True, return_counts=True)
-    windows = pa.table(windows, ["anchor", "digest", "offset"])
-    by_piece = windows.filter((own == _SETTLED) | (senders[string] > 1)).group_by(
-        ["anchor", "digest"], use_threads=False
+    covered = repeated.groupBy("anchor", "digest").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
-    outermost = by_piece.aggregate([("offset", "min"), ("offset", "max")])
-    return outermost.rename_columns({"offset_min": "first", "offset_max": "last"})
-
-
-def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    digests = [xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    return np.array(digests, np.uint64).view(np.int64)
+    last_start = F.col("start") + (F.col("times") - 1) * (F.col("size") - length + 1)
+    run = F.array(F.col("start") + F.col("first"), last_start + F.col("last") + length)
+    placed = lookup(pieces, covered, ["anchor", "digest"])
+    return placed.groupBy("doc").agg(F.sort_array(F.collect_set(run)).alias("runs"))
 
 
 def _cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
