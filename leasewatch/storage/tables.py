@@ -223,7 +223,7 @@ def _read(
     paths = [commit.path for commit in commits]
     if partitions is not None:
         found = [(path, name) for path in paths for name in _names_in(spark, path)]
-        names = {name for _, name in found if name != "_SUCCESS"} | partitions
+        names = {name for _, name in found if not name.startswith(("_", "."))} | partitions
         if len({name.partition("=")[0] for name in names}) > 1:
             raise ValueError(f"{paths[0]} was written with another number of buckets")
         paths = [f"{path}/{name}" for path, name in found if name in partitions]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from leasewatch.queries import archive, deliveries, inference, streams
+from leasewatch.queries import archive, deliveries, inference, mail, streams
 from tests.support.rows import write_tables
 
 
@@ -10,9 +10,13 @@ from tests.support.rows import write_tables
     "query",
     [
         deliveries.daily_reminder_run,
+        deliveries.folder_outage_run,
+        mail.sent_alert_audit,
         archive.register_upsert,
         streams.stream_run_alerts,
         streams.stream_workbook_intake,
+        streams.stream_current_register,
+        inference.foreign_leases,
         inference.property_groups,
         inference.lease_type_imputation,
         inference.renewal_prediction,
