@@ -51,24 +51,34 @@ _COMMON_TYPES = 14
 
 # Words whose number is not a house number: annexes and lots, parts of a building, post boxes, and
 # the articles of names such as "Les 3 Chênes" or "rue du 8 Mai".
-_UNIT_WORDS = "LOT|CAVE|CELLIER|GARAGE|REMISE|PARKING|BOX|APPARTEMENT|APT"
-_BUILDING_WORDS = "BATIMENT|BAT|HALL|ENTREE|ESCALIER|ETAGE|TOUR"
+_UNIT_WORDS = "LOT|CAVE|CELLIER|GARAGE|REMISE|PARKING|BOX|APPARTEMENT|APPT|APT|PORTE"
+_BUILDING_WORDS = "BATIMENT|BAT|HALL|ENTREE|ESCALIER|ESC|ETAGE|TOUR"
+_UNNUMBERED_BUILDINGS = "RESIDENCE|IMMEUBLE|RDC|REZ DE CHAUSSEE"
 _POST_BOX_WORDS = "BP|CS|TSA"
 _ARTICLES = "LE|LA|LES|L|DE|DU|DES"
 
 _POSTCODE = "(?<![0-9])([0-9]{5})(?![0-9])"
-_UNIT = rf"\b(?:{_UNIT_WORDS}) [0-9]+"
+_UNIT = rf"\b(?<!\b(?:{_ARTICLES}) )(?:{_UNIT_WORDS}) [A-Z]?[0-9]+"
 _POST_BOX = rf"\b(?:{_POST_BOX_WORDS}) [0-9]+"
 _FLOOR = "[0-9]+ ?(?:ER|EME|E) ETAGE"
 
 # What ends a street or a town. A tower must be numbered, as many are part of a name.
 _BUILDING = (
     rf"(?<!\b(?:{_ARTICLES}) )"
-    rf"(?:{_FLOOR}|(?!TOUR \p{{L}}+ \p{{L}}|TOUR \p{{L}}{{2}})(?:{_BUILDING_WORDS}|RESIDENCE))\b"
+    r"(?!TOUR \p{L} ?\p{L})"
+    rf"(?:{_FLOOR}|{_BUILDING_WORDS}|{_UNNUMBERED_BUILDINGS})\b"
 )
 _AFTERTHOUGHT = rf"{_UNIT}|{_POST_BOX}|CEDEX\b"
 _LATE_BUILDING = rf"(?: ({_BUILDING}.*?))?"
 
+# Ways of writing that postal spelling has one form for: post boxes, the number sign, a country's
+# letter before the postcode and ranges of house numbers.
+_RESPELLINGS = {
+    r"\b(B)\.? ?(P)\b\.?": "$1$2 ",
+    r"\bN ?[°º]|\bF-(?=[0-9]{5})": " ",
+    r"\b([0-9]{1,4})(?:/| ET )([0-9]{1,4})\b(?=,? \p{L})": "$1-$2",
+}
+
 # Latin letters with an accent, and the same letters without.
 _ACCENTED = "".join(filter(unicodedata.decomposition, map(chr, range(0xC0, 0x180))))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
@@ -82,6 +92,8 @@ def last_postcode(address: Column) -> Column:
 def postal_spelling(address: Column) -> Column:
     """Capitals without accents or punctuation, single spaces, and no line twice in a row."""
     plain = F.regexp_replace(F.translate(F.upper(address), _ACCENTED, _UNACCENTED), r"\p{M}", "")
+    for pattern, replacement in _RESPELLINGS.items():
+        plain = F.regexp_replace(plain, pattern, replacement)
     # A hyphen stays in a range of house numbers, and an ordinal keeps its ending.
     punctuation = r"(?!(?<=[0-9])-[0-9]{1,4}\b)[^\p{L}0-9]+"
     gaps = rf"{punctuation}|(?<=[0-9])(?=\p{{L}})(?!(?:ERE?|EME)\b)|(?<=\p{{L}}{{2}})(?=[0-9])"
@@ -92,9 +104,10 @@ def postal_spelling(address: Column) -> Column:
 def split_at_town(spelled: Column) -> dict[str, Column]:
     """The ``delivery_point``, the ``postcode``, the ``town`` and a building ``after_town``."""
     name = rf"(?!{_AFTERTHOUGHT})([^0-9]+?)"
-    end = rf"(?= (?:{_AFTERTHOUGHT}|{_free_number(_BUILDING_WORDS)})|\z)"
+    country = r"(?<!\b(?:DE|EN) )FRANCE\z"
+    end = rf"(?= (?:{_AFTERTHOUGHT}|{country}|{_free_number(_BUILDING_WORDS)})|\z)"
     town = rf"(?: {name}{_LATE_BUILDING}{end})?"
-    postcode = rf"(?<!\b(?:{_UNIT_WORDS}|{_POST_BOX_WORDS}) ){_POSTCODE}"
+    postcode = rf"(?<!(?<!\b(?:{_ARTICLES}) )\b(?:{_UNIT_WORDS}|{_POST_BOX_WORDS}) ){_POSTCODE}"
     pattern = rf"\A(.*?) ?(?:{postcode}{town}|\z)"
     return _groups(spelled, pattern, ["delivery_point", "postcode", "town", "after_town"])
 
@@ -103,17 +116,19 @@ def split_at_street(delivery_point: Column) -> dict[str, Column]:
     """The ``building``, ``house_number``, ``number_suffix``, ``street`` and ``after_street``.
 
     The house number is the first that precedes a kind of street, or else the first that belongs to
-    no other word. Without one, the street starts at the first kind of street.
+    no other word. Without one, the street starts at the first kind of street. Of two street lines,
+    the first counts.
     """
     kinds = "|".join(STREET_TYPES)
     short = "|".join(word for words in STREET_TYPES.values() for word in words)
     number, suffix = "[0-9]{1,4}(?:-[0-9]{1,4})?", f"BIS|TER|QUATER|[A-D]|[A-Z](?= (?:{kinds}) )"
     typed = rf"{_free_number(_UNIT_WORDS)}(?={number}(?: (?:{suffix}))? (?:{kinds}|(?:{short}) ))"
     taken_by = f"{_UNIT_WORDS}|{_BUILDING_WORDS}|{_POST_BOX_WORDS}|{_ARTICLES}"
-    free = rf"{_free_number(taken_by)}(?={number} \p{{L}})"
+    free = rf"{_free_number(taken_by)}(?={number} \p{{L}})(?!{_FLOOR})"
     numbered = rf"(?:{typed}|{free}(?!.*{typed}))({number})(?: ({suffix}))? "
     unnumbered = rf"\b(?=(?:{kinds}) )(?!.*(?:{typed}|{free}))"
-    street = rf"((?:(?:{kinds}) )?\p{{L}}.*?){_LATE_BUILDING}(?= (?:{_AFTERTHOUGHT})|\z)"
+    end = rf"(?= (?:{_AFTERTHOUGHT}|(?<!\b(?:{_ARTICLES}) ){typed})|\z)"
+    street = rf"((?:(?:{kinds}) )?\p{{L}}.*?){_LATE_BUILDING}{end}"
     building = rf"(?:{_POST_BOX} ?)?(.*?) ?(?:{_POST_BOX} ?)?"
     pattern = rf"\A{building}(?:(?:{numbered}|{unnumbered}){street}|\z)"
     names = ["building", "house_number", "number_suffix", "street", "after_street"]

@@ -31,6 +31,16 @@ CASES = {
     "4 cour Saint-Émilion 75012 Paris": "|4||COUR|SAINT EMILION|75012|PARIS",
     "1 rond-point Foch Tour B": "TOUR B|1||ROND POINT|FOCH||",
     "9 rue de la Tour 84240 La Tour-d'Aigues": "|9||RUE|DE LA TOUR|84240|LA TOUR D AIGUES",
+    "n° 12/14, rue Haute B.P. 45012 F-75011 Paris": "|12-14||RUE|HAUTE|75011|PARIS",
+    "12 rue Haute Bât. C Esc. 2 Appt B14 75011 Paris": "BAT C ESC 2|12||RUE|HAUTE|75011|PARIS",
+    "12 rue Haute 3e étage 75011 Paris France": "3 E ETAGE|12||RUE|HAUTE|75011|PARIS",
+    "12 rue Haute RDC 75011 Paris 11ème": "RDC|12||RUE|HAUTE|75011|PARIS",
+    "3 rue de la Porte 97200 Fort-de-France": "|3||RUE|DE LA PORTE|97200|FORT DE FRANCE",
+    "12 rue Haute 3 place Neuve 75011 Paris": "|12||RUE|HAUTE|75011|PARIS",
+    "ZI Nord 40 route nationale 7 26000 Valence": "ZI NORD|40||ROUTE|NATIONALE 7|26000|VALENCE",
+    "Chez M. Roux 7 Grande Rue 25000 Besançon": "CHEZ M ROUX|7|||GRANDE RUE|25000|BESANCON",
+    "5 rue des 4 Chemins 93300 Aubervilliers": "|5||RUE|DES 4 CHEMINS|93300|AUBERVILLIERS",
+    "Appartement 4 12 rue Haute 75011 Paris": "APPARTEMENT 4|12||RUE|HAUTE|75011|PARIS",
     "茶屋": "茶屋||||||",
     " ": "||||||",
 }
