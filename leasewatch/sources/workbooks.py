@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from leasewatch.operators.partitioning import spread
 from leasewatch.rules import DEFAULT_RULES, Rules
-from leasewatch.sources import folders, xlsx
+from leasewatch.sources import xlsx
 from leasewatch.sources.discovery import chosen_files, report_kinds
+from leasewatch.sources.folders import read_file
 from leasewatch.sources.sheets import Sheets
 
 # Executors get these modules' code with the task, so the package need not be installed on them.
@@ -104,7 +105,7 @@ def decode_file(file: dict) -> Iterator[dict]:
     content, rows, error = file.pop("content", None), (), None
     try:
         if file["kind"] is not None:
-            rows = _verified_rows(folders.read_file(file["path"]) if on_disk else content)
+            rows = _verified_rows(read_file(file["path"]) if on_disk else content)
     except MemoryError:
         raise
     except Exception as problem:
