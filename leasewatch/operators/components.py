@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasewatch.operators.blocks import configured_block_size
 from leasewatch.operators.joins import lookup
 from leasewatch.storage.scratch import checkpoint
 
@@ -32,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are non-null integers or texts. The label is one arbitrary node of the component.
     """
     node_type = dict(edges.dtypes)["src"]
-    steps = []
+    steps, edges = [], edges.hint("rebalance", "src")
     for step in count():
-        ranked = edges.hint("rebalance", "src").select(
+        ranked = edges.select(
             "src", "dst", F.xxhash64(F.lit(step), "src"), F.xxhash64(F.lit(step), "dst")
         )
         stars = checkpoint(ranked.mapInArrow(_stars, f"node {node_type}, centre {node_type}"))
@@ -45,8 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.array_min("centres").alias("src"), F.explode("centres").alias("dst"))
         )
         edges = checkpoint(links.where(F.col("src") != F.col("dst")).distinct())
-        if edges.isEmpty():
+        left = edges.count()
+        if not left:
             break
+        # What fits one block is finished in a single step, not shrunk over several.
+        fits = left <= configured_block_size(edges)
+        edges = edges.coalesce(1) if fits else edges.hint("rebalance", "src")
 
     labels = steps.pop()
     for finer in reversed(steps):
