@@ -27,6 +27,9 @@ from leasewatch.operators.partitioning import spread
 # Keeps rounding from losing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+# Up to this many keys of 40 bytes are broadcast, which spares shuffling the other texts.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -95,11 +98,7 @@ def duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblance())
     nodes = stored(nodes, "distinct-texts")
 
     members = stored(_shared_buckets(nodes), "buckets")
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "digest")
-    texts = texts.withColumnRenamed("doc_id", "node").join(wanted, wanted.columns)
-    bag = per_text(resemblance.occurrences, "array<bigint>", "text")
-    bags = stored(texts.dropDuplicates(wanted.columns).select("node", bag.alias("bag")), "bags")
-
+    bags = stored(_bags_of(members, nodes, texts, resemblance), "bags")
     classes = _classes(members, bags, resemblance.threshold - _SLACK)
     by_text = nodes.join(classes, "node", "left").select(
         "digest", F.coalesce("class_id", "node").alias("class_id")
@@ -121,6 +120,19 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return lookup(members, sizes.where(F.col("members") > 1), ["bucket"])
 
 
+def _bags_of(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, resemblance: Resemblance
+) -> DataFrame:
+    """The ``bag`` of each ``node`` that shares a bucket, worked out again from its text."""
+    key = ["node", "digest"]
+    wanted = stored(nodes.join(members.select("node").distinct(), "node").select(key), "candidates")
+    if wanted.count() <= _MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    chosen = spread(texts.withColumnRenamed("doc_id", "node").join(wanted, key), "node")
+    bag = per_text(resemblance.occurrences, "array<bigint>", "text")
+    return chosen.dropDuplicates(key).select("node", bag.alias("bag"))
+
+
 def _classes(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The ``class_id`` of every linked ``node``."""
     stars = stored(connected_components(_verified(_pivot_pairs(members), bags, threshold)), "stars")

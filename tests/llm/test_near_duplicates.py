@@ -91,6 +91,7 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypat
         return verified(pairs, *args)
 
     monkeypatch.setattr(near_duplicates, "_verified", counted)
+    monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_KEYS", 0)
     random, original = Random(0), words("original", 150)
     texts = [" ".join(edited(original, number % 2, random)) for number in range(2000)]
     texts += [f"{prose('common', 100)} w{number} {prose(number, 12)}" for number in range(1000)]
