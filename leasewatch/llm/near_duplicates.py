@@ -23,6 +23,7 @@ from leasewatch.llm.text import TextBlock, ngrams
 from leasewatch.operators.components import connected_components
 from leasewatch.operators.joins import lookup
 from leasewatch.operators.partitioning import spread
+from leasewatch.operators.ranking import first_rows
 
 # Keeps rounding from losing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -107,10 +108,17 @@ def duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblance())
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row of each class, that of its least ``doc_id``, and all rows without an id."""
+    """One row of each class, that of its least ``doc_id``, and all rows without an id.
+
+    Of several rows under one id, that whose text stood for the id stays, as the others' texts may
+    be copies from any class. Among equal texts, the other columns decide.
+    """
     kept = duplicate_classes(docs, resemblance).where(F.col("doc_id") == F.col("class_id"))
-    leaders = docs.join(kept.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    return docs.where(F.col("doc_id").isNull()).unionByName(leaders)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "semi")
+    others = F.col("row").withField("text", F.isnull("row.text")).cast("string")
+    order = [F.sha2(clean_text("row.text"), 256), others]
+    leaders = first_rows(rows, ["doc_id"], order, "place", 1).select("row.*")
+    return docs.where(F.col("doc_id").isNull()).union(leaders)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """BagMinHash estimates, and duplicate classes against comparing all pairs."""
 
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 from random import Random
 
@@ -10,7 +11,7 @@ import pytest
 from leasewatch.llm import near_duplicates
 from leasewatch.llm.arrays import mix, offsets
 from leasewatch.llm.bag_minhash import Bags, signatures
-from leasewatch.llm.near_duplicates import duplicate_classes
+from leasewatch.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tests.llm.corpus import ODD_ROWS, documents, plain_words, prose, words
 from tests.support.brute_force import groups_of
 from tests.support.compare import assert_same_rows, records
@@ -83,6 +84,19 @@ def test_classes_are_those_of_all_similar_pairs(spark):
     assert_same_rows(duplicate_classes(documents(spark, rows)), expected)
 
 
+def test_the_row_that_stays_for_a_repeated_id_is_the_one_that_was_compared(spark):
+    rows, expected = [(None, "no id", "en")] * 2, [(None, "no id", "en")] * 2
+    for key in range(12):
+        texts = [prose(key), prose(f"other {key}")]
+        own, copied = sorted(texts, key=lambda text: sha256(text.encode()).digest())
+        rows += [(key, copied, "de"), (key, own, "fr"), (key, own, "en"), (key + 50, copied, "en")]
+        expected += [(key, own, "en"), (key + 50, copied, "en")]
+    docs = documents(spark, rows).selectExpr("map(1, 2) AS row", "*", "0 AS place", "0 AS `a.b`")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text", "lang"), expected)
+
+
 def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
     compared, verified = [], near_duplicates._verified
 
