@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.llm.arrays import combine, list_sums, offsets, owners
-from leasewatch.llm.frames import clean_text, long_id, partition_count
+from leasewatch.llm.frames import clean_text, long_id, partition_count, stored
 from leasewatch.llm.key_totals import PACKETS, KeyTotals, answers_to
 from leasewatch.llm.text import blocks
+from leasewatch.operators.joins import lookup
 from leasewatch.operators.partitioning import spread
 
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
@@ -62,15 +63,8 @@ def cross_entropy_difference(
     Tokens are words and runs of punctuation in lower case, and then an end mark, which is all that
     a null or empty text has. Repeated rows count again, and a row without an id is no target.
     """
-    texts = docs.select(long_id(), clean_text())
-    size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    lots = max(partition_count(docs), size // lot_bytes)
-    # A target's id joins its document in their lot, as a row without text. That spares a shuffle.
-    marks = targets.select(long_id()).dropna().distinct()
-    rows = texts.unionByName(marks, allowMissingColumns=True)
-    key = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-    by_lot = spread(rows.withColumn("lot", F.pmod(key, F.lit(lots))), "lot").groupBy("lot")
-
+    rows, lots = _in_lots(docs, targets, lot_bytes)
+    by_lot = spread(rows, "lot").groupBy("lot")
     totals = KeyTotals(senders=lots, columns=2, max_packets=max_packets)
     counts = by_lot.applyInArrow(lambda lot: _count(_Lot(lot), model.order, totals), PACKETS)
     by_sender = spread(answers_to(counts, totals), "sender").groupBy("sender")
@@ -80,6 +74,33 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _in_lots(docs: DataFrame, targets: DataFrame, lot_bytes: int) -> tuple[DataFrame, int]:
+    """The rows of ``doc_id``, ``text`` and ``lot``, and the number of lots.
+
+    A row's lot follows from its id, or else its text. Where the rows of one such key would overfill
+    a lot, they are dealt out singly, by a stored serial number that is the same after a retry.
+    """
+    texts = docs.select(long_id(), clean_text())
+    texts = texts.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    sizes = texts.groupBy("key").agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length("text") + 64).alias("bytes")
+    )
+    is_hot = (F.col("rows") > 1) & (F.col("bytes") > lot_bytes)
+    size, any_hot = sizes.agg(F.zeroifnull(F.sum("bytes")), F.bool_or(is_hot)).first()
+    lots = max(partition_count(docs), size // lot_bytes)
+
+    # A target's id joins its document in their lot, as a row without text. That spares a shuffle.
+    marks = targets.select(long_id()).dropna().distinct().withColumn("key", F.col("doc_id"))
+    if any_hot:
+        hot = stored(sizes.where(is_hot).select("key"), "hot-keys")
+        dealt = texts.join(hot, "key", "semi").withColumn("key", F.monotonically_increasing_id())
+        dealt = stored(dealt, "hot-rows")
+        texts = texts.join(hot, "key", "anti").unionByName(dealt)
+        marks = marks.unionByName(lookup(dealt.drop("text"), marks, ["doc_id"], "semi"))
+    rows = texts.unionByName(marks, allowMissingColumns=True)
+    return rows.select("doc_id", "text", F.pmod(F.xxhash64("key"), F.lit(lots)).alias("lot")), lots
+
+
 class _Lot:
     """The hashed ``tokens`` of some documents, end to end."""
 

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from leasewatch.llm.cross_entropy import NgramModel, cross_entropy_difference
+from leasewatch.llm.cross_entropy import NgramModel, _in_lots, cross_entropy_difference
 from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support.compare import records
 
@@ -66,6 +66,19 @@ def test_losses_are_exact_and_tell_the_target_topic(spark, rows, order, sizes):
     assert max(map(scores.get, range(20, 40, 2))) < min(map(scores.get, range(1, 40, 2)))
 
 
+def test_the_rows_of_a_hot_id_or_text_are_dealt_over_all_lots(spark, rows):
+    rows = rows[:40] + [rows[0], rows[1], (None, rows[2][1])] * 100
+    docs, marked = documents(spark, rows), documents(spark, [(0,), (4,)])
+    dealt, lots = _in_lots(docs, marked, lot_bytes=30_000)
+    sizes = Counter(records(dealt.dropna(subset="text").select("doc_id", "lot")))
+    assert lots >= 4 and max(sizes.values()) < 50
+
+    found = records(cross_entropy_difference(docs, marked, lot_bytes=30_000))
+    expected = dict(brute_force(rows, [0, 4], NgramModel()))
+    assert Counter(row[0] for row in found) == Counter(key for key, _ in rows)
+    assert all(row[1:] == pytest.approx(expected[row[0]], abs=1e-9) for row in found)
+
+
 def test_no_documents_and_no_targets(spark):
     nothing = documents(spark, [])
     assert cross_entropy_difference(nothing, documents(spark, [(1,)])).collect() == []
