@@ -100,7 +100,7 @@ def _variants(pieces: DataFrame, shard_pieces: int) -> DataFrame:
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Replace each piece's document by its ``data``.
+    """Replace each piece's document by its ``data``, once however often the row is repeated.
 
     Spark's ``substring`` would copy the whole text for each piece, which is quadratic in long ones.
     """
@@ -115,8 +115,8 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pieces).append_column("data", data)
 
     wanted = F.collect_list(F.struct(*described.columns)).alias("wanted")
-    joined = texts.join(variants.groupBy("doc").agg(wanted), "doc").select("data", "wanted")
-    return joined.mapInArrow(cut_out, described.withColumn("data", F.lit(b"")).schema)
+    joined = texts.join(variants.groupBy("doc").agg(wanted), "doc").dropDuplicates(["doc"])
+    return joined.drop("doc").mapInArrow(cut_out, described.withColumn("data", F.lit(b"")).schema)
 
 
 def _covered_runs(pieces: DataFrame, repeated: DataFrame, length: int) -> DataFrame:

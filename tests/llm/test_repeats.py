@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from leasewatch.llm import repeats
 from leasewatch.llm.repeats import remove_repeats
 from leasewatch.llm.suffix_array import lyndon_groups, suffix_array
 from leasewatch.llm.tables import read_table
@@ -77,6 +78,20 @@ def test_splitting_a_common_passage_over_shards_loses_no_repeat(spark, shard_pie
     assert_exact(spark, rows, 50, shard_pieces=shard_pieces)
 
 
+def test_a_much_repeated_row_sends_its_pieces_to_their_shards_once(spark, monkeypatch):
+    surplus, with_bytes = [], repeats._with_bytes
+
+    def counted(variants, texts):
+        sent = with_bytes(variants, texts)
+        surplus.append(sent.count() - variants.count())
+        return sent
+
+    monkeypatch.setattr(repeats, "_with_bytes", counted)
+    rows = [(1, prose(1)), (None, prose(2))] * 200 + [(1, prose(3)), (4, prose(1) + prose(4))]
+    assert_exact(spark, rows, 400)
+    assert surplus == [0]
+
+
 def test_the_texts_are_shuffled_once(spark, data_dir):
     with configured(spark, NO_BROADCAST):
         result = remove_repeats(read_table(spark, data_dir, "documents"))
