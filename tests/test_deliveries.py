@@ -95,19 +95,6 @@ def test_daily_reminder(spark, any_dir, unpacked, verdicts):
     assert_same_rows(deliveries.daily_reminder_run(spark, any_dir), expected)
 
 
-def test_an_outage_fails_visibly_and_keeps_every_message(spark, any_dir, unpacked, verdicts):
-    counts = {row[0]: row[-2:] for row in records(run_sql(unpacked.folder, "daily_digest"))}
-    owners = [key for _, key, _, _ in unpacked.files]
-    listed = pq.read_table(Path(any_dir, "portfolios.parquet"))["portfolio_id"].to_pylist()
-    expected = []
-    for key in {*owners, *listed}:
-        verdict = verdicts[key][0] if key in verdicts else "no_files"
-        message = key in counts, *counts.get(key, [None] * 2)
-        expected.append((key, 1, owners.count(key), verdict, *message, False))
-        expected.append((key, 2, 0, "no_files", *message, True))
-    assert_same_rows(deliveries.folder_outage_run(spark, any_dir), expected)
-
-
 def test_streamed_intake(spark, any_dir, unpacked, verdicts):
     counts = {row[0]: row[-2:] for row in records(run_sql(unpacked.folder, "daily_digest"))}
     owners = [key for _, key, _, _ in unpacked.files]

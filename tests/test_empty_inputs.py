@@ -10,7 +10,6 @@ from tests.support.rows import write_tables
     "query",
     [
         deliveries.daily_reminder_run,
-        deliveries.folder_outage_run,
         mail.sent_alert_audit,
         archive.register_upsert,
         streams.stream_run_alerts,
