@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leasewatch.functions.sketches import set_sketch
 from leasewatch.operators.components import connected_components
 from leasewatch.operators.joins import lookup
+from leasewatch.operators.screening import promising_bands
 from leasewatch.storage.scratch import checkpoint
 
 _ROUNDING_SLACK = 1e-9
@@ -19,6 +20,9 @@ _CROWDED_IN_SAMPLE = 10
 # Up to this many bucket numbers, of eight bytes each, are broadcast.
 _MAX_BROADCAST_BUCKETS = 1_000_000
 
+# The bitmaps of a bucket with up to about this many members are compared inside one task.
+_MAX_SCREENED_MEMBERS = 20_000
+
 # What a set carries into each of its buckets.
 _POSTING = ("size", "id", "low_bits", "high_bits")
 
@@ -65,17 +69,18 @@ def similar_sets(
 
     MinHash banding (Broder 1997) proposes candidates. A crowded bucket is never capped: it is
     split by prefix filtering (Chaudhuri et al. 2006), which loses no similar pair. A bitmap bound
-    (Sandes et al. 2020) rejects most candidates inside the join, and the rest are measured exactly.
-    Whether a pair is found depends on its two sets and on no others.
+    (Sandes et al. 2020) keeps most sets out of the join and rejects most candidates inside it, and
+    the rest are measured exactly. Whether a pair is found depends on its two sets and on no others.
 
     Args:
-        sets: A unique ``id`` and its ``tokens``, a non-empty array of distinct integers. Many
-            copies of a set should be collapsed first.
+        sets: A unique integer ``id`` and its ``tokens``, a non-empty array of distinct integers.
+            They are read several times, so ids must be stable. Many copies of a set should be
+            collapsed first.
         threshold: The least similarity, above 0 and below 1.
         banding: The shape of the signatures. Equal sets are found under any.
         crowded_above: About how many members a bucket may have before it is split.
     """
-    sketched = _sketched(sets, banding)
+    sketched = _screened(sets, threshold, banding)
     postings = _split_crowded(_postings(sketched), threshold, crowded_above)
     candidates = _candidates(postings, postings, F.expr("a.id < b.id"), threshold)
     return _measured(candidates, sketched, threshold)
@@ -90,7 +95,7 @@ def linking_edges(
     contracted. Only sets that then share a bucket but no component are compared with each other,
     so a family of similar sets costs a few comparisons per member.
     """
-    sketched = _sketched(sets, banding)
+    sketched = _screened(sets, threshold, banding)
     postings = _postings(sketched).select(*_POSTING, "band", "bucket")
     pivots = postings.groupBy("bucket").agg(
         F.min(F.struct(*_POSTING)).alias("a"), F.count("*").alias("members")
@@ -102,7 +107,9 @@ def linking_edges(
 
     labelled = others.select("id", "band", "bucket").join(stars.toDF("id", "star"), "id", "left")
     mixed = _in_mixed_buckets(labelled.withColumn("star", F.coalesce("star", "id")))
-    postings = checkpoint(mixed.drop("in_largest").join(sketched, "id"))
+    bands = mixed.groupBy("id", "star").agg(F.collect_list("band").alias("bands"))
+    unsettled = bands.join(sketched.select("id", "tokens"), "id")
+    postings = _postings(checkpoint(_sketched(unsettled, banding)))
     postings = checkpoint(_in_mixed_buckets(_split_crowded(postings, threshold, crowded_above)))
     apart = F.expr("b.in_largest OR a.star < b.star")
     bridges = _candidates(postings.where("NOT in_largest"), postings, apart, threshold)
@@ -112,12 +119,36 @@ def linking_edges(
 def _sketched(sets: DataFrame, banding: Banding) -> DataFrame:
     sketch = set_sketch(F.col("tokens"), *banding)
     sketched = sets.withColumns({"size": F.size("tokens"), "sketch": sketch})
-    return checkpoint(sketched.select("id", "tokens", "size", "sketch.*"))
+    return sketched.select(*sets.columns, "size", "sketch.*")
+
+
+def _screened(sets: DataFrame, threshold: float, banding: Banding) -> DataFrame:
+    """The sketches of the sets that may have a similar one, with the ``bands`` where they may.
+
+    The sample only tells which buckets are too large to screen, which changes no result.
+    """
+    sets = sets.select("id", "tokens")
+    sample, most = _sampled(sets, _MAX_SCREENED_MEMBERS)
+    buckets = _sketched(sample, banding).select(F.explode("buckets").alias("bucket"))
+    too_large = buckets.groupBy("bucket").count().where(F.col("count") > most)
+    unscreened = [row.bucket for row in too_large.collect()]
+    bands = promising_bands(
+        _sketched(sets, banding), sets.count(), banding.bands, _may_differ(threshold), unscreened
+    )
+    return checkpoint(_sketched(sets.join(bands, "id"), banding))
+
+
+def _sampled(rows: DataFrame, members: int) -> tuple[DataFrame, float]:
+    """A sample of ids that shows buckets with so many members, and their size in that sample."""
+    fraction = min(1.0, _CROWDED_IN_SAMPLE / members)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < fraction * (1 << 20))
+    return sample, members * fraction
 
 
 def _postings(sketched: DataFrame) -> DataFrame:
-    """One row per set and ``band``, with its ``bucket`` there."""
-    return sketched.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    """One row per set and ``band`` of its ``bands``, with its ``bucket`` there."""
+    postings = sketched.withColumn("band", F.explode("bands")).drop("bands")
+    return postings.withColumn("bucket", F.get("buckets", F.col("band")))
 
 
 def _in_mixed_buckets(postings: DataFrame) -> DataFrame:
@@ -176,11 +207,15 @@ def _split_by_rare_tokens(postings: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _may_differ(threshold: float) -> float:
+    """The share of their summed sizes in which two similar sets may differ."""
+    return (1 - threshold) / (1 + threshold) + _ROUNDING_SLACK
+
+
 def _may_be_similar(threshold: float) -> Column:
     """A bound on ``a`` and ``b``: sets differ in at least as many tokens as their bitmaps do."""
     differing = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
-    may_differ = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
-    return differing <= may_differ
+    return differing <= F.expr("a.size + b.size") * _may_differ(threshold)
 
 
 def _candidates(a: DataFrame, b: DataFrame, wanted: Column, threshold: float) -> DataFrame:

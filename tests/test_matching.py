@@ -61,6 +61,21 @@ def test_the_lots_of_one_building_are_grouped_with_few_comparisons(spark, monkey
     assert sum(compared) < 10 * lots
 
 
+def test_grouping_makes_rows_only_for_addresses_with_a_partner(spark, monkeypatch):
+    posted, post = [], similarity._postings
+
+    def counted(sketched):
+        posted.append(post(sketched).count())
+        return post(sketched)
+
+    monkeypatch.setattr(similarity, "_postings", counted)
+    alike = [(1, "a", "12 rue des Lilas 75011 Paris"), (1, "b", "2 rue des Lilas 75011 Paris")]
+    unrelated = spark.range(2_000).selectExpr("2L", "string(id)", "md5(string(id))")
+    groups = matching.property_groups(frame(spark, BOOK, alike).union(unrelated))
+    assert_same_rows(groups.groupBy("mandates").count(), [(1, 2_000), (2, 2)])
+    assert 0 < sum(posted) < 20
+
+
 def test_copies_are_paired_once_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(matching, "_TILE_SIZE", 4)
     address = "12 rue des Lilas 75011 Paris"
