@@ -23,6 +23,9 @@ _MAX_BROADCAST_BUCKETS = 1_000_000
 # The bitmaps of a bucket with up to about this many members are compared inside one task.
 _MAX_SCREENED_MEMBERS = 20_000
 
+# So many of a crowded bucket's tokens are ranked by their counts. All others count as equally rare.
+_RANKED_TOKENS = 1_000
+
 # What a set carries into each of its buckets.
 _POSTING = ("size", "id", "low_bits", "high_bits")
 
@@ -167,13 +170,12 @@ def _in_mixed_buckets(postings: DataFrame) -> DataFrame:
 def _split_crowded(postings: DataFrame, threshold: float, crowded_above: int) -> DataFrame:
     """The postings without their sets' arrays, and with the crowded buckets split.
 
-    Every posting is kept. The sample only estimates which buckets are crowded, and the pairs found
-    are the same whichever buckets are split.
+    Every posting is kept. The sample only estimates which buckets are crowded and which tokens are
+    common in them, and the pairs found are the same whatever it says.
     """
-    fraction = min(1.0, _CROWDED_IN_SAMPLE / crowded_above)
-    sampled = postings.where(F.pmod(F.hash("id"), F.lit(1 << 20)) < fraction * (1 << 20))
-    sizes = sampled.groupBy("bucket").count()
-    crowded = checkpoint(sizes.where(F.col("count") > crowded_above * fraction).drop("count"))
+    sample, most = _sampled(postings, crowded_above)
+    sizes = sample.groupBy("bucket").count()
+    crowded = checkpoint(sizes.where(F.col("count") > most).drop("count"))
 
     unsplit = postings.withColumn("earlier", F.array().cast("array<bigint>"))
     unsplit = unsplit.drop("tokens", "buckets", "band")
@@ -182,27 +184,37 @@ def _split_crowded(postings: DataFrame, threshold: float, crowded_above: int) ->
         return unsplit
     if crowded_buckets <= _MAX_BROADCAST_BUCKETS:
         crowded = F.broadcast(crowded)
-    split = _split_by_rare_tokens(lookup(postings, crowded, ["bucket"], "semi"), threshold)
+    common = _common_tokens(lookup(sample, crowded, ["bucket"], "semi"))
+    split = _split_by_rare_tokens(lookup(postings, crowded, ["bucket"], "semi"), common, threshold)
     return lookup(unsplit, crowded, ["bucket"], "anti").union(split.select(unsplit.columns))
 
 
-def _split_by_rare_tokens(postings: DataFrame, threshold: float) -> DataFrame:
+def _common_tokens(postings: DataFrame) -> DataFrame:
+    """Each bucket's most ``common`` tokens, with the commonest last."""
+    counts = postings.withColumn("token", F.explode("tokens")).groupBy("bucket", "token").count()
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("count"), "token"))
+    ranked = counts.withColumn("place", place).where(F.col("place") <= _RANKED_TOKENS)
+    common = F.sort_array(F.collect_list(F.struct("place", "token")), asc=False).token
+    return ranked.groupBy("bucket").agg(common.alias("common"))
+
+
+def _split_by_rare_tokens(postings: DataFrame, common: DataFrame, threshold: float) -> DataFrame:
     """Replace each bucket by smaller ones, one per token that is rare inside it.
 
     A set lacks at most ``1 - threshold`` of a similar set's tokens. Once tokens are put in a
     common order, two similar sets therefore share one of their first few. Each posting names its
     set's ``earlier`` buckets, so that a pair comes only from the first one that it shares.
     """
-    tokens = postings.withColumn("token", F.explode("tokens")).drop("tokens")
-    counted = lookup(tokens, tokens.groupBy("bucket", "token").count(), ["bucket", "token"])
-    rarest_first = Window.partitionBy("id", "bucket").orderBy("count", "token")
-    rarer = F.collect_list("part").over(rarest_first.rowsBetween(Window.unboundedPreceding, -1))
-    may_lack = F.floor(F.col("size") * (1 - threshold + _ROUNDING_SLACK))
+    unranked = F.sort_array(F.array_except("tokens", "common"))
+    ranked = F.array_except("common", F.array_except("common", "tokens"))
+    may_lack = F.floor(F.col("size") * (1 - threshold + _ROUNDING_SLACK)).cast("int")
+    rarest = F.slice(F.concat(unranked, ranked), 1, may_lack + 1)
+    earlier = F.concat(F.slice("buckets", 1, F.col("band")), F.slice("parts", 1, F.col("place")))
     return (
-        counted.withColumn("place", F.row_number().over(rarest_first))
-        .where((F.col("place") <= may_lack + 1) & (F.col("count") > 1))
-        .withColumn("part", F.xxhash64("bucket", "token"))
-        .withColumn("earlier", F.concat(F.slice("buckets", 1, F.col("band")), rarer))
+        lookup(postings, common, ["bucket"])
+        .withColumn("parts", F.transform(rarest, lambda token: F.xxhash64("bucket", token)))
+        .select(*postings.columns, "parts", F.posexplode("parts").alias("place", "part"))
+        .withColumn("earlier", earlier)
         .withColumn("bucket", F.col("part"))
     )
 

@@ -1,6 +1,7 @@
 """Connected components and similarity search against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -12,7 +13,7 @@ from leasewatch.session import configured
 from tests.support.brute_force import groups_of, one_edit_apart, similar_pairs
 from tests.support.compare import records
 from tests.support.rows import frame
-from tests.support.sessions import MANY_TASKS, NO_BROADCAST
+from tests.support.sessions import MANY_TASKS, NO_BROADCAST, plan_of
 
 
 def found_groups(edges):
@@ -112,3 +113,16 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, sets, monkeypatch):
 def test_linking_edges_connect_just_what_all_similar_pairs_do(spark, sets, crowded_above):
     edges = records(linking_edges(table_of(spark, sets), 0.8, crowded_above=crowded_above))
     assert groups_of(sets, edges) == groups_of(sets, search(spark, sets))
+
+
+def test_buckets_too_large_to_screen_lose_no_pair(spark, sets, monkeypatch):
+    screened = search(spark, sets)
+    monkeypatch.setattr("leasewatch.operators.similarity._MAX_SCREENED_MEMBERS", 2)
+    monkeypatch.setattr("leasewatch.operators.similarity._RANKED_TOKENS", 25)
+    assert search(spark, sets, crowded_above=2) == screened
+
+
+def test_splitting_crowded_buckets_shuffles_no_row_per_set_and_token(spark, sets):
+    plan = plan_of(similar_sets(table_of(spark, sets), 0.8, crowded_above=2))
+    assert "explode(tokens" in plan
+    assert not re.search(r"Exchange hashpartitioning\(id#\d+L, bucket", plan)
