@@ -12,11 +12,14 @@ counted per portfolio and position, and each role goes to the positions with the
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasewatch.functions.dates import parse_date_lenient
+from leasewatch.operators.blocks import configured_block_size
+from leasewatch.operators.partitioning import spread_loads
 from leasewatch.plans.profiling import filled_cells
 from leasewatch.sources.sheets import Sheets
 
@@ -30,6 +33,10 @@ _ADDRESS_LINE = r"\A[0-9]++,? +\p{L}"
 # A lease line has a key, a date and more; an indexation line has only a label and a date.
 _MIN_CELLS_OF_A_LEASE = 3
 
+# Cells take twenty times their shuffled size while they are counted, so tasks are sized by rows.
+_ROWS_PER_LOAD = 20_000
+_LOADS_PER_TASK = 10
+
 
 def role_candidates(sheets: Sheets) -> DataFrame:
     """For each portfolio and role the positions that tie for it, the likeliest first.
@@ -91,7 +98,7 @@ def _column_profiles(sheets: Sheets) -> DataFrame:
     is_id = (uses > 0) & text.rlike(_IDENTIFIER) & F.col("day").isNull()
     # A text has one row per position here, so its window is no larger than a sheet is wide.
     id_kinds = F.collect_set(F.when(F.col("is_id"), F.col("kind")))
-    shared = F.size(id_kinds.over(Window.partitionBy("portfolio_id", "cell_text"))) > 1
+    shared = F.size(id_kinds.over(Window.partitionBy("portfolio_id", "lane", "cell_text"))) > 1
     texts = _distinct_texts(sheets).withColumn("day", day).withColumn("is_id", is_id)
     texts = texts.withColumn("is_shared", F.col("is_id") & shared)
 
@@ -128,13 +135,41 @@ def _column_profiles(sheets: Sheets) -> DataFrame:
 
 
 def _distinct_texts(sheets: Sheets) -> DataFrame:
-    """Each text of each position, with its ``uses`` on lease lines or in the address report."""
+    """Each telling text of each position, with its ``uses`` on lease lines or as an address cell.
+
+    The cells are shuffled once, by portfolio and ``lane``. Equal texts share a lane, and only long
+    sheets have several, so that the counts of a position are mostly complete inside one task.
+    """
     is_full = F.size(F.array_compact("cells")) >= _MIN_CELLS_OF_A_LEASE
     is_dated = F.exists("cells", lambda text: parse_date_lenient(text).isNotNull())
     counts = (F.col("kind") == "address") | (is_full & is_dated)
-    cells = filled_cells(sheets.all_rows().withColumn("counts", counts))
-    return cells.groupBy("portfolio_id", "kind", "cell_no", "cell_text").agg(
-        F.count_if("counts").alias("uses"),
-        F.bool_or(~F.col("counts")).alias("stands_below"),
-        F.min("row_no").alias("first_row"),
+    rows = sheets.all_rows().join(F.broadcast(_lanes(sheets)), "portfolio_id", "left")
+    cells = filled_cells(rows.withColumn("counts", counts)).where(_is_telling(sheets))
+    lane = F.pmod(F.xxhash64("cell_text"), F.coalesce("lanes", F.lit(1))).alias("lane")
+    cells = cells.select("portfolio_id", "row_no", lane, "kind", "counts", "cell_no", "cell_text")
+    loads = ceil(sheets.all_rows().count() / _ROWS_PER_LOAD)
+    return (
+        spread_loads(cells, loads, _LOADS_PER_TASK, "portfolio_id", "lane")
+        .groupBy("portfolio_id", "lane", "kind", "cell_no", "cell_text")
+        .agg(
+            F.count_if("counts").alias("uses"),
+            F.bool_or(~F.col("counts")).alias("stands_below"),
+            F.min("row_no").alias("first_row"),
+        )
     )
+
+
+def _is_telling(sheets: Sheets) -> Column:
+    """Whether a cell has any of the shapes that are counted."""
+    text = F.col("cell_text")
+    has_shape = text.rlike("|".join([_IDENTIFIER, _NAME, _ADDRESS_LINE]))
+    return text.isin(sheets.rules.type_codes) | has_shape | parse_date_lenient(text).isNotNull()
+
+
+def _lanes(sheets: Sheets) -> DataFrame:
+    """The few portfolios with a block's worth of rows after their first, and a lane per block."""
+    rows = sheets.all_rows()
+    block_size = configured_block_size(rows)
+    lanes = (F.floor(F.count("*") / block_size) + 1).alias("lanes")
+    later_rows = rows.where(F.col("row_no") >= block_size)
+    return later_rows.groupBy("portfolio_id").agg(lanes).where(F.col("lanes") > 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leasewatch.functions.dates import parse_date_lenient
 from leasewatch.functions.notice import type_label
 from leasewatch.functions.text import cell
+from leasewatch.operators.blocks import lookup_by_block
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.addresses import MANDATE, address_book
 from leasewatch.plans.layout_evidence import role_candidates
@@ -67,8 +68,8 @@ def realign(sheets: Sheets, layouts: DataFrame) -> Sheets:
         address_layout=AddressLayout(mandate=0, line=1),
         markers=(),
     )
-    status_rows = checkpoint(_realigned_rows(sheets.status_rows, layouts, "status"))
-    address_rows = checkpoint(_realigned_rows(sheets.address_rows, layouts, "address"))
+    status_rows = _realigned_rows(sheets.status_rows, layouts, "status")
+    address_rows = _realigned_rows(sheets.address_rows, layouts, "address")
     return Sheets(status_rows, address_rows, rules)
 
 
@@ -81,16 +82,18 @@ def leases_in_any_layout(sheets: Sheets) -> DataFrame:
     layouts = checkpoint(infer_layouts(sheets))
     aligned = realign(sheets, layouts)
     register = leases_with_own_tenants(aligned.status_rows, aligned.rules)
-    leases = lookup(register, address_book(aligned.address_rows, aligned.rules), MANDATE, "left")
-    leases = checkpoint(leases.withColumn("type_label", type_label(sheets.rules)))
-    read = leases.select("portfolio_id").distinct()
-    unread = layouts.select("portfolio_id").join(read, "portfolio_id", "anti")
-    rows = leases.unionByName(unread, allowMissingColumns=True)
+    roles = [*_ROLES["status"], *_ROLES["address"]]
+    positions = layouts.select("portfolio_id", *roles)
+    leases = lookup_by_block(register, positions, ["portfolio_id"], source=sheets.status_rows)
+    leases = lookup(leases, address_book(aligned.address_rows, aligned.rules), MANDATE, "left")
+    label = type_label(sheets.rules).alias("type_label")
+    problem = F.when(F.col("end_date").isNull(), BAD_END_DATE).alias("problem")
+    leases = checkpoint(leases).select(*register.columns, "address", label, *roles, problem)
 
-    positions = layouts.select("portfolio_id", *_ROLES["status"], *_ROLES["address"], "problem")
-    problem = F.when(F.col("row_no").isNull(), F.coalesce("problem", F.lit("no_leases")))
-    problem = problem.when(F.col("end_date").isNull(), BAD_END_DATE)
-    return lookup(rows, positions, ["portfolio_id"]).withColumn("problem", problem)
+    unread = layouts.join(leases.select("portfolio_id").distinct(), "portfolio_id", "anti")
+    reason = F.coalesce("problem", F.lit("no_leases")).alias("problem")
+    unread = unread.select("portfolio_id", *roles, reason)
+    return leases.unionByName(unread, allowMissingColumns=True)
 
 
 def _settled(role: str) -> Column:
@@ -137,6 +140,6 @@ def _realigned_rows(rows: DataFrame, layouts: DataFrame, kind: str) -> DataFrame
         return F.when(~is_noise.eqNullSafe(True), text)
 
     layout = layouts.select("portfolio_id", *_ROLES[kind], f"{kind}_header")
-    return lookup(rows, layout, ["portfolio_id"]).select(
+    return lookup_by_block(rows, layout, ["portfolio_id"]).select(
         "portfolio_id", "row_no", F.array(*map(value, _ROLES[kind])).alias("cells")
     )

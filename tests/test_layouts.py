@@ -1,17 +1,21 @@
 """Learning layouts, checked by hiding known ones."""
 
 import random
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from leasewatch.plans.layouts import infer_layouts, leases_in_any_layout
+from leasewatch.plans.layout_evidence import role_candidates
+from leasewatch.plans.layouts import infer_layouts, leases_in_any_layout, realign
+from leasewatch.plans.tenants import leases_with_own_tenants
 from leasewatch.queries import inference
 from leasewatch.rules import CORRECTED_RULES
 from leasewatch.sources.sheets import Sheets, stored_sheets
 from tests.support.compare import assert_same_rows, records, run_sql
 from tests.support.rows import frame, sheet_rows
+from tests.support.sessions import plan_of
 
 LEASE = ["portfolio_id", "row_no", "mandate_id", "tenant", "type_code", "end_date", "address"]
 
@@ -106,6 +110,27 @@ def test_tenants_are_told_from_owners_however_long_the_sheet(spark):
     assert_same_rows(layouts.select("portfolio_id", "tenant_cell"), [(50, 2), (5000, 2)])
 
 
+def test_cells_are_counted_without_a_shuffle_by_their_text(spark):
+    sheet = [[f"K{n}", person(n), "B", "01/01/2030", "flat"] for n in range(40)]
+    candidates = role_candidates(status_only(spark, {1: sheet, 2: sheet[:3]}))
+    assert not re.search(r"Exchange hashpartitioning\(.*cell_text", plan_of(candidates))
+    roles = ["status_key_cell", "tenant_cell", "type_cell", "end_date_cell"]
+    assert_same_rows(candidates.select([F.get(role, 0) for role in roles]), [(0, 1, 2, 3)] * 2)
+
+
+def test_realigned_rows_are_not_shuffled_again_to_find_their_tenants(spark):
+    sheet = [["Rent roll"]]
+    for n in range(20):
+        sheet += [["01/01/2030", "B", f"K{n}"], [None, None, None, person(n)]]
+    sheets = status_only(spark, {1: sheet})
+    aligned = realign(sheets, infer_layouts(sheets))
+    register = leases_with_own_tenants(aligned.status_rows, aligned.rules)
+    sorted_from = re.findall(r"Sort \[.*row_no.*\n(.*)", plan_of(register))
+    assert sorted_from and not any("Exchange" in line for line in sorted_from)
+    expected = [(f"K{n}", person(n)) for n in range(20)]
+    assert_same_rows(register.select("mandate_id", "tenant"), expected)
+
+
 def test_the_vote_settles_only_what_a_sheet_leaves_open(spark):
     header, dates = ["Ref", "Renter", "Kind", "Since", "Until"], ["01/01/2020", "01/01/2030"]
     usual = [header, *([f"K{n}", person(n), "B", *dates] for n in range(2))]
