@@ -1,12 +1,14 @@
 """The ready-made corpus queries keep their columns, also on empty tables."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql.types import StructType
 
 from leasewatch.llm import queries
 from leasewatch.llm.cli import main
-from tests.llm.corpus import write_corpus
-from tests.support.compare import column
+from tests.llm.corpus import prose, write_corpus
+from tests.support.compare import assert_same_rows, column
 
 SPANS = "base_sha256 string, spans string, n_added long"
 
@@ -45,6 +47,19 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, query)
     assert result.collect() == []
 
 
+def test_shared_passages_are_removed_by_their_bytes_not_their_words(spark, tmp_path):
+    short, long, clean = prose("short", 55), prose("long", 90), prose("clean", 300)
+    assert len(short) < 400 <= len(long)
+    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", clean]
+    kept = ["<>", "[]", *texts[2:]]
+    expected = [
+        (key, len(text), len(text) - len(rest), int(text != rest), sha256(rest).hexdigest())
+        for key, (text, rest) in enumerate(zip(map(str.encode, texts), map(str.encode, kept)))
+    ]
+    data = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    assert_same_rows(queries.repeated_passages(spark, data), expected)
+
+
 def test_the_command_line_writes_a_result(spark, tmp_path):
     data = write_corpus(tmp_path, documents=[(1, "plain"), (2, "f" * 16)])
     main(["secrets", "--data", data, "--output", f"{data}/result"])
