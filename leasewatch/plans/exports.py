@@ -37,6 +37,16 @@ def export_catalog(export_rows: DataFrame) -> DataFrame:
     )
 
 
+def catalog_rows(export_rows: DataFrame) -> DataFrame:
+    """A lighter feed with the same catalog: only its invalid leases have cells.
+
+    Spark moves the filter and the choice of columns below any join that selects the rows, which it
+    cannot do with the catalog's aggregate.
+    """
+    invalid = export_lines(export_rows).where(is_invalid_lease())
+    return invalid.unionByName(export_rows.select(*EXPORT, "landed_at"), allowMissingColumns=True)
+
+
 def rejected_exports(catalog: DataFrame) -> DataFrame:
     """The exports that an invalid end date makes unusable as a whole."""
     return catalog.where(F.col("first_bad_row").isNotNull())
@@ -54,11 +64,14 @@ def accepted_exports(catalog: DataFrame) -> DataFrame:
 
 
 def export_leases(export_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The lease lines of every export, valid or not, with their tenants. Copies count once."""
+    """The lease lines of every export, valid or not, with their tenants. Copies count once.
+
+    Like the fills, it adds a column ``BLOCK`` and leaves the rows partitioned by export and block.
+    """
     lines = export_lines(export_rows, rules).where(is_lease_or_tenant())
     leases = fill_backward(lines, "tenant", EXPORT).where("is_lease")
     # Copies are filled alike and share a block, so dropping them needs no shuffle of its own.
-    return leases.select(*EXPORT, BLOCK, *LEASE_COLUMNS).distinct().drop(BLOCK)
+    return leases.select(*EXPORT, BLOCK, *LEASE_COLUMNS).distinct()
 
 
 def tenancies(
@@ -69,10 +82,17 @@ def tenancies(
     A tenancy with several leases is represented by the one that ends last.
     """
     latest_first = F.struct(-F.unix_date("end_date"), "row_no", "type_code", "end_date")
-    summed = (
+    # Blocks are summed where they lie, so even a huge tenancy sends only one row per block.
+    by_block = (
         export_leases(export_rows, rules)
-        .groupBy(*EXPORT, "mandate_id", "tenant")
+        .groupBy(*TENANCY, "exported_at", BLOCK)
         .agg(F.min(latest_first).alias("lease"), F.count("*").alias("leases"))
+    )
+    # All exports of a tenancy meet in one task, where later steps can merge or compare them.
+    summed = (
+        by_block.repartition(*TENANCY)
+        .groupBy(*TENANCY, "exported_at")
+        .agg(F.min("lease").alias("lease"), F.sum("leases").alias("leases"))
         .select("*", "lease.*")
         .select(*EXPORT, *LEASE_COLUMNS, "leases")
     )
