group_concat_over: shuffle short sheets only once

Symptom: Showing 20 MB of address lines beside their records wrote 171 MB of shuffle and read 220 MB.
Evidence: After the 49 MB shuffle that fills in mandate keys, which was read twice, three more shuffles (121 MB) gathered each mandate's lines, even where the whole sheet already lay in one task.
Fix: Sheets that fit one block are finished in place by a window; longer ones stay spread over their blocks as before. A broadcast of at most 262,144 bucket numbers tells them apart. Results are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 580 -> 457 s, shuffle 1.83 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2066 -> 1536 s, shuffle 11.04 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 5.02 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 571 -> 472 s, shuffle 1.83 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -20,6 +20,9 @@ BLOCK = "_block"
 BLOCK_SIZE_SETTING = "spark.leasewatch.blockSize"
 DEFAULT_BLOCK_SIZE = 16_384
 
+# All of these bucket numbers together are a broadcast of a few megabytes.
+_GROUP_BUCKETS = 2**18
+
 
 def fill_forward(
     rows: DataFrame, column: str, by: Sequence[str], order: str = "row_no"
@@ -141,6 +144,21 @@ def lookup_by_block(
     return rows.join(hashed, condition).drop(*aliases.values())
 
 
+def split_short_groups(
+    rows: DataFrame, by: Sequence[str], order: str = "row_no"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that certainly end in block 0, and the rest. Neither is shuffled.
+
+    Long groups are named by a hash bucket, so the broadcast is bounded however many there are. A
+    short group that shares a bucket with one goes with the rest.
+    """
+    bucket = F.pmod(F.xxhash64(*by), F.lit(_GROUP_BUCKETS))
+    later = rows.where(F.col(order) >= configured_block_size(rows))
+    buckets = F.broadcast(later.select(bucket.alias("_bucket")).distinct())
+    is_listed = bucket == F.col("_bucket")
+    return rows.join(buckets, is_listed, "anti"), rows.join(buckets, is_listed, "semi")
+
+
 def concat_lines(
     filled: DataFrame,
     keys: Sequence[str],
@@ -159,9 +177,20 @@ def concat_lines(
 
 
 def group_concat_over(
-    filled: DataFrame, keys: Sequence[str], column: str, separator: str, order: str = "row_no"
+    filled: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    separator: str,
+    order: str = "row_no",
+    single_block: bool = False,
 ) -> DataFrame:
-    """Add each row's ``line_no`` among its key's rows, their ``line_count`` and ``all_lines``."""
+    """Add each row's ``line_no`` among its key's rows, their ``line_count`` and ``all_lines``.
+
+    Rows with a null key are dropped. If each key is known to lie in a ``single_block``, the rows
+    are finished where the fill left them, without a shuffle.
+    """
+    if single_block:
+        return _concat_inside_blocks(filled, keys, column, separator, order)
     pieces = filled.groupBy(*keys, BLOCK).agg(
         F.count("*").alias("_lines"),
         concat_in_order(F.col(column), order, separator).alias("_piece"),
@@ -190,6 +219,22 @@ def configured_block_size(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
 
 
+def _concat_inside_blocks(
+    filled: DataFrame, keys: Sequence[str], column: str, separator: str, order: str
+) -> DataFrame:
+    """``group_concat_over`` for keys whose rows all lie in one block."""
+    so_far = Window.partitionBy(*keys, BLOCK).orderBy(order, column)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for key in keys:
+        filled = filled.where(F.col(key).isNotNull())
+    return filled.select(
+        "*",
+        F.row_number().over(so_far).cast("bigint").alias("line_no"),
+        F.count("*").over(whole).alias("line_count"),
+        F.array_join(F.collect_list(column).over(whole), separator).alias("all_lines"),
+    ).drop(BLOCK)
+
+
 def _outermost(values: Mapping[str, Column], order: str, pick: Callable) -> list[Column]:
     """Each value at the first or last position of a block where it is not null."""
     return [

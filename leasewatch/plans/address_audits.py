@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasewatch.functions.text import first_marker
-from leasewatch.operators.blocks import group_concat_over, previous_values
+from leasewatch.operators.blocks import group_concat_over, previous_values, split_short_groups
 from leasewatch.plans.addresses import MANDATE, address_line, address_lines, record_key
 from leasewatch.rules import CORRECTED_RULES, DEFAULT_RULES, Rules
 
@@ -59,4 +59,7 @@ def address_line_fates(
 
 def lines_beside_their_record(address_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each address line with its place among its mandate's lines, and all of those lines."""
-    return group_concat_over(address_lines(address_rows, rules), MANDATE, "address_line", ",")
+    sheets = split_short_groups(address_rows, ["portfolio_id"])
+    short, rest = (address_lines(rows, rules) for rows in sheets)
+    finished = group_concat_over(short, MANDATE, "address_line", ",", single_block=True)
+    return finished.unionByName(group_concat_over(rest, MANDATE, "address_line", ","))
