sent_alert_audit: drop irrelevant rows early

Symptom: Auditing 22 MB of exports and scheduler runs wrote 129 MB of shuffle and read 129 MB, for 6,561 result rows.
Evidence: 74 MB built the tenancies of every past export, and 48 MB matched all 768,000 sent reminders to an export, before the join that discards nearly all of both.
Fix: Exports superseded before the log begins, long-ended leases that name no tenant, and days without any alert are dropped before those steps. No broadcast is forced. Results are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 520 -> 440 s, shuffle 1.46 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 285 -> 113 MB; at 6 GB of input CPU 1641 -> 1125 s, shuffle 8.91 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.48 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 671 -> 371 MB; with hot keys, at 1 GB of input CPU 536 -> 410 s, shuffle 1.37 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 285 -> 113 MB.

@@ -120,6 +120,23 @@ def drop_groups(
     return blocked.join(dropped, [*by, BLOCK], "anti").select(rows.columns)
 
 
+def drop_listed_groups(
+    rows: DataFrame, listed: DataFrame, by: Sequence[str], order: str = "row_no"
+) -> DataFrame:
+    """Drop the groups that ``listed`` names, matching them block by block.
+
+    The join partitions the rows as the fills do, so one shuffle serves it and a fill after it.
+    """
+    block_size = configured_block_size(rows)
+    block = _block_of(order, block_size)
+    later = rows.where(F.col(order) >= block_size).select(*by, block.alias(BLOCK)).distinct()
+    first = listed.select(*by, F.lit(0).alias(BLOCK))
+    dropped = first.unionByName(later.join(listed, list(by), "semi"))
+    aliases = {key: f"_matched_{key}" for key in (*by, BLOCK)}
+    condition = [*(F.col(key) == F.col(aliases[key]) for key in by), block == F.col(aliases[BLOCK])]
+    return rows.join(dropped.withColumnsRenamed(aliases).hint("shuffle_hash"), condition, "anti")
+
+
 def lookup_by_block(
     rows: DataFrame,
     table: DataFrame,

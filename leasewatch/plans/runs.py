@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasewatch.functions.dates import each_day, utc_date
+from leasewatch.operators.blocks import drop_listed_groups
 from leasewatch.operators.joins import as_of_join, lookup
 from leasewatch.plans.backlog import LEASE_DETAILS, addressed_alerts, alerts_between
-from leasewatch.plans.exports import EXPORT, accepted_exports, export_catalog, tenancies
+from leasewatch.plans.exports import (
+    EXPORT,
+    accepted_exports,
+    export_catalog,
+    export_lines,
+    tenancies,
+)
 from leasewatch.rules import DEFAULT_RULES, Rules
 from leasewatch.sources.sheets import Sheets
 from leasewatch.storage.scratch import checkpoint
@@ -101,11 +108,17 @@ def sent_alert_audit(
     ``missed`` if only the latest does. It is ``unchecked`` while no later export exists.
     """
     exports = checkpoint(accepted_exports(export_catalog(export_rows)))
-    compared = F.explode(F.array_distinct(F.array(*_COMPARED)))
-    reminders = _sent_reminders(runs, exports).withColumn("exported_at", compared)
-    held = tenancies(export_rows, exports.select(*EXPORT), rules)
     first, last = runs.agg(F.min(utc_date("started_at")), F.max(utc_date("started_at"))).first()
-    alerts = alerts_between(held, first, last, rules).withColumnRenamed("alert_date", "as_of")
+    needed = _rows_behind_alerts(export_rows, exports, first, rules)
+    held = tenancies(needed, exports.select(*EXPORT), rules)
+    due = alerts_between(held, first, last, rules).withColumnRenamed("alert_date", "as_of")
+    alerts = checkpoint(due.select(*EXPORT, "as_of", "mandate_id", "tenant", "reason", "end_date"))
+
+    # A day on which no export raises an alert gives no rows, whichever export its reminder had.
+    dated_runs = runs.withColumn("as_of", utc_date("started_at"))
+    on_alert_days = lookup(dated_runs, alerts, ["portfolio_id", "as_of"], "semi")
+    compared = F.explode(F.array_distinct(F.array(*_COMPARED)))
+    reminders = _sent_reminders(on_alert_days, exports).withColumn("exported_at", compared)
 
     in_used, in_latest = (F.bool_or(F.col("exported_at") == F.col(at)) for at in _COMPARED)
     finding = (
@@ -114,13 +127,32 @@ def sent_alert_audit(
         .when(in_used, "outdated")
         .otherwise("missed")
     )
+    # Both sides grow with the input, so neither is held in memory as a broadcast.
     return (
-        lookup(alerts, reminders, [*EXPORT, "as_of"])
+        lookup(alerts, reminders.hint("merge"), [*EXPORT, "as_of"])
         .groupBy("portfolio_id", "as_of", "mandate_id", "tenant", "reason", "end_date", *_COMPARED)
         .agg(finding.alias("finding"))
     )
 
 
+def _rows_behind_alerts(
+    export_rows: DataFrame, exports: DataFrame, first: date | None, rules: Rules
+) -> DataFrame:
+    """The feed without the rows that cannot matter to any reminder from the day ``first`` on.
+
+    An export is never compared if a newer one was complete before that day. A lease that ended too
+    early for an alert cannot outlast one that raises it, but its row may still name a tenant.
+    """
+    arrived = F.when(utc_date("complete_at") < first, F.col("exported_at"))
+    newest = F.max(arrived).over(Window.partitionBy("portfolio_id")).alias("newest")
+    superseded = exports.select(*EXPORT, newest).where(F.col("exported_at") < F.col("newest"))
+    lines = export_lines(drop_listed_groups(export_rows, superseded, EXPORT), rules)
+
+    commercial_days = rules.commercial_notice_days if rules.alert_commercial else 0
+    last_alert = F.date_add("end_date", max(0, rules.standard_notice_days, commercial_days))
+    return lines.where(F.col("tenant").isNotNull() | (last_alert >= first))
+
+
 def _sent_reminders(runs: DataFrame, exports: DataFrame) -> DataFrame:
     """Each day's first sent run with the newest export complete by then, and the newest of all."""
     portfolio = Window.partitionBy("portfolio_id")
@@ -135,5 +167,6 @@ def _sent_reminders(runs: DataFrame, exports: DataFrame) -> DataFrame:
         .groupBy("portfolio_id", utc_date("started_at").alias("as_of"))
         .agg(F.min("started_at").alias("started_at"))
     )
-    matched = as_of_join(sent, newest, ["portfolio_id"], "started_at", "complete_at")
+    # The join reads its events twice.
+    matched = as_of_join(checkpoint(sent), newest, ["portfolio_id"], "started_at", "complete_at")
     return matched.where(F.col("used_at").isNotNull()).drop("started_at")
