@@ -3,14 +3,17 @@
 import re
 from datetime import date
 
+import pytest
+
 from leasewatch.jobs import archive
 from leasewatch.operators.joins import lookup
 from leasewatch.plans.exports import EXPORT, TENANCY, tenancies
+from leasewatch.session import configured
 from leasewatch.sources.tables import read_table
 from leasewatch.storage.scratch import checkpoint
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, utc, write_tables
-from tests.support.sessions import plan_of
+from tests.support.sessions import NO_BROADCAST, plan_of
 
 APRIL, MAY, JUNE = (utc(f"2024-0{month}-01") for month in (4, 5, 6))
 
@@ -54,14 +57,34 @@ def test_one_shuffle_sums_a_tenancys_blocks_and_merges_its_exports(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(.*mandate_id", merging)) == 1
 
 
-def test_validating_a_load_takes_only_invalid_cells_beyond_the_scan(spark, tmp_path, monkeypatch):
-    plans = []
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan that validates a load: first as it was made, then as it ran."""
+    recorded = []
 
     def recording_checkpoint(rows):
-        plans.append(plan_of(rows))
-        return checkpoint(rows)
+        recorded.append(plan_of(rows))
+        kept = checkpoint(rows)
+        recorded.append(plan_of(rows))
+        return kept
 
     monkeypatch.setattr(archive, "checkpoint", recording_checkpoint)
+    return recorded
+
+
+def test_a_huge_export_is_split_however_well_its_keys_compress(spark, tmp_path, plans):
+    blank = frame(spark, "export_rows", [(1, MAY, 0, None, None, None, None, MAY)])
+    sheet = spark.range(3_000_000).toDF("row_no").crossJoin(blank.drop("row_no"))
+    sheet.write.parquet(f"{tmp_path}/export_rows.parquet")
+    feed = read_table(spark, str(tmp_path), "export_rows")
+    may = frame(spark, archive.LATEST_EXPORTS_SCHEMA, [(1, MAY)])
+    with configured(spark, NO_BROADCAST):
+        master = archive.merge_exports(lookup(feed, may, EXPORT, "semi"), f"{tmp_path}/out")
+    assert_same_rows(master, [])
+    assert "skew=true" in plans[1]
+
+
+def test_validating_a_load_takes_only_invalid_cells_beyond_the_scan(spark, tmp_path, plans):
     feed = read_table(spark, write_tables(tmp_path, {"export_rows": FEED}), "export_rows")
     june = frame(spark, archive.LATEST_EXPORTS_SCHEMA, [(1, JUNE)])
     master = archive.merge_exports(lookup(feed, june, EXPORT, "semi"), f"{tmp_path}/out")
